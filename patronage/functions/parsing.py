@@ -5,6 +5,8 @@ cast is more generous (``NaN``, ``Infinity``, ``12d``, ``0x1p3``), so text is ma
 Nothing here raises, whatever the text and whether or not ANSI mode is on.
 """
 
+import math
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -12,12 +14,16 @@ from patronage.rules import MISSING_MARKERS
 
 _INTEGER = r"^ *+[+-]?\d++ *\z"
 _PLAIN_DECIMAL = r"^ *+[+-]?\d++(\.\d*+)? *\z"
-_NUMBER = r"^ *+[+-]?(\d++\.?\d*+|\.\d++)([eE][+-]?\d++)? *\z"
+_MANTISSA = r"^ *+[+-]?(\d++\.?\d*+|\.\d++)"
+_NUMBER = rf"{_MANTISSA}([eE][+-]?\d++)? *\z"
+
+# A decimal spells its exponent out in digits, so one of many millions would hold a task for minutes.
+_NUMBER_OF_SANE_SCALE = rf"{_MANTISSA}([eE][+-]?0*\d{{1,4}})? *\z"
 
 
 def finite(value: Column) -> Column:
     """The value, or null for NaN and the infinities. Spark orders NaN above infinity."""
-    return F.when(F.abs(value) < float("inf"), value)
+    return F.when(F.abs(value) < math.inf, value)
 
 
 def is_marker(text: Column) -> Column:
@@ -35,6 +41,11 @@ def is_integer(text: Column) -> Column:
     return text.rlike(_INTEGER)
 
 
+def is_number(text: Column) -> Column:
+    """Whether the text is a number that a double can hold. Never null."""
+    return F.coalesce(text.rlike(_NUMBER) & (F.abs(text.try_cast("double")) < math.inf), F.lit(False))
+
+
 def parse_number(text: Column) -> Column:
     """The text as a finite double, or null if it is not a number."""
     return F.when(text.rlike(_NUMBER), finite(text.try_cast("double")))
@@ -45,9 +56,6 @@ def parse_whole_number(text: Column, integer_type: str) -> Column:
 
     The digits never pass through a double, so ids above 2**53 stay exact.
     """
-    size = F.abs(parse_number(text))
-    return (
-        F.when(text.rlike(_PLAIN_DECIMAL), F.substring_index(text, ".", 1).try_cast(integer_type))
-        .when(size < 1, 0)
-        .when(size < 1e19, F.trim(text).try_cast("decimal(38,18)").try_cast(integer_type))
-    )
+    plain = F.substring_index(text, ".", 1).try_cast(integer_type)
+    scaled = text.try_cast("decimal(38,18)").try_cast(integer_type)
+    return F.when(text.rlike(_PLAIN_DECIMAL), plain).when(text.rlike(_NUMBER_OF_SANE_SCALE), scaled)

@@ -172,7 +172,7 @@ def lifetime_values(
     expected on each, and the ``lifetime_value``: their expected spend over ``years``, discounted yearly.
     """
     parameters = {name: F.lit(value) for name, value in model._asdict().items()}
-    outlook = _purchases_if_active(histories, model, years, discount_rate)
+    outlook = checkpointed(_purchases_if_active(histories, model, years, discount_rate))
     customers = attach_group_facts(histories, outlook, ["repeats", "tenure"]).withColumns(parameters)
     active = F.expr(f"1 / (1 + exp({_LOG_ODDS_GONE}))")
     spend = F.expr("((repeats + 1) * own_spend + credibility_days * mean_spend) / (repeats + 1 + credibility_days)")

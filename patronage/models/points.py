@@ -7,14 +7,10 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from patronage.functions.scales import signed_log
 from patronage.rules import MEASURES
 
 
-def signed_log(measure: str) -> Column:
-    """``sign(x) * ln(1 + |x|)`` of a measure."""
-    return F.expr(f"signum({measure}) * log1p(abs(cast({measure} AS double)))")
-
-
 def log_point() -> list[Column]:
     """The coordinates of a row: the signed logarithm of each measure."""
     return [signed_log(measure) for measure in MEASURES]

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from patronage.functions.aggregates import most_frequent, sum_or_zero
 from patronage.functions.labels import first_match
-from patronage.models.points import signed_log
+from patronage.functions.scales import signed_log
 from patronage.operators.cleaning import cast_measures, drop_incomplete, has_segment
 from patronage.operators.joins import attach_group_facts, join_on_keys
 from patronage.rules import DASHBOARD, RANKS
@@ -98,7 +98,7 @@ def predict_segments(customers: DataFrame, model: SegmentModel) -> DataFrame:
     for keys in RANKS, _PAIR:
         combinations = join_on_keys(combinations, at_depth(*keys), keys, "left")
     predicted = F.coalesce("by_3", "by_2", at_depth().scalar()).alias("predicted_segment")
-    return attach_group_facts(customers, combinations.select(*RANKS, predicted), RANKS)
+    return attach_group_facts(customers, checkpointed(combinations.select(*RANKS, predicted)), RANKS)
 
 
 def holdout_accuracy(predictions: DataFrame) -> DataFrame:

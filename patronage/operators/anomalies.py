@@ -11,6 +11,7 @@ from patronage.operators.grouping import shares
 from patronage.operators.joins import attach_group_facts
 from patronage.operators.ordering import customer_order, first_rows
 from patronage.rules import BATCH, DEFAULT_RULES, AnomalyRules, Profile
+from patronage.sources.folders import checkpointed
 
 THRESHOLDS = ("freq_threshold", "low_spend_threshold")
 
@@ -111,7 +112,7 @@ def country_anomaly_flags(customers: DataFrame, limits: AnomalyRules = DEFAULT_R
     flagged = anomaly_flag(customers, limits=limits).select(
         "row_index", "customer_id", "country", "frequency", "recency", "monetary", "anomaly_flag"
     )
-    both = attach_group_facts(flagged, thresholds, ["country"]).select(
+    both = attach_group_facts(flagged, checkpointed(thresholds), ["country"]).select(
         "row_index",
         "customer_id",
         "country",

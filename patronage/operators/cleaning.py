@@ -3,6 +3,9 @@
 The operators accept delivered text and already typed tables alike, and pass extra columns through.
 """
 
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -76,19 +79,26 @@ def cast_measures(records: DataFrame) -> DataFrame:
 
 
 def coerce_measures(records: DataFrame) -> DataFrame:
-    """Type the columns for the dashboard: all measures keep their fractions and markers become null."""
+    """Type the columns for the dashboard: all three measures keep their fractions.
+
+    Whatever is not a finite number becomes null, and so does a country that is a missing marker.
+    """
     types = dict(records.dtypes)
     measures = {name: _as_number(name, types[name]) for name in MEASURES}
     measures["monetary"] = measures["monetary"].cast("double")
-    texts = {name: F.col(name) for name in ("country", "customer_segment")}
-    unmarked = {name: F.when(~is_marker(text), text) for name, text in texts.items()}
-    identifiers = _as_whole_numbers(types, _IDENTIFIER_TYPES)
-    return _with_measures(records, types, measures).withColumns({**identifiers, **unmarked})
+    country = F.col("country")
+    others = {**_as_whole_numbers(types, _IDENTIFIER_TYPES), "country": F.when(~is_marker(country), country)}
+    return _with_measures(records, types, measures).withColumns(others)
+
+
+def has_measures() -> Column:
+    """Whether a typed row has all three measures."""
+    return reduce(and_, map(F.isnotnull, MEASURES))
 
 
 def drop_incomplete(customers: DataFrame) -> DataFrame:
-    """Keep the rows that have all three measures."""
-    return customers.na.drop(subset=MEASURES)
+    """Keep the typed rows that have all three measures."""
+    return customers.filter(has_measures())
 
 
 def clean_customers(records: DataFrame, profile: Profile = BATCH) -> DataFrame:

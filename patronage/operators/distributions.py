@@ -2,17 +2,17 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from patronage.functions.exact import mean_of, tally
 from patronage.operators.anomalies import as_constants
-from patronage.operators.ordering import QUARTILES, exact_quantiles
+from patronage.operators.quantiles import QUARTILES, exact_quantiles
 from patronage.rules import MEASURES
 from patronage.sources.tables import literal_table
 
-# Spark's approximate percentiles are off by at most one part in this many of a group's rows.
-PERCENTILE_ACCURACY = 2000
+# At this size a sketched quantile is within 0.3% of the rows of the true one, 99 times in 100.
+_SKETCH_SIZE = 1000
 
 
 def histogram(view: DataFrame, measure: str, cap: float, bins: int = 40) -> DataFrame:
@@ -48,7 +48,7 @@ def measure_values(customers: DataFrame, keep: Sequence[str] = (), measures: Seq
 def describe_measures(view: DataFrame, exact: bool = True) -> DataFrame:
     """Per measure, to two places: count, mean, sample deviation, minimum, quartiles and maximum.
 
-    Exact quartiles shuffle each measure's distinct values; approximate ones shuffle only a sketch.
+    Approximate quartiles save one of the passes over the customers.
     """
     values = measure_values(view)
     moments = values.groupBy("measure").agg(
@@ -60,30 +60,55 @@ def describe_measures(view: DataFrame, exact: bool = True) -> DataFrame:
     if exact:
         quartiles = exact_quantiles(values, "value", ["measure"])
     else:
-        quartiles = _sketch_quartiles(values.groupBy("measure")).select("measure", *QUARTILES)
-    measures = literal_table(view.sparkSession, enumerate(MEASURES), "position int, measure string")
-    described = measures.join(moments, "measure", "left").join(quartiles, "measure", "left")
-    return described.orderBy("position").select(
-        "measure",
-        F.zeroifnull("tally.n").alias("n"),
-        mean_of(F.col("tally"), 2, F.bround).alias("mean"),
-        # The inner rounding removes floating-point noise, which would otherwise decide a tie.
-        F.bround(F.bround("std", 10), 2).alias("std"),
-        *(F.bround(name, 2).alias(name) for name in ("min_value", *QUARTILES, "max_value")),
+        quartiles = _sketches(view, by=[]).filter("n > 0").select("measure", *_sketched_quartiles())
+    measures = literal_table(view.sparkSession, zip(MEASURES), "measure string")
+    return (
+        measures.join(moments, "measure", "left")
+        .join(quartiles, "measure", "left")
+        .select(
+            "measure",
+            F.zeroifnull("tally.n").alias("n"),
+            mean_of(F.col("tally"), 2, F.bround).alias("mean"),
+            # The inner rounding removes floating-point noise, which would otherwise decide a tie.
+            F.bround(F.bround("std", 10), 2).alias("std"),
+            *(F.bround(name, 2).alias(name) for name in ("min_value", *QUARTILES, "max_value")),
+        )
     )
 
 
 def describe_measures_approx(view: DataFrame) -> DataFrame:
-    """Count, range and approximate quartiles of each measure per country, and overall under a null country."""
-    values = measure_values(view, keep=["country"])
-    return _sketch_quartiles(values.groupingSets([["country", "measure"], ["measure"]], "country", "measure"))
+    """Count, range and approximate quartiles of each measure per country, and overall under a null country.
 
-
-def _sketch_quartiles(groups: GroupedData) -> DataFrame:
-    quartiles = F.percentile_approx("value", list(QUARTILES.values()), PERCENTILE_ACCURACY)
-    return groups.agg(
-        F.count("value").alias("n"),
-        F.min("value").alias("min_value"),
-        *(quartiles[i].alias(name) for i, name in enumerate(QUARTILES)),
-        F.max("value").alias("max_value"),
+    The overall figures come from merging the countries' sketches, so each value is sketched once.
+    """
+    merged = (
+        _sketches(view, by=["country"])
+        .groupingSets([["country", "measure"], ["measure"]], "country", "measure")
+        .agg(
+            F.sum("n").alias("n"),
+            F.min("min_value").alias("min_value"),
+            F.max("max_value").alias("max_value"),
+            F.kll_merge_agg_double("sketch", _SKETCH_SIZE).alias("sketch"),
+        )
     )
+    return merged.filter("n > 0").select("country", "measure", "n", "min_value", *_sketched_quartiles(), "max_value")
+
+
+def _sketches(view: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Per group and measure: the exact count and range, and a KLL sketch of the values."""
+
+    def summary(measure: str) -> Column:
+        value = F.col(measure).cast("double")
+        return F.struct(
+            F.lit(measure).alias("measure"),
+            F.count(value).alias("n"),
+            F.min(value).alias("min_value"),
+            F.max(value).alias("max_value"),
+            F.kll_sketch_agg_double(value, _SKETCH_SIZE).alias("sketch"),
+        )
+
+    return view.groupBy(*by).agg(F.array(*map(summary, MEASURES)).alias("all")).select(*by, F.inline("all"))
+
+
+def _sketched_quartiles() -> list[Column]:
+    return [F.kll_sketch_get_quantile_double("sketch", F.lit(p)).alias(name) for name, p in QUARTILES.items()]

@@ -4,11 +4,9 @@ import math
 from collections.abc import Sequence
 from itertools import chain
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from patronage.sources.folders import checkpointed
-
 MAX_BROADCAST_BYTES = 32 * 1024 * 1024
 ROWS_PER_TASK = 2_000_000
 
@@ -56,8 +54,8 @@ def attach_group_facts(
 
     Countries and segments are free text, so nothing bounds the number of groups. The facts are measured:
     if they are small they are broadcast and the rows stay where they are, otherwise the join is salted.
+    Measuring reads the facts, so pass them stored or checkpointed.
     """
-    facts = checkpointed(facts)
     size = facts.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
     if size <= max_broadcast_bytes:
         return join_on_keys(rows, F.broadcast(facts), keys)

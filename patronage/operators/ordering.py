@@ -1,16 +1,13 @@
-"""Order without a bottleneck: latest rows, running totals and exact quantiles of groups of any size."""
+"""Order without a bottleneck: first rows, latest rows and running totals of groups of any size."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from patronage.functions.exact import interpolate
-from patronage.operators.joins import join_on_keys
+from patronage.operators.joins import ROWS_PER_TASK, join_on_keys
 from patronage.sources.folders import checkpointed
 
-QUARTILES = {"p25": 0.25, "p50": 0.5, "p75": 0.75}
-
 
 def first_rows(rows: DataFrame, order: Sequence[Column | str], n: int | None) -> DataFrame:
     """The first ``n`` rows in the order, found without a full sort, or all of them sorted if n is None."""
@@ -35,61 +32,39 @@ def latest_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> D
 
 
 def running_totals(
-    rows: DataFrame, order: Sequence[Column | str], weights: Sequence[str], by: Sequence[str] = ()
+    rows: DataFrame,
+    order: Sequence[Column | str],
+    weights: Sequence[str],
+    by: Sequence[str] = (),
+    largest_group: int | None = None,
 ) -> DataFrame:
     """Add ``<weight>_before`` and ``<weight>_total``: its sum over a group's earlier rows, and over all.
 
-    A plain window would pull each group, or the whole table, through one task. Here the rows are cut into
-    consecutive slices of even size, each slice is summed on its own, and only one subtotal per slice and
-    group is brought together. The cut points are sampled, so the slices are checkpointed: the subtotals
-    and the rows must see the same ones, also after an executor is lost.
+    A plain window pulls each group through one task, so it is used only if the ``largest_group`` is known
+    to be small. Otherwise the rows are cut into consecutive slices of even size, each slice is summed on its
+    own, and only one subtotal per slice and group is brought together. The cut points are sampled, so the
+    slices are checkpointed: the subtotals and the rows must see the same ones, also after an executor is lost.
     """
+    if largest_group is not None and largest_group <= ROWS_PER_TASK:
+        return rows.withColumns(_window_sums(by, order, weights))
+
     in_slice = [*by, "slice"]
     sliced = checkpointed(rows.repartitionByRange(*by, *order).withColumn("slice", F.spark_partition_id()))
-
-    group = Window.partitionBy(*by).orderBy("slice")
-    earlier_slices = group.rowsBetween(Window.unboundedPreceding, -1)
-    all_slices = group.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     subtotals = sliced.groupBy(*in_slice).agg(*(F.sum(name).alias(name) for name in weights))
-    offsets = subtotals.select(
-        *in_slice,
-        *(F.sum(name).over(earlier_slices).alias(f"{name}_before") for name in weights),
-        *(F.sum(name).over(all_slices).alias(f"{name}_total") for name in weights),
-    )
-
-    earlier_rows = Window.partitionBy(*in_slice).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
-    before = {
-        f"{name}_before": F.zeroifnull(f"{name}_before") + F.zeroifnull(F.sum(name).over(earlier_rows))
-        for name in weights
-    }
+    offsets = subtotals.withColumns(_window_sums(by, ["slice"], weights)).drop(*weights)
+    within = _window_sums(in_slice, order, weights)
+    before = {column: F.col(column) + within[column] for column in (f"{name}_before" for name in weights)}
     return join_on_keys(sliced, offsets, in_slice).withColumns(before).drop("slice")
 
 
-def value_ranks(rows: DataFrame, value: str, by: Sequence[str]) -> DataFrame:
-    """One row per group and distinct non-null value: ``n`` rows have it, ``n_before`` less, ``n_total`` any."""
-    counts = rows.filter(F.isnotnull(value)).groupBy(*by, value).agg(F.count("*").alias("n"))
-    return running_totals(counts, [value], ["n"], by)
-
-
-def value_at(value: str, position: Column) -> Column:
-    """Aggregate :func:`value_ranks` into the value at a zero-based position of the sorted group."""
-    before = F.col("n_before")
-    return F.max(F.when(before <= position, F.col(value)))
-
-
-def quantile(value: str, p: float) -> Column:
-    """Aggregate :func:`value_ranks` into the exact p-quantile, interpolated at position ``p * (n - 1)``."""
-    position = F.lit(p).cast("decimal(5,4)") * (F.col("n_total") - 1)
-    below = F.floor(position)
-    return interpolate(value_at(value, below), value_at(value, F.ceil(position)), F.max(position - below))
-
-
-def exact_quantiles(
-    rows: DataFrame, value: str, by: Sequence[str], quantiles: Mapping[str, float] = QUARTILES
-) -> DataFrame:
-    """Exact quantiles of a double column per group, under the given names.
-
-    Spark's ``percentile`` holds all of a group's distinct values in one task's memory; this does not.
-    """
-    ranks = value_ranks(rows, value, by)
-    return ranks.groupBy(*by).agg(*(quantile(value, p).alias(name) for name, p in quantiles.items()))
+def _window_sums(by: Sequence[str], order: Sequence[Column | str], weights: Sequence[str]) -> dict[str, Column]:
+    group = Window.partitionBy(*by).orderBy(*order)
+    frames = {
+        "before": group.rowsBetween(Window.unboundedPreceding, -1),
+        "total": group.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing),
+    }
+    return {
+        f"{name}_{part}": F.coalesce(F.sum(name).over(frame), F.lit(0))
+        for name in weights
+        for part, frame in frames.items()
+    }

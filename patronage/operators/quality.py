@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 
 from patronage.functions.aggregates import sum_or_zero
 from patronage.functions.labels import first_match
-from patronage.functions.parsing import is_integer, is_marker, is_missing, parse_number
+from patronage.functions.parsing import is_integer, is_marker, is_missing, is_number
 from patronage.operators import labelling
 from patronage.operators.anomalies import anomaly_flag
-from patronage.operators.cleaning import cast_measures, clean_customers, coerce_measures, has_segment
+from patronage.operators.cleaning import cast_measures, clean_customers, coerce_measures, has_measures, has_segment
 from patronage.rules import BATCH, CUSTOMER_COLUMNS, DASHBOARD, HEADER_NAMES, INDEX_COLUMN, MEASURES
 from patronage.sources.deliveries import FIELDS, is_blank, is_header, is_record, split_lines
 from patronage.sources.folders import checkpointed
@@ -35,7 +35,7 @@ def dataset_shape(records: DataFrame) -> DataFrame:
 
 
 def _all_measures_parse() -> Column:
-    return reduce(and_, (F.isnotnull(parse_number(F.col(name))) for name in MEASURES))
+    return reduce(and_, (is_number(F.col(name)) for name in MEASURES))
 
 
 def cleaning_audit(lines: DataFrame) -> DataFrame:
@@ -70,7 +70,7 @@ def judge_lines(lines: DataFrame) -> DataFrame:
             (~has_segment(DASHBOARD), "no_segment"),
             (reduce(or_, (is_missing(F.col(name)) for name in MEASURES)), "missing_measure"),
             (~_all_measures_parse(), "bad_measure"),
-            (F.isnull(parse_number(F.col("customer_id"))), "bad_id"),
+            (~is_number(F.col("customer_id")), "bad_id"),
         ]
     )
     return split_lines(lines).withColumn("reason", reason)
@@ -89,7 +89,7 @@ def column_profile(records: DataFrame, count_distinct: bool = True) -> DataFrame
             (F.isnull(text), "nulls"),
             (is_marker(text), "markers"),
             (is_integer(text), "integers"),
-            (F.isnotnull(parse_number(text)), "decimals"),
+            (is_number(text), "decimals"),
         ],
         "others",
     )
@@ -127,7 +127,7 @@ def _read_both_ways(records: DataFrame) -> DataFrame:
     """Per record that the batch report keeps: its measures there, and on the dashboard unless dropped."""
     batch = clean_customers(records.withColumn("delivered", F.struct(*CUSTOMER_COLUMNS)), BATCH)
     dashboard = coerce_measures(batch.select(F.struct(*MEASURES).alias("batch"), "delivered.*"))
-    kept = reduce(and_, map(F.isnotnull, ("customer_segment", *MEASURES)))
+    kept = has_segment(DASHBOARD) & has_measures()
     return dashboard.select("batch", F.when(kept, F.struct(*MEASURES)).alias("dashboard"))
 
 

@@ -15,7 +15,8 @@ from patronage.functions.exact import mean_of, merge_tallies, tally, total_of
 from patronage.functions.labels import is_at_risk, is_flagged, is_loyal
 from patronage.operators.anomalies import rate_of
 from patronage.operators.grouping import group_profile, shares
-from patronage.operators.ordering import customer_order, exact_quantiles, first_rows
+from patronage.operators.ordering import customer_order, first_rows
+from patronage.operators.quantiles import exact_quantiles
 from patronage.rules import BATCH, Profile
 from patronage.sources.tables import literal_table
 

@@ -11,13 +11,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from patronage.operators.anomalies import as_constants
-from patronage.operators.distributions import PERCENTILE_ACCURACY
-from patronage.operators.ordering import value_at, value_ranks
+from patronage.operators.quantiles import values_at
 from patronage.rules import MEASURES
 from patronage.sources.folders import checkpointed
 
 _BANDS = 5
 
+# An approximate cut-off is off by at most one part in this many of the customers.
+_PERCENTILE_ACCURACY = 2000
+
 
 def _higher_is_better(measure: str, value: Column) -> Column:
     """The value on a scale where higher is better. Applying this twice gives the value back."""
@@ -27,12 +29,11 @@ def _higher_is_better(measure: str, value: Column) -> Column:
 def exact_cutoffs(customers: DataFrame) -> DataFrame:
     """For each measure, the last value of each of the four worst fifths of the customers."""
     merits = customers.select(*(_higher_is_better(name, F.col(name)).alias(name) for name in MEASURES))
-    ranks = value_ranks(merits.unpivot([], list(MEASURES), "measure", "merit"), "merit", ["measure"])
-    ends = [value_at("merit", F.expr(f"({band} * n_total - 1) div {_BANDS}")) for band in range(1, _BANDS)]
-    per_measure = ranks.groupBy("measure").agg(F.array(*ends).alias("ends"))
+    ends = [F.expr(f"({band} * n_total - 1) div {_BANDS}") for band in range(1, _BANDS)]
+    per_measure = values_at(merits.unpivot([], list(MEASURES), "measure", "merit"), "merit", ["measure"], ends)
 
     def cutoffs(name: str) -> Column:
-        own = F.max(F.when(F.col("measure") == name, F.col("ends")))
+        own = F.max(F.when(F.col("measure") == name, F.col("found")))
         return F.transform(own, lambda merit: _higher_is_better(name, merit)).alias(name)
 
     return per_measure.agg(*map(cutoffs, MEASURES))
@@ -45,7 +46,7 @@ def approximate_cutoffs(customers: DataFrame) -> DataFrame:
 
     def cutoffs(name: str) -> Column:
         merit = _higher_is_better(name, F.col(name).cast("double"))
-        ends = F.percentile_approx(merit, fifths, PERCENTILE_ACCURACY)
+        ends = F.percentile_approx(merit, fifths, _PERCENTILE_ACCURACY)
         return F.transform(ends, lambda end: _higher_is_better(name, end)).alias(name)
 
     return customers.agg(*map(cutoffs, MEASURES))

@@ -16,6 +16,7 @@ from patronage.operators.ordering import running_totals
 from patronage.operators.panels import whole_percentage
 from patronage.operators.reports import cell_totals, summary_cells
 from patronage.rules import VALUE_TIERS
+from patronage.sources.folders import checkpointed
 from patronage.sources.tables import literal_table
 
 FACETS = ("customer_segment", "country", "value_tier")
@@ -83,7 +84,8 @@ def facet_options(customers: DataFrame) -> DataFrame:
     """The choices of the three filters, each with its ``position``: texts by code point, tiers by spend."""
     texts = customers.select(F.col("customer_segment").alias("segment"), "country")
     choices = texts.unpivot([], texts.columns, "facet", "value").filter(F.isnotnull("value")).distinct()
-    counted = running_totals(choices.withColumn("n", F.lit(1)), ["value"], ["n"], by=["facet"])
+    choices = checkpointed(choices.withColumn("n", F.lit(1)))
+    counted = running_totals(choices, ["value"], ["n"], by=["facet"], largest_group=choices.count())
     numbered = counted.select("facet", "value", (F.col("n_before") + 1).cast("int").alias("position"))
     tiers = [("tier", tier, position) for position, tier in enumerate(VALUE_TIERS, start=1)]
     return numbered.union(literal_table(customers.sparkSession, tiers, "facet string, value string, position int"))

@@ -15,7 +15,7 @@ from patronage.functions.labels import first_match
 from patronage.operators.anomalies import anomaly_thresholds, as_constants
 from patronage.operators.distributions import measure_values
 from patronage.operators.joins import attach_group_facts
-from patronage.operators.ordering import exact_quantiles
+from patronage.operators.quantiles import exact_quantiles
 from patronage.rules import DEFAULT_RULES, MEASURES, AnomalyRules
 from patronage.sources.folders import checkpointed
 from patronage.sources.tables import literal_table
@@ -77,7 +77,7 @@ def segment_spend_outliers(customers: DataFrame, reach: float = 1.5) -> DataFram
     )
     spend = F.col("monetary")
     side = first_match([(spend < F.col("lower_fence"), "low"), (spend > F.col("upper_fence"), "high")])
-    fenced = attach_group_facts(rows, fences, ["customer_segment"])
+    fenced = attach_group_facts(rows, checkpointed(fences), ["customer_segment"])
     return fenced.withColumn("side", side).filter(F.isnotnull("side"))
 
 

@@ -6,21 +6,33 @@ from pyspark.sql import functions as F
 from patronage.operators.quality import judge_lines
 from patronage.rules import CUSTOMER_COLUMNS
 from patronage.sources.deliveries import is_record
-from patronage.sources.folders import publishing, write_tables
+from patronage.sources.folders import make_folder, publishing
 
 VALIDATION_FOLDER = "validation"
 
 
 def validate_deliveries(lines: DataFrame, output_dir: str) -> DataFrame:
-    """Split lines into the tables ``quarantine`` and ``accepted`` under ``output_dir/validation``.
+    """Split lines, in one pass, into two tables under ``output_dir/validation``, and return the first.
 
-    Returns the quarantine: each faulty line, unchanged, with its reason. No line can stop the run.
+    ``table=quarantine`` has each faulty line, unchanged, with its reason. ``table=accepted`` has the fields
+    of all other records. No line can stop the run.
     """
     spark = lines.sparkSession
     target = f"{output_dir}/{VALIDATION_FOLDER}"
-    judged = judge_lines(lines)
-    quarantine = judged.filter(F.isnotnull("reason")).select("file_id", "line_no", "reason", "line_text")
-    accepted = judged.filter(F.isnull("reason") & is_record()).select("file_id", "line_no", *CUSTOMER_COLUMNS)
+    faulty = F.isnotnull("reason")
+    # Routing is a generator because a filter on the reason would have every line judged twice.
+    route = F.when(faulty, F.lit(["quarantine"])).when(is_record(), F.lit(["accepted"]))
+    routed = judge_lines(lines).select(
+        "file_id",
+        "line_no",
+        "reason",
+        F.when(faulty, F.col("line_text")).alias("line_text"),
+        *CUSTOMER_COLUMNS,
+        F.explode(route).alias("table"),
+    )
     with publishing(spark, target) as draft:
-        write_tables(spark, {"quarantine": lambda: quarantine, "accepted": lambda: accepted}, draft)
-    return spark.read.schema(quarantine.schema).parquet(f"{target}/quarantine")
+        routed.write.partitionBy("table").parquet(draft)
+        for table in "quarantine", "accepted":
+            make_folder(spark, f"{draft}/table={table}")
+    quarantine = routed.select("file_id", "line_no", "reason", "line_text").schema
+    return spark.read.schema(quarantine).parquet(f"{target}/table=quarantine")

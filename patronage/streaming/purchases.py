@@ -51,7 +51,8 @@ class LiveCustomers(StreamJob):
 class DailyActivity(StreamJob):
     """Keeps transactions, exact buyers and revenue per day and country, and sets late rows aside.
 
-    Lateness is read off the row itself rather than a watermark, so batching cannot change it.
+    Lateness is read off the row itself rather than a watermark, so batching cannot change it. A buyer is
+    counted by the batch that first sights them on a day in a country, which makes all four figures add up.
     """
 
     def __init__(self, spark: SparkSession, folder: str, late_after_hours: int = 168):
@@ -62,28 +63,33 @@ class DailyActivity(StreamJob):
             late_rows bigint
         """
         self.days = self.table("days", schema, _add_up_days)
+        self.sightings = self.table("sightings", "purchase_day date, country string, customer_id bigint")
         self.late_purchases = self.table("late_purchases", SCHEMAS["purchases"])
 
     def prepare(self, purchases: DataFrame) -> DataFrame:
-        """New transactions, and each buyer's first sighting on a day in a country: both simply add up."""
+        rows = each_once(purchases, is_transaction(), *purchases.drop("purchase_id").columns)
         late = F.expr(f"received_at > purchased_at + INTERVAL {self.late_after_hours} HOURS")
-        rows = purchases.withColumns({"purchase_day": purchase_day(), "kind": F.when(late, "late").otherwise("sale")})
-        transactions = each_once(rows, is_transaction(), *rows.drop("purchase_id").columns)
-        buying = rows.filter(is_customer_transaction() & ~late)
-        sightings = buying.select("purchase_day", "country", "customer_id").distinct()
-        return transactions.unionByName(sightings.withColumn("kind", F.lit("buyer")), allowMissingColumns=True)
+        return rows.withColumns({"purchase_day": purchase_day(), "late": late})
 
     def apply(self, batch: DataFrame, label: str) -> None:
-        is_sale, is_buyer, is_late = (F.col("kind") == kind for kind in ("sale", "buyer", "late"))
-        with cached(batch) as news:
-            increments = news.groupBy("purchase_day", "country").agg(
-                F.count_if(is_sale).alias("transactions"),
-                F.count_if(is_buyer).alias("buyers"),
-                revenue(F.when(is_sale, F.col("amount"))).alias("revenue"),
-                F.count_if(is_late).alias("late_rows"),
+        on_time = ~F.col("late")
+        with cached(batch) as rows:
+            self.land(self.late_purchases, rows.filter("late"), label)
+            first_sightings = self.sightings.add(self._unseen(rows.filter(on_time)), label)
+            buyers = first_sightings.groupBy("purchase_day", "country").agg(F.count("*").alias("buyers"))
+            sales = rows.groupBy("purchase_day", "country").agg(
+                F.count_if(on_time).alias("transactions"),
+                F.lit(0).alias("buyers"),
+                revenue(F.when(on_time, F.col("amount"))).alias("revenue"),
+                F.count_if("late").alias("late_rows"),
             )
-            self.land(self.days, increments, label)
-            self.late_purchases.add(news.filter(is_late), label)
+            self.days.add(_add_up_days(buyers.unionByName(sales, allowMissingColumns=True)), label)
+
+    def _unseen(self, rows: DataFrame) -> DataFrame:
+        """The buyers per day and country that no earlier batch had. Only stored days among theirs are read."""
+        sighted = rows.filter(F.isnotnull("customer_id")).select("purchase_day", "country", "customer_id")
+        earliest = sighted.agg(F.min("purchase_day")).first()[0]
+        return sighted.distinct().subtract(self.sightings.read(where=F.col("purchase_day") >= F.lit(earliest)))
 
     def result(self) -> DataFrame:
         return self.days.read()
