@@ -38,7 +38,8 @@ def fit_clusters(customers: DataFrame, k: int = 10, seed: int = 1) -> DataFrame:
         array_to_vector(F.array(*map(F.avg, point))).alias("features"), F.count("*").alias("customers")
     )
     cells = checkpointed(cells.select("features", "customers"))
-    kmeans = KMeans(k=k, weightCol="customers", maxIter=100, tol=0.005, seed=seed)
+    # The default block solver fails when there are fewer different points than centres.
+    kmeans = KMeans(k=k, weightCol="customers", solver="row", maxIter=100, tol=0.005, seed=seed)
     centres = [] if cells.isEmpty() else sorted(centre.tolist() for centre in kmeans.fit(cells).clusterCenters())
     rows = [(cluster, centre, *scaling) for cluster, centre in enumerate(centres)]
     return literal_table(customers.sparkSession, rows, _MODEL_SCHEMA)

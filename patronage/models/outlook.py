@@ -23,6 +23,8 @@ QUARTER = timedelta(days=91)
 
 # Purchase days per quarter. A month is added to the tenure so that one recent purchase is not a high pace.
 _PACE = "(91 * purchase_days / (tenure + 30))"
+# A rough chance of still being active: high while the silence is one that the earlier pace could explain.
+_ACTIVE = "(1 / (1 + pow((tenure + 30) / (tenure - recency + 30), purchase_days) / (purchase_days + 3)))"
 _FEATURES = {
     "recency": "ln(1 + recency / 7)",
     "tenure": "ln(1 + tenure / 7)",
@@ -30,6 +32,8 @@ _FEATURES = {
     "recent_purchase_days": "ln(1 + recent_purchase_days)",
     "pace": f"ln(1 + {_PACE})",
     "missed_purchases": f"ln(1 + {_PACE} * recency / 91)",
+    "still_active": _ACTIVE,
+    "expected_pace": f"ln(1 + {_ACTIVE} * {_PACE})",
     "previous_spend": "ln(1 + previous_spend)",
     "spend_per_purchase_day": "ln(1 + double(spend) / purchase_days)",
 }

@@ -53,7 +53,9 @@ def _band(rank: str) -> Column:
 
 
 def _usual_ranks(labelled: DataFrame) -> DataFrame:
-    sightings = (F.struct(F.lit(rank).alias("name"), _band(rank).alias("band"), F.col(rank).alias("rank")) for rank in RANKS)
+    sightings = (
+        F.struct(F.lit(rank).alias("name"), _band(rank).alias("band"), F.col(rank).alias("rank")) for rank in RANKS
+    )
     counts = labelled.select(F.inline(F.array(*sightings))).dropna().groupBy("name", "band", "rank").count()
     return counts.groupBy("name", "band").agg(most_frequent(F.col("rank"), F.col("count")).alias("rank"))
 
@@ -75,8 +77,9 @@ def _usual_segments(labelled: DataFrame) -> DataFrame:
         .filter(F.col("lead") >= _MIN_LEAD)
         .select(F.lit(3).alias("depth"), *RANKS, "segment")
     )
-    coarser = pairs.withColumn("depth", F.lit(2)).unionByName(usual().withColumn("depth", F.lit(0)), True)
-    return combinations.unionByName(coarser, allowMissingColumns=True)
+    for depth, coarser in (2, pairs), (0, usual()):
+        combinations = combinations.unionByName(coarser.withColumn("depth", F.lit(depth)), allowMissingColumns=True)
+    return combinations
 
 
 def fit_segments(labelled: DataFrame) -> SegmentModel:
@@ -92,7 +95,8 @@ def predict_segments(customers: DataFrame, model: SegmentModel) -> DataFrame:
         customers = customers.withColumn(rank, F.coalesce(rank, F.try_element_at(usual, _band(rank))))
 
     def at_depth(*keys: str) -> DataFrame:
-        return model.segments.filter(F.col("depth") == len(keys)).select(*keys, F.col("segment").alias(f"by_{len(keys)}"))
+        depth = len(keys)
+        return model.segments.filter(F.col("depth") == depth).select(*keys, F.col("segment").alias(f"by_{depth}"))
 
     combinations = customers.select(*RANKS).distinct()
     for keys in RANKS, _PAIR:

@@ -30,7 +30,9 @@ def predict_missing_segments(export: DataFrame, folder: str) -> DataFrame:
     """Learn the export's segments, and predict those of the held-out rows and of the rows without one."""
     rows, training = segments.with_roles(export), F.col("role") == segments.TRAIN
     learned = segments.fit_segments(rows.filter(training))
-    model = segments.SegmentModel(*(store(table, f"{folder}/model/{name}") for name, table in learned._asdict().items()))
+    model = segments.SegmentModel(
+        store(learned.ranks, f"{folder}/model/ranks"), store(learned.segments, f"{folder}/model/segments")
+    )
     predictions = segments.predict_segments(rows.filter(~training), model)
     store(segments.holdout_accuracy(predictions), f"{folder}/quality")
     return predictions.select("row_index", "customer_id", "role", "predicted_segment")
@@ -59,4 +61,4 @@ def customer_lifetime_value(purchases: DataFrame, as_of: date, folder: str) -> D
     histories = checkpointed(lifetime.purchase_histories(daily_purchases(purchases), as_of))
     model = lifetime.fit_lifetime(histories)
     store(literal_table(purchases.sparkSession, [model], lifetime.MODEL_SCHEMA), f"{folder}/model")
-    return lifetime.lifetime_values(histories, model)
+    return store(lifetime.lifetime_values(histories, model), f"{folder}/predictions")

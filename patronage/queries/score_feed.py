@@ -30,7 +30,9 @@ def merge_customer_updates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 MERGE_CUSTOMER_UPDATES_SQL = f"""
-WITH records AS (SELECT * REPLACE ({sql.FINITE_SPEND} AS monetary) FROM (FROM rfm_updates UNION ALL BY NAME FROM rfm_customers))
+WITH records AS (
+    SELECT * REPLACE ({sql.FINITE_SPEND} AS monetary) FROM (FROM rfm_updates UNION ALL BY NAME FROM rfm_customers)
+)
 SELECT {sql.TEN_COLUMNS}, scored_on, update_id FROM records WHERE customer_id IS NOT NULL
 QUALIFY row_number() OVER (
     PARTITION BY customer_id ORDER BY scored_on DESC NULLS LAST, update_id DESC, row_index DESC

@@ -4,12 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from patronage.queries import inputs, sql
 from patronage.sources.deliveries import read_deliveries, watch_deliveries
+from patronage.sources.feeds import batch_size, replay_table
 from patronage.sources.folders import new_run_folder
-from patronage.sources.tables import SCHEMAS, table_path
 from patronage.streaming.bursts import PurchaseBursts
 from patronage.streaming.deliveries import DeliveryIngest
 from patronage.streaming.inactivity import InactivityAlerts
-from patronage.streaming.job import files_per_batch, replay
 from patronage.streaming.purchases import DailyActivity, LiveCustomers
 from patronage.streaming.scores import LiveSegments, ScoreAlerts
 from patronage.streaming.winback import WinbackMatches
@@ -18,13 +17,13 @@ _BATCHES = 3
 
 
 def _feed(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    return replay(spark, table_path(data_dir, table), SCHEMAS[table], new_run_folder(spark, "feed"), _BATCHES)
+    return replay_table(spark, data_dir, table, _BATCHES)
 
 
 def stream_ingest_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Watch a folder of customer files, and clean, label and append each file once."""
     folder = inputs.delivery_folder(spark, data_dir)
-    arriving = watch_deliveries(spark, folder, files_per_batch(read_deliveries(spark, folder), _BATCHES))
+    arriving = watch_deliveries(spark, folder, batch_size(read_deliveries(spark, folder), _BATCHES))
     return DeliveryIngest(spark, new_run_folder(spark, "ingest")).catch_up(arriving)
 
 

@@ -12,20 +12,30 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from patronage.rules import CUSTOMER_COLUMNS, HEADER_NAMES, INDEX_COLUMN
+from patronage.sources.feeds import FILES_PER_BATCH, folder_watcher
+from patronage.sources.folders import checkpointed
 
 FIELDS = (INDEX_COLUMN, *CUSTOMER_COLUMNS)
 
 _HEADER_LINE = ",".join(("", *HEADER_NAMES.values()))
 _SCHEMA = ", ".join(f"{name} string" for name in FIELDS)
-_DIALECT = {"escape": '"', "mode": "PERMISSIVE"}
+
+# Spark's parser raises on a line with more fields than this, even if they are surplus.
+_MAX_FIELDS = 200_000
+_LEADING_FIELDS = rf'\A(?:(?:"(?:[^"]++|"")*+"|[^,]*+)(?:,|\z)){{1,{len(FIELDS)}}}'
+
+_DIALECT = {"escape": '"', "mode": "PERMISSIVE", "maxColumns": str(_MAX_FIELDS)}
 _FOLDER_OPTIONS = {**_DIALECT, "header": "true", "recursiveFileLookup": "true"}
 
 
-def _with_file_id(records: DataFrame) -> DataFrame:
-    """Number each file by its path: ``17.csv`` and anything under ``file_id=17/`` are 17, others get a hash."""
-    path = F.col("_metadata.file_path")
+def _file_id(path: Column) -> Column:
+    """``17.csv`` and anything under ``file_id=17/`` are file 17. Other files get a hash of their path."""
     number = F.regexp_substr(path, F.lit(r"(?<=/file_id=)-?\d+(?=/)|(?<=/)\d+(?=\.csv[^/]*\z)"))
-    return records.select(F.coalesce(number.try_cast("bigint"), F.xxhash64(path)).alias("file_id"), *FIELDS)
+    return F.coalesce(number.try_cast("bigint"), F.xxhash64(path)).alias("file_id")
+
+
+def _with_file_id(records: DataFrame) -> DataFrame:
+    return records.select(_file_id(F.col("_metadata.file_path")), *FIELDS)
 
 
 def read_deliveries(spark: SparkSession, path: str) -> DataFrame:
@@ -33,10 +43,9 @@ def read_deliveries(spark: SparkSession, path: str) -> DataFrame:
     return _with_file_id(spark.read.schema(_SCHEMA).options(**_FOLDER_OPTIONS).csv(path))
 
 
-def watch_deliveries(spark: SparkSession, folder: str, files_per_batch: int = 1000) -> DataFrame:
+def watch_deliveries(spark: SparkSession, folder: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """The records of the files under a folder as a stream that picks each new file up once."""
-    reader = spark.readStream.schema(_SCHEMA).options(**_FOLDER_OPTIONS, maxFilesPerTrigger=files_per_batch)
-    return _with_file_id(reader.csv(folder))
+    return _with_file_id(folder_watcher(spark, files_per_batch).schema(_SCHEMA).options(**_FOLDER_OPTIONS).csv(folder))
 
 
 def read_by_header(spark: SparkSession, path: str, infer: bool = True) -> DataFrame:
@@ -48,6 +57,21 @@ def read_by_header(spark: SparkSession, path: str, infer: bool = True) -> DataFr
     return reader.csv(path).withColumnsRenamed({header: name for name, header in HEADER_NAMES.items()})
 
 
+def read_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Delivered files in the archive's form, with their lines numbered from 1.
+
+    A large file is read in several splits. Each split's lines are counted, and numbered after those of the
+    splits before it, so no file has to be sorted or read by one task.
+    """
+    split = ["file_path", "file_block_start"]
+    place = [*(f"_metadata.{name}" for name in split), F.monotonically_increasing_id().alias("id")]
+    lines = checkpointed(spark.read.text(path, recursiveFileLookup=True).select("value", *place))
+    splits = lines.groupBy(split).agg(F.count("*").alias("size"), F.max("id").alias("last_id"))
+    last_line = F.sum("size").over(Window.partitionBy("file_path").orderBy("file_block_start"))
+    offsets = splits.select(*split, _file_id(F.col("file_path")), (last_line - F.col("last_id")).alias("shift"))
+    return lines.join(offsets, split).selectExpr("file_id", "id + shift AS line_no", "value AS line_text")
+
+
 def is_header() -> Column:
     """Whether an archived line is its file's header."""
     return F.col("line_no") == 1
@@ -65,7 +89,9 @@ def is_record() -> Column:
 
 def split_lines(lines: DataFrame) -> DataFrame:
     """Every archived line, headers and blanks too, with its fields beside it."""
-    fields = F.from_csv("line_text", _SCHEMA, _DIALECT)
+    line = F.col("line_text")
+    parsable = F.when(F.octet_length(line) < _MAX_FIELDS, line).otherwise(F.regexp_extract(line, _LEADING_FIELDS, 0))
+    fields = F.from_csv(parsable, _SCHEMA, _DIALECT)
     # As a generator the line is split once. As a projection it would be split again by every later filter.
     return lines.select("*", F.inline(F.array(fields)))
 
@@ -75,7 +101,7 @@ def archived_records(lines: DataFrame) -> DataFrame:
     return split_lines(lines.filter(is_record())).select("file_id", *FIELDS)
 
 
-def restore_files(lines: DataFrame, folder: str, lines_per_file: int = 2_000_000) -> str:
+def restore_files(lines: DataFrame, folder: str, lines_per_file: int = 1_000_000) -> str:
     """Write archived deliveries back as CSV files in a new folder, one per ``file_id``, and return it.
 
     A delivery longer than ``lines_per_file`` continues in further files, each under a header of its

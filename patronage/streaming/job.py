@@ -1,6 +1,5 @@
-"""What the streaming jobs share: one folder per job, restarts, and replaying stored tables as feeds."""
+"""What the streaming jobs share: one folder per job, state on disk, and safe restarts."""
 
-import math
 from abc import ABC, abstractmethod
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -8,7 +7,6 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from patronage.sources.folders import write_table
 from patronage.sources.incremental import IncrementalTable, Merge
 
 # No row is dropped for lateness, so there is no watermark and the ids seen are kept for good.
@@ -99,20 +97,3 @@ class StreamJob(ABC):
         if label in table.labels():
             batch.write.format("noop").mode("append").save()
         return table.add(batch, label)
-
-
-def files_per_batch(stored: DataFrame, batches: int) -> int:
-    """How many of a table's files to read at a time so that it takes about this many micro-batches."""
-    return max(1, math.ceil(len(stored.inputFiles()) / batches))
-
-
-def replay(spark: SparkSession, path: str, schema: str, staging: str, batches: int = 3) -> DataFrame:
-    """A stored Parquet table as a feed of several micro-batches, for bringing a new job up to date.
-
-    A table with enough files is read where it lies. Any other is first cut into pieces under ``staging``.
-    """
-    table = spark.read.schema(schema).parquet(path)
-    if len(table.inputFiles()) < max(batches, 2):
-        piece = max(1, math.ceil(table.count() / batches))
-        path, table = staging, write_table(table, staging, maxRecordsPerFile=piece)
-    return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch(table, batches)).parquet(path)

@@ -57,7 +57,8 @@ class WinbackMatches(StreamJob):
         """Time is cut into stretches as long as the span, so a warning need only meet its own and the next."""
         stretch = F.expr(f"(moment - TIMESTAMP_NTZ '0001-01-01 00:00:00') div {self.span}")
         keys = ["customer_id", "warning_is", "stretch"]
-        warnings = warnings.filter(F.isnotnull("update_id")).withColumn("stretch", F.explode(F.array(stretch, stretch + 1)))
+        own_and_next = F.explode(F.array(stretch, stretch + 1))
+        warnings = warnings.filter(F.isnotnull("update_id")).withColumn("stretch", own_and_next)
         purchases = purchases.filter(F.isnotnull("purchase_id")).withColumn("stretch", stretch)
         near = salted_join(
             warnings.select(*keys, "update_id", F.col("moment").alias("sent_at")),

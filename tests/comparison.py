@@ -1,10 +1,13 @@
 """Comparing Spark results with DuckDB results and with expected rows."""
 
+import io
 import math
 from collections.abc import Iterable, Sequence
+from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
+import pandas as pd
 from pyspark.sql import DataFrame
 
 from patronage.sources.tables import SCHEMAS, table_path
@@ -22,6 +25,12 @@ def run_sql(statement: str, data_dir: str) -> tuple[list[str], list[tuple]]:
         return result.columns, result.fetchall()
 
 
+def sql_frame(statement: str, data_dir: str) -> pd.DataFrame:
+    """The same as a pandas frame."""
+    columns, rows = run_sql(statement, data_dir)
+    return pd.DataFrame(rows, columns=columns)
+
+
 def _sort_key(row: Sequence) -> tuple:
     exact = [repr(value) for value in row if not isinstance(value, float)]
     return exact, [round(value, 6) if isinstance(value, float) else -math.inf for value in row]
@@ -49,3 +58,10 @@ def assert_matches_sql(result: DataFrame, statement: str, data_dir: str) -> None
     columns, rows = run_sql(statement, data_dir)
     assert result.columns == columns
     assert_same_rows(result.collect(), rows, ordered="ORDER BY" in statement.rpartition(")")[2])
+
+
+def physical_plan(result: DataFrame) -> str:
+    """What ``explain`` prints."""
+    with redirect_stdout(io.StringIO()) as printed:
+        result.explain()
+    return printed.getvalue()
