@@ -12,7 +12,7 @@ from patronage.operators.selection import AllExcept, Facet, Selection
 from patronage.plans import batch_report, customer_measures, customer_tables, dashboard, modelling, validation
 from patronage.queries.catalog import QUERIES
 from patronage.sources.deliveries import read_lines, watch_deliveries
-from patronage.sources.feeds import FILES_PER_BATCH, watch_table
+from patronage.sources.feeds import BATCH_BYTES, watch_table
 from patronage.sources.folders import store
 from patronage.sources.tables import read_table
 from patronage.streaming.bursts import PurchaseBursts
@@ -101,6 +101,12 @@ def measures(spark: SparkSession, args: Namespace) -> DataFrame:
     return customer_measures.build_customer_table(purchases, args.as_of, args.table)
 
 
+def score(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Make a complete scored export from purchases, as of a day."""
+    tables = (read_table(spark, args.data_dir, name) for name in ("purchases", "rfm_customers"))
+    return customer_measures.export_from_purchases(*tables, args.as_of, args.table)
+
+
 def backfill(spark: SparkSession, args: Namespace) -> DataFrame:
     """Derive every buyer's measures at each month end of a period."""
     purchases = read_table(spark, args.data_dir, "purchases")
@@ -122,7 +128,7 @@ def segment(spark: SparkSession, args: Namespace) -> DataFrame:
 def ingest(spark: SparkSession, args: Namespace) -> DataFrame:
     """Clean, label and append the CSV files that arrive in a folder, each once."""
     job = DeliveryIngest(spark, args.job_dir)
-    job.start(watch_deliveries(spark, args.input_dir, args.files_per_batch), every=args.every).awaitTermination()
+    job.start(watch_deliveries(spark, args.input_dir, args.batch_bytes), every=args.every).awaitTermination()
     return job.result()
 
 
@@ -132,7 +138,7 @@ def stream(spark: SparkSession, args: Namespace) -> DataFrame:
     job = job_type(spark, args.job_dir)
     if isinstance(job, ScoreAlerts):
         job.fix_thresholds(read_table(spark, args.data_dir, "rfm_customers"))
-    feeds = [watch_table(spark, args.data_dir, name, args.files_per_batch) for name in tables]
+    feeds = [watch_table(spark, args.data_dir, name, args.batch_bytes) for name in tables]
     job.start(*feeds, every=args.every).awaitTermination()
     return job.result()
 
@@ -172,13 +178,14 @@ def _parser() -> ArgumentParser:
     for options in command(merge, "data_dir", "job_dir"), command(history, "data_dir", "job_dir"):
         options.add_argument("--months-per-batch", type=int, default=1, metavar="N")
     command(measures, "data_dir", "table", days=["--as-of"])
+    command(score, "data_dir", "table", days=["--as-of"])
     options = command(backfill, "data_dir", "table", days=["--first", "--last"])
     options.add_argument("--redo", action="store_true", help="replace these months if they are there")
     command(predict, "data_dir", "job_dir", what=_PREDICTIONS, days=["--as-of"])
     command(segment, "data_dir", "job_dir", what=_SEGMENTATIONS)
     for options in command(ingest, "input_dir", "job_dir"), command(stream, "data_dir", "job_dir", what=_STREAMS):
         options.add_argument("--every", metavar="INTERVAL", help='keep running, for example every "5 minutes"')
-        options.add_argument("--files-per-batch", type=int, default=FILES_PER_BATCH, metavar="N")
+        options.add_argument("--batch-bytes", type=int, default=BATCH_BYTES, metavar="N", help="input per micro-batch")
     command(query, "data_dir", what=QUERIES).add_argument("--table", help="also store the result here")
     return parser
 

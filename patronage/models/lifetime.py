@@ -66,21 +66,22 @@ def _log_likelihoods(patterns: DataFrame, candidates: np.ndarray) -> np.ndarray:
     Spark has no log-gamma. Those terms depend only on the number of repeat days, which the calendar bounds,
     so they are added to the sums per such number.
     """
-    under_each = patterns.select("*", F.posexplode(F.lit(candidates.ravel())).alias("i", "r")).filter("i % 4 = 0")
-    for offset, name in enumerate(("alpha", "a", "b"), start=1):
-        under_each = under_each.withColumn(name, F.get(F.lit(candidates.ravel()), F.col("i") + offset))
+    candidate = F.col("candidate")
+    parameters = {name: F.get(F.lit(candidates[:, i]), candidate) for i, name in enumerate(("r", "alpha", "a", "b"))}
     timing = "greatest(odds, 0) + log1p(exp(-abs(odds))) - (r + repeats) * ln(alpha + tenure)"
     sums = (
-        under_each.withColumn("odds", F.expr(_LOG_ODDS_GONE))
-        .groupBy(F.expr("i div 4"), "repeats")
+        patterns.withColumn("candidate", F.explode(F.sequence(F.lit(0), F.lit(len(candidates) - 1))))
+        .withColumns(parameters)
+        .withColumn("odds", F.expr(_LOG_ODDS_GONE))
+        .groupBy(candidate, "repeats")
         .agg(F.sum("count"), F.expr(f"sum(count * ({timing}))"))
     )
     totals = np.zeros(len(candidates))
-    for candidate, x, customers, timing_sum in sums.collect():
-        r, alpha, a, b = candidates[candidate]
+    for i, x, customers, timing_sum in sums.collect():
+        r, alpha, a, b = candidates[i]
         buying = math.lgamma(r + x) - math.lgamma(r) + r * math.log(alpha)
         staying = math.lgamma(b + x + 1) - math.lgamma(b) + math.lgamma(a + b) - math.lgamma(a + b + x + 1)
-        totals[candidate] += timing_sum + customers * (buying + staying)
+        totals[i] += timing_sum + customers * (buying + staying)
     return totals
 
 
@@ -113,6 +114,7 @@ def _maximise(objective: Callable[[np.ndarray], np.ndarray], start: np.ndarray,
 
 
 def _spend_parameters(histories: DataFrame) -> tuple[float, float]:
+    """Everyone's mean spend, and the variance within a customer's days over the variance between customers."""
     mean, spread, within, mean_inverse = histories.selectExpr(
         "avg(own_spend)",
         "var_samp(own_spend)",
@@ -146,15 +148,19 @@ def _beta_quadrature(a: float, b: float) -> list[tuple[float, float]]:
 
 
 def _purchases_if_active(histories: DataFrame, model: LifetimeModel, years: int, discount_rate: float) -> DataFrame:
-    """Per number of repeats and tenure: an active customer's purchase days next year, and discounted in all."""
+    """Per number of repeats and tenure: an active customer's purchase days next year, and discounted in all.
+
+    One who leaves with chance p after each purchase makes (1 - the chance of still being there) / p more
+    purchases by a given day. That is averaged over the values of p that their history leaves plausible.
+    """
     repeats = [row.repeats for row in histories.select("repeats").distinct().collect()]
     leaving = literal_table(
         histories.sparkSession,
         [(x, _beta_quadrature(model.a, model.b + x + 1)) for x in repeats],
         "repeats int, chances array<struct<p: double, weight: double>>",
     )
-    still_there = f"-({model.r!r}D + repeats) * log1p(chance.p * 365 * year / ({model.alpha!r}D + tenure))"
-    by_year_end = f"aggregate(chances, 0D, (total, chance) -> total - chance.weight * expm1({still_there}) / chance.p)"
+    log_there = f"-({model.r!r}D + repeats) * log1p(chance.p * 365 * year / ({model.alpha!r}D + tenure))"
+    by_year_end = f"aggregate(chances, 0D, (total, chance) -> total - chance.weight * expm1({log_there}) / chance.p)"
     discounted = " + ".join(
         f"(by_year[{year + 1}] - by_year[{year}]) / pow({1 + discount_rate}D, {year + 0.5}D)" for year in range(years)
     )
@@ -168,8 +174,9 @@ def _purchases_if_active(histories: DataFrame, model: LifetimeModel, years: int,
 def lifetime_values(
     histories: DataFrame, model: LifetimeModel, years: int = 5, discount_rate: float = 0.1
 ) -> DataFrame:
-    """Per customer: the chance of being active, the purchase days expected in the next year, the spend
-    expected on each, and the ``lifetime_value``: their expected spend over ``years``, discounted yearly.
+    """Each customer's chance of being active, and their discounted expected spend over the coming ``years``.
+
+    ``expected_purchase_days`` covers the next year, and ``expected_day_spend`` is the spend on each of them.
     """
     parameters = {name: F.lit(value) for name, value in model._asdict().items()}
     outlook = checkpointed(_purchases_if_active(histories, model, years, discount_rate))

@@ -6,6 +6,7 @@ stored as a table of ``feature`` and ``weight``.
 """
 
 import math
+from collections.abc import Sequence
 from datetime import date, timedelta
 
 from pyspark.ml.classification import LogisticRegression
@@ -72,8 +73,10 @@ def _outcomes(examples: DataFrame) -> tuple[int, float, bool]:
     return n, total or 0.0, bool(varies)
 
 
-def _weights(examples: DataFrame, intercept: float, coefficients=()) -> DataFrame:
-    rows = [(_INTERCEPT, intercept), *zip(_FEATURES, coefficients)]
+def _weights(examples: DataFrame, intercept: float, coefficients: Sequence[float] = ()) -> DataFrame:
+    """The model table. Rounding drops the digits that depend on the order in which rows were summed."""
+    weights = {_INTERCEPT: intercept, **dict(zip(_FEATURES, coefficients, strict=False))}
+    rows = [(feature, round(weight, 8)) for feature, weight in weights.items()]
     return literal_table(examples.sparkSession, rows, "feature string, weight double")
 
 

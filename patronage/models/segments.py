@@ -93,10 +93,15 @@ def predict_segments(customers: DataFrame, model: SegmentModel) -> DataFrame:
         bands = model.ranks.filter(F.col("name") == rank)
         usual = bands.agg(F.map_from_entries(F.collect_list(F.struct("band", "rank")))).scalar()
         customers = customers.withColumn(rank, F.coalesce(rank, F.try_element_at(usual, _band(rank))))
+    return segments_by_rank(customers, model.segments)
+
+
+def segments_by_rank(customers: DataFrame, segments: DataFrame) -> DataFrame:
+    """Add ``predicted_segment``: that of the deepest row of the model's ``segments`` that fits the ranks."""
 
     def at_depth(*keys: str) -> DataFrame:
         depth = len(keys)
-        return model.segments.filter(F.col("depth") == depth).select(*keys, F.col("segment").alias(f"by_{depth}"))
+        return segments.filter(F.col("depth") == depth).select(*keys, F.col("segment").alias(f"by_{depth}"))
 
     combinations = customers.select(*RANKS).distinct()
     for keys in RANKS, _PAIR:

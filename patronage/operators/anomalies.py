@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from patronage.functions.exact import percentage
 from patronage.functions.labels import flag_of, is_flagged, severity_of
 from patronage.operators.grouping import shares
-from patronage.operators.joins import attach_group_facts
+from patronage.operators.joins import as_constants, attach_group_facts
 from patronage.operators.ordering import customer_order, first_rows
 from patronage.rules import BATCH, DEFAULT_RULES, AnomalyRules, Profile
 from patronage.sources.folders import checkpointed
@@ -35,12 +35,6 @@ def anomaly_thresholds(
     )
 
 
-def as_constants(one_row: DataFrame, names: Sequence[str]) -> list[Column]:
-    """Columns of a one-row table as expressions for any other table. Spark computes the row once."""
-    row = one_row.select(F.struct(*names)).scalar()
-    return [row[name] for name in names]
-
-
 def anomaly_flag(
     customers: DataFrame, thresholds: DataFrame | None = None, limits: AnomalyRules = DEFAULT_RULES
 ) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from patronage.functions.exact import mean_of, tally
-from patronage.operators.anomalies import as_constants
+from patronage.operators.joins import as_constants
 from patronage.operators.quantiles import QUARTILES, exact_quantiles
 from patronage.rules import MEASURES
 from patronage.sources.tables import literal_table
@@ -39,10 +39,10 @@ def frequency_histogram(view: DataFrame, cap: float = 500, bins: int = 40) -> Da
     return histogram(view, "frequency", cap, bins)
 
 
-def measure_values(customers: DataFrame, keep: Sequence[str] = (), measures: Sequence[str] = MEASURES) -> DataFrame:
+def measure_values(customers: DataFrame, measures: Sequence[str] = MEASURES) -> DataFrame:
     """One row of ``measure`` and double ``value`` for each measure that a customer has."""
-    doubles = customers.select(*keep, *(F.col(name).cast("double") for name in measures))
-    return doubles.unpivot(list(keep), list(measures), "measure", "value").filter(F.isnotnull("value"))
+    doubles = customers.select(*(F.col(name).cast("double") for name in measures))
+    return doubles.unpivot([], list(measures), "measure", "value").filter(F.isnotnull("value"))
 
 
 def describe_measures(view: DataFrame, exact: bool = True) -> DataFrame:

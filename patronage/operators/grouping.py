@@ -1,15 +1,22 @@
 """The three shapes that most reports take: shares, counts over a fixed list of labels, and group profiles."""
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from patronage.functions.exact import mean_of, percentage, rounded_ratio, tally
+from patronage.functions.exact import mean_of, percentage, tally
 from patronage.operators.ordering import first_rows
 from patronage.rules import Rounder
 
-_WHOLE_NUMBER_MEANS = {"avg_freq": "frequency", "avg_recency": "recency"}
+
+class _Mean(NamedTuple):
+    measure: str
+    places: int
+
+
+_MEANS = {"avg_spend": _Mean("monetary", 2), "avg_freq": _Mean("frequency", 1), "avg_recency": _Mean("recency", 1)}
 
 
 def largest_first(count: str, key: str) -> list[Column]:
@@ -44,14 +51,7 @@ def label_counts(rows: DataFrame, key: str, labels: Sequence[str]) -> DataFrame:
 
 def group_profile(customers: DataFrame, key: str, means: Sequence[str] = (), n: int | None = None) -> DataFrame:
     """The ``n`` largest groups with their ``customers`` and any of avg_spend, avg_freq and avg_recency."""
-    groups = customers.groupBy(key).agg(F.count("*").alias("customers"), *map(_mean_parts, means))
-    if "avg_spend" in means:
-        groups = groups.withColumn("avg_spend", mean_of(F.col("avg_spend")))
-    return first_rows(groups, largest_first("customers", key), n)
-
-
-def _mean_parts(name: str) -> Column:
-    if name == "avg_spend":
-        return tally(F.col("monetary")).alias(name)
-    measure = _WHOLE_NUMBER_MEANS[name]
-    return rounded_ratio(F.sum(measure), F.count(measure), places=1).alias(name)
+    tallies = (tally(F.col(_MEANS[name].measure).cast("double")).alias(name) for name in means)
+    groups = customers.groupBy(key).agg(F.count("*").alias("customers"), *tallies)
+    rounded = {name: mean_of(F.col(name), _MEANS[name].places) for name in means}
+    return first_rows(groups, largest_first("customers", key), n).withColumns(rounded)

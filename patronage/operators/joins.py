@@ -2,9 +2,9 @@
 
 import math
 from collections.abc import Sequence
-from itertools import chain
+from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 MAX_BROADCAST_BYTES = 32 * 1024 * 1024
@@ -14,6 +14,12 @@ ROWS_PER_TASK = 2_000_000
 _MAX_HOT_KEYS = 1000
 
 
+def as_constants(one_row: DataFrame, names: Sequence[str]) -> list[Column]:
+    """Columns of a one-row table as expressions for any other table, without a join. It is computed once."""
+    row = one_row.select(F.struct(*names)).scalar()
+    return [row[name] for name in names]
+
+
 def join_on_keys(rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """An inner or left equi-join in which null is a key like any other. The keys appear once."""
     aliases = {key: f"other_{key}" for key in keys}
@@ -30,21 +36,40 @@ def salted_join(
     side are copied to each salt. Other keys are not copied. The salt is a hash of the row, so a task that
     is run again sends every row to the same place.
     """
+    keys, salts = list(keys), []
+    left_tasks, right_tasks = _tasks_per_key([left, right], keys, rows_per_task)
+    if left_tasks is not None:
+        salts.append("left_salt")
+        left, right = _dealt_out(left, "left_salt", left_tasks), _copied(right, "left_salt", left_tasks)
+    if right_tasks is not None:
+        salts.append("right_salt")
+        right, left = _dealt_out(right, "right_salt", right_tasks), _copied(left, "right_salt", right_tasks)
+    return join_on_keys(left, right, keys + salts).drop(*salts)
+
+
+def _dealt_out(rows: DataFrame, salt: str, tasks: Column) -> DataFrame:
+    return rows.withColumn(salt, F.pmod(F.hash(*rows.columns), tasks))
+
+
+def _copied(rows: DataFrame, salt: str, tasks: Column) -> DataFrame:
+    return rows.withColumn(salt, F.explode(F.sequence(F.lit(0), tasks - 1)))
+
+
+def _tasks_per_key(sides: Sequence[DataFrame], keys: Sequence[str], rows_per_task: int) -> list[Column | None]:
+    """For each side, an expression for the tasks that a row's key needs there, or None if one is enough for all."""
     key_hash = F.xxhash64(*keys)
-    sides = {"left_salt": left, "right_salt": right}
-    tagged = (rows.select(F.lit(salt).alias("salt"), key_hash.alias("key_hash")) for salt, rows in sides.items())
-    sizes = DataFrame.union(*tagged).groupBy("salt", "key_hash").count()
+    tagged = (rows.select(F.lit(side).alias("side"), key_hash.alias("key")) for side, rows in enumerate(sides))
+    sizes = reduce(lambda so_far, more: so_far.union(more), tagged).groupBy("side", "key").count()
     hot = sizes.filter(F.col("count") > rows_per_task).orderBy(F.desc("count")).take(_MAX_HOT_KEYS)
 
-    salted = sorted({key.salt for key in hot})
-    for salt in salted:
-        (other,) = sides.keys() - {salt}
-        needs = ((str(key), math.ceil(size / rows_per_task)) for side, key, size in hot if side == salt)
-        lookup = F.create_map(*map(F.lit, chain.from_iterable(needs)))
-        n_salts = F.coalesce(F.try_element_at(lookup, key_hash.cast("string")), F.lit(1))
-        sides[salt] = sides[salt].withColumn(salt, F.pmod(F.hash(*sides[salt].drop(other).columns), n_salts))
-        sides[other] = sides[other].withColumn(salt, F.explode(F.sequence(F.lit(0), n_salts - 1)))
-    return join_on_keys(*sides.values(), [*keys, *salted]).drop(*salted)
+    def lookup(wanted_side: int) -> Column | None:
+        tasks = {key: math.ceil(size / rows_per_task) for side, key, size in hot if side == wanted_side}
+        if not tasks:
+            return None
+        by_key = F.map_from_arrays(F.lit(list(tasks)).cast("array<bigint>"), F.lit(list(tasks.values())))
+        return F.coalesce(F.try_element_at(by_key, key_hash), F.lit(1))
+
+    return [lookup(side) for side in range(len(sides))]
 
 
 def attach_group_facts(

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from patronage.operators.joins import ROWS_PER_TASK, join_on_keys
+from patronage.operators.joins import ROWS_PER_TASK, attach_group_facts
 from patronage.sources.folders import checkpointed
 
 
@@ -51,10 +51,14 @@ def running_totals(
     in_slice = [*by, "slice"]
     sliced = checkpointed(rows.repartitionByRange(*by, *order).withColumn("slice", F.spark_partition_id()))
     subtotals = sliced.groupBy(*in_slice).agg(*(F.sum(name).alias(name) for name in weights))
-    offsets = subtotals.withColumns(_window_sums(by, ["slice"], weights)).drop(*weights)
-    within = _window_sums(in_slice, order, weights)
-    before = {column: F.col(column) + within[column] for column in (f"{name}_before" for name in weights)}
-    return join_on_keys(sliced, offsets, in_slice).withColumns(before).drop("slice")
+    offsets = checkpointed(subtotals.withColumns(_window_sums(by, ["slice"], weights)).drop(*weights))
+
+    # Placing slices by number gives each its own task, where hashing would pile several onto some.
+    spread = sliced.repartitionById(max(sliced.rdd.getNumPartitions(), 1), "slice")
+    sums = _window_sums(in_slice, order, weights)
+    within = {f"{name}_within": sums[f"{name}_before"] for name in weights}
+    before = {f"{name}_before": F.col(f"{name}_before") + F.col(f"{name}_within") for name in weights}
+    return attach_group_facts(spread.withColumns(within), offsets, in_slice).withColumns(before).drop("slice", *within)
 
 
 def _window_sums(by: Sequence[str], order: Sequence[Column | str], weights: Sequence[str]) -> dict[str, Column]:

@@ -3,7 +3,7 @@
 from functools import reduce
 from operator import and_, or_
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from patronage.functions.aggregates import sum_or_zero
@@ -12,15 +12,24 @@ from patronage.functions.parsing import is_integer, is_marker, is_missing, is_nu
 from patronage.operators import labelling
 from patronage.operators.anomalies import anomaly_flag
 from patronage.operators.cleaning import cast_measures, clean_customers, coerce_measures, has_measures, has_segment
+from patronage.operators.grouping import largest_first
 from patronage.rules import BATCH, CUSTOMER_COLUMNS, DASHBOARD, HEADER_NAMES, INDEX_COLUMN, MEASURES
 from patronage.sources.deliveries import FIELDS, is_blank, is_header, is_record, split_lines
 from patronage.sources.folders import checkpointed
 from patronage.sources.tables import literal_table
 
 _BOOKKEEPING_COLUMNS = (INDEX_COLUMN, "file_id", "line_no", "row_index")
-_VALUE_CLASSES = ("nulls", "markers", "integers", "decimals", "others")
 _COMPARED_LABELS = ("activity_window", "value_tier", "anomaly_flag")
 
+# The classes of delivered values, each with the type of a column that has no value of a later class.
+_VALUE_CLASSES = {
+    "nulls": "string",
+    "markers": "string",
+    "integers": "integer",
+    "decimals": "double",
+    "others": "string",
+}
+
 _FIELD = r'(?:"(?:[^"]++|"")*+"|[^",]*+)'
 _WELL_FORMED_LINE = rf"\A{_FIELD}(?:,{_FIELD}){{{len(FIELDS) - 1}}}\z"
 
@@ -76,34 +85,33 @@ def judge_lines(lines: DataFrame) -> DataFrame:
     return split_lines(lines).withColumn("reason", reason)
 
 
-def column_profile(records: DataFrame, count_distinct: bool = True) -> DataFrame:
-    """Per delivered column: how many values are null, markers, integers, decimals or other, and its type.
+def _value_class(text: Column) -> Column:
+    """The position in ``_VALUE_CLASSES`` of the class that a text belongs to."""
+    return first_match([(F.isnull(text), 0), (is_integer(text), 2), (is_number(text), 3), (is_marker(text), 1)], 4)
+
+
+def _inferred_type(value_class: Column) -> Column:
+    """Aggregate the classes of a column's values into the narrowest type that holds them all."""
+    return F.get(F.lit(list(_VALUE_CLASSES.values())), F.coalesce(F.max(value_class), F.lit(0)))
 
-    Counting ``distinct_values`` shuffles every different text. Without it only the counts are shuffled.
-    """
-    text = F.col("text")
-    values = records.unpivot([], list(CUSTOMER_COLUMNS), "column_name", "text")
-    values = values.groupBy(values.columns).count() if count_distinct else values.withColumn("count", F.lit(1))
-    value_class = first_match(
-        [
-            (F.isnull(text), "nulls"),
-            (is_marker(text), "markers"),
-            (is_integer(text), "integers"),
-            (is_number(text), "decimals"),
-        ],
-        "others",
-    )
-    every_column = literal_table(records.sparkSession, zip(CUSTOMER_COLUMNS), "column_name string")
-    classed = values.withColumn("class", value_class).unionByName(every_column, allowMissingColumns=True)
 
-    counts = {name: sum_or_zero(F.when(F.col("class") == name, F.col("count"))) for name in _VALUE_CLASSES}
-    inferred = first_match(
-        [(counts["others"] > 0, "string"), (counts["decimals"] > 0, "double"), (counts["integers"] > 0, "integer")],
-        "string",
+def inferred_schema(records: DataFrame) -> DataFrame:
+    """Each delivered column's ``inferred_type``: integer, double or string. Nulls and markers play no part."""
+    types = records.agg(*(_inferred_type(_value_class(F.col(name))).alias(name) for name in CUSTOMER_COLUMNS))
+    return types.unpivot([], types.columns, "column_name", "inferred_type")
+
+
+def column_profile(records: DataFrame) -> DataFrame:
+    """Per delivered column: how many values are of each class, how many are different, and its type."""
+    texts = records.unpivot([], list(CUSTOMER_COLUMNS), "column_name", "text").groupBy("column_name", "text").count()
+    every_column = literal_table(records.sparkSession, zip(CUSTOMER_COLUMNS), "column_name string")
+    classed = texts.withColumn("class", _value_class(F.col("text"))).unionByName(every_column, allowMissingColumns=True)
+    value_class, count = F.col("class"), F.col("count")
+    return classed.groupBy("column_name").agg(
+        *(sum_or_zero(F.when(value_class == i, count)).alias(name) for i, name in enumerate(_VALUE_CLASSES)),
+        F.count("text").alias("distinct_values"),
+        _inferred_type(value_class).alias("inferred_type"),
     )
-    distinct = {"distinct_values": F.count(text)} if count_distinct else {}
-    columns = {**counts, **distinct, "inferred_type": inferred}
-    return classed.groupBy("column_name").agg(*(column.alias(name) for name, column in columns.items()))
 
 
 def duplicate_customer_audit(export: DataFrame) -> DataFrame:
@@ -123,6 +131,19 @@ def duplicate_customer_audit(export: DataFrame) -> DataFrame:
     return customers.filter("n_rows > 1")
 
 
+def spelling_variants(export: DataFrame) -> DataFrame:
+    """Countries and segments that are a more common one but for case, outer spaces or Unicode form.
+
+    The reports compare text exactly, so each of these takes its ``n_rows`` away from its ``usual_spelling``.
+    """
+    texts = export.unpivot([], ["country", "customer_segment"], "column_name", "spelling")
+    counts = texts.groupBy(texts.columns).agg(F.count("*").alias("n_rows"))
+    alike = Window.partitionBy("column_name", F.collate(F.trim("spelling"), "UNICODE_CI"))
+    usual = F.first("spelling").over(alike.orderBy(largest_first("n_rows", "spelling")))
+    compared = counts.filter(~is_missing(F.col("spelling"))).withColumn("usual_spelling", usual)
+    return compared.filter("spelling != usual_spelling")
+
+
 def _read_both_ways(records: DataFrame) -> DataFrame:
     """Per record that the batch report keeps: its measures there, and on the dashboard unless dropped."""
     batch = clean_customers(records.withColumn("delivered", F.struct(*CUSTOMER_COLUMNS)), BATCH)

@@ -10,7 +10,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from patronage.operators.anomalies import as_constants
+from patronage.operators.joins import as_constants
 from patronage.operators.quantiles import values_at
 from patronage.rules import MEASURES
 from patronage.sources.folders import checkpointed
@@ -62,9 +62,9 @@ def apply_cutoffs(customers: DataFrame, cutoffs: DataFrame, score_names: Mapping
     return customers.withColumns(scores)
 
 
-def rfm_quintile_scores(measures: DataFrame) -> DataFrame:
-    """Every customer's three ranks by exact quintiles, and the ``group_rfm`` made of their digits."""
-    measures = checkpointed(measures.select("customer_id", *MEASURES))
+def rfm_quintile_scores(customers: DataFrame) -> DataFrame:
+    """Add the three ranks by exact quintiles, and the ``group_rfm`` made of their digits."""
+    customers = checkpointed(customers)
     ranks = {"recency": "rank_r", "frequency": "rank_f", "monetary": "rank_m"}
-    group = F.expr("100 * rank_r + 10 * rank_f + rank_m").alias("group_rfm")
-    return apply_cutoffs(measures, exact_cutoffs(measures), ranks).select("customer_id", *ranks.values(), group)
+    ranked = apply_cutoffs(customers, exact_cutoffs(customers), ranks)
+    return ranked.withColumn("group_rfm", F.expr("100 * rank_r + 10 * rank_f + rank_m"))

@@ -34,15 +34,20 @@ def spend_concentration(customers: DataFrame) -> DataFrame:
     weighted = paying.withColumns({"n": F.lit(1), "exact": F.col("monetary").try_cast(EXACT_TYPE)})
     ranked = running_totals(weighted, _biggest_first(), ["n", "exact", "monetary"])
 
-    def standing(spend: str) -> Column:
-        before, total = F.col(f"{spend}_before"), F.col(f"{spend}_total")
-        share = (before + F.col(spend)).cast("double") / total.cast("double")
-        grade = first_match(((before * 100 < total * limit, name) for name, limit in _CLASS_LIMITS.items()), "C")
-        return F.struct(share.alias("cumulative_share"), grade.alias("spend_class"))
+    def spend_class(spend: str) -> Column:
+        above, total = F.col(f"{spend}_before") * 100, F.col(f"{spend}_total")
+        return first_match(((above < total * limit, name) for name, limit in _CLASS_LIMITS.items()), "C")
 
+    rank = F.col("n_before") + 1
+    share = F.expr("least((monetary_before + monetary) / monetary_total, 1)")
     fits_decimals = (F.col("monetary_total") < EXACT_LIMIT) & (F.col("exact_total") > 0)
-    graded = ranked.withColumn("standing", F.when(fits_decimals, standing("exact")).otherwise(standing("monetary")))
-    return graded.select("customer_id", "monetary", (F.col("n_before") + 1).alias("spend_rank"), "standing.*")
+    return ranked.select(
+        "customer_id",
+        "monetary",
+        rank.alias("spend_rank"),
+        F.when(rank < F.col("n_total"), share).otherwise(1.0).alias("cumulative_share"),
+        F.when(fits_decimals, spend_class("exact")).otherwise(spend_class("monetary")).alias("spend_class"),
+    )
 
 
 def winback_shortlist(customers: DataFrame, n: int = 100) -> DataFrame:

@@ -1,10 +1,6 @@
-"""Second opinions on the anomaly rules: other constants, and limits that long tails do not distort."""
+"""Second opinions on the anomaly rules: other constants, and quartile fences that long tails do not distort."""
 
-import math
-from collections import Counter
-from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, replace
-from itertools import starmap
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,9 +8,8 @@ from pyspark.sql import functions as F
 from patronage.functions.aggregates import sum_or_zero
 from patronage.functions.exact import interpolate
 from patronage.functions.labels import first_match
-from patronage.operators.anomalies import anomaly_thresholds, as_constants
-from patronage.operators.distributions import measure_values
-from patronage.operators.joins import attach_group_facts
+from patronage.operators.anomalies import anomaly_thresholds
+from patronage.operators.joins import as_constants, attach_group_facts
 from patronage.operators.quantiles import exact_quantiles
 from patronage.rules import DEFAULT_RULES, MEASURES, AnomalyRules
 from patronage.sources.folders import checkpointed
@@ -79,74 +74,3 @@ def segment_spend_outliers(customers: DataFrame, reach: float = 1.5) -> DataFram
     side = first_match([(spend < F.col("lower_fence"), "low"), (spend > F.col("upper_fence"), "high")])
     fenced = attach_group_facts(rows, checkpointed(fences), ["customer_segment"])
     return fenced.withColumn("side", side).filter(F.isnotnull("side"))
-
-
-@dataclass(frozen=True)
-class _Kept:
-    """The values of one measure that are still kept: their range, number, mean and sample deviation."""
-
-    low: float = -math.inf
-    high: float = math.inf
-    n: int = 0
-    mean: float | None = None
-    sd: float | None = None
-
-    def narrowed(self, sigmas: float) -> "_Kept":
-        """The same, with the range cut to the given number of deviations around the mean."""
-        if self.sd is None:
-            return self
-        reach = sigmas * self.sd
-        return replace(self, low=max(self.low, self.mean - reach), high=min(self.high, self.mean + reach))
-
-
-def _summarise(counts: DataFrame, ranges: Mapping[str, _Kept]) -> dict[str, _Kept]:
-    """One pass over the value counts: what each measure keeps within its range.
-
-    Squares are taken around the range's last known mean, so that the deviation loses no digits.
-    """
-    bounds = {name: [kept.low, kept.high, kept.mean or 0.0] for name, kept in ranges.items()}
-    own = first_match((F.col("measure") == name, F.lit(three)) for name, three in bounds.items())
-    inside = counts.withColumn("own", own).filter("value BETWEEN own[0] AND own[1]")
-    sums = inside.groupBy("measure").agg(
-        F.min("value"),
-        F.max("value"),
-        F.sum("count"),
-        F.expr("sum(count * (value - own[2]))"),
-        F.expr("sum(count * (value - own[2]) * (value - own[2]))"),
-    )
-    summaries = dict.fromkeys(ranges, _Kept())
-    for name, low, high, n, offsets, squares in sums.collect():
-        mean = low if low == high else bounds[name][2] + offsets / n
-        spread = 0.0 if low == high else max(squares - offsets * offsets / n, 0.0)
-        summaries[name] = _Kept(low, high, n, mean, math.sqrt(spread / (n - 1)) if n > 1 else None)
-        if low < high and spread < squares * 1e-3 and mean != bounds[name][2]:
-            summaries |= _summarise(counts, {name: summaries[name]})
-    return summaries
-
-
-def clipped_thresholds(
-    customers: DataFrame, clip_sigmas: float = 3, max_rounds: int = 50, limits: AnomalyRules = DEFAULT_RULES
-) -> DataFrame:
-    """The two anomaly thresholds after repeatedly dropping values far from the mean of those still kept.
-
-    The customers are scanned once, into a count per distinct value. The kept values always form one range,
-    so each trimming step is a filtered aggregate over those counts that returns one row per measure.
-    """
-    sigmas = {"frequency": limits.freq_sigmas, "monetary": -limits.spend_sigmas}
-    counts = checkpointed(measure_values(customers, measures=list(sigmas)).groupBy("measure", "value").count())
-    everything = _summarise(counts, dict.fromkeys(sigmas, _Kept()))
-    kept, trims = dict(everything), Counter()
-    for _ in range(max_rounds):
-        narrowed = {name: now.narrowed(clip_sigmas) for name, now in kept.items()}
-        shrinking = {name: narrowed[name] for name in kept if narrowed[name] != kept[name]}
-        if not shrinking:
-            break
-        kept |= _summarise(counts, shrinking)
-        trims.update(shrinking.keys())
-
-    def row(name: str, final: _Kept) -> tuple:
-        threshold = None if final.sd is None else final.mean + sigmas[name] * final.sd
-        return name, trims[name], final.n, everything[name].n - final.n, final.mean, final.sd, threshold
-
-    schema = "measure string, rounds int, kept bigint, dropped bigint, mean double, sd double, threshold double"
-    return literal_table(customers.sparkSession, starmap(row, kept.items()), schema)

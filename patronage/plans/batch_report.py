@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from patronage.operators import anomalies, cleaning, reports
+from patronage.operators.joins import as_constants
 from patronage.operators.labelling import label_customers
 from patronage.operators.panels import preview_customers
-from patronage.operators.quality import column_profile, dataset_shape
+from patronage.operators.quality import dataset_shape, inferred_schema
 from patronage.rules import CUSTOMER_COLUMNS, DEFAULT_RULES, AnomalyRules
 from patronage.sources.deliveries import read_deliveries
 from patronage.sources.folders import publishing, scratch_folder, write_table, write_tables
@@ -49,7 +50,7 @@ def run_batch_report(
         customers = anomalies.anomaly_flag(label_customers(cleaned), thresholds, limits)
         tables = {
             "summary": partial(_summary, records, customers),
-            "inferred_schema": partial(column_profile, records, count_distinct=False),
+            "inferred_schema": partial(inferred_schema, records),
             "raw_preview": partial(preview_customers, records, 5, CUSTOMER_COLUMNS),
             "cleaned_preview": partial(preview_customers, cleaned, 3, CUSTOMER_COLUMNS),
             **{report.__name__: partial(report, customers) for report in _CUSTOMER_REPORTS},
@@ -59,7 +60,7 @@ def run_batch_report(
 
 
 def _summary(records: DataFrame, customers: DataFrame) -> DataFrame:
-    n_rows, n_columns = anomalies.as_constants(dataset_shape(records), ["n_rows", "n_columns"])
+    n_rows, n_columns = as_constants(dataset_shape(records), ["n_rows", "n_columns"])
     return reports.executive_summary(customers).select(
         n_rows.alias("rows_read"),
         (n_rows - F.col("customers")).alias("rows_removed"),

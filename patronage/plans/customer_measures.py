@@ -7,8 +7,12 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from patronage.models import segments
+from patronage.operators.cleaning import clean_customers
 from patronage.operators.purchases import rfm_at_month_ends, rfm_from_purchases
-from patronage.sources.folders import child_names, draft_folder, make_folder, put_in_place, store
+from patronage.operators.scoring import rfm_quintile_scores
+from patronage.rules import CUSTOMER_COLUMNS, DASHBOARD
+from patronage.sources.folders import checkpointed, child_names, draft_folder, make_folder, put_in_place, store
 
 _MONTH_SCHEMA = """
     customer_id bigint, frequency int, recency int, monetary double, activity_window string, value_tier string,
@@ -21,6 +25,18 @@ def build_customer_table(purchases: DataFrame, as_of: date, table: str) -> DataF
     return store(rfm_from_purchases(purchases, as_of), table)
 
 
+def export_from_purchases(purchases: DataFrame, earlier_export: DataFrame, as_of: date, table: str) -> DataFrame:
+    """Store a scored export of all buyers as of a day, on which the report and the dashboard can run.
+
+    Ranks are exact quintiles, and each combination of ranks gets the segment it had in the earlier export.
+    """
+    ranked = rfm_quintile_scores(rfm_from_purchases(purchases, as_of))
+    model = segments.fit_segments(clean_customers(earlier_export, DASHBOARD))
+    named = segments.segments_by_rank(checkpointed(ranked), model.segments)
+    scored = named.withColumnRenamed("predicted_segment", "customer_segment")
+    return store(scored.select(F.col("customer_id").alias("row_index"), *CUSTOMER_COLUMNS), table)
+
+
 def month_ends(first: date, last: date) -> list[date]:
     """The last day of every month from that of ``first`` to that of ``last``."""
     months = (divmod(i, 12) for i in range(first.year * 12 + first.month - 1, last.year * 12 + last.month))

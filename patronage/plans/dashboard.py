@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from patronage.operators import anomalies, distributions, panels, reports
 from patronage.operators.cleaning import with_row_index
+from patronage.operators.joins import as_constants
 from patronage.operators.labelling import enrich_customers
 from patronage.operators.selection import (
     EVERYONE,
@@ -90,7 +91,7 @@ def _headline(customers: DataFrame, selection: Selection) -> DataFrame:
     view = customers.filter(selection.admits())
     figures = selection_kpis(view)
     for row in panels.loyalty_rates(view), selection_coverage(customers, selection):
-        figures = figures.withColumns(dict(zip(row.columns, anomalies.as_constants(row, row.columns))))
+        figures = figures.withColumns(dict(zip(row.columns, as_constants(row, row.columns), strict=True)))
     return figures
 
 

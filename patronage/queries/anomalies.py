@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from patronage.operators import anomalies, tuning
+from patronage.operators import anomalies, clipping, tuning
 from patronage.queries import inputs, sql
 
 
@@ -146,7 +146,7 @@ FROM spending JOIN fences USING (customer_segment) WHERE spend < low OR spend >
 
 def clipped_thresholds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Anomaly thresholds that a few huge accounts cannot distort, from repeated three-sigma trimming."""
-    return tuning.clipped_thresholds(inputs.cleaned(spark, data_dir))
+    return clipping.clipped_thresholds(inputs.cleaned(spark, data_dir))
 
 
 CLIPPED_THRESHOLDS_SQL = f"""{sql.WITH_ENRICHED},

@@ -87,6 +87,23 @@ FROM (SELECT * REPLACE ({sql.FINITE_SPEND} AS monetary) FROM rfm_customers)
 WHERE customer_id IS NOT NULL GROUP BY customer_id HAVING count(*) > 1"""
 
 
+def spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The misspelt countries and segments that the reports count as groups of their own."""
+    return quality.spelling_variants(inputs.export(spark, data_dir))
+
+
+SPELLING_VARIANTS_SQL = f"""
+WITH texts AS (
+    SELECT unnest(['country', 'customer_segment']) AS column_name, unnest([country, customer_segment]) AS spelling
+    FROM rfm_customers
+),
+counts AS (SELECT *, count(*) AS n_rows FROM texts WHERE spelling NOT IN {sql.MARKERS} GROUP BY ALL)
+SELECT *, first(spelling) OVER (
+    PARTITION BY column_name, lower(nfc_normalize(trim(spelling, ' '))) ORDER BY n_rows DESC, spelling
+) AS usual_spelling
+FROM counts QUALIFY spelling <> usual_spelling"""
+
+
 def spend_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
     """All paying customers ranked by spend and classed A, B or C by the share of spend above them."""
     return targeting.spend_concentration(inputs.cleaned(spark, data_dir))

@@ -6,7 +6,7 @@ SQL cannot state these results. The tests hold them to brute-force versions and
 from pyspark.sql import DataFrame, SparkSession
 
 from patronage.models import outliers
-from patronage.plans import modelling
+from patronage.plans import customer_measures, modelling
 from patronage.queries import inputs
 from patronage.sources.folders import new_run_folder
 
@@ -34,6 +34,13 @@ def predict_missing_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     return modelling.predict_missing_segments(inputs.export(spark, data_dir), new_run_folder(spark, "segments"))
 
 
+def export_from_purchases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A complete scored export made from raw purchases, with segments learned from the delivered export."""
+    purchases, export = inputs.purchases(spark, data_dir), inputs.export(spark, data_dir)
+    table = f"{new_run_folder(spark, 'export')}/customers"
+    return customer_measures.export_from_purchases(purchases, export, inputs.LAST_DAY, table)
+
+
 def predict_churn(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each customer's chance of not buying in the next quarter, as an alternative to the fixed churn rule."""
     folder = new_run_folder(spark, "churn")

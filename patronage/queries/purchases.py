@@ -26,7 +26,8 @@ WHERE customer_id IS NOT NULL GROUP BY as_of, customer_id HAVING frequency > 0""
 
 def rfm_quintile_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every buyer's scores from 1 to 5 by exact quintiles, and their score group."""
-    return scoring.rfm_quintile_scores(purchases.exact_measures(inputs.purchases(spark, data_dir), inputs.LAST_DAY))
+    measures = purchases.exact_measures(inputs.purchases(spark, data_dir), inputs.LAST_DAY)
+    return scoring.rfm_quintile_scores(measures).select("customer_id", "rank_r", "rank_f", "rank_m", "group_rfm")
 
 
 RFM_QUINTILE_SCORES_SQL = f"""

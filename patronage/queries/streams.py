@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from patronage.queries import inputs, sql
-from patronage.sources.deliveries import read_deliveries, watch_deliveries
-from patronage.sources.feeds import batch_size, replay_table
+from patronage.sources.deliveries import watch_deliveries
+from patronage.sources.feeds import even_batch_bytes, replay_table
 from patronage.sources.folders import new_run_folder
 from patronage.streaming.bursts import PurchaseBursts
 from patronage.streaming.deliveries import DeliveryIngest
@@ -23,7 +23,7 @@ def _feed(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
 def stream_ingest_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Watch a folder of customer files, and clean, label and append each file once."""
     folder = inputs.delivery_folder(spark, data_dir)
-    arriving = watch_deliveries(spark, folder, batch_size(read_deliveries(spark, folder), _BATCHES))
+    arriving = watch_deliveries(spark, folder, even_batch_bytes(spark, folder, _BATCHES))
     return DeliveryIngest(spark, new_run_folder(spark, "ingest")).catch_up(arriving)
 
 

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from patronage.rules import CUSTOMER_COLUMNS, HEADER_NAMES, INDEX_COLUMN
-from patronage.sources.feeds import FILES_PER_BATCH, folder_watcher
+from patronage.sources.feeds import BATCH_BYTES, folder_watcher
 from patronage.sources.folders import checkpointed
 
 FIELDS = (INDEX_COLUMN, *CUSTOMER_COLUMNS)
@@ -30,8 +30,8 @@ _FOLDER_OPTIONS = {**_DIALECT, "header": "true", "recursiveFileLookup": "true"}
 
 def _file_id(path: Column) -> Column:
     """``17.csv`` and anything under ``file_id=17/`` are file 17. Other files get a hash of their path."""
-    number = F.regexp_substr(path, F.lit(r"(?<=/file_id=)-?\d+(?=/)|(?<=/)\d+(?=\.csv[^/]*\z)"))
-    return F.coalesce(number.try_cast("bigint"), F.xxhash64(path)).alias("file_id")
+    number = F.regexp_extract(path, r"/(?:file_id=(?=-?\d+/)|(?=\d+\.csv[^/]*\z))(-?\d+)", 1)
+    return F.coalesce(F.nullif(number, F.lit("")).try_cast("bigint"), F.xxhash64(path)).alias("file_id")
 
 
 def _with_file_id(records: DataFrame) -> DataFrame:
@@ -43,9 +43,9 @@ def read_deliveries(spark: SparkSession, path: str) -> DataFrame:
     return _with_file_id(spark.read.schema(_SCHEMA).options(**_FOLDER_OPTIONS).csv(path))
 
 
-def watch_deliveries(spark: SparkSession, folder: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
+def watch_deliveries(spark: SparkSession, folder: str, batch_bytes: int = BATCH_BYTES) -> DataFrame:
     """The records of the files under a folder as a stream that picks each new file up once."""
-    return _with_file_id(folder_watcher(spark, files_per_batch).schema(_SCHEMA).options(**_FOLDER_OPTIONS).csv(folder))
+    return _with_file_id(folder_watcher(spark, batch_bytes).schema(_SCHEMA).options(**_FOLDER_OPTIONS).csv(folder))
 
 
 def read_by_header(spark: SparkSession, path: str, infer: bool = True) -> DataFrame:

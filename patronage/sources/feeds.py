@@ -5,25 +5,28 @@ import math
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader
 
-from patronage.sources.folders import new_run_folder, write_table
+from patronage.sources.folders import new_run_folder, stored_bytes
 from patronage.sources.tables import SCHEMAS, read_table, table_path
 
-FILES_PER_BATCH = 1000
+BATCH_BYTES = 256 * 1024**3
 
 
-def folder_watcher(spark: SparkSession, files_per_batch: int) -> DataStreamReader:
-    """A reader that takes every new file. By default Spark skips those stamped a week before the newest."""
-    return spark.readStream.options(maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")
+def folder_watcher(spark: SparkSession, batch_bytes: int) -> DataStreamReader:
+    """A reader that takes every new file, at least one per micro-batch and otherwise up to ``batch_bytes``.
+
+    By default Spark would skip a file whose time stamp is a week older than the newest.
+    """
+    return spark.readStream.options(maxBytesPerTrigger=batch_bytes, maxFileAge="36500d")
 
 
-def watch_table(spark: SparkSession, data_dir: str, name: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
+def watch_table(spark: SparkSession, data_dir: str, name: str, batch_bytes: int = BATCH_BYTES) -> DataFrame:
     """The Parquet files that arrive in an input table's folder."""
-    return folder_watcher(spark, files_per_batch).schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
+    return folder_watcher(spark, batch_bytes).schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
-def batch_size(stored: DataFrame, batches: int) -> int:
-    """How many of a table's files to read at a time so that it takes about this many micro-batches."""
-    return max(1, math.ceil(len(stored.inputFiles()) / batches))
+def even_batch_bytes(spark: SparkSession, folder: str, batches: int) -> int:
+    """The size that divides a folder into this many micro-batches, with some slack because files are uneven."""
+    return max(1, math.ceil(1.1 * stored_bytes(spark, folder) / batches))
 
 
 def replay_table(spark: SparkSession, data_dir: str, name: str, batches: int) -> DataFrame:
@@ -34,5 +37,5 @@ def replay_table(spark: SparkSession, data_dir: str, name: str, batches: int) ->
     table = read_table(spark, data_dir, name)
     if len(table.inputFiles()) < max(batches, 2):
         data_dir, piece = new_run_folder(spark, "feed"), max(1, math.ceil(table.count() / batches))
-        table = write_table(table, table_path(data_dir, name), maxRecordsPerFile=piece)
-    return watch_table(spark, data_dir, name, batch_size(table, batches))
+        table.write.option("maxRecordsPerFile", piece).parquet(table_path(data_dir, name))
+    return watch_table(spark, data_dir, name, even_batch_bytes(spark, table_path(data_dir, name), batches))

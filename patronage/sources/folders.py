@@ -51,6 +51,12 @@ def child_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in files.listStatus(hadoop_path))
 
 
+def stored_bytes(spark: SparkSession, path: str) -> int:
+    """The size of a file, or of all files under a folder."""
+    files, hadoop_path = _open(spark, path)
+    return files.getContentSummary(hadoop_path).getLength()
+
+
 def shared_root(spark: SparkSession) -> str:
     """The folder that every executor can reach, from ``spark.checkpoint.dir``.
 
@@ -126,9 +132,9 @@ def publishing(spark: SparkSession, target: str) -> Iterator[str]:
         put_in_place(spark, draft, target)
 
 
-def write_table(rows: DataFrame, folder: str, **options: object) -> DataFrame:
+def write_table(rows: DataFrame, folder: str) -> DataFrame:
     """Write the rows to a new Parquet folder and return them as read from there."""
-    rows.write.options(**options).parquet(folder)
+    rows.write.parquet(folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 

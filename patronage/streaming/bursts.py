@@ -27,6 +27,7 @@ class PurchaseBursts(StreamJob):
         super().__init__(spark, folder)
         self.gap = f"INTERVAL {int(gap.total_seconds())} SECONDS"
         self.min_purchases = min_purchases
+        # Each batch's purchases, all runs however short, and the runs long enough to be bursts.
         self.fragments = self.table("fragments", _RUN_SCHEMA)
         self.runs = self.table("runs", _RUN_SCHEMA, _outermost)
         self.bursts = self.table("bursts", _RUN_SCHEMA, _outermost)

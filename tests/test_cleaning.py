@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from patronage.functions.parsing import is_number, parse_number, parse_whole_number
-from patronage.operators import reports
+from patronage.operators import quality, reports
 from patronage.operators.cleaning import clean_customers, drop_index_column
 from patronage.operators.labelling import enrich_customers
 from patronage.rules import BATCH, CHURNED, DASHBOARD, NORMAL
@@ -76,6 +76,14 @@ def test_profiles_clean_the_same_file_differently(spark, tmp_path, read, profile
     assert reports.country_count(customers, profile).first().countries == countries
 
 
+@pytest.mark.parametrize("infer", [quality.inferred_schema, quality.column_profile])
+def test_gaps_and_markers_do_not_make_a_column_text(spark, tmp_path, infer):
+    (tmp_path / "customers.csv").write_text(f"{DIRTY_FILE}10,NA,1,NULL,nan,1,1,x,111,France,Promising\n")
+    types = dict(infer(read_deliveries(spark, str(tmp_path))).select("column_name", "inferred_type").collect())
+    assert {name for name in types if types[name] == "double"} == {"frequency", "monetary"}
+    assert {name for name in types if types[name] == "string"} == {"rank_m", "country", "customer_segment"}
+
+
 def test_extra_columns_pass_through_and_absent_ones_are_named(spark):
     typed = export_of(spark, monetary=[1.0])
     text = typed.select(*(F.col(name).cast("string") for name in typed.columns), F.lit("x").alias("shop.note"))

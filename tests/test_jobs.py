@@ -7,6 +7,7 @@ import pytest
 
 from patronage.operators import anomalies, reports
 from patronage.operators.labelling import enrich_customers
+from patronage.operators.quality import column_profile
 from patronage.operators.selection import Selection
 from patronage.plans import batch_report, customer_measures, customer_tables, dashboard, validation
 from patronage.queries import inputs
@@ -40,6 +41,8 @@ def test_batch_report_writes_every_table_and_replaces_unfinished_output(spark, d
     }
     sizes = {"inferred_schema": 10, "raw_preview": 5, "cleaned_preview": 3, "top_spenders": 10, "flagged_preview": 15}
     assert {name: spark.read.parquet(str(report / name)).count() for name in sizes} == sizes
+    types = column_profile(read_deliveries(spark, delivered)).select("column_name", "inferred_type")
+    assert_same_rows(spark.read.parquet(str(report / "inferred_schema")).collect(), types.collect())
     customers = enrich_customers(read_deliveries(spark, delivered))
     for table in reports.country_profile, anomalies.anomaly_thresholds, anomalies.anomaly_distribution:
         assert_same_rows(spark.read.parquet(str(report / table.__name__)).collect(), table(customers).collect())

@@ -1,5 +1,6 @@
 """The learned models against brute force, simulation and held-out outcomes."""
 
+from collections import Counter, defaultdict
 from datetime import date
 
 import numpy as np
@@ -12,9 +13,10 @@ from patronage.operators.purchases import on_or_before
 from patronage.plans import modelling
 from patronage.queries import inputs, models, sql
 from patronage.queries.inputs import PREDICTION_CUTOFF
-from patronage.rules import MEASURES
+from patronage.queries.purchases import RFM_FROM_PURCHASES_SQL, RFM_QUINTILE_SCORES_SQL
+from patronage.rules import MEASURES, RANKS
 from patronage.sources.tables import literal_table
-from tests.comparison import assert_same_rows, sql_frame
+from tests.comparison import assert_matches_sql, assert_same_rows, run_sql, sql_frame
 from tests.rows import column, export_of, purchase, purchases_of
 
 with_odd_rows = pytest.mark.parametrize("data_dir", ["retail", "awkward"], indirect=True)
@@ -131,6 +133,24 @@ class TestMissingSegments:
         )
         assert column(modelling.predict_missing_segments(export, str(tmp_path)), "predicted_segment") == ["Lost Lowest"]
 
+    @with_odd_rows
+    def test_an_export_from_purchases_has_their_measures_and_the_learned_segments(self, spark, data_dir):
+        export = models.export_from_purchases(spark, data_dir)
+        assert export.dtypes == inputs.export(spark, data_dir).dtypes
+        assert_matches_sql(export.select("customer_id", *MEASURES, "country"), RFM_FROM_PURCHASES_SQL, data_dir)
+        assert_matches_sql(export.select("customer_id", *RANKS, "group_rfm"), RFM_QUINTILE_SCORES_SQL, data_dir)
+
+        seen = defaultdict(Counter)
+        labelled = f"{sql.WITH_VIEW} SELECT rank_r, rank_f, rank_m, customer_segment FROM loaded ORDER BY 4"
+        for row in run_sql(labelled, data_dir)[1]:
+            for depth in 0, 2, 3:
+                seen[row[:depth]][row[3]] += 1
+        for row in export.select(*RANKS, "customer_segment").distinct().collect():
+            own, wider = seen[row[:3]], seen[row[:2]] or seen[()]
+            usual = max(wider, key=wider.get)
+            leads_clearly = max(own.values(), default=0) >= own[usual] + 2
+            assert row.customer_segment == (max(own, key=own.get) if leads_clearly else usual)
+
     def test_without_training_rows_nothing_is_predicted(self, spark, tmp_path):
         export = export_of(spark, customer_id=[5, 6], customer_segment=["Champion", "NA"])
         assert column(modelling.predict_missing_segments(export, str(tmp_path)), "predicted_segment") == [None, None]

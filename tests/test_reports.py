@@ -4,7 +4,7 @@ import statistics
 
 import pytest
 
-from patronage.operators import anomalies, distributions, panels, reports, saved_selections, selection, tuning
+from patronage.operators import anomalies, clipping, distributions, panels, reports, saved_selections, selection
 from patronage.operators.labelling import enrich_customers
 from patronage.operators.selection import AllExcept, Selection
 from patronage.operators.targeting import spend_concentration
@@ -115,6 +115,6 @@ def trimmed(values, max_rounds):
     ],
 )
 def test_clipping_matches_trimming_a_list(spark, values, max_rounds):
-    clipped = tuning.clipped_thresholds(export_of(spark, monetary=values), max_rounds=max_rounds)
+    clipped = clipping.clipped_thresholds(export_of(spark, monetary=values), max_rounds=max_rounds)
     spend = clipped.filter("measure = 'monetary'").select("rounds", "kept", "mean", "sd")
     assert_same_rows(spend.collect(), [trimmed(values, max_rounds)])

@@ -9,7 +9,7 @@ from pyspark.errors import StreamingQueryException
 from patronage.queries import inputs, streams
 from patronage.rules import CHURNED, GOING_INACTIVE, SUSPICIOUS
 from patronage.sources.deliveries import watch_deliveries
-from patronage.sources.feeds import watch_table
+from patronage.sources.feeds import replay_table, watch_table
 from patronage.streaming.bursts import PurchaseBursts
 from patronage.streaming.deliveries import DeliveryIngest
 from patronage.streaming.inactivity import InactivityAlerts
@@ -28,7 +28,7 @@ class Feed:
     def __init__(self, spark, parent, table):
         self.table, self.folder = table, parent / f"{table}.parquet"
         self.folder.mkdir()
-        self.stream = watch_table(spark, str(parent), table, files_per_batch=1)
+        self.stream = watch_table(spark, str(parent), table, batch_bytes=1)
 
     def deliver(self, *rows):
         write_rows(str(self.folder / f"{uuid.uuid4()}.parquet"), self.table, rows)
@@ -98,8 +98,14 @@ def test_a_file_with_an_old_time_stamp_is_still_taken(spark, purchases, folder):
     assert column(job.catch_up(purchases.stream), "frequency") == [2]
 
 
+def test_a_replayed_table_arrives_in_several_batches(spark, awkward_dir, folder):
+    job = LiveCustomers(spark, folder)
+    job.catch_up(replay_table(spark, awkward_dir, "purchases", batches=3))
+    assert len(job.customers.labels()) == 3
+
+
 def test_ingest_resumes_and_quarantines_the_rest(spark, awkward_dir, folder):
-    arriving = watch_deliveries(spark, inputs.delivery_folder(spark, awkward_dir), files_per_batch=2)
+    arriving = watch_deliveries(spark, inputs.delivery_folder(spark, awkward_dir), batch_bytes=1)
     job = DeliveryIngest(spark, folder)
     with stopping_before("quarantine", nth_batch=2), pytest.raises(StreamingQueryException, match="Stopped"):
         job.catch_up(arriving)
