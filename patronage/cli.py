@@ -60,12 +60,12 @@ def _selection(args: Namespace) -> Selection:
 
 def report(spark: SparkSession, args: Namespace) -> DataFrame:
     """Write the whole batch report from delivered CSV files."""
-    return batch_report.run_batch_report(spark, args.input_dir, args.output_dir)
+    return batch_report.run_batch_report(spark, args.input_dir, args.output_dir, by_header=args.by_header)
 
 
 def load(spark: SparkSession, args: Namespace) -> DataFrame:
     """Load delivered CSV files into the dashboard's table."""
-    return dashboard.load_dashboard(spark, args.input_dir, args.table)
+    return dashboard.load_dashboard(spark, args.input_dir, args.table, by_header=args.by_header)
 
 
 def refresh(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -166,8 +166,8 @@ def _parser() -> ArgumentParser:
         options.add_argument("--show", type=int, default=20, metavar="N", help="result rows to print")
         return options
 
-    command(report, "input_dir", "output_dir")
-    command(load, "input_dir", "table")
+    for options in command(report, "input_dir", "output_dir"), command(load, "input_dir", "table"):
+        options.add_argument("--by-header", action="store_true", help="find the columns by name, not by position")
     for options in command(refresh, "table", "output_dir"), command(export, "table", "output_dir", what=_EXPORTS):
         for name in _FACETS:
             either = options.add_mutually_exclusive_group()
@@ -193,5 +193,6 @@ def _parser() -> ArgumentParser:
 def main(argv: Sequence[str] | None = None) -> None:
     """Run a command and print the first rows of its result."""
     args = _parser().parse_args(argv)
-    spark = SparkSession.getActiveSession() or SparkSession.builder.appName("patronage").getOrCreate()
+    new_session = SparkSession.builder.appName("patronage").config("spark.ui.enabled", "false")
+    spark = SparkSession.getActiveSession() or new_session.getOrCreate()
     args.run(spark, args).show(args.show, truncate=40)

@@ -33,8 +33,7 @@ def salted_join(
     """Inner-join, spreading each key with more than ``rows_per_task`` rows over as many tasks as it needs.
 
     Where a key is large on one side, its rows there are dealt out among salts and its rows on the other
-    side are copied to each salt. Other keys are not copied. The salt is a hash of the row, so a task that
-    is run again sends every row to the same place.
+    side are copied to each salt. Other keys are not copied.
     """
     keys, salts = list(keys), []
     left_tasks, right_tasks = _tasks_per_key([left, right], keys, rows_per_task)
@@ -48,7 +47,10 @@ def salted_join(
 
 
 def _dealt_out(rows: DataFrame, salt: str, tasks: Column) -> DataFrame:
-    return rows.withColumn(salt, F.pmod(F.hash(*rows.columns), tasks))
+    # A task that is run again must give each row the same salt. That rules out random numbers, and doubles,
+    # whose sums can vary in the last digit. The partition number spreads rows that are all alike.
+    stable = [name for name, data_type in rows.dtypes if "double" not in data_type]
+    return rows.withColumn(salt, F.pmod(F.hash(F.spark_partition_id(), *stable), tasks))
 
 
 def _copied(rows: DataFrame, salt: str, tasks: Column) -> DataFrame:

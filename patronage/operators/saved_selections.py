@@ -7,10 +7,11 @@ meet the settings, so a further setting does not cost a further pass.
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from patronage.functions.aggregates import sum_or_zero
+from patronage.operators.joins import attach_group_facts
 from patronage.operators.reports import summary_cells
 from patronage.operators.selection import FACETS, Selection, facet_filter, kpi_columns, kpi_totals
 from patronage.rules import VALUE_TIERS
@@ -18,24 +19,21 @@ from patronage.rules import VALUE_TIERS
 _SEARCHES_PER_PASS = 64
 
 
-def _with_selected_cells(settings: DataFrame, cells: DataFrame, also_on: Sequence[str] = ()) -> DataFrame:
-    """Each setting beside each cell that it selects, or beside nulls if it selects none."""
+def _per_setting(cells: DataFrame, settings: DataFrame, also_on: Sequence[str] = ()) -> GroupedData:
+    """The cells that each setting selects, grouped by setting. One that selects none has a row of nulls."""
     tiers = F.array_distinct(F.coalesce("tiers", F.lit(list(VALUE_TIERS))))
-    ticked = settings.withColumn("ticked_tier", F.explode_outer(tiers))
-    selects = [
-        F.col("ticked_tier") == F.col("value_tier"),
-        F.isnull("segments") | F.array_contains("segments", F.col("customer_segment")),
-        F.isnull("countries") | F.array_contains("countries", F.col("country")),
-        *map(F.expr, also_on),
-    ]
-    return ticked.join(cells, selects, "left")
+    ticked = settings.withColumn("value_tier", F.explode(tiers))
+    selected = attach_group_facts(cells, ticked, ["value_tier", *also_on]).filter(
+        (F.isnull("segments") | F.array_contains("segments", F.col("customer_segment")))
+        & (F.isnull("countries") | F.array_contains("countries", F.col("country")))
+    )
+    return selected.unionByName(settings, allowMissingColumns=True).groupBy("selection_id")
 
 
 def saved_selection_kpis(customers: DataFrame, settings: DataFrame) -> DataFrame:
     """The six headline figures of every setting. The id search plays no part in them."""
     cells = summary_cells(facet_filter(customers), FACETS)
-    totals = _with_selected_cells(settings, cells).groupBy("selection_id").agg(*kpi_totals())
-    return totals.select("selection_id", *kpi_columns())
+    return _per_setting(cells, settings).agg(*kpi_totals()).select("selection_id", *kpi_columns())
 
 
 def saved_selection_coverage(customers: DataFrame, settings: DataFrame) -> DataFrame:
@@ -56,13 +54,12 @@ def saved_selection_coverage(customers: DataFrame, settings: DataFrame) -> DataF
     for more in passes[1:]:
         cells = cells.union(_found_per_cell(view, more))
 
-    selected = _with_selected_cells(settings, cells, also_on=["search = found_by"])
     shown = F.when(F.count("search") > 0, sum_or_zero("count")).alias("shown")
     total = customers.agg(F.count("*")).scalar()
-    return selected.groupBy("selection_id").agg(shown).withColumn("total", total)
+    return _per_setting(cells, settings, also_on=["search"]).agg(shown).withColumn("total", total)
 
 
 def _found_per_cell(view: DataFrame, searches: Sequence[str]) -> DataFrame:
     found_by = F.array(*(F.when(Selection(id_search=search).finds(), search) for search in searches))
-    finds = view.select(*FACETS, F.explode(found_by).alias("found_by")).filter(F.isnotnull("found_by"))
-    return finds.groupBy(*FACETS, "found_by").count()
+    finds = view.select(*FACETS, F.explode(found_by).alias("search")).filter(F.isnotnull("search"))
+    return finds.groupBy(*FACETS, "search").count()

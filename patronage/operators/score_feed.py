@@ -141,8 +141,8 @@ def newly_flagged_customers(updates: DataFrame, limits: AnomalyRules = DEFAULT_R
 
 
 def _label_mix(customers: DataFrame, by: Sequence[str]) -> DataFrame:
-    labelled = value_tier(activity_window(customers))
-    return labelled.unpivot(list(by), list(_DRIFT_LABELS), "label", "value").groupBy(*by, "label", "value").count()
+    values = value_tier(activity_window(customers)).unpivot(list(by), list(_DRIFT_LABELS), "label", "value")
+    return checkpointed(values.groupBy(*by, "label", "value").count())
 
 
 def label_drift(updates: DataFrame, baseline: DataFrame) -> DataFrame:
@@ -150,21 +150,23 @@ def label_drift(updates: DataFrame, baseline: DataFrame) -> DataFrame:
 
     It is 0 for an unchanged mix; above about 0.25 the mix has shifted markedly.
     """
-    states = monthly_states(updates, ["recency", "monetary", "customer_segment"])
-    monthly = checkpointed(_label_mix(states, ["month_start"]).withColumnRenamed("count", "now"))
+    monthly = _label_mix(monthly_states(updates, ["recency", "monetary", "customer_segment"]), ["month_start"])
+    expected = _label_mix(baseline, [])
+    sizes = monthly.groupBy("month_start", "label").agg(F.sum("count").alias("customers"))
+    baseline_size = expected.filter(F.col("label") == _DRIFT_LABELS[0]).agg(F.sum("count")).scalar()
+
     # A value that a month lacks still counts, so the baseline's mix is repeated for each calendar month.
-    months = monthly.agg(F.collect_set("month_start")).scalar()
-    expected = _label_mix(baseline, []).withColumnRenamed("count", "before").withColumn("months", months)
-    expected = expected.withColumn("month_start", F.explode("months")).drop("months")
+    every_month = expected.withColumn("months", monthly.agg(F.collect_set("month_start")).scalar()).select(
+        F.explode("months").alias("month_start"), "label", "value", F.col("count").alias("baseline_count")
+    )
     sides = (
-        monthly.unionByName(expected, allowMissingColumns=True)
+        monthly.unionByName(every_month, allowMissingColumns=True)
         .groupBy("month_start", "label", "value")
-        .agg(F.sum("now").alias("now"), F.sum("before").alias("before"))
-    )
-    mix = Window.partitionBy("month_start", "label")
-    totals = sides.withColumns({f"all_{side}": F.sum(side).over(mix) for side in ("now", "before")})
-    now, before = (
-        F.greatest(F.try_divide(side, f"all_{side}"), F.lit(_SMALLEST_SHARE)) for side in ("now", "before")
+        .agg(F.sum("count").alias("count"), F.sum("baseline_count").alias("baseline_count"))
+        # Three counts per calendar month.
+        .join(F.broadcast(sizes), ["month_start", "label"])
     )
-    index = F.sum(F.when(F.isnotnull("all_before"), (now - before) * F.ln(now / before)))
-    return totals.groupBy("month_start", "label").agg(F.sum("now").alias("customers"), index.alias("stability_index"))
+    now = F.greatest(F.col("count") / F.col("customers"), F.lit(_SMALLEST_SHARE))
+    before = F.greatest(F.col("baseline_count") / baseline_size, F.lit(_SMALLEST_SHARE))
+    terms = sides.withColumn("term", F.when(baseline_size > 0, (now - before) * F.ln(now / before)))
+    return terms.groupBy("month_start", "label", "customers").agg(F.sum("term").alias("stability_index"))

@@ -31,7 +31,7 @@ _CUSTOMER_REPORTS = (
 
 
 def run_batch_report(
-    spark: SparkSession, input_dir: str, output_dir: str, limits: AnomalyRules = DEFAULT_RULES
+    spark: SparkSession, input_dir: str, output_dir: str, limits: AnomalyRules = DEFAULT_RULES, by_header: bool = False
 ) -> DataFrame:
     """Write every report as a table under ``output_dir/batch_report`` and return the one-row summary.
 
@@ -39,7 +39,7 @@ def run_batch_report(
     All tables are published together, replacing an earlier report.
     """
     target = f"{output_dir}/{REPORT_FOLDER}"
-    delivered = cleaning.drop_index_column(cleaning.with_row_index(read_deliveries(spark, input_dir)))
+    delivered = cleaning.drop_index_column(cleaning.with_row_index(read_deliveries(spark, input_dir, by_header)))
     typed = cleaning.cast_measures(delivered.withColumn("text", F.struct(*CUSTOMER_COLUMNS)))
 
     with scratch_folder(spark, "parsed-deliveries") as scratch, publishing(spark, target) as draft:

@@ -5,7 +5,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from patronage.operators import anomalies, distributions, panels, reports
-from patronage.operators.cleaning import with_row_index
+from patronage.operators.cleaning import drop_index_column, with_row_index
 from patronage.operators.joins import as_constants
 from patronage.operators.labelling import enrich_customers
 from patronage.operators.selection import (
@@ -16,7 +16,7 @@ from patronage.operators.selection import (
     selection_coverage,
     selection_kpis,
 )
-from patronage.rules import CUSTOMER_COLUMNS, DASHBOARD, LABEL_COLUMNS
+from patronage.rules import CUSTOMER_COLUMNS, DASHBOARD, DEFAULT_RULES, LABEL_COLUMNS, AnomalyRules
 from patronage.sources.deliveries import read_deliveries
 from patronage.sources.exports import export_csv
 from patronage.sources.folders import checkpointed, exists, publishing, store, write_tables
@@ -45,15 +45,19 @@ _PANELS = {
 }
 
 
-def dashboard_customers(spark: SparkSession, input_dir: str) -> DataFrame:
+def dashboard_customers(
+    spark: SparkSession, input_dir: str, limits: AnomalyRules = DEFAULT_RULES, by_header: bool = False
+) -> DataFrame:
     """The delivered files cleaned, labelled and flagged the dashboard's way, each row with its place."""
-    records = with_row_index(read_deliveries(spark, input_dir))
-    return enrich_customers(records, DASHBOARD).select("row_index", *SHOWN_COLUMNS)
+    records = drop_index_column(with_row_index(read_deliveries(spark, input_dir, by_header)))
+    return enrich_customers(records, DASHBOARD, limits).select("row_index", *SHOWN_COLUMNS)
 
 
-def load_dashboard(spark: SparkSession, input_dir: str, table: str) -> DataFrame:
+def load_dashboard(
+    spark: SparkSession, input_dir: str, table: str, limits: AnomalyRules = DEFAULT_RULES, by_header: bool = False
+) -> DataFrame:
     """Store the dashboard's customers as a Parquet table, replacing an earlier load, and return it."""
-    return store(dashboard_customers(spark, input_dir), table)
+    return store(dashboard_customers(spark, input_dir, limits, by_header), table)
 
 
 def loaded_customers(spark: SparkSession, input_dir: str, table: str) -> DataFrame:

@@ -8,24 +8,22 @@ Deliveries are also archived as a table of ``(file_id, line_no, line_text)``. Bo
 records: ``file_id``, the index column and the ten columns, all but the first as text.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
+from pyspark.sql.types import StringType, StructField, StructType
 
 from patronage.rules import CUSTOMER_COLUMNS, HEADER_NAMES, INDEX_COLUMN
+from patronage.sources.dialect import CSV_DIALECT, MAX_FIELDS
 from patronage.sources.feeds import BATCH_BYTES, folder_watcher
 from patronage.sources.folders import checkpointed
 
 FIELDS = (INDEX_COLUMN, *CUSTOMER_COLUMNS)
 
-_HEADER_LINE = ",".join(("", *HEADER_NAMES.values()))
+_HEADERS = ("", *HEADER_NAMES.values())
 _SCHEMA = ", ".join(f"{name} string" for name in FIELDS)
-
-# Spark's parser raises on a line with more fields than this, even if they are surplus.
-_MAX_FIELDS = 200_000
 _LEADING_FIELDS = rf'\A(?:(?:"(?:[^"]++|"")*+"|[^,]*+)(?:,|\z)){{1,{len(FIELDS)}}}'
-
-_DIALECT = {"escape": '"', "mode": "PERMISSIVE", "maxColumns": str(_MAX_FIELDS)}
-_FOLDER_OPTIONS = {**_DIALECT, "header": "true", "recursiveFileLookup": "true"}
+_FOLDER_OPTIONS = {**CSV_DIALECT, "header": "true", "recursiveFileLookup": "true"}
 
 
 def _file_id(path: Column) -> Column:
@@ -38,14 +36,24 @@ def _with_file_id(records: DataFrame) -> DataFrame:
     return records.select(_file_id(F.col("_metadata.file_path")), *FIELDS)
 
 
-def read_deliveries(spark: SparkSession, path: str) -> DataFrame:
-    """The records of one delivered file, or of all files under a folder. Large files are read in parallel."""
-    return _with_file_id(spark.read.schema(_SCHEMA).options(**_FOLDER_OPTIONS).csv(path))
+def _read_by_position(reader: DataFrameReader | DataStreamReader, path: str) -> DataFrame:
+    """Declared under the headers' own names, so that Spark warns of exactly those files with other headers."""
+    names = dict(zip(_HEADERS, FIELDS, strict=True))
+    schema = StructType([StructField(header, StringType()) for header in names])
+    return reader.schema(schema).options(**_FOLDER_OPTIONS).csv(path).withColumnsRenamed(names)
+
+
+def read_deliveries(spark: SparkSession, path: str, by_header: bool = False) -> DataFrame:
+    """The records of one delivered file, or of all files under a folder. Large files are read in parallel.
+
+    With ``by_header`` the columns after the index may come in any order, as long as all files share it.
+    """
+    return _with_file_id(read_by_header(spark, path, infer=False) if by_header else _read_by_position(spark.read, path))
 
 
 def watch_deliveries(spark: SparkSession, folder: str, batch_bytes: int = BATCH_BYTES) -> DataFrame:
     """The records of the files under a folder as a stream that picks each new file up once."""
-    return _with_file_id(folder_watcher(spark, batch_bytes).schema(_SCHEMA).options(**_FOLDER_OPTIONS).csv(folder))
+    return _with_file_id(_read_by_position(folder_watcher(spark, batch_bytes), folder))
 
 
 def read_by_header(spark: SparkSession, path: str, infer: bool = True) -> DataFrame:
@@ -90,8 +98,8 @@ def is_record() -> Column:
 def split_lines(lines: DataFrame) -> DataFrame:
     """Every archived line, headers and blanks too, with its fields beside it."""
     line = F.col("line_text")
-    parsable = F.when(F.octet_length(line) < _MAX_FIELDS, line).otherwise(F.regexp_extract(line, _LEADING_FIELDS, 0))
-    fields = F.from_csv(parsable, _SCHEMA, _DIALECT)
+    parsable = F.when(F.octet_length(line) < MAX_FIELDS, line).otherwise(F.regexp_extract(line, _LEADING_FIELDS, 0))
+    fields = F.from_csv(parsable, _SCHEMA, CSV_DIALECT)
     # As a generator the line is split once. As a projection it would be split again by every later filter.
     return lines.select("*", F.inline(F.array(fields)))
 
@@ -109,7 +117,7 @@ def restore_files(lines: DataFrame, folder: str, lines_per_file: int = 1_000_000
     """
     one_file = ["file_id", "part"]
     opens_file = F.row_number().over(Window.partitionBy(one_file).orderBy("line_no")) == 1
-    missing_header = F.when(opens_file & ~is_header(), _HEADER_LINE)
+    missing_header = F.when(opens_file & ~is_header(), ",".join(_HEADERS))
     (
         lines.filter(~is_blank())
         .withColumn("part", F.floor((F.col("line_no") - 1) / lines_per_file))

@@ -2,16 +2,9 @@
 
 from pyspark.sql import DataFrame
 
+from patronage.sources.dialect import CSV_DIALECT
 from patronage.sources.folders import publishing
 
-# By default Spark would escape quotes with a backslash and trim outer spaces.
-_DIALECT = {
-    "header": "true",
-    "escape": '"',
-    "ignoreLeadingWhiteSpace": "false",
-    "ignoreTrailingWhiteSpace": "false",
-}
-
 
 def export_csv(rows: DataFrame, target: str) -> DataFrame:
     """Publish the rows as a CSV folder, replacing an earlier one, and return the export read back.
@@ -20,5 +13,5 @@ def export_csv(rows: DataFrame, target: str) -> DataFrame:
     """
     spark = rows.sparkSession
     with publishing(spark, target) as draft:
-        rows.write.options(**_DIALECT).csv(draft)
-    return spark.read.schema(rows.schema).options(**_DIALECT).csv(target)
+        rows.write.options(**CSV_DIALECT).csv(draft, header=True)
+    return spark.read.schema(rows.schema).options(**CSV_DIALECT).csv(target, header=True)

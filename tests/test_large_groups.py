@@ -61,8 +61,9 @@ def test_salted_join_finds_every_pair_once(spark, rows_per_task):
     assert_same_rows(salted_join(*tables, ["key"], rows_per_task).collect(), pairs)
 
 
-def test_salted_join_spreads_a_hot_key_over_tasks(spark):
-    rows = literal_table(spark, [("hot", i) for i in range(600)], "key string, x int")
+@pytest.mark.parametrize(("content", "partitions"), [("id", 1), ("'all alike'", 60)])
+def test_salted_join_spreads_a_hot_key_over_tasks(spark, content, partitions):
+    rows = spark.range(0, 600, numPartitions=partitions).selectExpr("if(id >= 0, 'hot', '') AS key", f"{content} AS x")
     facts = literal_table(spark, [("hot", 1)], "key string, y int").hint("merge")
     tasks = Counter(salted_join(rows, facts, ["key"], rows_per_task=10).select(F.spark_partition_id()).collect())
     assert len(tasks) == 3 and max(tasks.values()) < 360

@@ -2,6 +2,7 @@
 
 import csv
 import gzip
+import random
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -12,7 +13,7 @@ from patronage.queries import inputs
 from patronage.sources import deliveries, folders
 from patronage.sources.exports import export_csv
 from patronage.sources.incremental import IncrementalTable, newest_batch_wins
-from patronage.sources.tables import literal_table
+from patronage.sources.tables import SCHEMAS, literal_table
 from tests.awkward_tables import HEADER
 from tests.comparison import assert_same_rows
 from tests.rows import column
@@ -50,6 +51,43 @@ def test_columns_in_another_order_are_found_by_their_headers(spark, tmp_path):
     assert deliveries.read_by_header(spark, str(tmp_path), infer=False).first().monetary == "4.5"
 
 
+def test_reordered_deliveries_give_the_same_records(spark, tmp_path):
+    def reordered(line):
+        index, *fields = line.split(",")
+        return ",".join([index, *reversed(fields)])
+
+    (tmp_path / "1.csv").write_text(f"{HEADER}\n{RECORD}\n")
+    usual = deliveries.read_deliveries(spark, str(tmp_path)).collect()
+    (tmp_path / "1.csv").write_text(f"{reordered(HEADER)}\n{reordered(RECORD)}\n")
+    assert deliveries.read_deliveries(spark, str(tmp_path), by_header=True).collect() == usual
+
+
+def test_any_well_quoted_text_survives_and_broken_quoting_stops_nothing(spark, tmp_path):
+    # Random strings of the characters that CSV parsers trip over, made up for the test.
+    rng = random.Random(0)
+
+    def text(longest):
+        return "".join(rng.choices('""",,\\ #\'a\t\0é😀', k=rng.randrange(longest)))
+
+    def written(field):
+        needs_quotes = '"' in field or "," in field or rng.random() < 0.3
+        return '"' + field.replace('"', '""') + '"' if needs_quotes else field
+
+    records = [[text(5) for _ in range(rng.randrange(2, 14))] for _ in range(3000)]
+    rows = [(1, n, ",".join(map(written, record))) for n, record in enumerate(records, 2)]
+    rows += [(2, n, f"x{text(40)}") for n in range(2, 1002)]
+    expected = [[field or None for field in [*record, *[""] * 11][:11]] for record in records]
+
+    lines = literal_table(spark, rows, SCHEMAS["rfm_csv_lines"])
+    folder = deliveries.restore_files(lines, str(tmp_path / "files"))
+    for read in deliveries.archived_records(lines), deliveries.read_deliveries(spark, folder):
+        well_quoted = read.filter("file_id = 1").drop("file_id")
+        assert_same_rows(well_quoted.collect(), expected)
+        assert_same_rows(well_quoted.select("customer_segment").collect(), [record[-1:] for record in expected])
+        assert len(read.filter("file_id = 2").collect()) == 1000
+    assert_same_rows(export_csv(well_quoted, str(tmp_path / "export")).collect(), expected)
+
+
 def test_lines_are_numbered_across_the_splits_of_a_file(spark, tmp_path):
     session = spark.newSession()
     session.conf.set("spark.sql.files.maxPartitionBytes", "300")
