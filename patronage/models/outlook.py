@@ -9,9 +9,8 @@ import math
 from collections.abc import Sequence
 from datetime import date, timedelta
 
-from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import LinearRegression
+from pyspark.ml.regression import GeneralizedLinearRegression, LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -91,7 +90,8 @@ def fit_churn(daily: DataFrame, cutoff: date) -> DataFrame:
     n, churned, varies = _outcomes(examples)
     if not varies:
         return _weights(examples, math.log((churned + 1) / (n - churned + 1)))
-    fitted = LogisticRegression(regParam=_RIDGE).fit(examples)
+    # With so few features, reweighted least squares needs a fraction of the passes of LogisticRegression.
+    fitted = GeneralizedLinearRegression(family="binomial", regParam=_RIDGE, tol=1e-3).fit(examples)
     return _weights(examples, fitted.intercept, fitted.coefficients.toArray().tolist())
 
 

@@ -43,12 +43,10 @@ def make_folder(spark: SparkSession, path: str) -> None:
     files.mkdirs(hadoop_path)
 
 
-def child_names(spark: SparkSession, folder: str) -> list[str]:
-    """The sorted names in a folder, none if it is not there."""
-    files, hadoop_path = _open(spark, folder)
-    if not files.exists(hadoop_path):
-        return []
-    return sorted(status.getPath().getName() for status in files.listStatus(hadoop_path))
+def child_names(spark: SparkSession, folder: str, pattern: str = "*") -> list[str]:
+    """The sorted names in a folder that match a glob pattern, none if the folder is not there."""
+    files, hadoop_pattern = _open(spark, posixpath.join(folder, pattern))
+    return sorted(status.getPath().getName() for status in files.globStatus(hadoop_pattern) or ())
 
 
 def stored_bytes(spark: SparkSession, path: str) -> int:

@@ -23,6 +23,11 @@ class _Batch(NamedTuple):
     kind: str
     label: str
 
+    @classmethod
+    def from_name(cls, name: str) -> "_Batch":
+        number, kind, label = name.split("-", 2)
+        return cls(int(number), kind, label)
+
     @property
     def name(self) -> str:
         return f"{self.number:08d}-{self.kind}-{self.label}"
@@ -55,6 +60,7 @@ class IncrementalTable:
         self._schema = StructType.fromDDL(schema)
         self._merge = merge
         self._compact_after = compact_after
+        self._known: list[_Batch] = []
 
     def labels(self) -> set[str]:
         """The labels of all complete batches."""
@@ -101,8 +107,15 @@ class IncrementalTable:
         return self._scan(self._current(before)).drop(_BATCH_NO)
 
     def _batches(self) -> list[_Batch]:
-        parts = (name.split("-", 2) for name in child_names(self._spark, self._folder) if name[0].isdigit())
-        return [_Batch(int(number), kind, label) for number, kind, label in parts]
+        """Batches never change and are numbered without gaps, so only those not known yet are looked for."""
+        known = self._known
+        while True:
+            pattern = _Batch(known[-1].number + 1, "*", "*").name if known else "[0-9]*-*-*"
+            names = child_names(self._spark, self._folder, pattern)
+            if not names:
+                self._known = known
+                return known
+            known = [*known, *map(_Batch.from_name, names)]
 
     def _current(self, before: str | None = None) -> list[_Batch]:
         """The last full copy and the batches after it."""

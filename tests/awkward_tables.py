@@ -10,6 +10,7 @@ import random
 from collections.abc import Mapping, Sequence
 from datetime import date, datetime, timedelta
 from decimal import Decimal
+from pathlib import Path
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -135,8 +136,11 @@ def write_rows(path: str, table: str, rows: Sequence[tuple]) -> None:
     pq.write_table(pa.Table.from_pylist([dict(zip(schema.names, row, strict=True)) for row in rows], schema), path)
 
 
-def write_tables(data_dir: str, tables: Mapping[str, Sequence[tuple]]) -> str:
-    """Write a folder of all five input tables and return it. Tables that are not given are empty."""
+def write_tables(data_dir: str, tables: Mapping[str, Sequence[tuple]], files: int = 3) -> str:
+    """Write all five input tables, each as a folder of files, and return where. Tables not given are empty."""
     for name in SCHEMAS:
-        write_rows(table_path(data_dir, name), name, tables.get(name, []))
+        folder = Path(table_path(data_dir, name))
+        folder.mkdir()
+        for part in range(files):
+            write_rows(str(folder / f"{part}.parquet"), name, tables.get(name, [])[part::files])
     return data_dir

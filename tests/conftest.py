@@ -48,7 +48,7 @@ def awkward_dir(spark, tmp_path_factory):
 @pytest.fixture(scope="session")
 def empty_dir(spark, tmp_path_factory):
     """Saved selections, but no customers, files, scores or purchases."""
-    return write_tables(str(tmp_path_factory.mktemp("empty")), {"saved_selections": SELECTIONS})
+    return write_tables(str(tmp_path_factory.mktemp("empty")), {"saved_selections": SELECTIONS}, files=1)
 
 
 @pytest.fixture

@@ -6,18 +6,11 @@ import pytest
 
 from patronage.cli import main
 from patronage.queries import inputs
-from patronage.sources.tables import SCHEMAS
-from tests.awkward_tables import awkward_tables, write_rows
 
 
 @pytest.fixture(scope="module")
-def places(spark, awkward_dir, tmp_path_factory):
-    """Delivered files, and tables that are folders so that streams can watch them."""
-    data = tmp_path_factory.mktemp("tables")
-    for name in SCHEMAS:
-        (data / f"{name}.parquet").mkdir()
-        write_rows(str(data / f"{name}.parquet" / "first.parquet"), name, awkward_tables()[name])
-    return {"files": inputs.delivery_folder(spark, awkward_dir), "data": data}
+def places(spark, awkward_dir):
+    return {"files": inputs.delivery_folder(spark, awkward_dir), "data": awkward_dir}
 
 
 @pytest.fixture

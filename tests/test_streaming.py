@@ -98,9 +98,10 @@ def test_a_file_with_an_old_time_stamp_is_still_taken(spark, purchases, folder):
     assert column(job.catch_up(purchases.stream), "frequency") == [2]
 
 
-def test_a_replayed_table_arrives_in_several_batches(spark, awkward_dir, folder):
+@pytest.mark.parametrize("data_dir", ["small_retail", "awkward"], indirect=True)
+def test_a_replayed_table_of_one_file_or_many_arrives_in_several_batches(spark, data_dir, folder):
     job = LiveCustomers(spark, folder)
-    job.catch_up(replay_table(spark, awkward_dir, "purchases", batches=3))
+    job.catch_up(replay_table(spark, data_dir, "purchases", batches=3))
     assert len(job.customers.labels()) == 3
 
 
