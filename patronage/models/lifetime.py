@@ -153,9 +153,10 @@ def _purchases_if_active(histories: DataFrame, model: LifetimeModel, years: int,
     One who leaves with chance p after each purchase makes (1 - the chance of still being there) / p more
     purchases by a given day. That is averaged over the values of p that their history leaves plausible.
     """
+    spark = histories.sparkSession
     repeats = [row.repeats for row in histories.select("repeats").distinct().collect()]
     leaving = literal_table(
-        histories.sparkSession,
+        spark,
         [(x, _beta_quadrature(model.a, model.b + x + 1)) for x in repeats],
         "repeats int, chances array<struct<p: double, weight: double>>",
     )
@@ -164,8 +165,10 @@ def _purchases_if_active(histories: DataFrame, model: LifetimeModel, years: int,
     discounted = " + ".join(
         f"(by_year[{year + 1}] - by_year[{year}]) / pow({1 + discount_rate}D, {year + 0.5}D)" for year in range(years)
     )
+    # The cases are few but costly, so they are spread by hand: by their size Spark would give them to one task.
+    cases = histories.select("repeats", "tenure").distinct().repartition(spark.sparkContext.defaultParallelism)
     # One row per number of repeat days, which the calendar bounds.
-    cases = histories.select("repeats", "tenure").distinct().join(F.broadcast(leaving), "repeats")
+    cases = cases.join(F.broadcast(leaving), "repeats")
     return cases.withColumn("by_year", F.expr(f"transform(sequence(0, {years}), year -> {by_year_end})")).selectExpr(
         "repeats", "tenure", "by_year[1] AS next_year", f"{discounted} AS discounted"
     )

@@ -24,7 +24,8 @@ def anomaly_thresholds(
     One row, or one per group of ``by``. With fewer than two values a deviation and its threshold are null.
     """
     mean_freq, sd_freq = F.avg("frequency"), F.stddev_samp("frequency")
-    mean_spend, sd_spend = F.avg("monetary"), F.stddev_samp("monetary")
+    # Rounding can lift the mean of equal spends above them all, which would make each of them a low spend.
+    mean_spend, sd_spend = F.least(F.avg("monetary"), F.max("monetary")), F.stddev_samp("monetary")
     return customers.groupBy(*by).agg(
         mean_freq.alias("mean_freq"),
         sd_freq.alias("sd_freq"),

@@ -30,7 +30,7 @@ def discover_segments(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def predict_missing_segments(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Segments for the customers that cleaning would drop, and for held-out customers to judge them by."""
+    """Segments for the customers that cleaning would drop, and for held-out customers to measure their accuracy."""
     return modelling.predict_missing_segments(inputs.export(spark, data_dir), new_run_folder(spark, "segments"))
 
 

@@ -10,6 +10,8 @@ from patronage.sources.tables import SCHEMAS, read_table, table_path
 
 BATCH_BYTES = 256 * 1024**3
 
+_PIECES_PER_BATCH = 4
+
 
 def folder_watcher(spark: SparkSession, batch_bytes: int) -> DataStreamReader:
     """A reader that takes every new file, at least one per micro-batch and otherwise up to ``batch_bytes``.
@@ -26,7 +28,7 @@ def watch_table(spark: SparkSession, data_dir: str, name: str, batch_bytes: int
 
 def even_batch_bytes(spark: SparkSession, folder: str, batches: int) -> int:
     """The size that divides a folder into this many micro-batches, with some slack because files are uneven."""
-    return max(1, math.ceil(1.1 * stored_bytes(spark, folder) / batches))
+    return max(1, math.ceil(1.25 * stored_bytes(spark, folder) / batches))
 
 
 def replay_table(spark: SparkSession, data_dir: str, name: str, batches: int) -> DataFrame:
@@ -36,6 +38,6 @@ def replay_table(spark: SparkSession, data_dir: str, name: str, batches: int) ->
     """
     table = read_table(spark, data_dir, name)
     if len(table.inputFiles()) < max(batches, 2):
-        data_dir, piece = new_run_folder(spark, "feed"), max(1, math.ceil(table.count() / batches))
+        data_dir, piece = new_run_folder(spark, "feed"), max(1, math.ceil(table.count() / batches / _PIECES_PER_BATCH))
         table.write.option("maxRecordsPerFile", piece).parquet(table_path(data_dir, name))
     return watch_table(spark, data_dir, name, even_batch_bytes(spark, table_path(data_dir, name), batches))

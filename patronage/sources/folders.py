@@ -117,9 +117,16 @@ def _split(path: str) -> tuple[str, str]:
 def put_in_place(spark: SparkSession, draft: str, target: str) -> None:
     """Publish a finished draft as the target, keeping what was there in ``_superseded`` beside it."""
     parent, name = _split(target)
-    if exists(spark, target):
-        _rename(spark, target, posixpath.join(parent, "_superseded", _unique(name)))
-    _rename(spark, draft, target)
+    superseded = posixpath.join(parent, "_superseded", _unique(name))
+    replacing = exists(spark, target)
+    if replacing:
+        _rename(spark, target, superseded)
+    try:
+        _rename(spark, draft, target)
+    except Exception:
+        if replacing:
+            _rename(spark, superseded, target)
+        raise
 
 
 @contextmanager

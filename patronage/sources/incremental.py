@@ -52,14 +52,13 @@ class IncrementalTable:
     A table with a merge writes a new full copy every ``compact_after`` batches to keep reading cheap.
     """
 
-    def __init__(
-        self, spark: SparkSession, folder: str, schema: str, merge: Merge | None = None, compact_after: int = 24
-    ):
+    compact_after = 24
+
+    def __init__(self, spark: SparkSession, folder: str, schema: str, merge: Merge | None = None):
         self._spark = spark
         self._folder = folder
         self._schema = StructType.fromDDL(schema)
         self._merge = merge
-        self._compact_after = compact_after
         self._known: list[_Batch] = []
 
     def labels(self) -> set[str]:
@@ -70,7 +69,7 @@ class IncrementalTable:
         """Add the rows, unless a batch with this label is there already, and return that batch as stored."""
         batch = next((batch for batch in self._batches() if batch.label == label), None)
         if batch is None:
-            if self._merge and len(self._current()) > self._compact_after:
+            if self._merge and len(self._current()) > self.compact_after:
                 self.compact()
             batch = self._write(rows, _CHANGES, label)
         return self._scan([batch]).drop(_BATCH_NO)

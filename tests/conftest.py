@@ -3,6 +3,7 @@ import os
 import pytest
 from pyspark.sql import SparkSession
 
+from patronage.sources.incremental import IncrementalTable
 from tests.awkward_tables import SELECTIONS, awkward_tables, write_tables
 
 
@@ -51,6 +52,12 @@ def empty_dir(spark, tmp_path_factory):
     return write_tables(str(tmp_path_factory.mktemp("empty")), {"saved_selections": SELECTIONS}, files=1)
 
 
+@pytest.fixture
+def eager_compaction(monkeypatch):
+    """Incremental tables compact before their third batch, so that short tests get that far."""
+    monkeypatch.setattr(IncrementalTable, "compact_after", 1)
+
+
 @pytest.fixture
 def data_dir(request):
     """The folder of tables that an indirect parameter names: retail, small_retail, awkward or empty."""

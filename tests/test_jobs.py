@@ -98,7 +98,7 @@ def test_validation_gives_the_first_reason_and_accepts_the_rest(spark, tmp_path)
     assert accepted.select("line_no", "country").collect() == [(2, "NA"), (13, 'a",' * 50_000)]
 
 
-def test_merge_resumes_after_a_stop_and_keeps_rejects_once(spark, awkward_dir, tmp_path):
+def test_merge_resumes_after_a_stop_and_keeps_rejects_once(spark, awkward_dir, tmp_path, eager_compaction):
     export, updates, folder = inputs.export(spark, awkward_dir), inputs.updates(spark, awkward_dir), str(tmp_path)
     customers = customer_tables.current_customers(spark, folder)
     with stopping_before("customers", nth_batch=3), pytest.raises(Stopped):
@@ -108,7 +108,7 @@ def test_merge_resumes_after_a_stop_and_keeps_rejects_once(spark, awkward_dir, t
 
     for _ in range(2):
         merged = customer_tables.merge_customer_updates(export, updates, folder, months_per_batch=6)
-    assert len(names_in(tmp_path / "customers")) == 5
+    assert len([name for name in names_in(tmp_path / "customers") if "-changes-" in name]) == 5
     assert_matches_sql(merged, MERGE_CUSTOMER_UPDATES_SQL, awkward_dir)
     anonymous = sum(table.filter("customer_id IS NULL").distinct().count() for table in (export, updates))
     assert customer_tables.rejected_records(spark, folder).read().count() == anonymous
@@ -137,11 +137,11 @@ def test_a_late_score_splits_a_period_and_its_correction_joins_it_again(spark, t
     assert periods(feed) == [("Promising", None, 3)]
 
 
-def test_history_resumes_after_a_stop_between_its_two_tables(spark, awkward_dir, tmp_path):
+def test_history_resumes_after_a_stop_between_its_two_tables(spark, awkward_dir, tmp_path, eager_compaction):
     updates = inputs.updates(spark, awkward_dir)
     with stopping_before("history", nth_batch=2), pytest.raises(Stopped):
-        customer_tables.update_segment_history(updates, str(tmp_path), months_per_batch=12)
-    history = customer_tables.update_segment_history(updates, str(tmp_path), months_per_batch=12)
+        customer_tables.update_segment_history(updates, str(tmp_path), months_per_batch=6)
+    history = customer_tables.update_segment_history(updates, str(tmp_path), months_per_batch=6)
     assert_matches_sql(history, SEGMENT_HISTORY_SQL, awkward_dir)
 
 

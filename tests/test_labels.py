@@ -113,6 +113,11 @@ def test_one_customer_has_no_thresholds_but_the_fixed_rules_still_apply(spark):
     assert column(anomalies.anomaly_flag(customer, limits=AnomalyRules(churn_days=199)), "anomaly_flag") == [CHURNED]
 
 
+def test_nobody_spends_little_when_all_spend_the_same(spark):
+    customers = export_of(spark, frequency=[1] * 19 + [400], monetary=[0.1] * 20).coalesce(1)
+    assert set(column(anomalies.anomaly_flag(customers), "anomaly_flag")) == {NORMAL}
+
+
 def test_selecting_changes_no_flag(spark):
     export = export_of(
         spark, frequency=[5] * 20 + [400], monetary=[900.0] * 20 + [10.0], country=["Valdrenia"] * 20 + ["Norhavel"]

@@ -173,7 +173,7 @@ class TestNextQuarter:
         "data_dir",
         [
             "retail",
-            pytest.param("small_retail", marks=pytest.mark.xfail(reason="0.947 against 0.949 on 224 customers")),
+            pytest.param("small_retail", marks=pytest.mark.xfail(reason="0.948 against 0.949 on 224 customers")),
         ],
         indirect=True,
     )

@@ -119,6 +119,14 @@ def test_publishing_replaces_on_success_only_and_destroys_nothing(spark, tmp_pat
     assert spark.read.parquet(str(superseded)).count() == 3
 
 
+def test_earlier_output_is_put_back_if_the_draft_cannot_take_its_place(spark, tmp_path):
+    target = str(tmp_path / "table")
+    folders.store(spark.range(3), target)
+    with pytest.raises(Exception, match="never written"):
+        folders.put_in_place(spark, str(tmp_path / "never written"), target)
+    assert spark.read.parquet(target).count() == 3
+
+
 def test_scratch_space_lies_in_the_shared_folder_and_is_cleared(spark):
     with folders.scratch_folder(spark, "work") as scratch:
         folders.write_table(spark.range(1), scratch)
@@ -138,7 +146,7 @@ class TestIncrementalTable:
 
     @pytest.fixture
     def table(self, spark, tmp_path):
-        return IncrementalTable(spark, str(tmp_path), self.SCHEMA, newest_batch_wins("id"), compact_after=2)
+        return IncrementalTable(spark, str(tmp_path), self.SCHEMA, newest_batch_wins("id"))
 
     def rows(self, spark, *rows):
         return literal_table(spark, rows, self.SCHEMA)
@@ -158,9 +166,9 @@ class TestIncrementalTable:
             table.add(failing(self.rows(spark, (1, "b")).repartition(2)), "second")
         assert table.labels() == {"first"} and table.read().collect() == [(1, "a")]
 
-    def test_compaction_bounds_what_is_read_and_changes_nothing(self, spark, table):
+    def test_compaction_bounds_what_is_read_and_changes_nothing(self, spark, table, eager_compaction):
         for i in range(6):
             table.add(self.rows(spark, (i % 4, str(i))), str(i))
-        assert len({Path(file).parent for file in table.read().inputFiles()}) <= 3
+        assert len({Path(file).parent for file in table.read().inputFiles()}) <= 2
         assert_same_rows(table.read().collect(), [(0, "4"), (1, "5"), (2, "2"), (3, "3")])
         assert_same_rows(table.read(before="5").collect(), [(0, "4"), (1, "1"), (2, "2"), (3, "3")])

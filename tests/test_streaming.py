@@ -64,7 +64,7 @@ def folder(tmp_path):
     ids=lambda value: getattr(value, "__name__", ""),
 )
 def test_shuffled_feeds_and_a_stop_in_mid_batch_change_nothing(
-    spark, request, awkward_dir, folder, job_type, feed_names, last_table, statement
+    spark, request, awkward_dir, folder, eager_compaction, job_type, feed_names, last_table, statement
 ):
     feeds = [request.getfixturevalue(name) for name in feed_names]
     for feed in feeds:
@@ -162,7 +162,7 @@ def test_a_late_purchase_bridges_two_bursts(spark, purchases, folder):
     assert bridged.collect() == [(1, rows[0][2], rows[5][2], 7, 70)]
 
 
-def test_alerts_fall_due_in_silence_and_late_purchases_withdraw_them(spark, purchases, folder):
+def test_alerts_fall_due_in_silence_and_late_purchases_withdraw_them(spark, purchases, folder, eager_compaction):
     job = InactivityAlerts(spark, folder)
 
     def alerts_after(row):
