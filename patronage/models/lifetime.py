@@ -7,15 +7,14 @@ drawn toward everyone's mean by Buhlmann's credibility weight.
 """
 
 import math
-from collections.abc import Callable
 from datetime import date
-from itertools import combinations
 from typing import NamedTuple
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from patronage.models.numerics import beta_quadrature, maximise
 from patronage.operators.joins import attach_group_facts
 from patronage.sources.folders import checkpointed
 from patronage.sources.tables import literal_table
@@ -25,13 +24,13 @@ from patronage.sources.tables import literal_table
 _START = np.log([1.0, 60.0, 1.0, 4.0])
 _PRIOR_DEVIATION = 3.0
 
-_QUADRATURE_POINTS = 24
-
 # The log odds that a customer left at their last purchase rather than just being slow to return.
 _LOG_ODDS_GONE = "(ln(a / (b + repeats)) + (r + repeats) * ln((alpha + tenure) / (alpha + tenure - recency)))"
 
 
 class LifetimeModel(NamedTuple):
+    """The fitted parameters. Time is in days."""
+
     r: float
     alpha: float
     a: float
@@ -85,34 +84,6 @@ def _log_likelihoods(patterns: DataFrame, candidates: np.ndarray) -> np.ndarray:
     return totals
 
 
-def _maximise(objective: Callable[[np.ndarray], np.ndarray], start: np.ndarray, max_passes: int = 40) -> np.ndarray:
-    """Newton's method for an objective that evaluates many points per call, as a pass over a table does."""
-    h = 0.005
-    axes = h * np.eye(len(start))
-    planes = list(combinations(range(len(start)), 2))
-    offsets = np.array([*axes, *(axes[i] + axes[j] for i, j in planes)])
-    best, best_value, step = start, -math.inf, np.zeros(len(start))
-    for _ in range(max_passes):
-        trial = best + step
-        value, *around = objective(np.array([trial, *(trial + offsets), *(trial - offsets)]))
-        if value < best_value:
-            step = step / 4
-        else:
-            ahead, behind = np.split(np.array(around), 2)
-            bends = (ahead + behind - 2 * value) / h**2
-            hessian = np.diag(bends[: len(start)])
-            for (i, j), bend in zip(planes, bends[len(start) :], strict=True):
-                hessian[i, j] = hessian[j, i] = (bend - bends[i] - bends[j]) / 2
-            gradient = (ahead - behind)[: len(start)] / (2 * h)
-            # Taking the size of each curvature makes the step go uphill even where the objective is not concave.
-            curvatures, directions = np.linalg.eigh(hessian)
-            step = directions @ np.clip(directions.T @ gradient / (np.abs(curvatures) + 1e-9), -1, 1)
-            best, best_value = trial, value
-        if np.abs(step).max() < 0.01:
-            break
-    return best
-
-
 def _spend_parameters(histories: DataFrame) -> tuple[float, float]:
     """Everyone's mean spend, and the variance within a customer's days over the variance between customers."""
     mean, spread, within, mean_inverse = histories.selectExpr(
@@ -135,16 +106,7 @@ def fit_lifetime(histories: DataFrame) -> LifetimeModel:
         prior = -((logs - _START) ** 2).sum(axis=1) / (2 * _PRIOR_DEVIATION**2)
         return _log_likelihoods(patterns, np.exp(logs)) + prior
 
-    return LifetimeModel(*np.exp(_maximise(objective, _START)).tolist(), *_spend_parameters(histories))
-
-
-def _beta_quadrature(a: float, b: float) -> list[tuple[float, float]]:
-    """Points and weights that average a smooth function over Beta(a, b) (Golub and Welsch 1969)."""
-    k = np.arange(1, _QUADRATURE_POINTS)
-    odd = np.append(a / (a + b), (a + k) * (a + b + k - 1) / ((a + b + 2 * k - 1) * (a + b + 2 * k)))
-    even = np.append(0.0, k * (b + k - 1) / ((a + b + 2 * k - 2) * (a + b + 2 * k - 1)))
-    points, vectors = np.linalg.eigh(np.diag(odd + even) + np.diag(np.sqrt(odd[:-1] * even[1:]), -1))
-    return list(zip(np.maximum(points, 1e-300).tolist(), (vectors[0] ** 2).tolist(), strict=True))
+    return LifetimeModel(*np.exp(maximise(objective, _START)).tolist(), *_spend_parameters(histories))
 
 
 def _purchases_if_active(histories: DataFrame, model: LifetimeModel, years: int, discount_rate: float) -> DataFrame:
@@ -157,21 +119,26 @@ def _purchases_if_active(histories: DataFrame, model: LifetimeModel, years: int,
     repeats = [row.repeats for row in histories.select("repeats").distinct().collect()]
     leaving = literal_table(
         spark,
-        [(x, _beta_quadrature(model.a, model.b + x + 1)) for x in repeats],
+        [(x, beta_quadrature(model.a, model.b + x + 1)) for x in repeats],
         "repeats int, chances array<struct<p: double, weight: double>>",
     )
-    log_there = f"-({model.r!r}D + repeats) * log1p(chance.p * 365 * year / ({model.alpha!r}D + tenure))"
-    by_year_end = f"aggregate(chances, 0D, (total, chance) -> total - chance.weight * expm1({log_there}) / chance.p)"
-    discounted = " + ".join(
-        f"(by_year[{year + 1}] - by_year[{year}]) / pow({1 + discount_rate}D, {year + 0.5}D)" for year in range(years)
-    )
+    shape, scale = model.r + F.col("repeats"), model.alpha + F.col("tenure")
+
+    def by_end_of(year: Column) -> Column:
+        def add(total: Column, chance: Column) -> Column:
+            gone = -F.expm1(-shape * F.log1p(chance["p"] * 365 * year / scale))
+            return total + chance["weight"] * gone / chance["p"]
+
+        return F.aggregate("chances", F.lit(0.0), add)
+
     # The cases are few but costly, so they are spread by hand: by their size Spark would give them to one task.
     cases = histories.select("repeats", "tenure").distinct().repartition(spark.sparkContext.defaultParallelism)
     # One row per number of repeat days, which the calendar bounds.
     cases = cases.join(F.broadcast(leaving), "repeats")
-    return cases.withColumn("by_year", F.expr(f"transform(sequence(0, {years}), year -> {by_year_end})")).selectExpr(
-        "repeats", "tenure", "by_year[1] AS next_year", f"{discounted} AS discounted"
-    )
+    cases = cases.withColumn("by_year", F.transform(F.sequence(F.lit(0), F.lit(years)), by_end_of))
+    by_year = F.col("by_year")
+    discounted = sum((by_year[i + 1] - by_year[i]) / (1 + discount_rate) ** (i + 0.5) for i in range(years))
+    return cases.select("repeats", "tenure", by_year[1].alias("next_year"), discounted.alias("discounted"))
 
 
 def lifetime_values(

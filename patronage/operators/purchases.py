@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from patronage.functions.aggregates import revenue
+from patronage.operators.copies import without_copies
 from patronage.operators.labelling import activity_window, value_tier
 
 
@@ -47,9 +48,7 @@ def purchase_day() -> Column:
 
 def each_once(purchases: DataFrame, wanted: Column, *columns: Column | str) -> DataFrame:
     """The id and the given columns of the wanted rows, without redelivered copies. Works on a stream."""
-    rows = purchases.filter(wanted).select("purchase_id", *columns)
-    # Copies are identical, so both forms agree. The first keeps less state and the second never sorts.
-    return rows.dropDuplicates(["purchase_id"]) if rows.isStreaming else rows.distinct()
+    return without_copies(purchases.filter(wanted).select("purchase_id", *columns), "purchase_id")
 
 
 def daily_totals(rows: DataFrame) -> DataFrame:

@@ -2,6 +2,7 @@
 
 Both jobs apply the feed in batches of whole months, in order of ``sent_at``. They can be stopped at any
 point and run again, on the same feed or a longer one: only what is not yet applied is worked on.
+A run ends by writing the merged table out in full, so that its readers have no merging to do.
 """
 
 from collections.abc import Iterator
@@ -55,7 +56,7 @@ def rejected_records(spark: SparkSession, folder: str) -> IncrementalTable:
 def merge_customer_updates(
     export: DataFrame, updates: DataFrame, folder: str, months_per_batch: int = 1
 ) -> DataFrame:
-    """Load the export, upsert the updates, and return the stored table of one row per customer."""
+    """Load the export once, upsert the updates, and return the stored table of one row per customer."""
     spark = export.sparkSession
     customers, rejects = current_customers(spark, folder), rejected_records(spark, folder)
 
@@ -68,6 +69,7 @@ def merge_customer_updates(
     upsert(export, ("row_index",), "export")
     for label, batch in pending_batches(updates, customers.labels(), months_per_batch):
         upsert(batch.drop("sent_at"), SCORE_ORDER, label)
+    customers.compact()
     return customers.read()
 
 
@@ -89,4 +91,5 @@ def update_segment_history(updates: DataFrame, folder: str, months_per_batch: in
     for label, batch in pending_batches(updates, history.labels(), months_per_batch):
         touched = scorings.add(daily_segments(batch), label).select("customer_id")
         history.add(segment_periods(scorings.read(keys=touched)), label)
+    history.compact()
     return history.read()

@@ -1,4 +1,4 @@
-"""Training jobs. Each stores its model and quality figures in a folder and returns its predictions.
+"""Training jobs. Each stores its model, and quality figures where it has any, and returns its predictions.
 
 Predictions are made from the model as stored, so they are what a later reader of the folder would get.
 """
@@ -59,6 +59,6 @@ def predict_future_spend(purchases: DataFrame, cutoff: date, folder: str) -> Dat
 def customer_lifetime_value(purchases: DataFrame, as_of: date, folder: str) -> DataFrame:
     """Each buyer's chance of being active on a day, and their remaining lifetime value."""
     histories = checkpointed(lifetime.purchase_histories(daily_purchases(purchases), as_of))
-    model = lifetime.fit_lifetime(histories)
-    store(literal_table(purchases.sparkSession, [model], lifetime.MODEL_SCHEMA), f"{folder}/model")
+    fitted = literal_table(purchases.sparkSession, [lifetime.fit_lifetime(histories)], lifetime.MODEL_SCHEMA)
+    model = lifetime.LifetimeModel(*store(fitted, f"{folder}/model").first())
     return store(lifetime.lifetime_values(histories, model), f"{folder}/predictions")

@@ -7,6 +7,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from patronage.sources.folders import exists
 from patronage.sources.incremental import IncrementalTable, Merge
 
 # No row is dropped for lateness, so there is no watermark and the ids seen are kept for good.
@@ -54,6 +55,7 @@ class StreamJob(ABC):
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = folder
+        self._tables: list[IncrementalTable] = []
 
     @abstractmethod
     def prepare(self, *feeds: DataFrame) -> DataFrame:
@@ -69,11 +71,15 @@ class StreamJob(ABC):
 
     def start(self, *feeds: DataFrame, every: str | None = None) -> StreamingQuery:
         """Start or resume. With an interval such as ``"5 minutes"`` it keeps running, else it stops when idle."""
+        progress = f"{self.folder}/progress"
+        if not exists(self.spark, progress) and any(table.labels() for table in self._tables):
+            # Batch ids would start again from 0, and the tables would take new batches for ones they have.
+            raise RuntimeError(f"{self.folder} has tables but no progress: start the job in a new folder")
         writer = (
             self.prepare(*feeds)
             .writeStream.outputMode(self.output_mode)
             .foreachBatch(lambda batch, batch_id: self.apply(batch, str(batch_id)))
-            .option("checkpointLocation", f"{self.folder}/progress")
+            .option("checkpointLocation", progress)
             .trigger(**({"processingTime": every} if every else {"availableNow": True}))
         )
         with _defaults(self.spark, _STATE_ON_DISK):
@@ -85,8 +91,10 @@ class StreamJob(ABC):
         return self.result()
 
     def table(self, name: str, schema: str, merge: Merge | None = None) -> IncrementalTable:
-        """One of the job's tables."""
-        return IncrementalTable(self.spark, f"{self.folder}/{name}", schema, merge)
+        """Declare one of the job's tables."""
+        table = IncrementalTable(self.spark, f"{self.folder}/{name}", schema, merge)
+        self._tables.append(table)
+        return table
 
     @staticmethod
     def land(table: IncrementalTable, batch: DataFrame, label: str) -> DataFrame:

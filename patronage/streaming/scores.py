@@ -7,6 +7,7 @@ from patronage.functions.exact import TALLY_TYPE, mean_of, merge_tallies, negate
 from patronage.functions.labels import flag_of
 from patronage.operators.anomalies import anomaly_severity, anomaly_thresholds, flagged_customers
 from patronage.operators.cleaning import clean_customers
+from patronage.operators.copies import without_copies
 from patronage.operators.ordering import latest_rows
 from patronage.operators.score_feed import SCORE_ORDER, usable_scores
 from patronage.rules import DEFAULT_RULES, AnomalyRules
@@ -37,7 +38,7 @@ class ScoreAlerts(StreamJob):
         flagged = flagged_customers(clean_customers(updates).withColumn("anomaly_flag", flag))
         # Copies get the same flag, so only the ids of alerts have to be remembered.
         alerts = flagged.select("update_id", "customer_id", "scored_on", "anomaly_flag")
-        return anomaly_severity(alerts.dropDuplicates(["update_id"]))
+        return anomaly_severity(without_copies(alerts, "update_id"))
 
     def apply(self, batch: DataFrame, label: str) -> None:
         self.land(self.alerts, batch, label)

@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from patronage.functions.labels import is_at_risk
+from patronage.operators.copies import without_copies
 from patronage.operators.joins import salted_join
-from patronage.operators.purchases import is_purchase
+from patronage.operators.purchases import each_once, is_purchase
 from patronage.streaming.job import StreamJob
 
 
@@ -32,9 +33,8 @@ class WinbackMatches(StreamJob):
     def prepare(self, updates: DataFrame, purchases: DataFrame) -> DataFrame:
         warnings = updates.filter(F.isnotnull("customer_id") & is_at_risk())
         warnings = warnings.select("update_id", "customer_id", F.col("sent_at").alias("moment"))
-        bought = purchases.filter(is_purchase())
-        bought = bought.select("purchase_id", "customer_id", F.col("purchased_at").alias("moment"), "amount")
-        return warnings.unionByName(bought, allowMissingColumns=True).dropDuplicates(["update_id", "purchase_id"])
+        bought = each_once(purchases, is_purchase(), "customer_id", F.col("purchased_at").alias("moment"), "amount")
+        return without_copies(warnings, "update_id").unionByName(bought, allowMissingColumns=True)
 
     def apply(self, batch: DataFrame, label: str) -> None:
         arrived = self.land(self.events, batch, label)

@@ -31,7 +31,9 @@ class Feed:
         self.stream = watch_table(spark, str(parent), table, batch_bytes=1)
 
     def deliver(self, *rows):
-        write_rows(str(self.folder / f"{uuid.uuid4()}.parquet"), self.table, rows)
+        hidden = self.folder / "_incoming"
+        write_rows(str(hidden), self.table, rows)
+        hidden.rename(self.folder / f"{uuid.uuid4()}.parquet")
         return self.stream
 
 
@@ -88,6 +90,35 @@ def test_a_batch_that_was_stored_but_not_acknowledged_is_not_doubled(spark, purc
     assert result.select("frequency", "monetary").collect() == [(3, 30)]
 
 
+def test_a_job_that_has_lost_its_progress_refuses_to_start(spark, purchases, folder):
+    job = LiveCustomers(spark, folder)
+    job.customers.add(job.result(), "0")
+    with pytest.raises(RuntimeError, match="no progress"):
+        job.catch_up(purchases.deliver(purchase(1, "2024-01-01")))
+
+
+def test_a_flood_of_copies_is_thinned_out_before_it_meets_in_one_task(spark, purchases, folder):
+    job, huge_id = LiveCustomers(spark, folder), 2**60
+    flood = [purchase(huge_id, "2024-01-01")] * 25_000
+    query = job.start(purchases.deliver(*flood, purchase(huge_id + 1, "2024-01-01")))
+    query.awaitTermination()
+    assert column(job.result(), "frequency") == [2]
+    (dedupe,) = (step for step in query.recentProgress[0].stateOperators if step.operatorName == "dedupe")
+    assert dedupe.customMetrics["numDroppedDuplicateRows"] < 10
+
+
+def test_a_job_with_an_interval_keeps_running(spark, purchases, folder):
+    job = LiveCustomers(spark, folder)
+    running = job.start(purchases.stream, every="100 milliseconds")
+    try:
+        for bought in 1, 2:
+            purchases.deliver(purchase(bought, "2024-01-01"))
+            running.processAllAvailable()
+            assert column(job.result(), "frequency") == [bought]
+    finally:
+        running.stop()
+
+
 def test_a_file_with_an_old_time_stamp_is_still_taken(spark, purchases, folder):
     job = LiveCustomers(spark, folder)
     job.catch_up(purchases.deliver(purchase(1, "2024-01-01")))
