@@ -12,7 +12,7 @@ import tempfile
 import uuid
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import AbstractContextManager, contextmanager
+from contextlib import AbstractContextManager, closing, contextmanager
 from datetime import UTC, datetime
 
 from pyspark import inheritable_thread_target
@@ -43,6 +43,14 @@ def make_folder(spark: SparkSession, path: str) -> None:
     files.mkdirs(hadoop_path)
 
 
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> str:
+    """Create a small file that is not there yet, and return its path with the file system's scheme."""
+    files, hadoop_path = _open(spark, path)
+    with closing(files.create(hadoop_path, False)) as stream:
+        stream.write(content)
+    return files.makeQualified(hadoop_path).toString()
+
+
 def child_names(spark: SparkSession, folder: str, pattern: str = "*") -> list[str]:
     """The sorted names in a folder that match a glob pattern, none if the folder is not there."""
     files, hadoop_pattern = _open(spark, posixpath.join(folder, pattern))
