@@ -3,16 +3,43 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from patronage.llm.decontamination import mark_contaminated
+from patronage.llm.jaccard_join import jaccard_join
 from patronage.llm.language import identify_languages, train_languages
+from patronage.llm.line_dedup import dedup_lines
 from patronage.llm.packing import pack_examples
 from patronage.llm.pii import DETECTORS, find_pii
 from patronage.llm.sharding import shuffle_into_shards
-from patronage.llm.tables import held_out, read_documents, read_labels
+from patronage.llm.substring_dedup import dedup_passages
+from patronage.llm.tables import held_out, read_benchmark, read_documents, read_labels
 from patronage.llm.toxicity import score_toxicity, train_toxicity
 
 SHARDS = 24
 
 
+def line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document without the lines that nearly repeat an earlier line of the corpus."""
+    return dedup_lines(read_documents(spark, data_dir).select("doc_id", "text"))
+
+
+def ngram_jaccard_join(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's class of near duplicates, and how many documents it is directly similar to."""
+    return jaccard_join(read_documents(spark, data_dir))
+
+
+def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document without the passages that an earlier one has too, and where those were and came from."""
+    return dedup_passages(read_documents(spark, data_dir).select("doc_id", "text"))
+
+
+def decontamination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each document holds test items, which ones, and the most of a question and an answer that it holds."""
+    marked = mark_contaminated(read_documents(spark, data_dir), read_benchmark(spark, data_dir))
+    measures = "score", "question_overlap", "answer_overlap"
+    strongest = (F.coalesce(F.array_max(f"leaks.{name}"), F.lit(0.0)).alias(name) for name in measures)
+    return marked.select("doc_id", "contaminated", F.col("leaks.item_id").alias("item_ids"), *strongest)
+
+
 def packing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each document lies in sequences of 1024 tokens, with a checksum of its ids."""
     pieces = pack_examples(read_documents(spark, data_dir)).withColumn("ids_crc32", F.crc32("ids"))

@@ -19,16 +19,20 @@ from patronage.llm.arrays import bounded_slices, offsets_of, ranges, scrambled
 SHINGLE_WORDS = 5
 
 # Texts are worked on in chunks of about this size, so that the arrays stay small.
-_CHUNK_BYTES = 1 << 20
+CHUNK_BYTES = 1 << 20
 # An odd multiplier for polynomial hashes, and its inverse modulo 2^64.
 BASE = np.uint64(0x9E3779B97F4A7C15)
 _INVERSE = np.uint64(pow(int(BASE), -1, 1 << 64))
 
 
-def text_chunks(texts: pa.Array, chunk_bytes: int = _CHUNK_BYTES) -> Iterator[tuple[slice, list[str]]]:
+def byte_sizes(texts: pa.Array) -> np.ndarray:
+    """The room that each text takes in a chunk."""
+    return pc.binary_length(texts).fill_null(0).to_numpy() + 1
+
+
+def text_chunks(texts: pa.Array, chunk_bytes: int = CHUNK_BYTES) -> Iterator[tuple[slice, list[str]]]:
     """The rows and whole texts of each chunk of a column, with null as the empty text."""
-    sizes = pc.binary_length(texts).fill_null(0).to_numpy() + 1
-    for rows in bounded_slices(sizes, chunk_bytes):
+    for rows in bounded_slices(byte_sizes(texts), chunk_bytes):
         yield rows, [text or "" for text in texts[rows].to_pylist()]
 
 
@@ -51,12 +55,12 @@ def _powers(count: int) -> tuple[np.ndarray, np.ndarray]:
 
 @cache
 def _chunk_powers() -> tuple[np.ndarray, np.ndarray]:
-    return _powers(_CHUNK_BYTES + 1)
+    return _powers(CHUNK_BYTES + 1)
 
 
 def range_hashes(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """A hash of each ``values[start:end]`` that does not depend on where the range lies."""
-    powers, inverses = _chunk_powers() if len(values) <= _CHUNK_BYTES else _powers(len(values) + 1)
+    powers, inverses = _chunk_powers() if len(values) <= CHUNK_BYTES else _powers(len(values) + 1)
     sums = np.zeros(len(values) + 1, np.uint64)
     np.multiply(values, powers[: len(values)], out=sums[1:])
     np.cumsum(sums, out=sums)
@@ -94,6 +98,11 @@ class Words:
         """How many words each text has."""
         return np.diff(self.offsets)
 
+    def span(self, texts: np.ndarray, first: np.ndarray, count: np.ndarray | int) -> tuple[np.ndarray, np.ndarray]:
+        """Where, in code points of each given text, ``count`` words from its word number ``first`` start and end."""
+        first, origins = self.offsets[texts] + first, self.origins[texts]
+        return self.starts[first] - origins, self.ends[first + count - 1] - origins
+
     def shingles(self, width: int) -> tuple[np.ndarray, np.ndarray]:
         """The hashes of all runs of ``width`` words, and each text's offsets among them.
 
