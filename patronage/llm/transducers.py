@@ -115,7 +115,7 @@ def bracketed_signs(text: str) -> Iterator[Edit]:
 
 
 def spelled_numbers(text: str) -> Iterator[Edit]:
-    """Three or more number words with only digits and separators between them become digits and signs."""
+    """Number words become digits and signs, where three follow each other or one stands beside a digit."""
     # The dotted capital I is the only character whose lower case is longer than itself.
     lower, run = text.replace("İ", "i").lower(), []
     for match in _NUMBER_WORD.finditer(lower):
@@ -126,8 +126,12 @@ def spelled_numbers(text: str) -> Iterator[Edit]:
     yield from _number_run(run)
 
 
+def _beside_a_digit(word: re.Match) -> bool:
+    return any(map(str.isdigit, word.string[max(word.start() - 2, 0) : word.end() + 2]))
+
+
 def _number_run(words: list[re.Match]) -> Iterator[Edit]:
-    if len(words) < 3:
+    if len(words) < 3 and not any(map(_beside_a_digit, words)):
         return
     text, done = words[0].string, 0
     for word, following in zip(words, [*words[1:], None]):
@@ -151,13 +155,16 @@ def _mailbox_before(backwards: str, end: int, floor: int = 0) -> str:
 def spoken_at(text: str) -> Iterator[Edit]:
     """A spaced ``@`` or the word ``at`` before a domain becomes an at sign.
 
-    "Look at example.com" is ordinary prose, so the word also needs a spoken dot or a mailbox that is not a word.
+    "Look at example.com" and "at the dot com firm" are ordinary prose. So the word also needs capitals, a spoken dot
+    that follows no article, or a mailbox that is not a word.
     """
     matches = list(_SPOKEN_AT.finditer(text))
     backwards = text[::-1] if matches else ""
     for match in matches:
         mailbox, suffix = _mailbox_before(backwards, match.start()), re.split("[. ]", match[1])[-1]
-        deliberate = "@" in match[0] or " " in match[1] or _UNLIKE_A_WORD.search(mailbox)
+        stands_out = match[0] == " @ " or match[0].isupper() and not match[1].isupper()
+        spoken_dot = " " in match[1] and not match[1].lower().startswith(("a dot", "the dot"))
+        deliberate = stands_out or spoken_dot or _UNLIKE_A_WORD.search(mailbox)
         if mailbox and deliberate and len(suffix) > 1 and suffix.isalpha():
             yield match.start(), match.end(), "@"
 
