@@ -8,10 +8,10 @@ al., "Bag of Tricks for Efficient Text Classification" (2017).
 
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
-from functools import partial
+from functools import cached_property, partial
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from patronage.llm.subwords import Adam, Bags, Subwords, softmax
@@ -26,17 +26,21 @@ SAMPLE = SampleLimits(rows=8_000, text_bytes=32 << 20)
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """One embedding per subword bucket, and the softmax layer over the classes clean and toxic."""
+    """One half-precision embedding per subword bucket, and the softmax layer over the classes clean and toxic."""
 
     subwords: Subwords
     embeddings: np.ndarray
     weights: np.ndarray
     bias: np.ndarray
 
+    @cached_property
+    def _table(self) -> np.ndarray:
+        return self.embeddings.astype(np.float32)
+
     def scores(self, texts: Sequence[str]) -> np.ndarray:
         """Each text's probability of being toxic, which is 0 if it has no word."""
         bags = Bags.of([texts], self.subwords)
-        return softmax(bags.means(self.embeddings) @ self.weights + self.bias)[:, 1] * bags.filled
+        return softmax(bags.means(self._table) @ self.weights + self.bias)[:, 1] * bags.filled
 
 
 def train_toxicity(
@@ -71,10 +75,10 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel | None, threshold: float =
     return docs.filter(_score(docs, model) < threshold)
 
 
-def _score(docs: DataFrame, model: ToxicityModel | None):
+def _score(docs: DataFrame, model: ToxicityModel | None) -> Column:
     if model is None:
         return F.lit(0.0)
-    # The model's size is fixed by its buckets and dimensions: 32 MB by default.
+    # The model's size is fixed by its buckets and dimensions: 16 MB by default.
     shared = docs.sparkSession.sparkContext.broadcast(model)
     return text_function(docs.sparkSession, lambda texts: [shared.value.scores(texts)], "score double")("text")["score"]
 
@@ -100,7 +104,7 @@ def _fit(sample: Sample, subwords: Subwords, dimensions: int, epochs: int) -> To
         gradients = np.outer(by_bucket, direction), np.outer(by_bucket @ embeddings, sides), errors.sum() * sides
         for optimiser, gradient in zip(optimisers, gradients):
             optimiser.step(gradient)
-    return ToxicityModel(subwords, embeddings, weights, bias)
+    return ToxicityModel(subwords, embeddings.astype(np.float16), weights, bias)
 
 
 def _leanings(bags: Bags, toxic: np.ndarray, buckets: int, prior_count: float = 20) -> np.ndarray:
