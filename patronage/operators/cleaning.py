@@ -43,12 +43,11 @@ def _with_measures(records: DataFrame, types: dict[str, str], measures: dict[str
 
 
 def with_row_index(records: DataFrame) -> DataFrame:
-    """Note each delivered record's place (its file, then the sender's index) as ``row_index``.
+    """Note each delivered record's place (its file, then its line) as ``row_index``.
 
     Reports use the place to break ties and to show rows in file order.
     """
-    index = parse_whole_number(F.col(INDEX_COLUMN), "bigint")
-    return records.withColumn("row_index", F.struct("file_id", index.alias("index")))
+    return records.withColumn("row_index", F.struct("file_id", "line_no"))
 
 
 def drop_index_column(records: DataFrame) -> DataFrame:

@@ -16,6 +16,7 @@ from patronage.operators.grouping import largest_first
 from patronage.rules import BATCH, CUSTOMER_COLUMNS, DASHBOARD, HEADER_NAMES, INDEX_COLUMN, MEASURES
 from patronage.sources.deliveries import FIELDS, is_blank, is_header, is_record, split_lines
 from patronage.sources.folders import checkpointed
+from patronage.sources.lines import QUOTED_TEXT
 from patronage.sources.tables import literal_table
 
 _BOOKKEEPING_COLUMNS = (INDEX_COLUMN, "file_id", "line_no", "row_index")
@@ -30,7 +31,7 @@ _VALUE_CLASSES = {
     "others": "string",
 }
 
-_FIELD = r'(?:"(?:[^"]++|"")*+"|[^",]*+)'
+_FIELD = rf'(?:"{QUOTED_TEXT}"|[^",]*+)'
 _WELL_FORMED_LINE = rf"\A{_FIELD}(?:,{_FIELD}){{{len(FIELDS) - 1}}}\z"
 
 

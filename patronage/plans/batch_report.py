@@ -1,8 +1,8 @@
-"""The batch report: from a folder of delivered files to a folder of report tables."""
+"""The batch report: from delivered files, or a typed export, to a folder of report tables."""
 
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from patronage.operators import anomalies, cleaning, reports
@@ -10,12 +10,13 @@ from patronage.operators.joins import as_constants
 from patronage.operators.labelling import label_customers
 from patronage.operators.panels import preview_customers
 from patronage.operators.quality import dataset_shape, inferred_schema
+from patronage.plans.intake import Layout, read_input
 from patronage.rules import CUSTOMER_COLUMNS, DEFAULT_RULES, AnomalyRules
-from patronage.sources.deliveries import read_deliveries
 from patronage.sources.folders import publishing, scratch_folder, write_table, write_tables
 
 REPORT_FOLDER = "batch_report"
 
+_NUMBER_COLUMNS = [name for name in CUSTOMER_COLUMNS if name not in ("country", "customer_segment")]
 _CUSTOMER_REPORTS = (
     reports.segment_distribution,
     reports.activity_distribution,
@@ -31,7 +32,11 @@ _CUSTOMER_REPORTS = (
 
 
 def run_batch_report(
-    spark: SparkSession, input_dir: str, output_dir: str, limits: AnomalyRules = DEFAULT_RULES, by_header: bool = False
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str,
+    limits: AnomalyRules = DEFAULT_RULES,
+    layout: Layout = Layout.POSITION,
 ) -> DataFrame:
     """Write every report as a table under ``output_dir/batch_report`` and return the one-row summary.
 
@@ -39,13 +44,10 @@ def run_batch_report(
     All tables are published together, replacing an earlier report.
     """
     target = f"{output_dir}/{REPORT_FOLDER}"
-    delivered = cleaning.drop_index_column(cleaning.with_row_index(read_deliveries(spark, input_dir, by_header)))
-    typed = cleaning.cast_measures(delivered.withColumn("text", F.struct(*CUSTOMER_COLUMNS)))
-
     with scratch_folder(spark, "parsed-deliveries") as scratch, publishing(spark, target) as draft:
-        parsed = write_table(typed, scratch)
-        records = parsed.select("row_index", "text.*")
-        cleaned = cleaning.filter_valid_segment(parsed.drop("text"))
+        parsed = read_input(spark, input_dir, layout, _typed_losslessly, scratch)
+        records = parsed.select("row_index", *map(_as_delivered, CUSTOMER_COLUMNS))
+        cleaned = cleaning.filter_valid_segment(parsed.select("row_index", *CUSTOMER_COLUMNS))
         thresholds = write_table(anomalies.anomaly_thresholds(cleaned, limits), f"{draft}/anomaly_thresholds")
         customers = anomalies.anomaly_flag(label_customers(cleaned), thresholds, limits)
         tables = {
@@ -59,6 +61,17 @@ def run_batch_report(
     return spark.read.parquet(f"{target}/summary")
 
 
+def _typed_losslessly(records: DataFrame) -> DataFrame:
+    """Type the records, and keep a number's ``text_<name>`` only where its value would be written otherwise."""
+    texts = {f"text_{name}": F.col(name).cast("string") for name in _NUMBER_COLUMNS}
+    unusual = {copy: F.nullif(copy, written) for copy, written in texts.items()}
+    return cleaning.cast_measures(records.withColumns(texts)).withColumns(unusual)
+
+
+def _as_delivered(name: str) -> Column:
+    return F.expr(f"coalesce(text_{name}, string({name})) AS {name}" if name in _NUMBER_COLUMNS else name)
+
+
 def _summary(records: DataFrame, customers: DataFrame) -> DataFrame:
     n_rows, n_columns = as_constants(dataset_shape(records), ["n_rows", "n_columns"])
     return reports.executive_summary(customers).select(

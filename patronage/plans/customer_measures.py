@@ -26,7 +26,7 @@ def build_customer_table(purchases: DataFrame, as_of: date, table: str) -> DataF
 
 
 def export_from_purchases(purchases: DataFrame, earlier_export: DataFrame, as_of: date, table: str) -> DataFrame:
-    """Store a scored export of all buyers as of a day, on which the report and the dashboard can run.
+    """Store all buyers' scores as of a day, which the report and the dashboard take as ``Layout.EXPORT``.
 
     Ranks are exact quintiles, and each combination of ranks gets the segment it had in the earlier export.
     """

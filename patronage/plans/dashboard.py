@@ -5,7 +5,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from patronage.operators import anomalies, distributions, panels, reports
-from patronage.operators.cleaning import drop_index_column, with_row_index
+from patronage.operators.cleaning import coerce_measures
 from patronage.operators.joins import as_constants
 from patronage.operators.labelling import enrich_customers
 from patronage.operators.selection import (
@@ -16,10 +16,19 @@ from patronage.operators.selection import (
     selection_coverage,
     selection_kpis,
 )
+from patronage.plans.intake import Layout, read_input
 from patronage.rules import CUSTOMER_COLUMNS, DASHBOARD, DEFAULT_RULES, LABEL_COLUMNS, AnomalyRules
-from patronage.sources.deliveries import read_deliveries
 from patronage.sources.exports import export_csv
-from patronage.sources.folders import checkpointed, exists, publishing, store, write_tables
+from patronage.sources.folders import (
+    checkpointed,
+    exists,
+    new_run_folder,
+    publishing,
+    recover,
+    scratch_folder,
+    store,
+    write_tables,
+)
 
 PANELS_FOLDER = "dashboard"
 FLAGGED_EXPORT = "anomalous_customers"
@@ -46,22 +55,31 @@ _PANELS = {
 
 
 def dashboard_customers(
-    spark: SparkSession, input_dir: str, limits: AnomalyRules = DEFAULT_RULES, by_header: bool = False
+    spark: SparkSession, input_dir: str, limits: AnomalyRules = DEFAULT_RULES, layout: Layout = Layout.POSITION
 ) -> DataFrame:
-    """The delivered files cleaned, labelled and flagged the dashboard's way, each row with its place."""
-    records = drop_index_column(with_row_index(read_deliveries(spark, input_dir, by_header)))
-    return enrich_customers(records, DASHBOARD, limits).select("row_index", *SHOWN_COLUMNS)
+    """Delivered files, or a typed export, cleaned, labelled and flagged the dashboard's way, each row with its place."""
+    return _enriched(read_input(spark, input_dir, layout, coerce_measures, new_run_folder(spark, "parsed")), limits)
 
 
 def load_dashboard(
-    spark: SparkSession, input_dir: str, table: str, limits: AnomalyRules = DEFAULT_RULES, by_header: bool = False
+    spark: SparkSession,
+    input_dir: str,
+    table: str,
+    limits: AnomalyRules = DEFAULT_RULES,
+    layout: Layout = Layout.POSITION,
 ) -> DataFrame:
     """Store the dashboard's customers as a Parquet table, replacing an earlier load, and return it."""
-    return store(dashboard_customers(spark, input_dir, limits, by_header), table)
+    with scratch_folder(spark, "parsed") as scratch:
+        return store(_enriched(read_input(spark, input_dir, layout, coerce_measures, scratch), limits), table)
+
+
+def _enriched(parsed: DataFrame, limits: AnomalyRules) -> DataFrame:
+    return enrich_customers(parsed, DASHBOARD, limits).select("row_index", *SHOWN_COLUMNS)
 
 
 def loaded_customers(spark: SparkSession, input_dir: str, table: str) -> DataFrame:
     """The stored customers. The files are loaded only if that has not happened yet."""
+    recover(spark, table)
     return spark.read.parquet(table) if exists(spark, table) else load_dashboard(spark, input_dir, table)
 
 

@@ -8,76 +8,83 @@ Deliveries are also archived as a table of ``(file_id, line_no, line_text)``. Bo
 records: ``file_id``, the index column and the ten columns, all but the first as text.
 """
 
-from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamReader
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import StructField, StructType
 
 from patronage.rules import CUSTOMER_COLUMNS, HEADER_NAMES, INDEX_COLUMN
-from patronage.sources.dialect import CSV_DIALECT, MAX_FIELDS
+from patronage.sources.dialect import CSV_DIALECT
 from patronage.sources.feeds import BATCH_BYTES, folder_watcher
-from patronage.sources.folders import checkpointed
+from patronage.sources.folders import new_run_folder, write_table
+from patronage.sources.headers import bind_headers
+from patronage.sources.lines import fields_of, numbered, scan_lines, without_return
+
+# A step that turns the text of each record into values. It keeps every row, and the columns it does not know.
+Parse = Callable[[DataFrame], DataFrame]
 
 FIELDS = (INDEX_COLUMN, *CUSTOMER_COLUMNS)
 
 _HEADERS = ("", *HEADER_NAMES.values())
-_SCHEMA = ", ".join(f"{name} string" for name in FIELDS)
-_LEADING_FIELDS = rf'\A(?:(?:"(?:[^"]++|"")*+"|[^,]*+)(?:,|\z)){{1,{len(FIELDS)}}}'
-_FOLDER_OPTIONS = {**CSV_DIALECT, "header": "true", "recursiveFileLookup": "true"}
-
-
-def _file_id(path: Column) -> Column:
-    """``17.csv`` and anything under ``file_id=17/`` are file 17. Other files get a hash of their path."""
-    number = F.regexp_extract(path, r"/(?:file_id=(?=-?\d+/)|(?=\d+\.csv[^/]*\z))(-?\d+)", 1)
-    return F.coalesce(F.nullif(number, F.lit("")).try_cast("bigint"), F.xxhash64(path)).alias("file_id")
 
 
-def _with_file_id(records: DataFrame) -> DataFrame:
-    return records.select(_file_id(F.col("_metadata.file_path")), *FIELDS)
+def read_deliveries(spark: SparkSession, path: str, by_header: bool = False) -> DataFrame:
+    """The records of one delivered file, or of all files under a folder. Large files are read in parallel.
 
+    With ``by_header`` each file's columns may come in any order and its quoted values may hold line breaks. A file
+    that lacks a column is then an error.
+    """
+    records = parse_deliveries(spark, path, new_run_folder(spark, "records"), lambda texts: texts, by_header)
+    return records.select("file_id", *FIELDS)
 
-def _read_by_position(reader: DataFrameReader | DataStreamReader, path: str) -> DataFrame:
-    """Declared under the headers' own names, so that Spark warns of exactly those files with other headers."""
-    names = dict(zip(_HEADERS, FIELDS, strict=True))
-    schema = StructType([StructField(header, StringType()) for header in names])
-    return reader.schema(schema).options(**_FOLDER_OPTIONS).csv(path).withColumnsRenamed(names)
 
+def parse_deliveries(spark: SparkSession, path: str, folder: str, parse: Parse, by_header: bool = False) -> DataFrame:
+    """The same records after ``parse``, each with its ``line_no``, stored in a new folder."""
+    if spark.read.text(path, pathGlobFilter="*.parquet", recursiveFileLookup=True).inputFiles():
+        raise ValueError(f"{path} holds Parquet files, not delivered CSV files")
+    scanned = scan_lines(spark.read, path)
+    if not by_header:
+        return records_of(scanned, folder, parse)
+    files = bind_headers(scanned, folder)
+    if unusable := files.refused.first():
+        raise ValueError(f"{unusable.file_path} lacks the columns {unusable.lacks} and repeats {unusable.repeats}")
+    return write_table(parse(files.records), f"{folder}/parsed")
 
-def read_deliveries(spark: SparkSession, path: str, by_header: bool = False) -> DataFrame:
-    """The records of one delivered file, or of all files under a folder. Large files are read in parallel.
 
-    With ``by_header`` the columns after the index may come in any order, as long as all files share it.
-    """
-    return _with_file_id(read_by_header(spark, path, infer=False) if by_header else _read_by_position(spark.read, path))
+def records_of(scanned: DataFrame, folder: str, parse: Parse) -> DataFrame:
+    """The records among scanned lines, split by position and parsed in the one pass that stores them."""
+    lines = split_lines(_as_archived(scanned)).withColumn("blank", is_blank()).drop("line_text")
+    return numbered(parse(lines), folder).filter(~is_header() & ~F.col("blank")).drop("blank", "file_path")
 
 
 def watch_deliveries(spark: SparkSession, folder: str, batch_bytes: int = BATCH_BYTES) -> DataFrame:
-    """The records of the files under a folder as a stream that picks each new file up once."""
-    return _with_file_id(_read_by_position(folder_watcher(spark, batch_bytes), folder))
+    """The scanned lines of the files under a folder, as a stream that picks each new file up once and whole."""
+    return scan_lines(folder_watcher(spark, batch_bytes), folder)
 
 
 def read_by_header(spark: SparkSession, path: str, infer: bool = True) -> DataFrame:
-    """A customer file whose columns come in any order. Columns beyond the ten pass through.
+    """Files of one layout through Spark's own CSV reader, for a look at them. Columns beyond the ten pass through.
 
-    With ``infer`` Spark makes an extra pass to find the types; without it every column is text.
+    A file with another header is an error. With ``infer`` Spark makes an extra pass to find the types; without it
+    every column is text.
     """
-    reader = spark.read.options(**_FOLDER_OPTIONS, inferSchema=infer)
-    return reader.csv(path).withColumnsRenamed({header: name for name, header in HEADER_NAMES.items()})
+    reader = spark.read.options(**CSV_DIALECT, header=True, multiLine=True, recursiveFileLookup=True)
+    columns = reader.csv(path, inferSchema=infer).schema
+    # Spark compares each header with the schema, in which it has named the unnamed index itself.
+    declared = StructType([StructField("" if c.name == INDEX_COLUMN else c.name, c.dataType) for c in columns])
+    rows = reader.csv(path, declared, enforceSchema=False).toDF(*columns.names)
+    return rows.withColumnsRenamed({header: name for name, header in HEADER_NAMES.items()})
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Delivered files in the archive's form, with their lines numbered from 1.
+    """Delivered files in the archive's form, with their lines numbered from 1."""
+    lines = numbered(_as_archived(scan_lines(spark.read, path)), new_run_folder(spark, "lines"))
+    return lines.select("file_id", "line_no", "line_text")
 
-    A large file is read in several splits. Each split's lines are counted, and numbered after those of the
-    splits before it, so no file has to be sorted or read by one task.
-    """
-    split = ["file_path", "file_block_start"]
-    place = [*(f"_metadata.{name}" for name in split), F.monotonically_increasing_id().alias("id")]
-    lines = checkpointed(spark.read.text(path, recursiveFileLookup=True).select("value", *place))
-    splits = lines.groupBy(split).agg(F.count("*").alias("size"), F.max("id").alias("last_id"))
-    last_line = F.sum("size").over(Window.partitionBy("file_path").orderBy("file_block_start"))
-    offsets = splits.select(*split, _file_id(F.col("file_path")), (last_line - F.col("last_id")).alias("shift"))
-    return lines.join(offsets, split).selectExpr("file_id", "id + shift AS line_no", "value AS line_text")
+
+def _as_archived(scanned: DataFrame) -> DataFrame:
+    return scanned.withColumn("line_text", without_return(F.col("raw_line"))).drop("raw_line")
 
 
 def is_header() -> Column:
@@ -97,11 +104,9 @@ def is_record() -> Column:
 
 def split_lines(lines: DataFrame) -> DataFrame:
     """Every archived line, headers and blanks too, with its fields beside it."""
-    line = F.col("line_text")
-    parsable = F.when(F.octet_length(line) < MAX_FIELDS, line).otherwise(F.regexp_extract(line, _LEADING_FIELDS, 0))
-    fields = F.from_csv(parsable, _SCHEMA, CSV_DIALECT)
     # As a generator the line is split once. As a projection it would be split again by every later filter.
-    return lines.select("*", F.inline(F.array(fields)))
+    split = lines.withColumn("fields", F.explode(F.array(fields_of(F.col("line_text")))))
+    return split.selectExpr("* EXCEPT (fields)", *(f"get(fields, {i}) AS {name}" for i, name in enumerate(FIELDS)))
 
 
 def archived_records(lines: DataFrame) -> DataFrame:
@@ -118,10 +123,13 @@ def restore_files(lines: DataFrame, folder: str, lines_per_file: int = 1_000_000
     one_file = ["file_id", "part"]
     opens_file = F.row_number().over(Window.partitionBy(one_file).orderBy("line_no")) == 1
     missing_header = F.when(opens_file & ~is_header(), ",".join(_HEADERS))
+    # A reader takes one carriage return as part of the line break, so a line that ends in one gets a second.
+    line = F.col("line_text")
+    ending = F.when(line.endswith("\r"), "\r").otherwise("")
     (
         lines.filter(~is_blank())
         .withColumn("part", F.floor((F.col("line_no") - 1) / lines_per_file))
-        .withColumn("text", F.concat_ws("\n", missing_header, "line_text"))
+        .withColumn("text", F.concat_ws("\n", missing_header, F.concat(line, ending)))
         .sortWithinPartitions(*one_file, "line_no")
         .select(*one_file, "text")
         .write.partitionBy(one_file)

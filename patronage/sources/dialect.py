@@ -1,8 +1,5 @@
 """The options under which Spark reads and writes CSV as spreadsheets do, leaving every value unchanged."""
 
-# Spark's parser raises on a line with more fields than this, even if they are surplus.
-MAX_FIELDS = 200_000
-
 CSV_DIALECT = {
     # A quote is doubled. By default a backslash escapes it, and a NUL beside it has a meaning of its own.
     "escape": '"',
@@ -12,5 +9,4 @@ CSV_DIALECT = {
     # When it skips unwanted columns, the parser can lose its place in a quoted value that starts with a comma.
     "columnPruning": "false",
     "mode": "PERMISSIVE",
-    "maxColumns": str(MAX_FIELDS),
 }

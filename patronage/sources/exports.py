@@ -9,9 +9,10 @@ from patronage.sources.folders import publishing
 def export_csv(rows: DataFrame, target: str) -> DataFrame:
     """Publish the rows as a CSV folder, replacing an earlier one, and return the export read back.
 
-    Every part file has a header. Sorted rows stay sorted when the parts are read in name order.
+    Every part file has a header. Sorted rows stay sorted when the parts are read in name order. Values with line
+    breaks are quoted. CSV has one way to write "nothing", so the empty text reads back as null.
     """
     spark = rows.sparkSession
     with publishing(spark, target) as draft:
-        rows.write.options(**CSV_DIALECT).csv(draft, header=True)
-    return spark.read.schema(rows.schema).options(**CSV_DIALECT).csv(target, header=True)
+        rows.write.options(**CSV_DIALECT).csv(draft, header=True, lineSep="\n")
+    return spark.read.schema(rows.schema).options(**CSV_DIALECT).csv(target, header=True, multiLine=True, lineSep="\n")

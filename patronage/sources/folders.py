@@ -122,24 +122,35 @@ def _split(path: str) -> tuple[str, str]:
     return posixpath.split(path.rstrip("/"))
 
 
+def _stepping_aside(target: str) -> str:
+    """Where output waits while a draft is renamed into its place."""
+    parent, name = _split(target)
+    return posixpath.join(parent, "_replacing", name)
+
+
+def recover(spark: SparkSession, target: str) -> None:
+    """Finish a replacement, even one cut short: earlier output comes back unless new output has taken its place."""
+    parent, name = _split(target)
+    if exists(spark, _stepping_aside(target)):
+        superseded = posixpath.join(parent, "_superseded", _unique(name))
+        _rename(spark, _stepping_aside(target), superseded if exists(spark, target) else target)
+
+
 def put_in_place(spark: SparkSession, draft: str, target: str) -> None:
     """Publish a finished draft as the target, keeping what was there in ``_superseded`` beside it."""
-    parent, name = _split(target)
-    superseded = posixpath.join(parent, "_superseded", _unique(name))
-    replacing = exists(spark, target)
-    if replacing:
-        _rename(spark, target, superseded)
+    recover(spark, target)
+    if exists(spark, target):
+        _rename(spark, target, _stepping_aside(target))
     try:
         _rename(spark, draft, target)
-    except Exception:
-        if replacing:
-            _rename(spark, superseded, target)
-        raise
+    finally:
+        recover(spark, target)
 
 
 @contextmanager
 def publishing(spark: SparkSession, target: str) -> Iterator[str]:
     """A draft folder to write into, which becomes the target if the ``with`` block succeeds."""
+    recover(spark, target)
     with draft_folder(spark, _split(target)[0]) as draft:
         yield draft
         put_in_place(spark, draft, target)

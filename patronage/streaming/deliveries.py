@@ -5,8 +5,11 @@ from pyspark.sql import DataFrame, SparkSession
 from patronage.operators.cleaning import clean_customers, drop_index_column, has_segment
 from patronage.operators.labelling import label_customers
 from patronage.rules import CUSTOMER_COLUMNS
+from patronage.sources.deliveries import records_of
+from patronage.sources.folders import scratch_folder
+from patronage.sources.headers import bind_headers
 from patronage.sources.tables import CUSTOMER_SCHEMA
-from patronage.streaming.job import StreamJob, cached
+from patronage.streaming.job import StreamJob
 
 
 class DeliveryIngest(StreamJob):
@@ -19,13 +22,38 @@ class DeliveryIngest(StreamJob):
         self.customers = self.table("customers", f"file_id bigint, {CUSTOMER_SCHEMA}, {labels}")
         self.quarantine = self.table("quarantine", f"file_id bigint, {texts}")
 
-    def prepare(self, records: DataFrame) -> DataFrame:
-        return drop_index_column(records)
+    def prepare(self, lines: DataFrame) -> DataFrame:
+        return lines
 
     def apply(self, batch: DataFrame, label: str) -> None:
-        with cached(batch) as records:
+        with scratch_folder(self.spark, "arrivals") as scratch:
+            records = records_of(batch, scratch, drop_index_column)
             self.customers.add(label_customers(clean_customers(records)), label)
             self.quarantine.add(records.filter(~has_segment()), label)
 
     def result(self) -> DataFrame:
         return self.customers.read()
+
+
+class HeaderImport(StreamJob):
+    """Cleans and appends each arriving file once, whatever its layout, by the names in its own header.
+
+    A file that lacks or repeats a name is listed in ``refused`` and stops nothing.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str):
+        super().__init__(spark, folder)
+        self.customers = self.table("customers", CUSTOMER_SCHEMA)
+        self.refused = self.table("refused", "file_path string, lacks array<string>, repeats array<string>")
+
+    def prepare(self, lines: DataFrame) -> DataFrame:
+        return lines
+
+    def apply(self, batch: DataFrame, label: str) -> None:
+        with scratch_folder(self.spark, "arrivals") as scratch:
+            files = bind_headers(batch, scratch)
+            self.customers.add(clean_customers(files.records), label)
+            self.refused.add(files.refused, label)
+
+    def result(self) -> DataFrame:
+        return self.customers.read()

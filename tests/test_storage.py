@@ -127,6 +127,14 @@ def test_earlier_output_is_put_back_if_the_draft_cannot_take_its_place(spark, tm
     assert spark.read.parquet(target).count() == 3
 
 
+def test_output_set_aside_by_a_killed_run_comes_back_at_the_next(spark, tmp_path):
+    target = str(tmp_path / "table")
+    spark.range(3).write.parquet(str(tmp_path / "_replacing" / "table"))
+    with pytest.raises(Exception, match="executor trouble"):
+        folders.store(failing(spark.range(9)), target)
+    assert spark.read.parquet(target).count() == 3
+
+
 def test_scratch_space_lies_in_the_shared_folder_and_is_cleared(spark):
     with folders.scratch_folder(spark, "work") as scratch:
         folders.write_table(spark.range(1), scratch)
