@@ -2,7 +2,7 @@
 
 Money arrives as doubles, and adding doubles depends on the order of the rows: a mean that lies on a
 rounding tie would change with the partitioning. These expressions add and round decimals instead, and
-fall back to floating point only for amounts too large for a decimal.
+fall back to floating point only for amounts or sums of 1e18 and more, which that decimal cannot hold.
 """
 
 from pyspark.sql import Column
@@ -14,6 +14,7 @@ from patronage.rules import Rounder
 EXACT_TYPE = "decimal(36,18)"
 EXACT_LIMIT = 1e18
 _PENCE_LIMIT = 1e9
+_LOW_BITS = 18
 
 TALLY_TYPE = f"struct<n: bigint, exact: {EXACT_TYPE}, rough: double>"
 
@@ -26,14 +27,17 @@ def tally(amount: Column) -> Column:
     """Aggregate finite doubles into a count and sum for :func:`total_of` and :func:`mean_of`.
 
     Amounts in whole pence, which is nearly all of them, are added as integers. That is several times
-    faster than turning each into a decimal.
+    faster than turning each into a decimal. Their high and low bits are added apart, so that neither sum
+    overflows before there are thirty trillion of them.
     """
     size = F.abs(amount)
     pence = F.rint(amount * 100)
     in_pence = (size < _PENCE_LIMIT) & (pence / 100 == amount)
-    pence_sum = F.try_sum(F.when(in_pence, pence.try_cast("bigint")).otherwise(0))
+    whole = F.when(in_pence, pence.try_cast("bigint")).otherwise(0)
+    high, low = F.sum(F.shiftright(whole, _LOW_BITS)), F.sum(whole.bitwiseAND((1 << _LOW_BITS) - 1))
+    pence_sum = high.cast("decimal(19,0)") * (1 << _LOW_BITS) + low
     other_sum = F.try_sum(F.when(~in_pence, amount.try_cast(EXACT_TYPE)).otherwise(0))
-    exact = (pence_sum.cast("decimal(19,0)") / 100).try_cast(EXACT_TYPE) + other_sum.try_cast(EXACT_TYPE)
+    exact = (pence_sum / 100).try_cast(EXACT_TYPE) + other_sum.try_cast(EXACT_TYPE)
     return _tally(F.count(amount), F.when(F.count_if(size >= EXACT_LIMIT) == 0, exact), F.sum(amount))
 
 

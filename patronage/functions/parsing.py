@@ -14,11 +14,10 @@ from patronage.rules import MISSING_MARKERS
 
 _INTEGER = r"^ *+[+-]?\d++ *\z"
 _PLAIN_DECIMAL = r"^ *+[+-]?\d++(\.\d*+)? *\z"
-_MANTISSA = r"^ *+[+-]?(\d++\.?\d*+|\.\d++)"
-_NUMBER = rf"{_MANTISSA}([eE][+-]?\d++)? *\z"
-
-# A decimal spells its exponent out in digits, so one of many millions would hold a task for minutes.
-_NUMBER_OF_SANE_SCALE = rf"{_MANTISSA}([eE][+-]?0*\d{{1,4}})? *\z"
+_NUMBER = r"^ *+[+-]?(\d++\.?\d*+|\.\d++)([eE][+-]?\d++)? *\z"
+_ALL_BUT_SIGNIFICANT_DIGITS = r"^[ +.0-]++|[eE].*|[. ]"
+# No integer type holds a number of this many digits, so there is no need to write out more.
+_TOO_MANY_DIGITS = 20
 
 
 def finite(value: Column) -> Column:
@@ -57,5 +56,15 @@ def parse_whole_number(text: Column, integer_type: str) -> Column:
     The digits never pass through a double, so ids above 2**53 stay exact.
     """
     plain = F.substring_index(text, ".", 1).try_cast(integer_type)
-    scaled = text.try_cast("decimal(38,18)").try_cast(integer_type)
-    return F.when(text.rlike(_PLAIN_DECIMAL), plain).when(text.rlike(_NUMBER_OF_SANE_SCALE), scaled)
+    scaled = _whole_part(text).try_cast(integer_type)
+    return F.when(text.rlike(_PLAIN_DECIMAL), plain).when(text.rlike(_NUMBER), scaled)
+
+
+def _whole_part(number: Column) -> Column:
+    """The sign, and the digits that stand before the decimal point once the exponent has moved it."""
+    digits = F.regexp_replace(number, _ALL_BUT_SIGNIFICANT_DIGITS, "")
+    places = F.length(F.regexp_extract(number, r"\.(\d*)", 1))
+    exponent = F.coalesce(F.regexp_extract(number, "[eE](.+)", 1).try_cast("double"), F.lit(0))
+    length = F.least(F.greatest(F.length(digits) - places + exponent, F.lit(0)), F.lit(_TOO_MANY_DIGITS))
+    sign = F.when(F.ltrim(number).startswith("-"), "-0").otherwise("0")
+    return F.concat(sign, F.rpad(digits, length.cast("int"), "0"))

@@ -2,16 +2,18 @@
 
 import math
 from collections.abc import Sequence
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from patronage.sources.folders import checkpointed
+
 MAX_BROADCAST_BYTES = 32 * 1024 * 1024
 ROWS_PER_TASK = 2_000_000
 
-# Only this many keys are salted. Any other key then holds less than a thousandth of the rows.
-_MAX_HOT_KEYS = 1000
+_BYTES_PER_HOT_KEY = 32
+# Where hot keys are too many to broadcast, each is looked up in this many tasks.
+_LOOKUP_TASKS = 1024
 
 
 def as_constants(one_row: DataFrame, names: Sequence[str]) -> list[Column]:
@@ -28,50 +30,72 @@ def join_on_keys(rows: DataFrame, other: DataFrame, keys: Sequence[str], how: st
 
 
 def salted_join(
-    left: DataFrame, right: DataFrame, keys: Sequence[str], rows_per_task: int = ROWS_PER_TASK
+    left: DataFrame,
+    right: DataFrame,
+    keys: Sequence[str],
+    rows_per_task: int = ROWS_PER_TASK,
+    max_broadcast_bytes: int = MAX_BROADCAST_BYTES,
 ) -> DataFrame:
-    """Inner-join, spreading each key with more than ``rows_per_task`` rows over as many tasks as it needs.
+    """Inner-join, spreading each key with more than ``rows_per_task`` rows or pairs over as many tasks as it needs.
 
-    Where a key is large on one side, its rows there are dealt out among salts and its rows on the other
-    side are copied to each salt. Other keys are not copied.
+    A hot key's rows on either side are dealt out among salts, and copied to each salt of the other side. Other
+    keys are not copied.
     """
-    keys, salts = list(keys), []
-    left_tasks, right_tasks = _tasks_per_key([left, right], keys, rows_per_task)
-    if left_tasks is not None:
-        salts.append("left_salt")
-        left, right = _dealt_out(left, "left_salt", left_tasks), _copied(right, "left_salt", left_tasks)
-    if right_tasks is not None:
-        salts.append("right_salt")
-        right, left = _dealt_out(right, "right_salt", right_tasks), _copied(left, "right_salt", right_tasks)
-    return join_on_keys(left, right, keys + salts).drop(*salts)
-
-
-def _dealt_out(rows: DataFrame, salt: str, tasks: Column) -> DataFrame:
+    keys = list(keys)
+    hot = checkpointed(_hot_keys(left, right, keys, rows_per_task))
+    count = hot.count()
+    if not count:
+        return join_on_keys(left, right, keys)
+
+    def salted(rows: DataFrame, own: str, other: str) -> DataFrame:
+        marked = rows.withColumns({"key_hash": F.xxhash64(*keys), "row_hash": _stable_hash(rows)})
+        marked = _with_tasks(marked, hot, count * _BYTES_PER_HOT_KEY <= max_broadcast_bytes)
+        own_tasks, other_tasks = (F.coalesce(f"{side}_tasks", F.lit(1)) for side in (own, other))
+        dealt = marked.withColumn(f"{own}_salt", F.pmod("row_hash", own_tasks))
+        copied = dealt.withColumn(f"{other}_salt", F.explode(F.sequence(F.lit(0), other_tasks - 1)))
+        return copied.drop("row_hash", *hot.columns)
+
+    return _join_in_cells(salted(left, "left", "right"), salted(right, "right", "left"), keys)
+
+
+def _join_in_cells(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Join on the keys and both salts, in a fixed number of partitions.
+
+    Adaptive execution would merge partitions, or broadcast a side, by their bytes, which say nothing of the pairs.
+    """
+    partitions = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    salts = "left_salt", "right_salt"
+    # Structs are equal if their fields are, null or not.
+    left, right = (side.withColumn("cell", F.struct(*keys, *salts)).drop(*salts) for side in (left, right))
+    joined = left.repartition(partitions, "cell").join(right.drop(*keys).repartition(partitions, "cell"), "cell")
+    return joined.drop("cell")
+
+
+def _stable_hash(rows: DataFrame) -> Column:
     # A task that is run again must give each row the same salt. That rules out random numbers, and doubles,
     # whose sums can vary in the last digit. The partition number spreads rows that are all alike.
-    stable = [name for name, data_type in rows.dtypes if "double" not in data_type]
-    return rows.withColumn(salt, F.pmod(F.hash(F.spark_partition_id(), *stable), tasks))
+    return F.hash(F.spark_partition_id(), *(name for name, data_type in rows.dtypes if "double" not in data_type))
 
 
-def _copied(rows: DataFrame, salt: str, tasks: Column) -> DataFrame:
-    return rows.withColumn(salt, F.explode(F.sequence(F.lit(0), tasks - 1)))
+def _hot_keys(left: DataFrame, right: DataFrame, keys: Sequence[str], rows_per_task: int) -> DataFrame:
+    """The ``key_hash`` of every key that needs several tasks, and into how many each side's rows are to be cut."""
+    tagged = [rows.select(F.xxhash64(*keys).alias("key_hash"), F.lit(n).alias("side")) for n, rows in enumerate([left, right])]
+    sizes = [F.greatest(F.count_if(F.col("side") == n), F.lit(1)) for n in range(2)]
 
+    def tasks(own: Column, other: Column) -> Column:
+        partners_in_task = F.least(other, F.lit(math.isqrt(rows_per_task)))
+        return F.ceil(own / F.floor(rows_per_task / partners_in_task)).cast("int")
 
-def _tasks_per_key(sides: Sequence[DataFrame], keys: Sequence[str], rows_per_task: int) -> list[Column | None]:
-    """For each side, an expression for the tasks that a row's key needs there, or None if one is enough for all."""
-    key_hash = F.xxhash64(*keys)
-    tagged = (rows.select(F.lit(side).alias("side"), key_hash.alias("key")) for side, rows in enumerate(sides))
-    sizes = reduce(lambda so_far, more: so_far.union(more), tagged).groupBy("side", "key").count()
-    hot = sizes.filter(F.col("count") > rows_per_task).orderBy(F.desc("count")).take(_MAX_HOT_KEYS)
+    cuts = tasks(*sizes).alias("left_tasks"), tasks(*reversed(sizes)).alias("right_tasks")
+    return DataFrame.union(*tagged).groupBy("key_hash").agg(*cuts).filter("left_tasks > 1 OR right_tasks > 1")
 
-    def lookup(wanted_side: int) -> Column | None:
-        tasks = {key: math.ceil(size / rows_per_task) for side, key, size in hot if side == wanted_side}
-        if not tasks:
-            return None
-        by_key = F.map_from_arrays(F.lit(list(tasks)).cast("array<bigint>"), F.lit(list(tasks.values())))
-        return F.coalesce(F.try_element_at(by_key, key_hash), F.lit(1))
 
-    return [lookup(side) for side in range(len(sides))]
+def _with_tasks(rows: DataFrame, hot: DataFrame, few: bool) -> DataFrame:
+    if few:
+        return rows.join(F.broadcast(hot), "key_hash", "left")
+    copies = hot.withColumn("copy", F.explode(F.sequence(F.lit(0), F.lit(_LOOKUP_TASKS - 1))))
+    dealt = rows.withColumn("copy", F.pmod("row_hash", F.lit(_LOOKUP_TASKS)))
+    return dealt.join(copies, ["key_hash", "copy"], "left").drop("copy")
 
 
 def attach_group_facts(

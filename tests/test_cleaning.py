@@ -24,6 +24,14 @@ NUMBERS = [
     (" 1.25E+2 ", 125.0, 125, 125),
     ("1e-400", 0.0, 0, 0),
     ("2.99999999999999999999", 3.0, 2, 2),
+    (".99999999999999999999", 1.0, 0, 0),
+    ("2.9999999999999999999e0", 3.0, 2, 2),
+    ("0e50", 0.0, 0, 0),
+    ("1e-10000", 0.0, 0, 0),
+    ("-7e-" + "9" * 400, 0.0, 0, 0),
+    (" -00.0305e+03 ", -30.5, -30, -30),
+    ("0." + "0" * 20_000 + "42e20002", 42.0, 42, 42),
+    ("-9.223372036854775808e18", -(2.0**63), None, -(2**63)),
     ("2147483647.9", 2147483647.9, 2147483647, 2147483647),
     ("2147483648", 2147483648.0, None, 2147483648),
     ("9007199254740993", 9007199254740992.0, None, 9007199254740993),

@@ -44,6 +44,11 @@ def test_sums_beyond_a_decimal_fall_back_to_doubles(spark, amounts):
     assert tuple(summarise(spark, amounts)) == pytest.approx((sum(amounts), mean, mean))
 
 
+def test_more_pence_than_an_integer_holds_are_still_added_exactly(spark):
+    amounts = spark.range(10**8).selectExpr("if(id >= 0, 999999999.99D, 0) AS amount")
+    assert amounts.agg(tally(F.col("amount"))["exact"]).first()[0] == 99999999999 * 10**6
+
+
 def test_no_amounts_have_a_total_of_zero_and_no_mean(spark):
     assert summarise(spark, [None]) == summarise(spark, []) == (0.0, None, None)
 
