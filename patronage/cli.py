@@ -7,16 +7,18 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from patronage.models import clusters, lifetime
 from patronage.operators.cleaning import clean_customers
 from patronage.operators.selection import AllExcept, Facet, Selection
 from patronage.plans import batch_report, customer_measures, customer_tables, dashboard, modelling, validation
+from patronage.plans.intake import Layout
 from patronage.queries.catalog import QUERIES
 from patronage.sources.deliveries import read_lines, watch_deliveries
 from patronage.sources.feeds import BATCH_BYTES, watch_table
 from patronage.sources.folders import store
 from patronage.sources.tables import read_table
 from patronage.streaming.bursts import PurchaseBursts
-from patronage.streaming.deliveries import DeliveryIngest
+from patronage.streaming.deliveries import DeliveryIngest, HeaderImport
 from patronage.streaming.inactivity import InactivityAlerts
 from patronage.streaming.purchases import DailyActivity, LiveCustomers
 from patronage.streaming.scores import LiveSegments, ScoreAlerts
@@ -32,7 +34,7 @@ _PREDICTIONS = {
 
 _SEGMENTATIONS = {
     "quintiles": lambda export, folder: modelling.rescore_customers(clean_customers(export), folder),
-    "clusters": lambda export, folder: modelling.discover_segments(clean_customers(export), folder),
+    "clusters": lambda export, *settings: modelling.discover_segments(clean_customers(export), *settings),
     "missing": modelling.predict_missing_segments,
 }
 
@@ -48,6 +50,7 @@ _STREAMS = {
 }
 
 _FACETS = ("segments", "countries", "tiers")
+_BY_HEADER = "find each file's columns by name, not by position"
 
 
 def _selection(args: Namespace) -> Selection:
@@ -59,13 +62,13 @@ def _selection(args: Namespace) -> Selection:
 
 
 def report(spark: SparkSession, args: Namespace) -> DataFrame:
-    """Write the whole batch report from delivered CSV files."""
-    return batch_report.run_batch_report(spark, args.input_dir, args.output_dir, by_header=args.by_header)
+    """Write the whole batch report from delivered CSV files or a scored export."""
+    return batch_report.run_batch_report(spark, args.input_dir, args.output_dir, layout=args.layout)
 
 
 def load(spark: SparkSession, args: Namespace) -> DataFrame:
-    """Load delivered CSV files into the dashboard's table."""
-    return dashboard.load_dashboard(spark, args.input_dir, args.table, by_header=args.by_header)
+    """Load delivered CSV files or a scored export into the dashboard's table."""
+    return dashboard.load_dashboard(spark, args.input_dir, args.table, layout=args.layout)
 
 
 def refresh(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -116,18 +119,20 @@ def backfill(spark: SparkSession, args: Namespace) -> DataFrame:
 
 def predict(spark: SparkSession, args: Namespace) -> DataFrame:
     """Train a model on purchases up to a day, and store it with its predictions."""
-    return _PREDICTIONS[args.what](read_table(spark, args.data_dir, "purchases"), args.as_of, args.job_dir)
+    settings = (args.years, args.discount_rate) if args.what == "lifetime" else ()
+    return _PREDICTIONS[args.what](read_table(spark, args.data_dir, "purchases"), args.as_of, args.job_dir, *settings)
 
 
 def segment(spark: SparkSession, args: Namespace) -> DataFrame:
     """Learn scores, groups or missing segments from the export, and store the model with its predictions."""
-    predictions = _SEGMENTATIONS[args.what](read_table(spark, args.data_dir, "rfm_customers"), args.job_dir)
+    settings = (args.clusters, args.cells_per_deviation) if args.what == "clusters" else ()
+    predictions = _SEGMENTATIONS[args.what](read_table(spark, args.data_dir, "rfm_customers"), args.job_dir, *settings)
     return store(predictions, f"{args.job_dir}/predictions")
 
 
 def ingest(spark: SparkSession, args: Namespace) -> DataFrame:
     """Clean, label and append the CSV files that arrive in a folder, each once."""
-    job = DeliveryIngest(spark, args.job_dir)
+    job = (HeaderImport if args.by_header else DeliveryIngest)(spark, args.job_dir)
     job.start(watch_deliveries(spark, args.input_dir, args.batch_bytes), every=args.every).awaitTermination()
     return job.result()
 
@@ -167,7 +172,13 @@ def _parser() -> ArgumentParser:
         return options
 
     for options in command(report, "input_dir", "output_dir"), command(load, "input_dir", "table"):
-        options.add_argument("--by-header", action="store_true", help="find the columns by name, not by position")
+        either = options.add_mutually_exclusive_group()
+        for flag, layout, text in (
+            ("--by-header", Layout.HEADER, _BY_HEADER),
+            ("--from-export", Layout.EXPORT, "read a Parquet table such as the score command writes"),
+        ):
+            either.add_argument(flag, dest="layout", action="store_const", const=layout, help=text)
+        options.set_defaults(layout=Layout.POSITION)
     for options in command(refresh, "table", "output_dir"), command(export, "table", "output_dir", what=_EXPORTS):
         for name in _FACETS:
             either = options.add_mutually_exclusive_group()
@@ -181,9 +192,17 @@ def _parser() -> ArgumentParser:
     command(score, "data_dir", "table", days=["--as-of"])
     options = command(backfill, "data_dir", "table", days=["--first", "--last"])
     options.add_argument("--redo", action="store_true", help="replace these months if they are there")
-    command(predict, "data_dir", "job_dir", what=_PREDICTIONS, days=["--as-of"])
-    command(segment, "data_dir", "job_dir", what=_SEGMENTATIONS)
-    for options in command(ingest, "input_dir", "job_dir"), command(stream, "data_dir", "job_dir", what=_STREAMS):
+    options = command(predict, "data_dir", "job_dir", what=_PREDICTIONS, days=["--as-of"])
+    options.add_argument("--years", type=int, default=lifetime.YEARS, help="lifetime: how far ahead to count")
+    options.add_argument("--discount-rate", type=float, default=lifetime.DISCOUNT_RATE, help="lifetime: per year")
+    options = command(segment, "data_dir", "job_dir", what=_SEGMENTATIONS)
+    options.add_argument("--clusters", type=int, default=10, metavar="N", help="clusters: how many")
+    options.add_argument(
+        "--cells-per-deviation", type=int, default=clusters.CELLS_PER_DEVIATION, help="clusters: the grid to learn on"
+    )
+    arrivals = command(ingest, "input_dir", "job_dir")
+    arrivals.add_argument("--by-header", action="store_true", help=f"{_BY_HEADER}, and list unusable files")
+    for options in arrivals, command(stream, "data_dir", "job_dir", what=_STREAMS):
         options.add_argument("--every", metavar="INTERVAL", help='keep running, for example every "5 minutes"')
         options.add_argument("--batch-bytes", type=int, default=BATCH_BYTES, metavar="N", help="input per micro-batch")
     command(query, "data_dir", what=QUERIES).add_argument("--table", help="also store the result here")

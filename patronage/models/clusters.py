@@ -16,15 +16,18 @@ from patronage.operators.cleaning import drop_incomplete
 from patronage.sources.folders import checkpointed
 from patronage.sources.tables import literal_table
 
+CELLS_PER_DEVIATION = 16
+
 _MODEL_SCHEMA = "cluster int, centre array<double>, mean array<double>, deviation array<double>"
-_CELLS_PER_DEVIATION = 16
 
 
 def _scaled_point(mean: Sequence[float], deviation: Sequence[float]) -> list[Column]:
     return [(x - m) / d if d else F.lit(0.0) for x, m, d in zip(log_point(), mean, deviation, strict=True)]
 
 
-def fit_clusters(customers: DataFrame, k: int = 10, seed: int = 1) -> DataFrame:
+def fit_clusters(
+    customers: DataFrame, k: int = 10, seed: int = 1, cells_per_deviation: int = CELLS_PER_DEVIATION
+) -> DataFrame:
     """Learn up to ``k`` centres from all customers who have the three measures.
 
     Every point is first added to its cell of a fine grid, and k-means runs on the cells' centres of mass,
@@ -34,7 +37,7 @@ def fit_clusters(customers: DataFrame, k: int = 10, seed: int = 1) -> DataFrame:
     spread = measure_spread(complete)
     scaling = spread.mean.tolist(), spread.deviation.tolist()
     point = _scaled_point(*scaling)
-    cells = complete.groupBy(*(F.ceil(x * _CELLS_PER_DEVIATION) for x in point)).agg(
+    cells = complete.groupBy(*(F.ceil(x * cells_per_deviation) for x in point)).agg(
         array_to_vector(F.array(*map(F.avg, point))).alias("features"), F.count("*").alias("customers")
     )
     cells = checkpointed(cells.select("features", "customers"))

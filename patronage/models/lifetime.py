@@ -26,6 +26,8 @@ _PRIOR_DEVIATION = 3.0
 
 # The log odds that a customer left at their last purchase rather than just being slow to return.
 _LOG_ODDS_GONE = "(ln(a / (b + repeats)) + (r + repeats) * ln((alpha + tenure) / (alpha + tenure - recency)))"
+_ACTIVE = f"(1 / (1 + exp({_LOG_ODDS_GONE})))"
+_DAY_SPEND = "(((repeats + 1) * own_spend + credibility_days * mean_spend) / (repeats + 1 + credibility_days))"
 
 
 class LifetimeModel(NamedTuple):
@@ -38,9 +40,14 @@ class LifetimeModel(NamedTuple):
     mean_spend: float
     # The number of purchase days at which a customer's own mean spend counts as much as everyone's.
     credibility_days: float
+    # False if the search was still moving when it ran out of passes.
+    converged: bool = True
 
 
-MODEL_SCHEMA = ", ".join(f"{name} double" for name in LifetimeModel._fields)
+MODEL_SCHEMA = ", ".join(f"{name} double" for name in LifetimeModel._fields[:-1]) + ", converged boolean"
+
+YEARS = 5
+DISCOUNT_RATE = 0.1
 
 
 def purchase_histories(daily: DataFrame, as_of: date) -> DataFrame:
@@ -106,7 +113,35 @@ def fit_lifetime(histories: DataFrame) -> LifetimeModel:
         prior = -((logs - _START) ** 2).sum(axis=1) / (2 * _PRIOR_DEVIATION**2)
         return _log_likelihoods(patterns, np.exp(logs)) + prior
 
-    return LifetimeModel(*np.exp(maximise(objective, _START)).tolist(), *_spend_parameters(histories))
+    best = maximise(objective, _START)
+    return LifetimeModel(*np.exp(best.point).tolist(), *_spend_parameters(histories), best.converged)
+
+
+def fit_model_table(histories: DataFrame) -> DataFrame:
+    """The fitted model as one row. Rounding drops the digits that depend on the order in which rows were summed."""
+    *parameters, converged = fit_lifetime(histories)
+    rounded = [float(f"{value:.5g}") for value in parameters]
+    return literal_table(histories.sparkSession, [(*rounded, converged)], MODEL_SCHEMA)
+
+
+def short_term_outlook(histories: DataFrame, model: LifetimeModel, days: int) -> DataFrame:
+    """Add each customer's ``chance_of_buying`` within the days, and their ``spend_if_buying``.
+
+    Over so short a time, their mean chance of leaving stands in for the spread of that chance.
+    """
+    leaving = "(a / (a + b + repeats + 1))"
+    buys = f"(-expm1(-(r + repeats) * log1p({days} / (alpha + tenure))))"
+    purchases = f"(-expm1(-(r + repeats) * log1p({leaving} * {days} / (alpha + tenure))) / {leaving})"
+    return _with_parameters(histories, model).withColumns(
+        {
+            "chance_of_buying": F.expr(f"{_ACTIVE} * {buys}"),
+            "spend_if_buying": F.expr(f"{_DAY_SPEND} * {purchases} / {buys}"),
+        }
+    )
+
+
+def _with_parameters(histories: DataFrame, model: LifetimeModel) -> DataFrame:
+    return histories.withColumns({name: F.lit(value) for name, value in model._asdict().items()})
 
 
 def _purchases_if_active(histories: DataFrame, model: LifetimeModel, years: int, discount_rate: float) -> DataFrame:
@@ -142,17 +177,15 @@ def _purchases_if_active(histories: DataFrame, model: LifetimeModel, years: int,
 
 
 def lifetime_values(
-    histories: DataFrame, model: LifetimeModel, years: int = 5, discount_rate: float = 0.1
+    histories: DataFrame, model: LifetimeModel, years: int = YEARS, discount_rate: float = DISCOUNT_RATE
 ) -> DataFrame:
     """Each customer's chance of being active, and their discounted expected spend over the coming ``years``.
 
     ``expected_purchase_days`` covers the next year, and ``expected_day_spend`` is the spend on each of them.
     """
-    parameters = {name: F.lit(value) for name, value in model._asdict().items()}
     outlook = checkpointed(_purchases_if_active(histories, model, years, discount_rate))
-    customers = attach_group_facts(histories, outlook, ["repeats", "tenure"]).withColumns(parameters)
-    active = F.expr(f"1 / (1 + exp({_LOG_ODDS_GONE}))")
-    spend = F.expr("((repeats + 1) * own_spend + credibility_days * mean_spend) / (repeats + 1 + credibility_days)")
+    customers = _with_parameters(attach_group_facts(histories, outlook, ["repeats", "tenure"]), model)
+    active, spend = F.expr(_ACTIVE), F.expr(_DAY_SPEND)
     return customers.select(
         "customer_id",
         (F.col("repeats") + 1).alias("purchase_days"),

@@ -3,6 +3,7 @@
 import math
 from collections.abc import Callable
 from itertools import combinations
+from typing import NamedTuple
 
 import numpy as np
 
@@ -10,6 +11,13 @@ import numpy as np
 Objective = Callable[[np.ndarray], np.ndarray]
 
 
+class Maximum(NamedTuple):
+    """The best point found, and whether the search ``converged`` there rather than running out of calls."""
+
+    point: np.ndarray
+    converged: bool
+
+
 def _local_shape(objective: Objective, point: np.ndarray, h: float = 0.005) -> tuple[float, np.ndarray, np.ndarray]:
     """The value, gradient and Hessian at a point, by central differences from a single call."""
     n = len(point)
@@ -24,7 +32,7 @@ def _local_shape(objective: Objective, point: np.ndarray, h: float = 0.005) -> t
     return value, (ahead - behind)[:n] / (2 * h), hessian
 
 
-def maximise(objective: Objective, start: np.ndarray, tolerance: float = 0.01, max_calls: int = 40) -> np.ndarray:
+def maximise(objective: Objective, start: np.ndarray, tolerance: float = 0.01, max_calls: int = 40) -> Maximum:
     """A local maximum by Newton's method, which shortens any step that made things worse."""
     best, best_value, step = start, -math.inf, np.zeros(len(start))
     for _ in range(max_calls):
@@ -37,8 +45,8 @@ def maximise(objective: Objective, start: np.ndarray, tolerance: float = 0.01, m
         else:
             step = step / 4
         if np.abs(step).max() < tolerance:
-            break
-    return best
+            return Maximum(best, True)
+    return Maximum(best, False)
 
 
 def beta_quadrature(a: float, b: float, size: int = 24) -> list[tuple[float, float]]:

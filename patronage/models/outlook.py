@@ -3,6 +3,10 @@
 Both models learn from how things stood one quarter before the cutoff and what happened from then to the
 cutoff, so nothing after the cutoff reaches a prediction. Both are linear in the same few features, and are
 stored as a table of ``feature`` and ``weight``.
+
+That takes two quarters of history: one to describe the customers by, and one to see what they did. A younger shop
+gets the lifetime model instead, which learns rates per day from any length of history. The stored model is then
+that model's row of parameters.
 """
 
 import math
@@ -15,6 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from patronage.functions.aggregates import revenue
+from patronage.models import lifetime
 from patronage.operators.ordering import running_totals
 from patronage.sources.folders import checkpointed
 from patronage.sources.tables import literal_table
@@ -39,6 +44,8 @@ _FEATURES = {
 }
 _INTERCEPT = "intercept"
 _RIDGE = 0.005
+# History counts as two quarters long if this share of the customers first bought at least that long ago.
+_LONG_STANDING_SHARE = 0.1
 
 
 def standing_at(daily: DataFrame, cutoff: date) -> DataFrame:
@@ -61,6 +68,18 @@ def standing_at(daily: DataFrame, cutoff: date) -> DataFrame:
     return customers.filter("purchase_days > 0")
 
 
+def _has_two_quarters(daily: DataFrame, cutoff: date) -> bool:
+    newcomers = daily.filter(F.col("day") <= F.lit(cutoff)).groupBy("customer_id").agg(F.min("day").alias("day"))
+    share = newcomers.agg(F.avg((F.col("day") <= F.lit(cutoff - 2 * QUARTER)).cast("int"))).first()[0]
+    return share is None or share >= _LONG_STANDING_SHARE
+
+
+def _by_lifetime_model(standing: DataFrame, model: DataFrame) -> DataFrame:
+    own_spend = F.col("spend").cast("double") / F.col("purchase_days")
+    histories = standing.withColumns({"repeats": F.col("purchase_days") - 1, "own_spend": own_spend})
+    return lifetime.short_term_outlook(histories, lifetime.LifetimeModel(*model.first()), QUARTER.days)
+
+
 def _examples(daily: DataFrame, cutoff: date, outcome: Column) -> DataFrame:
     features = array_to_vector(F.array(*map(F.expr, _FEATURES.values())))
     return checkpointed(standing_at(daily, cutoff - QUARTER).select(features.alias("features"), outcome.alias("label")))
@@ -86,6 +105,8 @@ def _linear_score(model: DataFrame) -> Column:
 
 def fit_churn(daily: DataFrame, cutoff: date) -> DataFrame:
     """A logistic regression for buying nothing in a quarter, or a constant if there is nothing to tell apart."""
+    if not _has_two_quarters(daily, cutoff):
+        return lifetime.fit_model_table(lifetime.purchase_histories(daily, cutoff))
     examples = _examples(daily, cutoff, F.col("churned").cast("double"))
     n, churned, varies = _outcomes(examples)
     if not varies:
@@ -97,7 +118,10 @@ def fit_churn(daily: DataFrame, cutoff: date) -> DataFrame:
 
 def predict_churn(standing: DataFrame, model: DataFrame) -> DataFrame:
     """Each customer's ``churn_probability``, beside their recency and what really happened."""
-    probability = 1 / (1 + F.exp(-_linear_score(model)))
+    if "feature" in model.columns:
+        probability = 1 / (1 + F.exp(-_linear_score(model)))
+    else:
+        standing, probability = _by_lifetime_model(standing, model), 1 - F.col("chance_of_buying")
     return standing.select("customer_id", "recency", "churned", probability.alias("churn_probability"))
 
 
@@ -128,6 +152,8 @@ def churn_quality(predictions: DataFrame) -> DataFrame:
 
 def fit_spend(daily: DataFrame, cutoff: date) -> DataFrame:
     """A ridge regression for ``ln(1 + spend)`` in a quarter, or a constant if there is nothing to tell apart."""
+    if not _has_two_quarters(daily, cutoff):
+        return lifetime.fit_model_table(lifetime.purchase_histories(daily, cutoff))
     examples = _examples(daily, cutoff, F.log1p("actual_spend"))
     n, total, varies = _outcomes(examples)
     if not varies:
@@ -141,7 +167,11 @@ def predict_spend(standing: DataFrame, model: DataFrame) -> DataFrame:
 
     It is a typical spend, good for comparing customers. Its sum falls short of the quarter's revenue.
     """
-    predicted = F.expm1(F.greatest(_linear_score(model), F.lit(0.0)))
+    if "feature" in model.columns:
+        score = _linear_score(model)
+    else:
+        standing, score = _by_lifetime_model(standing, model), F.col("chance_of_buying") * F.log1p("spend_if_buying")
+    predicted = F.expm1(F.greatest(score, F.lit(0.0)))
     return standing.select("customer_id", "previous_spend", "actual_spend", predicted.alias("predicted_spend"))
 
 

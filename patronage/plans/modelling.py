@@ -12,7 +12,6 @@ from patronage.models import clusters, lifetime, outlook, segments
 from patronage.operators.purchases import daily_purchases
 from patronage.operators.scoring import apply_cutoffs, approximate_cutoffs
 from patronage.sources.folders import checkpointed, store
-from patronage.sources.tables import literal_table
 
 
 def rescore_customers(customers: DataFrame, folder: str) -> DataFrame:
@@ -21,9 +20,15 @@ def rescore_customers(customers: DataFrame, folder: str) -> DataFrame:
     return apply_cutoffs(customers, cutoffs, {"recency": "score_r", "frequency": "score_f", "monetary": "score_m"})
 
 
-def discover_segments(customers: DataFrame, folder: str, k: int = 10) -> DataFrame:
-    """Store the scaling and centres of ``k`` learned groups as ``model`` and add each customer's cluster."""
-    return clusters.assign_clusters(customers, store(clusters.fit_clusters(customers, k), f"{folder}/model"))
+def discover_segments(
+    customers: DataFrame, folder: str, k: int = 10, cells_per_deviation: int = clusters.CELLS_PER_DEVIATION
+) -> DataFrame:
+    """Store the scaling and centres of ``k`` learned groups as ``model`` and add each customer's cluster.
+
+    The centres are learned from a grid with so many cells per standard deviation. Customers are placed exactly.
+    """
+    model = clusters.fit_clusters(customers, k, cells_per_deviation=cells_per_deviation)
+    return clusters.assign_clusters(customers, store(model, f"{folder}/model"))
 
 
 def predict_missing_segments(export: DataFrame, folder: str) -> DataFrame:
@@ -56,9 +61,14 @@ def predict_future_spend(purchases: DataFrame, cutoff: date, folder: str) -> Dat
     return predictions
 
 
-def customer_lifetime_value(purchases: DataFrame, as_of: date, folder: str) -> DataFrame:
-    """Each buyer's chance of being active on a day, and their remaining lifetime value."""
+def customer_lifetime_value(
+    purchases: DataFrame,
+    as_of: date,
+    folder: str,
+    years: int = lifetime.YEARS,
+    discount_rate: float = lifetime.DISCOUNT_RATE,
+) -> DataFrame:
+    """Each buyer's chance of being active on a day, and their discounted value over the ``years`` after it."""
     histories = checkpointed(lifetime.purchase_histories(daily_purchases(purchases), as_of))
-    fitted = literal_table(purchases.sparkSession, [lifetime.fit_lifetime(histories)], lifetime.MODEL_SCHEMA)
-    model = lifetime.LifetimeModel(*store(fitted, f"{folder}/model").first())
-    return store(lifetime.lifetime_values(histories, model), f"{folder}/predictions")
+    model = lifetime.LifetimeModel(*store(lifetime.fit_model_table(histories), f"{folder}/model").first())
+    return store(lifetime.lifetime_values(histories, model, years, discount_rate), f"{folder}/predictions")

@@ -33,6 +33,9 @@ def run(places, tmp_path, capsys):
         ("score {data} {out}/table --as-of 2024-06-30", "table", "customer_segment"),
         ("backfill {data} {out} --first 2024-01-01 --last 2024-02-01 --redo", "as_of=2024-02-29", "value_tier"),
         ("predict spend {data} {out} --as-of 2024-12-31", "quality", "predicted_spend"),
+        ("predict lifetime {data} {out} --as-of 2024-12-31 --years 2", "model", "lifetime_value"),
+        ("segment clusters {data} {out} --clusters 3 --cells-per-deviation 4", "model", "cluster"),
+        ("ingest {files} {out} --by-header", "refused", "customer_segment"),
         ("segment quintiles {data} {out}", "predictions", "score_r"),
         ("ingest {files} {out}", "quarantine", "loyalty_pattern"),
         ("stream score-alerts {data} {out}", "thresholds", "severity"),
@@ -54,6 +57,22 @@ def test_dashboard_commands_share_one_load_and_take_a_selection(spark, run, tmp_
     assert "Valdrenia" not in {row.country for row in exported}
 
 
+def test_the_report_and_the_dashboard_run_on_an_export_made_from_purchases(spark, run, tmp_path):
+    run("score {data} {out}/scored --as-of 2024-06-30")
+    for command in "report {out}/scored {out}", "load {out}/scored {out}/customers":
+        with pytest.raises(ValueError, match="Parquet files"):
+            run(command)
+    assert not (tmp_path / "batch_report").exists() and not (tmp_path / "customers").exists()
+
+    run("report {out}/scored {out} --from-export")
+    run("load {out}/scored {out}/customers --from-export")
+    run("refresh {out}/customers {out}")
+    scored, summary, headline = (
+        spark.read.parquet(str(tmp_path / name)) for name in ("scored", "batch_report/summary", "dashboard/headline")
+    )
+    assert 0 < scored.count() == summary.first().customers == headline.first().total
+
+
 def test_an_unknown_query_is_refused(run):
     with pytest.raises(SystemExit):
         run("query no_such_query {data}")

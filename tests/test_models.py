@@ -1,7 +1,7 @@
 """The learned models against brute force, simulation and held-out outcomes."""
 
 from collections import Counter, defaultdict
-from datetime import date
+from datetime import date, timedelta
 
 import numpy as np
 import pandas as pd
@@ -198,10 +198,23 @@ class TestNextQuarter:
         blind = job(purchases.filter(on_or_before(PREDICTION_CUTOFF)), PREDICTION_CUTOFF, str(tmp_path / "blind"))
         assert_same_rows(*(rows.select("customer_id", prediction).collect() for rows in (blind, full)))
 
-    def test_without_an_earlier_quarter_the_predictions_are_constants(self, spark, tmp_path):
-        newcomer = purchases_of(spark, [purchase(1, "2025-03-30")])
-        assert modelling.predict_churn(newcomer, PREDICTION_CUTOFF, str(tmp_path)).collect() == [(1, 1, True, 0.5)]
-        assert modelling.predict_future_spend(newcomer, PREDICTION_CUTOFF, str(tmp_path)).collect() == [(1, 10, 0, 0)]
+    @pytest.mark.parametrize("days", [60, 90, 120, 200])
+    def test_a_short_history_is_enough_to_beat_the_baselines(self, spark, retail_dir, tmp_path, days):
+        young = inputs.purchases(spark, retail_dir).filter(~on_or_before(PREDICTION_CUTOFF - timedelta(days)))
+        modelling.predict_churn(young, PREDICTION_CUTOFF, str(tmp_path / "churn"))
+        modelling.predict_future_spend(young, PREDICTION_CUTOFF, str(tmp_path / "spend"))
+        churn, spend = (stored(spark, tmp_path / name, "quality").first() for name in ("churn", "spend"))
+        assert churn.auc >= churn.recency_auc - 0.03 and churn.squared_error < churn.constant_squared_error
+        assert spend.error < min(spend.previous_spend_error, spend.constant_error)
+
+    @pytest.mark.parametrize("job", [modelling.predict_churn, modelling.predict_future_spend])
+    def test_later_rows_change_no_prediction_from_a_short_history(self, spark, tmp_path, job):
+        known = [purchase(1, "2025-03-01"), purchase(2, "2025-03-30"), purchase(3, "2025-03-02", customer_id=2)]
+        blind, full = (
+            [row[-1] for row in sorted(job(purchases_of(spark, rows), PREDICTION_CUTOFF, str(tmp_path)).collect())]
+            for rows in (known, [*known, purchase(4, "2025-04-01", "900", customer_id=2)])
+        )
+        assert blind == full and 0 < min(blind) < max(blind)
 
 
 class TestLifetime:

@@ -11,7 +11,9 @@ def test_maximise_follows_a_curved_ridge_that_is_not_concave():
         x, y = points.T
         return -((1 - x) ** 2) - 10 * (y - x**2) ** 2
 
-    assert maximise(ridge, np.array([-1.5, 3.0]), tolerance=1e-3) == pytest.approx([1, 1], abs=0.01)
+    best = maximise(ridge, np.array([-1.5, 3.0]), tolerance=1e-3)
+    assert best.point == pytest.approx([1, 1], abs=0.01) and best.converged
+    assert not maximise(ridge, np.array([-1.5, 3.0]), tolerance=1e-3, max_calls=3).converged
 
 
 @pytest.mark.parametrize(("a", "b"), [(0.05, 1.2), (1, 2), (0.8, 500), (300, 4)])
