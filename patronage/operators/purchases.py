@@ -37,7 +37,7 @@ def is_purchase() -> Column:
 
 
 def on_or_before(day: date) -> Column:
-    """Whether a row happened by the end of the day, in a form that Parquet statistics can answer."""
+    """Whether a row happened by the end of the day. Spark skips no Parquet row group by such a zoneless time."""
     return F.col("purchased_at") < F.lit((day + timedelta(days=1)).isoformat()).cast("timestamp_ntz")
 
 

@@ -2,10 +2,11 @@
 
 Both jobs apply the feed in batches of whole months, in order of ``sent_at``. They can be stopped at any
 point and run again, on the same feed or a longer one: only what is not yet applied is worked on.
-A run ends by writing the merged table out in full, so that its readers have no merging to do.
+A run reads the feed twice however many batches it has, and writes only what those batches change.
 """
 
 from collections.abc import Iterator
+from contextlib import contextmanager
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,6 +15,7 @@ from pyspark.sql import functions as F
 from patronage.operators.cleaning import cast_measures
 from patronage.operators.ordering import latest_rows
 from patronage.operators.score_feed import SCORE_ORDER, daily_segments, segment_periods
+from patronage.sources.folders import scratch_folder
 from patronage.sources.incremental import IncrementalTable, newest_batch_wins
 from patronage.sources.tables import CUSTOMER_SCHEMA
 
@@ -25,24 +27,29 @@ _PERIOD_SCHEMA = """
 """
 
 
-def pending_batches(updates: DataFrame, applied: set[str], months: int) -> Iterator[tuple[str, DataFrame]]:
+@contextmanager
+def pending_batches(updates: DataFrame, applied: set[str], months: int) -> Iterator[list[tuple[str, DataFrame]]]:
     """The label and rows of each period of ``sent_at`` that is not among the applied, oldest first.
 
     A label includes the period's row count, so a period that has grown since it was applied comes up again.
+    The rows lie in one scratch folder per period for the length of the ``with`` block.
     """
-    period = F.expr(f"(year(sent_at) * 12 + month(sent_at) - 1) div {months}").alias("period")
-    extents = updates.groupBy(period).agg(F.min("sent_at"), F.max("sent_at"), F.count("*"))
-    for _, first, last, size in sorted(extents.collect()):
-        label = f"{first:%Y%m%d}-{last:%Y%m%d}-{size}"
-        if label not in applied:
-            bounds = (F.lit(moment.isoformat()).cast("timestamp_ntz") for moment in (first, last))
-            yield label, updates.filter(F.col("sent_at").between(*bounds))
+    spark = updates.sparkSession
+    dated = updates.withColumn("period", F.expr(f"(year(sent_at) * 12 + month(sent_at) - 1) div {months}"))
+    extents = sorted(dated.groupBy("period").agg(F.min("sent_at"), F.max("sent_at"), F.count("*")).collect())
+    labels = {period: f"{first:%Y%m%d}-{last:%Y%m%d}-{size}" for period, first, last, size in extents}
+    pending = {period: label for period, label in labels.items() if label not in applied}
+    with scratch_folder(spark, "pending-updates") as scratch:
+        if pending:
+            dated.filter(F.col("period").isin(*pending)).write.partitionBy("period").parquet(scratch)
+        reader = spark.read.schema(updates.schema)
+        yield [(label, reader.parquet(f"{scratch}/period={period}")) for period, label in pending.items()]
 
 
 def current_customers(spark: SparkSession, folder: str) -> IncrementalTable:
     """The stored customers. The newest score wins whichever batch brought it, and any score beats the export."""
     newest = partial(latest_rows, keys=["customer_id"], order=SCORE_ORDER)
-    return IncrementalTable(spark, f"{folder}/customers", _RECORD_SCHEMA, newest)
+    return IncrementalTable(spark, f"{folder}/customers", _RECORD_SCHEMA, newest, sorted_by="customer_id")
 
 
 def rejected_records(spark: SparkSession, folder: str) -> IncrementalTable:
@@ -67,9 +74,9 @@ def merge_customer_updates(
         customers.add(latest_rows(known, ["customer_id"], order), label)
 
     upsert(export, ("row_index",), "export")
-    for label, batch in pending_batches(updates, customers.labels(), months_per_batch):
-        upsert(batch.drop("sent_at"), SCORE_ORDER, label)
-    customers.compact()
+    with pending_batches(updates, customers.labels(), months_per_batch) as batches:
+        for label, batch in batches:
+            upsert(batch.drop("sent_at"), SCORE_ORDER, label)
     return customers.read()
 
 
@@ -86,10 +93,10 @@ def update_segment_history(updates: DataFrame, folder: str, months_per_batch: in
     """
     spark = updates.sparkSession
     corrected = partial(latest_rows, keys=["customer_id", "scored_on"], order=["update_id"])
-    scorings = IncrementalTable(spark, f"{folder}/scorings", _SCORING_SCHEMA, corrected)
+    scorings = IncrementalTable(spark, f"{folder}/scorings", _SCORING_SCHEMA, corrected, sorted_by="customer_id")
     history = stored_history(spark, folder)
-    for label, batch in pending_batches(updates, history.labels(), months_per_batch):
-        touched = scorings.add(daily_segments(batch), label).select("customer_id")
-        history.add(segment_periods(scorings.read(keys=touched)), label)
-    history.compact()
+    with pending_batches(updates, history.labels(), months_per_batch) as batches:
+        for label, batch in batches:
+            touched = scorings.add(daily_segments(batch), label).select("customer_id")
+            history.add(segment_periods(scorings.read(keys=touched)), label)
     return history.read()

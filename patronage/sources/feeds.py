@@ -27,8 +27,11 @@ def watch_table(spark: SparkSession, data_dir: str, name: str, batch_bytes: int
 
 
 def even_batch_bytes(spark: SparkSession, folder: str, batches: int) -> int:
-    """The size that divides a folder into this many micro-batches, with some slack because files are uneven."""
-    return max(1, math.ceil(1.25 * stored_bytes(spark, folder) / batches))
+    """The size that divides a folder into this many micro-batches, or into more if they would exceed ``BATCH_BYTES``.
+
+    It has some slack, because files are uneven.
+    """
+    return min(max(1, math.ceil(1.25 * stored_bytes(spark, folder) / batches)), BATCH_BYTES)
 
 
 def replay_table(spark: SparkSession, data_dir: str, name: str, batches: int) -> DataFrame:

@@ -1,7 +1,7 @@
 """Parquet tables that jobs keep up to date batch by batch."""
 
 import posixpath
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from itertools import takewhile
 from typing import NamedTuple
 
@@ -16,6 +16,8 @@ Merge = Callable[[DataFrame], DataFrame]
 _BATCH_NO = "batch_no"
 _FULL = "full"
 _CHANGES = "changes"
+# Up to this many keys are named in a filter, by which Parquet skips pages. More would leave few to skip.
+_NAMED_KEYS = 256
 
 
 class _Batch(NamedTuple):
@@ -50,15 +52,21 @@ class IncrementalTable:
     and adding the same label again changes nothing, which is what makes restarts safe. Reading combines
     the last full copy with the batches after it: by ``merge`` if there is one, otherwise by appending.
     A table with a merge writes a new full copy every ``compact_after`` batches to keep reading cheap.
+
+    Files are ordered by the ``sorted_by`` column, so that a lookup by it skips most of their pages. That must be a
+    number or a date: Spark skips nothing by a time without a zone.
     """
 
     compact_after = 24
 
-    def __init__(self, spark: SparkSession, folder: str, schema: str, merge: Merge | None = None):
+    def __init__(
+        self, spark: SparkSession, folder: str, schema: str, merge: Merge | None = None, sorted_by: str | None = None
+    ):
         self._spark = spark
         self._folder = folder
         self._schema = StructType.fromDDL(schema)
         self._merge = merge
+        self._sorted_by = sorted_by
         self._known: list[_Batch] = []
 
     def labels(self) -> set[str]:
@@ -81,30 +89,27 @@ class IncrementalTable:
     def compact(self) -> None:
         """Write the table as one full copy, so that readers have nothing to merge."""
         if any(batch.kind == _CHANGES for batch in self._current()):
-            self.replace(self.read(), "compacted")
+            rows = self.read()
+            self.replace(rows.repartitionByRange(self._sorted_by) if self._sorted_by else rows, "compacted")
 
     def read(
         self, keys: DataFrame | None = None, where: Column | None = None, before: str | None = None
     ) -> DataFrame:
         """The table as it is now, or as it was ``before`` the batch with a label.
 
-        ``keys`` and ``where`` narrow the stored rows ahead of the merge, which keeps a lookup cheap.
-        Whenever they keep a row, they must also keep the rows that supersede it.
+        ``keys``, one column of integers, and ``where`` narrow the stored rows ahead of the merge, which keeps a
+        lookup cheap. Whenever they keep a row, they must also keep the rows that supersede it.
         """
         batches = self._current(before)
         rows = self._scan(batches)
         if where is not None:
             rows = rows.filter(where)
         if keys is not None:
-            rows = rows.join(keys, keys.columns, "left_semi")
+            rows = _with_keys(rows, keys)
         if self._merge and any(batch.kind == _CHANGES for batch in batches):
             rows = self._merge(rows)
         return rows.select(*self._schema.names)
 
-    def read_unmerged(self, before: str | None = None) -> DataFrame:
-        """The stored rows without the shuffle of a merge, for questions that repeats cannot affect."""
-        return self._scan(self._current(before)).drop(_BATCH_NO)
-
     def _batches(self) -> list[_Batch]:
         """Batches never change and are numbered without gaps, so only those not known yet are looked for."""
         known = self._known
@@ -124,6 +129,8 @@ class IncrementalTable:
 
     def _write(self, rows: DataFrame, kind: str, label: str) -> _Batch:
         batch = _Batch(max((batch.number for batch in self._batches()), default=0) + 1, kind, label)
+        if self._sorted_by:
+            rows = rows.sortWithinPartitions(self._sorted_by)
         with publishing(self._spark, posixpath.join(self._folder, batch.name)) as draft:
             rows.to(self._schema).withColumn(_BATCH_NO, F.lit(batch.number)).write.parquet(draft)
         return batch
@@ -132,3 +139,20 @@ class IncrementalTable:
         schema = StructType([*self._schema, StructField(_BATCH_NO, IntegerType())])
         paths = [posixpath.join(self._folder, batch.name) for batch in batches]
         return self._spark.read.schema(schema).parquet(*paths)
+
+
+def _with_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    (name,) = keys.columns
+    first_keys = [key for (key,) in keys.dropna().take(_NAMED_KEYS + 1)]
+    if len(first_keys) > _NAMED_KEYS:
+        return rows.join(keys, name, "left_semi")
+    return rows.filter(_is_one_of(name, sorted(set(first_keys))))
+
+
+def _is_one_of(name: str, keys: Sequence[int]) -> str:
+    """A binary search as a condition. Of a long list of values, Parquet would use only the least and the greatest."""
+    if len(keys) <= 8:
+        return f"{name} IN ({', '.join(map(str, keys))})" if keys else "false"
+    middle = len(keys) // 2
+    below, above = _is_one_of(name, keys[:middle]), _is_one_of(name, keys[middle:])
+    return f"({name} < {keys[middle]} AND {below} OR {name} >= {keys[middle]} AND {above})"

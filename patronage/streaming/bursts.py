@@ -29,7 +29,7 @@ class PurchaseBursts(StreamJob):
         self.min_purchases = min_purchases
         # Each batch's purchases, all runs however short, and the runs long enough to be bursts.
         self.fragments = self.table("fragments", _RUN_SCHEMA)
-        self.runs = self.table("runs", _RUN_SCHEMA, _outermost)
+        self.runs = self.table("runs", f"{_RUN_SCHEMA}, started_on date, ended_on date", _outermost, "ended_on")
         self.bursts = self.table("bursts", _RUN_SCHEMA, _outermost)
 
     def prepare(self, purchases: DataFrame) -> DataFrame:
@@ -37,9 +37,12 @@ class PurchaseBursts(StreamJob):
 
     def apply(self, batch: DataFrame, label: str) -> None:
         fragments = self.land(self.fragments, self._fragments(batch), label)
-        earliest = fragments.agg(F.expr(f"min(started_at) - {self.gap}")).scalar()
-        within_reach = self.runs.read(keys=fragments.select("customer_id"), where=F.col("ended_at") >= earliest)
-        grown = self.runs.add(self._grown_runs(within_reach, fragments), label)
+        reach = fragments.selectExpr(f"date(min(started_at) - {self.gap})", f"date(max(ended_at) + {self.gap})")
+        first_day, last_day = map(F.lit, reach.first())
+        overlaps = (F.col("ended_on") >= first_day) & (F.col("started_on") <= last_day)
+        days = {"started_on": F.col("started_at").cast("date"), "ended_on": F.col("ended_at").cast("date")}
+        within_reach = self.runs.read(keys=fragments.select("customer_id"), where=overlaps).drop(*days)
+        grown = self.runs.add(self._grown_runs(within_reach, fragments).withColumns(days), label)
         self.bursts.add(grown.filter(F.col("n_purchases") >= self.min_purchases), label)
 
     def result(self) -> DataFrame:

@@ -1,7 +1,5 @@
 """Alerts for customers who have gone silent."""
 
-from datetime import date
-
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -9,6 +7,7 @@ from patronage.functions.aggregates import REVENUE_TYPE, revenue
 from patronage.operators.purchases import daily_totals, each_once, is_purchase, purchase_day
 from patronage.rules import CHURNED, DEFAULT_RULES, GOING_INACTIVE, AnomalyRules
 from patronage.sources.incremental import newest_batch_wins
+from patronage.sources.tables import literal_table
 from patronage.streaming.job import StreamJob
 
 _ALERT_COLUMNS = ("customer_id", "alert_day", "anomaly_flag", "frequency", "spend")
@@ -18,61 +17,53 @@ class InactivityAlerts(StreamJob):
     """Alerts on the day a silence passes the churn limit or the high-value inactivity limit.
 
     The job's clock is the latest purchase day of any customer. A batch reviews the customers who bought in
-    it and those whose limit the clock has just passed, and publishes the differences as ``notices``:
-    alerts raised, and alerts ``withdrawn`` because a late purchase disproved or changed them.
+    it and those with a foreseen alert whose day the clock has just reached, and publishes the differences as
+    ``notices``: alerts raised, and alerts ``withdrawn`` because a late purchase disproved or changed them.
     """
 
     def __init__(self, spark: SparkSession, folder: str, limits: AnomalyRules = DEFAULT_RULES):
         super().__init__(spark, folder)
         self.limits = limits
-        self.days = self.table(
-            "days", f"customer_id bigint, day date, transactions bigint, amount {REVENUE_TYPE}", _add_up_days
+        totals = f"customer_id bigint, day date, transactions bigint, amount {REVENUE_TYPE}"
+        alert = f"customer_id bigint, alert_day date, anomaly_flag string, frequency bigint, spend {REVENUE_TYPE}"
+        self.clock = self.table("clock", "day date")
+        self.days = self.table("days", totals, _add_up_days, sorted_by="customer_id")
+        self.foreseen = self.table("foreseen", alert, DataFrame.distinct, sorted_by="alert_day")
+        self.notices = self.table(
+            "notices", f"{alert}, withdrawn boolean", newest_batch_wins(*_ALERT_COLUMNS), sorted_by="customer_id"
         )
-        schema = f"""
-            customer_id bigint, alert_day date, anomaly_flag string, frequency bigint, spend {REVENUE_TYPE},
-            withdrawn boolean
-        """
-        self.notices = self.table("notices", schema, newest_batch_wins(*_ALERT_COLUMNS))
 
     def prepare(self, purchases: DataFrame) -> DataFrame:
         return each_once(purchases, is_purchase(), "customer_id", purchase_day(), "amount")
 
     def apply(self, batch: DataFrame, label: str) -> None:
         arrived = self.land(self.days, daily_totals(batch), label)
-        earlier = self.days.read_unmerged(before=label)
-        latest, before = arrived.agg(F.max("day")).select("*", earlier.agg(F.max("day")).scalar()).first()
+        latest, before = arrived.agg(F.max("day")).select("*", self.clock.read(before=label).scalar()).first()
         if latest is None:
             return
         today = max(latest, before or latest)
 
-        to_review = arrived.select("customer_id")
-        if before is not None and before < today:
-            to_review = to_review.union(self._limit_passed(earlier, before, today))
-        to_review = to_review.distinct()
-        due = due_alerts(self.days.read(keys=to_review), today, self.limits)
+        falling_due = (F.col("alert_day") > F.lit(before)) & (F.col("alert_day") <= F.lit(today))
+        overtaken = self.foreseen.read(where=falling_due, before=label)
+        to_review = arrived.select("customer_id").union(overtaken.select("customer_id")).distinct()
+        foreseen = self.foreseen.add(foreseen_alerts(self.days.read(keys=to_review), self.limits), label)
+        due = foreseen.filter(F.col("alert_day") <= F.lit(today))
         self.notices.add(_differences(_standing(self.notices.read(keys=to_review)), due), label)
+        self.clock.replace(literal_table(self.spark, [(today,)], "day date"), label)
 
     def result(self) -> DataFrame:
         return _standing(self.notices.read())
 
-    def _limit_passed(self, days: DataFrame, before: date, today: date) -> DataFrame:
-        """The customers with a purchase day whose alert would fall after ``before`` and by ``today``."""
-        churn, inactive = (
-            F.col("day").between(F.date_sub(F.lit(before), limit), F.date_sub(F.lit(today), limit + 1))
-            for limit in (self.limits.churn_days, self.limits.inactive_days)
-        )
-        return days.filter(churn | inactive).select("customer_id")
-
 
-def due_alerts(days: DataFrame, today: date, limits: AnomalyRules = DEFAULT_RULES) -> DataFrame:
-    """From customers' daily totals, every alert that has fallen due by ``today``."""
+def foreseen_alerts(days: DataFrame, limits: AnomalyRules = DEFAULT_RULES) -> DataFrame:
+    """From customers' daily totals, every alert that is or will be due unless they buy again first."""
     in_order = Window.partitionBy("customer_id").orderBy("day")
     silences = days.select(
         "customer_id",
         "day",
         F.sum("transactions").over(in_order).alias("frequency"),
         F.sum("amount").over(in_order).cast(REVENUE_TYPE).alias("spend"),
-        F.coalesce(F.date_sub(F.lead("day").over(in_order), 1), F.lit(today)).alias("silent_through"),
+        F.lead("day").over(in_order).alias("next_day"),
     )
     rules = [
         (GOING_INACTIVE, limits.inactive_days, F.col("spend") > limits.high_value_spend),
@@ -82,8 +73,8 @@ def due_alerts(days: DataFrame, today: date, limits: AnomalyRules = DEFAULT_RULE
         F.struct(F.when(applies, F.date_add("day", limit + 1)).alias("alert_day"), F.lit(flag).alias("anomaly_flag"))
         for flag, limit, applies in rules
     )
-    alerts = silences.select("*", F.inline(F.array(*candidates))).filter("alert_day <= silent_through")
-    return alerts.select(*_ALERT_COLUMNS)
+    alerts = silences.select("*", F.inline(F.array(*candidates))).dropna(subset="alert_day")
+    return alerts.filter("next_day IS NULL OR alert_day < next_day").select(*_ALERT_COLUMNS)
 
 
 def _differences(standing: DataFrame, due: DataFrame) -> DataFrame:

@@ -90,9 +90,11 @@ class StreamJob(ABC):
         self.start(*feeds).awaitTermination()
         return self.result()
 
-    def table(self, name: str, schema: str, merge: Merge | None = None) -> IncrementalTable:
+    def table(
+        self, name: str, schema: str, merge: Merge | None = None, sorted_by: str | None = None
+    ) -> IncrementalTable:
         """Declare one of the job's tables."""
-        table = IncrementalTable(self.spark, f"{self.folder}/{name}", schema, merge)
+        table = IncrementalTable(self.spark, f"{self.folder}/{name}", schema, merge, sorted_by)
         self._tables.append(table)
         return table
 

@@ -63,7 +63,9 @@ class DailyActivity(StreamJob):
             late_rows bigint
         """
         self.days = self.table("days", schema, _add_up_days)
-        self.sightings = self.table("sightings", "purchase_day date, country string, customer_id bigint")
+        self.sightings = self.table(
+            "sightings", "purchase_day date, country string, customer_id bigint", sorted_by="purchase_day"
+        )
         self.late_purchases = self.table("late_purchases", SCHEMAS["purchases"])
 
     def prepare(self, purchases: DataFrame) -> DataFrame:

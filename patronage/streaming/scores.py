@@ -62,6 +62,7 @@ class LiveSegments(StreamJob):
             "customers",
             "customer_id bigint, customer_segment string, monetary double",
             newest_batch_wins("customer_id"),
+            sorted_by="customer_id",
         )
         self.distribution = self.table(
             "distribution",

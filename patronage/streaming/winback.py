@@ -19,11 +19,12 @@ class WinbackMatches(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str, days: int = 30):
         super().__init__(spark, folder)
-        self.span = f"INTERVAL {days} DAYS"
-        self.events = self.table(
-            "events",
-            "update_id bigint, purchase_id bigint, customer_id bigint, moment timestamp_ntz, amount decimal(12,2)",
-        )
+        self.days, self.span = days, f"INTERVAL {days} DAYS"
+        schema = """
+            update_id bigint, purchase_id bigint, customer_id bigint, moment timestamp_ntz, amount decimal(12,2),
+            day date
+        """
+        self.events = self.table("events", schema, sorted_by="day")
         schema = """
             update_id bigint, purchase_id bigint, customer_id bigint, sent_at timestamp_ntz,
             purchased_at timestamp_ntz, amount decimal(12,2)
@@ -37,9 +38,9 @@ class WinbackMatches(StreamJob):
         return without_copies(warnings, "update_id").unionByName(bought, allowMissingColumns=True)
 
     def apply(self, batch: DataFrame, label: str) -> None:
-        arrived = self.land(self.events, batch, label)
-        earliest = arrived.agg(F.expr(f"min(moment) - {self.span}")).scalar()
-        earlier = self.events.read(where=F.col("moment") >= earliest, before=label)
+        arrived = self.land(self.events, batch.withColumn("day", F.col("moment").cast("date")), label)
+        reach = arrived.agg(F.date_sub(F.min("day"), self.days), F.date_add(F.max("day"), self.days)).first()
+        earlier = self.events.read(where=F.col("day").between(*map(F.lit, reach)), before=label)
 
         # A pair is found in the batch that brings the later of its two rows, and only then: new warnings
         # meet all purchases, and earlier warnings meet only the new ones.
