@@ -12,6 +12,7 @@ from patronage.operators.cleaning import clean_customers
 from patronage.operators.selection import AllExcept, Facet, Selection
 from patronage.plans import batch_report, customer_measures, customer_tables, dashboard, modelling, validation
 from patronage.plans.intake import Layout
+from patronage.plans.profiles import build_profiles
 from patronage.queries.catalog import QUERIES
 from patronage.sources.deliveries import read_lines, watch_deliveries
 from patronage.sources.feeds import BATCH_BYTES, watch_table
@@ -110,6 +111,12 @@ def score(spark: SparkSession, args: Namespace) -> DataFrame:
     return customer_measures.export_from_purchases(*tables, args.as_of, args.table)
 
 
+def profile(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Build one profile per customer from the export, the score feed and purchases."""
+    tables = (read_table(spark, args.data_dir, name) for name in ("rfm_customers", "rfm_updates", "purchases"))
+    return build_profiles(*tables, args.export_day, args.as_of, args.table)
+
+
 def backfill(spark: SparkSession, args: Namespace) -> DataFrame:
     """Derive every buyer's measures at each month end of a period."""
     purchases = read_table(spark, args.data_dir, "purchases")
@@ -190,6 +197,7 @@ def _parser() -> ArgumentParser:
         options.add_argument("--months-per-batch", type=int, default=1, metavar="N")
     command(measures, "data_dir", "table", days=["--as-of"])
     command(score, "data_dir", "table", days=["--as-of"])
+    command(profile, "data_dir", "table", days=["--export-day", "--as-of"])
     options = command(backfill, "data_dir", "table", days=["--first", "--last"])
     options.add_argument("--redo", action="store_true", help="replace these months if they are there")
     options = command(predict, "data_dir", "job_dir", what=_PREDICTIONS, days=["--as-of"])

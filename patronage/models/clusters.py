@@ -11,7 +11,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from patronage.models.points import log_point, measure_spread
+from patronage.models.points import measure_spread, scaled_point
 from patronage.operators.cleaning import drop_incomplete
 from patronage.sources.folders import checkpointed
 from patronage.sources.tables import literal_table
@@ -21,10 +21,6 @@ CELLS_PER_DEVIATION = 16
 _MODEL_SCHEMA = "cluster int, centre array<double>, mean array<double>, deviation array<double>"
 
 
-def _scaled_point(mean: Sequence[float], deviation: Sequence[float]) -> list[Column]:
-    return [(x - m) / d if d else F.lit(0.0) for x, m, d in zip(log_point(), mean, deviation, strict=True)]
-
-
 def fit_clusters(
     customers: DataFrame, k: int = 10, seed: int = 1, cells_per_deviation: int = CELLS_PER_DEVIATION
 ) -> DataFrame:
@@ -36,7 +32,7 @@ def fit_clusters(
     complete = drop_incomplete(customers)
     spread = measure_spread(complete)
     scaling = spread.mean.tolist(), spread.deviation.tolist()
-    point = _scaled_point(*scaling)
+    point = scaled_point(*scaling)
     cells = complete.groupBy(*(F.ceil(x * cells_per_deviation) for x in point)).agg(
         array_to_vector(F.array(*map(F.avg, point))).alias("features"), F.count("*").alias("customers")
     )
@@ -54,7 +50,7 @@ def assign_clusters(customers: DataFrame, model: DataFrame) -> DataFrame:
     clusters = sorted(model.collect())
     if not clusters:
         return complete.withColumn("cluster", F.lit(None).cast("int"))
-    point = _scaled_point(clusters[0].mean, clusters[0].deviation)
+    point = scaled_point(clusters[0].mean, clusters[0].deviation)
     scaled = {f"scaled_{i}": x for i, x in enumerate(point)}
 
     def distance(centre: Sequence[float]) -> Column:

@@ -1,5 +1,6 @@
 """Customers as points in the space of the three measures, on a scale that tames their long tails."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from itertools import combinations_with_replacement
 
@@ -42,3 +43,8 @@ def measure_spread(complete: DataFrame) -> Spread:
         if varies[i] and varies[j]:
             covariance[i, j] = covariance[j, i] = value
     return Spread(np.array([mean or 0.0 for mean in means]), covariance)
+
+
+def scaled_point(mean: Sequence[float], deviation: Sequence[float]) -> list[Column]:
+    """A customer's point in standard deviations from the mean. A measure that never varies is 0."""
+    return [(x - m) / d if d else F.lit(0.0) for x, m, d in zip(log_point(), mean, deviation, strict=True)]

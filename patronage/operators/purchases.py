@@ -98,6 +98,21 @@ def rfm_from_purchases(purchases: DataFrame, as_of: date) -> DataFrame:
     return _buyers(activity, F.lit(as_of)).select("customer_id", *_reported_measures(), "country")
 
 
+def buyer_records(purchases: DataFrame, as_of: date) -> DataFrame:
+    """The same buyers with spend as a decimal, and with their ``days``: each day's number of purchases."""
+    delivery = F.when(~is_refund() & F.isnotnull("country"), F.struct("purchased_at", "purchase_id", "country"))
+    transactions = _transactions_until(purchases, as_of, "country")
+    daily = transactions.groupBy("customer_id", purchase_day()).agg(*_activity(), F.max(delivery).alias("delivery"))
+    activity = daily.groupBy("customer_id").agg(
+        F.sum("frequency").alias("frequency"),
+        F.max("last_day").alias("last_day"),
+        revenue("monetary").alias("monetary"),
+        F.max("delivery")["country"].alias("country"),
+        F.collect_list(F.struct("day", "frequency")).alias("days"),
+    )
+    return _buyers(activity, F.lit(as_of)).drop("last_day")
+
+
 def rfm_at_month_ends(purchases: DataFrame, month_ends: Sequence[date]) -> DataFrame:
     """Every buyer's measures, window and tier as they stood at each of the month ends.
 

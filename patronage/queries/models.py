@@ -5,9 +5,12 @@ SQL cannot state these results. The tests hold them to brute-force versions and
 
 from pyspark.sql import DataFrame, SparkSession
 
-from patronage.models import outliers
+from patronage.models import neighbours, outliers
+from patronage.operators.cleaning import drop_incomplete
+from patronage.operators.targeting import last_rows
 from patronage.plans import customer_measures, modelling
 from patronage.queries import inputs
+from patronage.rules import MEASURES
 from patronage.sources.folders import new_run_folder
 
 
@@ -29,6 +32,11 @@ def discover_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     return grouped.select("row_index", "customer_id", "cluster")
 
 
+def similar_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each customer's five closest peers in the three measures, for look-alike audiences and for comparison."""
+    return neighbours.nearest_peers(drop_incomplete(last_rows(inputs.cleaned(spark, data_dir), *MEASURES)))
+
+
 def predict_missing_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Segments for the customers that cleaning would drop, and for held-out customers to measure their accuracy."""
     return modelling.predict_missing_segments(inputs.export(spark, data_dir), new_run_folder(spark, "segments"))

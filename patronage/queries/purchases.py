@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from patronage.operators import activity, purchases, scoring
+from patronage.operators import activity, purchases, scoring, trends
 from patronage.plans import customer_measures
 from patronage.queries import inputs, sql
 from patronage.sources.folders import new_run_folder, store
@@ -134,3 +134,69 @@ def distinct_buyers_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated distinct buyers by month and country, with totals, from stored sketches."""
     sketches = activity.buyer_sketches(inputs.purchases(spark, data_dir))
     return activity.distinct_buyers(store(sketches, f"{new_run_folder(spark, 'buyers')}/sketches"))
+
+
+def revenue_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each month's change in revenue, explained by new, returning, growing, shrinking and lapsing customers."""
+    return trends.revenue_bridge(inputs.purchases(spark, data_dir))
+
+
+REVENUE_BRIDGE_SQL = f"""WITH {sql.TRANSACTIONS},
+months AS (SELECT customer_id, purchase_month AS month_start, sum(amount) AS spend FROM bought GROUP BY ALL),
+moves AS (
+    SELECT *, month_start = min(month_start) OVER (PARTITION BY customer_id) AS is_first FROM months FULL JOIN (
+        SELECT customer_id, (month_start + INTERVAL 1 MONTH)::DATE AS month_start, spend AS earlier FROM months
+    ) USING (customer_id, month_start)
+)
+SELECT month_start,
+    CASE WHEN spend IS NULL THEN 'lapsed' WHEN is_first THEN 'new' WHEN earlier IS NULL THEN 'returned'
+        WHEN spend > earlier THEN 'grew' WHEN spend < earlier THEN 'shrank' ELSE 'steady' END AS movement,
+    count(*) AS customers, coalesce(sum(earlier), 0)::DECIMAL(22, 2) AS previous_revenue,
+    coalesce(sum(spend), 0)::DECIMAL(22, 2) AS revenue, (revenue - previous_revenue)::DECIMAL(22, 2) AS revenue_change
+FROM moves WHERE month_start <= (SELECT max(month_start) FROM months) GROUP BY 1, 2"""
+
+
+def repurchase_survival(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per spend tier, the chance of still being silent so many days after a purchase, to judge the recency limits."""
+    return trends.repurchase_survival(inputs.purchases(spark, data_dir), inputs.LAST_DAY)
+
+
+REPURCHASE_SURVIVAL_SQL = f"""WITH {sql.TRANSACTIONS},
+starts AS (
+    SELECT purchase_day, sum(sum(amount)) OVER in_order AS monetary, lead(purchase_day) OVER in_order AS next_day
+    FROM bought WHERE purchase_day <= DATE '2025-06-30' GROUP BY customer_id, purchase_day
+    WINDOW in_order AS (PARTITION BY customer_id ORDER BY purchase_day)
+),
+silences AS (
+    SELECT {sql.TIER} AS value_tier, (coalesce(next_day, DATE '2025-06-30') - purchase_day)::INT AS days, next_day
+    FROM starts
+),
+steps AS (
+    SELECT value_tier, days,
+        (SELECT count(*) FROM silences AS s WHERE s.value_tier = r.value_tier AND s.days >= r.days) AS spells, returned
+    FROM (SELECT value_tier, days, count(*) AS returned FROM silences WHERE next_day IS NOT NULL GROUP BY ALL) AS r
+)
+SELECT *, product(1 - returned / spells) OVER (PARTITION BY value_tier ORDER BY days) AS still_silent FROM steps"""
+
+
+def unusual_activity_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The days on which a country had far more or far fewer buyers than in the four weeks before."""
+    return trends.unusual_activity_days(inputs.purchases(spark, data_dir))
+
+
+UNUSUAL_ACTIVITY_DAYS_SQL = f"""WITH {sql.TRANSACTIONS},
+spans AS (SELECT country, min(purchase_day) AS opened, (SELECT max(purchase_day) FROM bought) AS closed FROM bought GROUP BY 1),
+series AS (
+    SELECT country, purchase_day, count(DISTINCT customer_id) AS buyers FROM (
+        SELECT country, purchase_day, customer_id FROM bought
+        UNION ALL SELECT country, unnest(generate_series(opened, closed, INTERVAL 1 DAY))::DATE, NULL FROM spans
+    ) GROUP BY ALL
+),
+sums AS (
+    SELECT *, sum(buyers) OVER earlier AS total, 28 * sum(buyers * buyers) OVER earlier - total * total AS scatter
+    FROM series WINDOW earlier AS (PARTITION BY country ORDER BY purchase_day ROWS BETWEEN 28 PRECEDING AND 1 PRECEDING)
+    QUALIFY count(*) OVER earlier = 28
+)
+SELECT country, purchase_day, buyers, total / 28 AS usual_buyers, sqrt(scatter / 756) AS deviation,
+    CASE WHEN 28 * buyers > total THEN 'spike' ELSE 'drop' END AS direction
+FROM sums WHERE 756 * (28 * buyers - total) * (28 * buyers - total) > 4 * 784 * scatter"""

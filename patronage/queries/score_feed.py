@@ -2,9 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from patronage.models.journeys import frequent_journeys
 from patronage.operators import score_feed
-from patronage.plans import customer_tables
+from patronage.plans import customer_tables, profiles
 from patronage.queries import inputs, sql
+from patronage.queries.purchases import RFM_FROM_PURCHASES_SQL
 from patronage.sources.folders import new_run_folder
 
 # A new table catches up on a long feed in larger steps than the monthly ones that then keep it current.
@@ -138,3 +140,51 @@ fractions AS (
         (SELECT count(*) AS exported FROM cleaned)
 )
 SELECT month_start, label, customers, sum((a - b) * ln(a / b)) AS stability_index FROM fractions GROUP BY ALL"""
+
+
+def segment_journeys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The sequences of segments that at least 5 customers and 1% of all pass through, such as the roads to lost."""
+    return frequent_journeys(score_feed.segment_periods(score_feed.daily_segments(inputs.updates(spark, data_dir))))
+
+
+SEGMENT_JOURNEYS_SQL = f"""WITH RECURSIVE periods AS MATERIALIZED ({SEGMENT_HISTORY_SQL}),
+journeys AS (SELECT count(DISTINCT customer_id) AS everyone FROM periods),
+reached AS (
+    SELECT DISTINCT []::VARCHAR[] AS pattern, customer_id, DATE '0001-01-01' AS since, everyone FROM periods, journeys
+    UNION ALL
+    FROM (
+        SELECT list_append(pattern, customer_segment) AS longer, customer_id, min(valid_from), everyone
+        FROM reached JOIN periods USING (customer_id) WHERE valid_from > since GROUP BY ALL
+    ) QUALIFY 100 * count(*) OVER (PARTITION BY longer) >= greatest(everyone, 500)
+),
+patterns AS (SELECT pattern, everyone, count(*) AS customers FROM reached GROUP BY ALL)
+SELECT a.pattern, a.customers, a.customers / a.everyone AS support, a.customers / b.customers AS confidence
+FROM patterns AS a JOIN patterns AS b ON array_pop_back(a.pattern) = b.pattern WHERE len(a.pattern) > 1"""
+
+
+def customer_profile_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One stored profile per customer across export, feed and shop, marking flags that later purchases disproved."""
+    sources = (read(spark, data_dir) for read in (inputs.export, inputs.updates, inputs.purchases))
+    table = f"{new_run_folder(spark, 'profiles')}/customers"
+    return profiles.build_profiles(*sources, inputs.EXPORT_DAY, inputs.LAST_DAY, table)
+
+
+CUSTOMER_PROFILE_JOB_SQL = f"""WITH {sql.TRANSACTIONS},
+newest AS (SELECT * REPLACE (coalesce(scored_on, DATE '2023-12-31') AS scored_on) FROM ({MERGE_CUSTOMER_UPDATES_SQL})),
+named AS (FROM newest WHERE customer_segment <> 'NULL'),
+labelled AS (
+    SELECT customer_id, {sql.TIER} AS value_tier, {sql.LOYALTY} AS loyalty_pattern, {sql.FLAG} AS anomaly_flag
+    FROM named, (SELECT {sql.THRESHOLDS} FROM named)
+),
+later AS (
+    SELECT customer_id, count(*) FILTER (purchase_day > scored_on AND purchase_day <= DATE '2025-06-30') AS since
+    FROM newest LEFT JOIN bought USING (customer_id) GROUP BY customer_id
+)
+SELECT customer_id, coalesce(newest.country, shop.country) AS country, customer_segment, newest.frequency,
+    newest.recency, newest.monetary, scored_on, value_tier, loyalty_pattern, anomaly_flag,
+    shop.frequency::BIGINT AS shop_frequency, shop.recency AS shop_recency, shop.monetary AS shop_monetary,
+    since AS purchases_since_score,
+    (since > 0 AND anomaly_flag IN ('HIGH RISK - Churned', 'ALERT - High Value Going Inactive')) IS TRUE
+        AS flag_outdated
+FROM newest FULL JOIN ({RFM_FROM_PURCHASES_SQL}) AS shop USING (customer_id)
+    LEFT JOIN labelled USING (customer_id) LEFT JOIN later USING (customer_id)"""

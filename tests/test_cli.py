@@ -31,6 +31,7 @@ def run(places, tmp_path, capsys):
         ("history {data} {out} --months-per-batch 24", "history", "valid_from"),
         ("measures {data} {out}/table --as-of 2024-06-30", "table", "recency"),
         ("score {data} {out}/table --as-of 2024-06-30", "table", "customer_segment"),
+        ("profile {data} {out}/table --export-day 2023-12-31 --as-of 2024-06-30", "table", "flag_outdated"),
         ("backfill {data} {out} --first 2024-01-01 --last 2024-02-01 --redo", "as_of=2024-02-29", "value_tier"),
         ("predict spend {data} {out} --as-of 2024-12-31", "quality", "predicted_spend"),
         ("predict lifetime {data} {out} --as-of 2024-12-31 --years 2", "model", "lifetime_value"),

@@ -8,7 +8,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from patronage.models import clusters, lifetime, outliers
+from patronage.models import clusters, lifetime, neighbours, outliers
 from patronage.operators.purchases import on_or_before
 from patronage.plans import modelling
 from patronage.queries import inputs, models, sql
@@ -95,6 +95,30 @@ class TestClusters:
         assert known[0] == known[1] != known[2] and column(new, "cluster") == known[1:]
 
 
+class TestPeers:
+    @with_odd_rows
+    def test_distances_are_true_and_nearly_all_are_the_smallest(self, spark, data_dir):
+        newest = "QUALIFY row_index = max(row_index) OVER (PARTITION BY customer_id) ORDER BY customer_id"
+        rows = sql_frame(f"{sql.WITH_ENRICHED} FROM cleaned WHERE customer_id IS NOT NULL {newest}", data_dir)
+        values = rows.set_index("customer_id")[list(MEASURES)].dropna().astype(float)
+        points = np.sign(values) * np.log1p(values.abs())
+        points = (points - points.mean()) / points.std()
+        found = models.similar_customers(spark, data_dir).toPandas().sort_values(["customer_id", "position"])
+        assert found.customer_id.tolist() == points.index.repeat(5).tolist() and found.position.max() == 5
+        assert not (found.duplicated(["customer_id", "neighbour_id"]) | (found.customer_id == found.neighbour_id)).any()
+        offsets = points.loc[found.customer_id].to_numpy() - points.loc[found.neighbour_id].to_numpy()
+        np.testing.assert_allclose(found.distance, np.linalg.norm(offsets, axis=1), atol=1e-9)
+
+        distances, places = found.distance.to_numpy().reshape(-1, 5), points.to_numpy()
+        smallest = np.array([np.sort(np.linalg.norm(places - place, axis=1))[1:6] for place in places[::7]])
+        assert (np.diff(distances) >= 0).all() and (distances[::7] <= 1.1 * smallest + 1e-9).mean() > 0.98
+
+    @pytest.mark.parametrize("customers", [1, 3, 80])
+    def test_equal_customers_are_each_other_s_peers(self, spark, customers):
+        peers = neighbours.nearest_peers(export_of(spark, frequency=[1] * customers).repartition(2))
+        assert column(peers, "distance") == [0] * customers * min(customers - 1, 5)
+
+
 class TestMissingSegments:
     @at_two_sizes
     def test_held_out_accuracy_beats_guessing_by_two_ranks(self, spark, data_dir, tmp_path):

@@ -1,6 +1,6 @@
 """Queries against results worked out by hand, column types included. Every row is made up for the tests."""
 
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 from decimal import Decimal
 from math import log, nan, sqrt
 
@@ -365,3 +365,71 @@ def test_revenue_by_segment_at_purchase(gives):
             (date(2025, 7, 1), None, 1, 1, pounds(7)),
         ],
     )
+
+
+def test_revenue_bridge(gives):
+    moves = [
+        (DECEMBER, "new", 1, 0, 10),
+        (JANUARY, "new", 2, 0, 120),
+        (JANUARY, "lapsed", 1, 10, 0),
+        (FEBRUARY, "lapsed", 2, 120, 0),
+        (MARCH, "returned", 1, 0, 50),
+        (APRIL, "lapsed", 1, 50, 0),
+        (date(2025, 6, 1), "returned", 1, 0, 5),
+        (date(2025, 7, 1), "grew", 1, 5, 7),
+    ]
+    gives(
+        """month_start date, movement string, customers bigint, previous_revenue decimal(22,2), revenue decimal(22,2),
+        revenue_change decimal(22,2)""",
+        [(*move, pounds(before), pounds(now), pounds(now - before)) for *move, before, now in moves],
+    )
+
+
+def test_repurchase_survival(gives):
+    gives(
+        "value_tier string, days int, spells bigint, returned bigint, still_silent double",
+        [("Low Value", 10, 5, 1, 0.8), ("Low Value", 50, 4, 1, 0.6), ("Low Value", 539, 2, 1, 0.3)],
+    )
+
+
+def test_unusual_activity_days(gives):
+    every_day = [bought(n, 1, str(JANUARY + timedelta(n)), 1, None) for n in range(28)]
+    gives(
+        "country string, purchase_day date, buyers bigint, usual_buyers double, deviation double, direction string",
+        [(None, date(2024, 1, 29), 0, 1.0, 0.0, "drop"), ("A", date(2024, 1, 29), 1, 1 / 28, sqrt(1 / 28), "spike")],
+        purchases=[*every_day, bought(30, 1, "2024-01-01", 1), bought(31, 1, "2024-01-29", 1)],
+    )
+
+
+def test_segment_journeys(gives):
+    journeys = ["ABA"] * 5 + ["ACB", "A", "A"]
+    steps = [(who, month, segment) for who, path in enumerate(journeys) for month, segment in enumerate(path, 1)]
+    gives(
+        "pattern array<string>, customers bigint, support double, confidence double",
+        [
+            (["A", "B"], 6, 6 / 8, 6 / 8),
+            (["A", "A"], 5, 5 / 8, 5 / 8),
+            (["B", "A"], 5, 5 / 8, 5 / 6),
+            (["A", "B", "A"], 5, 5 / 8, 5 / 6),
+        ],
+        rfm_updates=[
+            update(n, f"2024-0{month}-01", customer_id=who, customer_segment=segment)
+            for n, (who, month, segment) in enumerate(steps)
+        ],
+    )
+
+
+def test_customer_profile_job(gives):
+    exported = date(2023, 12, 31)
+    gives(
+        """customer_id bigint, country string, customer_segment string, frequency int, recency int, monetary double,
+        scored_on date, value_tier string, loyalty_pattern string, anomaly_flag string, shop_frequency bigint,
+        shop_recency int, shop_monetary double, purchases_since_score bigint, flag_outdated boolean""",
+        [
+            (1, "A", "At Risk", 5, 10, 0.0, date(2024, 2, 29), "Low Value", "At Risk", ZERO_SPEND)
+            + (3, 486, -50.0, 1, False),
+            (3, "B", "About To Sleep", 4, 181, 6000.0, exported, "Premium", "At Risk", INACTIVE, 2, 0, 25.0, 2, True),
+            (6, "B", "NA", None, 10, None, exported, "Low Value", "Lost", "NORMAL", None, None, None, 0, False),
+        ],
+        where="customer_id IN (1, 3, 6)",
+    )
