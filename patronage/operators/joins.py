@@ -79,7 +79,8 @@ def _stable_hash(rows: DataFrame) -> Column:
 
 def _hot_keys(left: DataFrame, right: DataFrame, keys: Sequence[str], rows_per_task: int) -> DataFrame:
     """The ``key_hash`` of every key that needs several tasks, and into how many each side's rows are to be cut."""
-    tagged = [rows.select(F.xxhash64(*keys).alias("key_hash"), F.lit(n).alias("side")) for n, rows in enumerate([left, right])]
+    key_hash = F.xxhash64(*keys).alias("key_hash")
+    tagged = left.select(key_hash, F.lit(0).alias("side")).union(right.select(key_hash, F.lit(1)))
     sizes = [F.greatest(F.count_if(F.col("side") == n), F.lit(1)) for n in range(2)]
 
     def tasks(own: Column, other: Column) -> Column:
@@ -87,7 +88,7 @@ def _hot_keys(left: DataFrame, right: DataFrame, keys: Sequence[str], rows_per_t
         return F.ceil(own / F.floor(rows_per_task / partners_in_task)).cast("int")
 
     cuts = tasks(*sizes).alias("left_tasks"), tasks(*reversed(sizes)).alias("right_tasks")
-    return DataFrame.union(*tagged).groupBy("key_hash").agg(*cuts).filter("left_tasks > 1 OR right_tasks > 1")
+    return tagged.groupBy("key_hash").agg(*cuts).filter("left_tasks > 1 OR right_tasks > 1")
 
 
 def _with_tasks(rows: DataFrame, hot: DataFrame, few: bool) -> DataFrame:

@@ -57,7 +57,7 @@ _PANELS = {
 def dashboard_customers(
     spark: SparkSession, input_dir: str, limits: AnomalyRules = DEFAULT_RULES, layout: Layout = Layout.POSITION
 ) -> DataFrame:
-    """Delivered files, or a typed export, cleaned, labelled and flagged the dashboard's way, each row with its place."""
+    """Delivered files or a typed export, cleaned, labelled and flagged the dashboard's way, with each row's place."""
     return _enriched(read_input(spark, input_dir, layout, coerce_measures, new_run_folder(spark, "parsed")), limits)
 
 

@@ -185,7 +185,7 @@ def unusual_activity_days(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 UNUSUAL_ACTIVITY_DAYS_SQL = f"""WITH {sql.TRANSACTIONS},
-spans AS (SELECT country, min(purchase_day) AS opened, (SELECT max(purchase_day) FROM bought) AS closed FROM bought GROUP BY 1),
+spans AS (SELECT country, min(purchase_day) AS opened, max(max(purchase_day)) OVER () AS closed FROM bought GROUP BY 1),
 series AS (
     SELECT country, purchase_day, count(DISTINCT customer_id) AS buyers FROM (
         SELECT country, purchase_day, customer_id FROM bought

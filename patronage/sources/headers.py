@@ -95,7 +95,8 @@ def _with_row_starts(lines: DataFrame, folder: str, lines_per_task: int) -> Data
     ends = ends.withColumn("begins_open", F.lag(_open_after(in_turn, False), 1, False).over(in_turn))
     earlier_start = F.max(own_start).over(in_turn.rowsBetween(Window.unboundedPreceding, -1)).alias("earlier_start")
     beginnings = write_table(ends.select(*stretch, "begins_open", earlier_start), f"{folder}/beginnings")
-    return attach_group_facts(steps, beginnings, stretch).withColumn("row_start", F.coalesce(own_start, "earlier_start"))
+    settled = attach_group_facts(steps, beginnings, stretch)
+    return settled.withColumn("row_start", F.coalesce(own_start, "earlier_start"))
 
 
 def _open_after(in_order: WindowSpec, open_at_first: bool) -> Column:

@@ -36,7 +36,8 @@ def numbered(lines: DataFrame, folder: str) -> DataFrame:
     """
     place = {"split": F.xxhash64("file_path", "split_start"), "id": F.monotonically_increasing_id()}
     stored = write_table(lines.withColumns(place), f"{folder}/lines")
-    splits = stored.groupBy("split", "file_path", "split_start").agg(F.count("*").alias("size"), F.max("id").alias("id"))
+    extent = F.count("*").alias("size"), F.max("id").alias("id")
+    splits = stored.groupBy("split", "file_path", "split_start").agg(*extent)
     last_line = F.sum("size").over(Window.partitionBy("file_path").orderBy("split_start"))
     shifts = splits.select("split", _file_id(F.col("file_path")), (last_line - F.col("id")).alias("shift"))
     shifted = attach_group_facts(stored, write_table(shifts, f"{folder}/splits"), ["split"])

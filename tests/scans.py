@@ -21,7 +21,8 @@ def rows_scanned(spark: SparkSession, *markers: str) -> Iterator[Counter]:
     yield counts
     for execution in range(before + 1, last_execution() + 1):
         values = {entry._1(): entry._2() for entry in listed.asJava(store.executionMetrics(execution).toSeq())}
-        for node in listed.asJava(store.planGraph(execution).allNodes()):
-            if node.name().startswith("Scan ") and (mentioned := [marker for marker in markers if marker in node.desc()]):
-                (rows,) = (metric for metric in listed.asJava(node.metrics()) if metric.name() == "number of output rows")
-                counts.update(dict.fromkeys(mentioned, int(values.get(rows.accumulatorId(), "0").replace(",", ""))))
+        scans = (node for node in listed.asJava(store.planGraph(execution).allNodes()) if "Scan " in node.name())
+        for scan in scans:
+            metrics = {metric.name(): metric.accumulatorId() for metric in listed.asJava(scan.metrics())}
+            rows = int(values.get(metrics.get("number of output rows"), "0").replace(",", ""))
+            counts.update({marker: rows for marker in markers if marker in scan.desc()})

@@ -1,12 +1,10 @@
 """A batch reads and writes about as much as it brings, however much is stored already."""
 
-from datetime import date
-
 import pytest
-from pyspark.sql import functions as F
 
 from patronage.plans import customer_tables
 from patronage.sources import feeds
+from patronage.sources.folders import write_table
 from patronage.sources.incremental import IncrementalTable, newest_batch_wins
 from patronage.streaming.bursts import PurchaseBursts
 from patronage.streaming.inactivity import InactivityAlerts
@@ -66,12 +64,13 @@ def test_scattered_keys_skip_the_pages_between_them_in_a_full_copy(spark, tmp_pa
 
 
 def test_a_run_reads_the_feed_twice_whatever_its_batches_and_rewrites_no_table(spark, tmp_path):
-    updates_of(spark, [update(month, str(date(2024, month, 5))) for month in range(1, 5)]).write.parquet(f"{tmp_path}/feed")
-    feed = spark.read.parquet(f"{tmp_path}/feed")
-    extra = feed.withColumn("marker", F.col("_metadata.file_size")).filter("marker > 0").drop("marker")
-    with rows_scanned(spark, "file_size") as scanned:
-        customer_tables.merge_customer_updates(export_of(spark, customer_id=[1]), extra, str(tmp_path))
-        customer_tables.update_segment_history(extra, str(tmp_path))
+    session = spark.newSession()
+    session.conf.set("spark.sql.maxMetadataStringLength", "10000")
+    monthly = [update(month, f"2024-0{month}-05") for month in range(1, 5)]
+    feed = write_table(updates_of(session, monthly), str(tmp_path / "arriving"))
+    with rows_scanned(session, "/arriving") as scanned:
+        customer_tables.merge_customer_updates(export_of(session, customer_id=[1]), feed, str(tmp_path))
+        customer_tables.update_segment_history(feed, str(tmp_path))
     assert scanned.total() == 2 * 2 * 4
     assert len(list(tmp_path.glob("history/*-changes-*"))) == 4 and not list(tmp_path.glob("*/*-full-*"))
 

@@ -73,7 +73,8 @@ def test_salted_join_spreads_the_pairs_of_a_key_whose_sides_are_both_small(spark
     session = spark.newSession()
     session.conf.set("spark.sql.shuffle.partitions", "16")
     session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
-    left, right = (session.range(n).selectExpr("int(id < 0) AS key", f"id AS {name}") for n, name in ((200, "x"), (100_000, "y")))
+    left = session.range(200).selectExpr("int(id < 0) AS key", "id AS x")
+    right = session.range(100_000).selectExpr("int(id < 0) AS key", "id AS y")
     tasks = salted_join(left, right, ["key"]).groupBy(F.spark_partition_id()).agg(F.count("*"), F.expr("sum(x * y)"))
     _, pairs, products = zip(*tasks.collect(), strict=True)
     assert sum(pairs) == 20_000_000 > 3 * max(pairs) and sum(products) == sum(range(200)) * sum(range(100_000))
@@ -83,8 +84,9 @@ def test_salted_join_spreads_the_pairs_of_a_key_whose_sides_are_both_small(spark
 def test_salted_join_splits_every_hot_key_however_many_there_are(spark, max_broadcast_bytes):
     rows = spark.range(1200 * 60).selectExpr("id % 1200 AS key", "id AS x")
     joined = salted_join(rows, spark.range(1300).toDF("key"), ["key"], 1, max_broadcast_bytes)
-    keys = joined.withColumn("task", F.spark_partition_id()).groupBy("key").agg(F.count("*"), F.count_distinct("task") > 1)
-    assert sorted(keys.collect()) == [(key, 60, True) for key in range(1200)]
+    keys = joined.withColumn("task", F.spark_partition_id()).groupBy("key")
+    spread = keys.agg(F.count("*"), F.count_distinct("task") > 1)
+    assert sorted(spread.collect()) == [(key, 60, True) for key in range(1200)]
 
 
 def test_facts_are_broadcast_only_when_measured_as_small(spark):

@@ -233,7 +233,7 @@ def test_country_anomaly_flags(gives):
             (5, 5, "A", 2 + 2 * sqrt(6), 90 - sqrt(600), "NORMAL", SUSPICIOUS),
             (6, 6, None, None, None, SUSPICIOUS, ZERO_SPEND),
         ],
-        rfm_customers=[*(customer(number, 1) for number in range(5)), customer(5, 7, 40.0), customer(6, 100, 0.0, None)],
+        rfm_customers=[*(customer(n, 1) for n in range(5)), customer(5, 7, 40.0), customer(6, 100, 0.0, None)],
     )
 
 
@@ -327,7 +327,10 @@ def test_cohort_retention(gives):
 
 
 def test_overdue_customers(gives):
-    gives("customer_id bigint, purchase_days int, median_gap double, longest_gap int, recency int", [(1, 3, 30.0, 50, 486)])
+    gives(
+        "customer_id bigint, purchase_days int, median_gap double, longest_gap int, recency int",
+        [(1, 3, 30.0, 50, 486)],
+    )
 
 
 def test_daily_activity_windows(gives):
