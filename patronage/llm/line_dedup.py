@@ -9,9 +9,11 @@ A line needs only one earlier match. So equal lines are collapsed first, and the
 against its earliest member. Those that this settles are never joined with each other.
 """
 
+import math
 from dataclasses import dataclass
 from fractions import Fraction
 from functools import reduce
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -20,13 +22,13 @@ from patronage.llm.staging import KeyFilter, Stage, fetched, kept, staging, vers
 
 THRESHOLD = 0.8
 
-# Naming a-z first is redundant, but spares most characters the lookup of their Unicode category.
-WORD = r"[a-z\p{L}\p{M}\p{N}]+"
-
-_RARITY_BUCKETS = 1 << 19
+_WORD_CHARACTERS = r"\p{L}\p{M}\p{N}"
+_RARITY_BITS = 18
 _BAND_RATIO = 1.6
 _WIDE_BITMAP_FROM = 64
-_QUARTERS = ("parity_0", "parity_1", "parity_2")
+# Marks that cut a line's sorted word hashes into quarters of the vocabulary.
+_FENCES = (-(1 << 62), 0, 1 << 62)
+_QUARTERS = ("parity_1", "parity_2", "parity_3")
 _LINE = ("doc_id", "place")
 _TRAITS = (*_LINE, "size", "parity", *_QUARTERS)
 
@@ -65,7 +67,7 @@ def dedup_lines(docs: DataFrame, threshold: float = THRESHOLD, waves: int = 4, f
 def drop_repeated_lines(docs: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
     """The documents' own columns after :func:`dedup_lines`, without the documents that lost all their words."""
     packed = docs.select("doc_id", "text", F.struct("*").alias("row"))
-    emptied = (F.col("lines_removed") > 0) & ~F.col("text").rlike(WORD)
+    emptied = (F.col("lines_removed") > 0) & ~F.col("text").rlike(f"[{_WORD_CHARACTERS}]")
     survivors = dedup_lines(packed, threshold).filter(~emptied)
     return survivors.select(F.col("row").withField("text", F.col("text")).alias("row")).select("row.*")
 
@@ -116,16 +118,17 @@ class _Bounds:
 
 
 def _lines(docs: DataFrame) -> DataFrame:
-    """Each line's word hashes, a hash of them all, and two small sketches that similar lines tend to share."""
+    """Each line's word hashes in order, their number, and a hash of them all."""
     identified = docs.select(F.col("doc_id").cast("long"), version().cast("long").alias("version"), "text")
     numbered = identified.dropna(subset="doc_id").select(
         "doc_id", "version", F.posexplode(F.split("text", "\n")).alias("number", "line")
     )
-    words = F.regexp_extract_all(F.lower("line"), F.lit(WORD), 0)
-    tokens = F.sort_array(F.array_distinct(F.transform(words, lambda word: F.xxhash64(word))))
-    lines = numbered.select("doc_id", (F.shiftleft("version", 32) + F.col("number")).alias("place"), tokens.alias("tokens"))
-    sketches = F.array(*(F.xxhash64(F.slice("tokens", start, 3)) for start in (1, -3)))
-    return lines.withColumns({"size": F.size("tokens"), "set_key": F.xxhash64("tokens"), "sketches": sketches})
+    # Splitting at spaces is much faster than matching every word. Naming a-z spares most characters a Unicode lookup.
+    words = F.split(F.regexp_replace(F.lower("line"), f"[^ a-z{_WORD_CHARACTERS}]++ ?", " "), " ")
+    hashes = F.array_distinct(F.transform(words, lambda word: F.xxhash64(word)))
+    tokens = F.sort_array(F.array_remove(hashes, F.xxhash64(F.lit("")))).alias("tokens")
+    lines = numbered.select("doc_id", (F.shiftleft("version", 32) + F.col("number")).alias("place"), tokens)
+    return lines.withColumns({"size": F.size("tokens"), "set_key": F.xxhash64("tokens")})
 
 
 def _rarity(lines: DataFrame) -> Column:
@@ -136,48 +139,65 @@ def _rarity(lines: DataFrame) -> Column:
     """
     tokens = lines.select(F.explode("tokens").alias("token"))
     counts = tokens.groupBy(_bucket(F.col("token")).alias("bucket")).count()
-    levels = bytearray(_RARITY_BUCKETS)
-    for level, buckets in counts.groupBy(F.floor(F.log2("count") * 2.5)).agg(F.collect_list("bucket")).collect():
-        for bucket in buckets:
-            levels[bucket] = level
+    entry = F.col("bucket") * 128 + F.floor(F.log2("count") * 2.5)
+    levels = bytearray(1 << _RARITY_BITS)
+    for _, entries in counts.groupBy(F.shiftright("bucket", 6)).agg(F.collect_list(entry)).collect():
+        for bucket, level in (divmod(each, 128) for each in entries):
+            levels[bucket - 1] = level
     return F.lit(levels)
 
 
 def _bucket(token: Column) -> Column:
-    return token.bitwiseAND(_RARITY_BUCKETS - 1).cast("int")
+    """A word's place in the table of rarities, from 1."""
+    return F.shiftrightunsigned(token, 64 - _RARITY_BITS).cast("int") + 1
 
 
 def _distinct_sets(lines: DataFrame, rarity: Column, bounds: _Bounds) -> DataFrame:
-    """The earliest line with each set of words, with its prefix and bitmaps, and how many lines have that set."""
+    """The earliest line with each set of words, with its prefix, bitmaps and sketches, and how many lines have it."""
 
     def rank(token: Column) -> Column:
-        level = F.ascii(F.substring(rarity, _bucket(token) + 1, 1).cast("string")).cast("long")
-        return F.shiftleft(level, 56).bitwiseOR(F.shiftrightunsigned(token, 24))
+        level = F.ascii(F.substring(rarity, _bucket(token), 1).cast("string")).cast("long")
+        return F.shiftleft(level, 40).bitwiseOR(F.shiftrightunsigned(token, 24))
 
     prefix = F.slice(F.sort_array(F.transform("tokens", rank)), 1, bounds.prefix_length(F.col("size")))
-    wide = F.col("size") >= _WIDE_BITMAP_FROM
-    bitmaps = {name: F.when(wide, _parity(quarter)) for quarter, name in enumerate(_QUARTERS)}
-    described = lines.withColumns({"prefix": prefix, "parity": _parity(), **bitmaps})
+    described = _with_summaries(lines.withColumn("prefix", prefix))
     first = F.min(F.struct(*_TRAITS, "prefix", "sketches")).alias("first")
     return described.groupBy("set_key").agg(first, F.count("*").alias("copies")).select("set_key", "copies", "first.*")
 
 
-def _parity(quarter: int | None = None) -> Column:
-    """64 bits of which each word flips one: any word, or only those in a quarter of the vocabulary."""
+def _with_summaries(lines: DataFrame) -> DataFrame:
+    """Add what stands in for a line's words in the joins.
+
+    Each word flips one of the 64 bits of ``parity``. Long lines also get such bits for three of the four quarters of
+    the vocabulary. The ``sketches`` hash three neighbouring words each, so similar lines tend to share some.
+    """
+    fences = [F.lit(fence).cast("long") for fence in _FENCES]
+    fenced = lines.withColumn("fenced", F.sort_array(F.concat("tokens", F.array(*fences))))
+    inner_edges = (F.array_position("fenced", fence).cast("int") for fence in fences)
+    cut = fenced.withColumn("edges", F.array(F.lit(1), *inner_edges, F.size("fenced") + 1))
+    edges = [F.col("edges")[number] for number in range(len(fences) + 2)]
 
     def flipped(bits: Column, token: Column) -> Column:
-        bit = F.call_function("shiftleft", F.lit(1).cast("long"), token.bitwiseAND(63).cast("int"))
-        if quarter is None:
-            return bits.bitwiseXOR(bit)
-        return F.when(token.bitwiseAND(3 << 6) == quarter << 6, bits.bitwiseXOR(bit)).otherwise(bits)
+        return bits.bitwiseXOR(F.call_function("shiftleft", F.lit(1).cast("long"), F.hash(token)))
+
+    quarters = (F.slice("fenced", start, end - start) for start, end in pairwise(edges))
+    parities = F.array(*(F.aggregate(quarter, F.lit(0).cast("long"), flipped) for quarter in quarters))
+    starts = [edges[0], *(edge + 1 for edge in edges[1:-1]), edges[-1] - 3]
+    sketches = F.array(*(F.xxhash64(F.slice("fenced", start, 3)) for start in starts))
+    parts, wide = [F.col("parities")[number] for number in range(4)], F.col("size") >= _WIDE_BITMAP_FROM
+    return cut.withColumns({"parities": parities, "sketches": sketches}).withColumns(
+        {"parity": _exclusive_or(parts), **{name: F.when(wide, part) for name, part in zip(_QUARTERS, parts)}}
+    )
 
-    return F.aggregate("tokens", F.lit(0).cast("long"), flipped)
+
+def _exclusive_or(bitmaps: list[Column]) -> Column:
+    return reduce(lambda so_far, bits: so_far.bitwiseXOR(bits), bitmaps)
 
 
 def _differing_bits() -> Column:
     """A lower bound of the words that only one of two lines has: from 256 bits if both are long, else from 64."""
     overall, *quarters = (F.col(name).bitwiseXOR(F.col(f"other_{name}")) for name in ("parity", *_QUARTERS))
-    last_quarter = reduce(lambda rest, quarter: rest.bitwiseXOR(quarter), quarters, overall)
+    last_quarter = _exclusive_or([overall, *quarters])
     return F.coalesce(sum(map(F.bit_count, quarters), F.bit_count(last_quarter)), F.bit_count(overall))
 
 
@@ -217,33 +237,37 @@ def _prefix_pairs(sets: DataFrame, settled: DataFrame, bounds: _Bounds, waves: i
     parts = []
     for wave in range(waves):
         in_wave = F.col("token") % waves == wave
-        longer, shorter = _as_longer(unsettled).filter(in_wave), _as_shorter(sets, bounds).filter(in_wave)
-        parts.append(stage(_filtered_join(longer, shorter, bounds)))
-    longer = _as_longer(done)
-    shorter = KeyFilter(longer, "token", "band").possible(_as_shorter(unsettled, bounds), "token", "band")
+        parts.append(stage(_filtered_join(_as_longer(unsettled, in_wave), _as_shorter(sets, in_wave, bounds), bounds)))
+    longer = _as_longer(done, F.lit(True))
+    shorter = KeyFilter(longer, "key").possible(_as_shorter(unsettled, F.lit(True), bounds), "key")
     parts.append(stage(_filtered_join(longer, shorter, bounds)))
     return stage(reduce(DataFrame.union, parts).join(settled, list(_LINE), "left_anti").distinct())
 
 
 def _band(size: Column) -> Column:
-    return F.floor(F.log(_BAND_RATIO, size)).cast("int")
+    return F.floor(F.log(size) / math.log(_BAND_RATIO)).cast("int")
+
+
+def _prefix_tokens(sets: DataFrame, wanted: Column) -> DataFrame:
+    """A row per wanted prefix word, with the ``rest``: how many of the line's words are not rarer than it."""
+    tokens = sets.select(*_TRAITS, F.posexplode("prefix").alias("position", "token")).filter(wanted)
+    return tokens.withColumn("rest", F.col("size") - F.col("position"))
 
 
-def _prefix_tokens(sets: DataFrame) -> DataFrame:
-    """A row per prefix word, with the ``rest``: how many of the line's words are not rarer than it."""
-    tokens = sets.select(*_TRAITS, F.posexplode("prefix").alias("position", "token"))
-    return tokens.withColumn("rest", F.col("size") - F.col("position")).drop("position")
+def _keyed(tokens: DataFrame) -> DataFrame:
+    """Word and band as one number, because Spark sorts a single integer key several times faster than two."""
+    return tokens.select(*_TRAITS, "rest", (F.shiftleft("token", 7) + F.col("band")).alias("key"))
 
 
-def _as_longer(sets: DataFrame) -> DataFrame:
-    return _prefix_tokens(sets).withColumn("band", _band(F.col("size")))
+def _as_longer(sets: DataFrame, wanted: Column) -> DataFrame:
+    return _keyed(_prefix_tokens(sets, wanted).withColumn("band", _band(F.col("size"))))
 
 
-def _as_shorter(sets: DataFrame, bounds: _Bounds) -> DataFrame:
+def _as_shorter(sets: DataFrame, wanted: Column, bounds: _Bounds) -> DataFrame:
     """The shorter prefix that suffices against lines at least as long, once per band of lengths they can have."""
     largest = bounds.largest_partner(F.col("size"), F.col("rest"))
-    tokens = _prefix_tokens(sets).filter(largest >= F.col("size"))
-    return tokens.withColumn("band", F.explode(F.sequence(_band(F.col("size")), _band(largest))))
+    tokens = _prefix_tokens(sets, wanted).filter(largest >= F.col("size"))
+    return _keyed(tokens.withColumn("band", F.explode(F.sequence(_band(F.col("size")), _band(largest)))))
 
 
 def _filtered_join(longer: DataFrame, shorter: DataFrame, bounds: _Bounds) -> DataFrame:
@@ -251,7 +275,7 @@ def _filtered_join(longer: DataFrame, shorter: DataFrame, bounds: _Bounds) -> Da
     in_roles = (size > other_size) | ((size == other_size) & _after_other())
     # At the rarest word that two lines share, they can share no more than either has left.
     positional = bounds.reached(F.least("rest", "other_rest"), size, other_size)
-    meetings = longer.join(_as_other(shorter, "token", "band").hint("merge"), ["token", "band"])
+    meetings = longer.join(_as_other(shorter, "key").hint("merge"), "key")
     pairs = meetings.filter(in_roles & positional & bounds.plausible())
     names = [*_LINE, "other_doc_id", "other_place"]
     swapped = zip(names, names[2:] + names[:2])
