@@ -6,7 +6,7 @@ condition discard nearly all chance meetings, and the Jaccard similarity of the
 "Efficient Similarity Joins for Near Duplicate Detection" (2008), and Sandes et al., "Bitmap Filter" (2020).
 
 A line needs only one earlier match. So equal lines are collapsed first, and the lines of a large family are tried
-against its earliest member. Those that this settles are never joined with each other.
+against a few early members. Those that this settles are never joined with each other.
 """
 
 import math
@@ -25,6 +25,7 @@ THRESHOLD = 0.8
 _WORD_CHARACTERS = r"\p{L}\p{M}\p{N}"
 _RARITY_BITS = 18
 _BAND_RATIO = 1.6
+_BRANCHES = 3
 _WIDE_BITMAP_FROM = 64
 # Marks that cut a line's sorted word hashes into quarters of the vocabulary.
 _FENCES = (-(1 << 62), 0, 1 << 62)
@@ -217,12 +218,19 @@ def _repeats(lines: DataFrame, sets: DataFrame) -> DataFrame:
 
 
 def _family_pairs(sets: DataFrame, bounds: _Bounds, family_size: int, stage: Stage) -> DataFrame:
-    """Where many lines share a sketch, each of them paired with the earliest."""
-    members = sets.select(*_TRAITS, F.explode("sketches").alias("sketch"))
-    families = stage(members.groupBy("sketch").count().filter(F.col("count") >= family_size))
-    members = KeyFilter(families, "sketch").possible(members, "sketch")
-    eldest = stage(members.groupBy("sketch").agg(F.min(F.struct(*_TRAITS)).alias("first")).select("sketch", "first.*"))
-    pairs = members.join(_as_other(eldest, "sketch"), "sketch").filter(_after_other() & bounds.plausible())
+    """Each line paired with the elders that share a sketch with it.
+
+    A family is many lines with the same first sketch. It is dealt into a few branches, and the earliest line of each
+    is an elder, so that one untypical member does not leave the family unsettled.
+    """
+    family, branch = F.col("sketches")[0].alias("family"), F.pmod("set_key", F.lit(_BRANCHES)).alias("branch")
+    families = stage(sets.groupBy(family).count().filter(F.col("count") >= family_size))
+    members = KeyFilter(families, "family").possible(sets, family)
+    elders = members.groupBy(family, branch).agg(F.min(F.struct(*_TRAITS, "sketches")).alias("elder"))
+    by_sketch = elders.select("branch", "elder", F.explode("elder.sketches").alias("sketch")).groupBy("sketch", "branch")
+    elders = stage(by_sketch.agg(F.min("elder").alias("elder")).select("sketch", "elder.*").drop("sketches"))
+    sketched = sets.select(*_TRAITS, F.explode("sketches").alias("sketch"))
+    pairs = fetched(_as_other(elders, "sketch"), sketched, "sketch").filter(_after_other() & bounds.plausible())
     return pairs.select(*_LINE, "other_doc_id", "other_place").distinct()
 
 
