@@ -2,23 +2,31 @@
 
 import io
 import math
-from collections.abc import Iterable, Sequence
-from contextlib import redirect_stdout
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import contextmanager, redirect_stdout
 from pathlib import Path
 
 import duckdb
 import pandas as pd
 from pyspark.sql import DataFrame
 
+# The types that DuckDB names differently from Spark.
+_SPARK_TYPES = {"integer": "int", "varchar": "string", "varchar[]": "array<string>", "timestamp": "timestamp_ntz"}
 
-def run_sql(statement: str, data_dir: str) -> tuple[list[str], list[tuple]]:
-    """The column names and rows of a DuckDB statement over the tables in a folder."""
+
+@contextmanager
+def _relation(statement: str, data_dir: str) -> Iterator[duckdb.DuckDBPyRelation]:
     with duckdb.connect() as connection:
         for path in Path(data_dir).glob("*.parquet"):
             if path.stem in statement:
                 files = path / "*.parquet" if path.is_dir() else path
                 connection.execute(f"CREATE VIEW {path.stem} AS FROM read_parquet('{files}')")
-        result = connection.sql(statement)
+        yield connection.sql(statement)
+
+
+def run_sql(statement: str, data_dir: str) -> tuple[list[str], list[tuple]]:
+    """The column names and rows of a DuckDB statement over the tables in a folder."""
+    with _relation(statement, data_dir) as result:
         return result.columns, result.fetchall()
 
 
@@ -51,9 +59,11 @@ def assert_same_rows(actual: Iterable[Sequence], expected: Iterable[Sequence], o
 
 
 def assert_matches_sql(result: DataFrame, statement: str, data_dir: str) -> None:
-    """The result has the statement's columns and rows, and its order if the statement ends by ordering."""
-    columns, rows = run_sql(statement, data_dir)
-    assert result.columns == columns
+    """The result has the statement's columns, types and rows, and its order if the statement ends by ordering."""
+    with _relation(statement, data_dir) as expected:
+        types = (_SPARK_TYPES.get(name, name) for name in map(str.lower, map(str, expected.types)))
+        assert result.dtypes == list(zip(expected.columns, types, strict=True))
+        rows = expected.fetchall()
     assert_same_rows(result.collect(), rows, ordered="ORDER BY" in statement.rpartition(")")[2])
 
 
