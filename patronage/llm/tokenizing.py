@@ -1,6 +1,7 @@
 """Token ids of many texts at once, exactly as a ``tokenizers`` file defines them."""
 
 import os
+import re
 from collections.abc import Sequence
 from functools import lru_cache
 from itertools import chain
@@ -16,8 +17,9 @@ DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 
 # The first bytes of all white space characters beyond ASCII, in UTF-8.
 _WIDE_SPACE_LEADS = (0xC2, 0xE1, 0xE2, 0xE3)
-_MAX_REMEMBERED_BYTES = 8 << 20
-_WORDS_PER_CALL = 20_000
+_MAX_REMEMBERED_BYTES = 12 << 20
+_WORDS_PER_LINE = 200
+_TEXTS_PER_CALL = 100
 
 
 def default_tokenizer_file() -> str:
@@ -28,6 +30,8 @@ def default_tokenizer_file() -> str:
 @lru_cache(maxsize=1)
 def encoder_for(definition: str) -> "Encoder":
     """This process's encoder for the content of a tokenizer file, so that its memory outlasts a task."""
+    # Spark already runs a task on every core.
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     return Encoder(Tokenizer.from_str(definition))
 
 
@@ -48,10 +52,13 @@ class Encoder:
             and isinstance(splitter, ByteLevel)
             and splitter.use_regex
             and not splitter.add_prefix_space
-            and not any(token.lstrip or token.rstrip or " " in token.content for token in added)
+            and all(tokenizer.token_to_id(byte) is not None for byte in ByteLevel.alphabet())
+            and all(re.fullmatch("[!-~]+", token.content) and not (token.lstrip or token.rstrip) for token in added)
         )
         self._starts_word = np.arange(256) > ord(" ")
         self._starts_word[[*_WIDE_SPACE_LEADS, *(token.content.encode()[0] for token in added)]] = False
+        # A byte-level vocabulary writes each byte as one character.
+        self._token_bytes = np.array([len(tokenizer.id_to_token(i) or "") for i in range(tokenizer.get_vocab_size())])
         self._words = pa.array([], pa.binary())
         self._ids, self._sizes = np.empty(0, np.uint32), np.empty(0, np.int64)
 
@@ -68,25 +75,34 @@ class Encoder:
         return ids, offsets_of(sizes)[text_offsets]
 
     def _split(self, texts: Sequence[str]) -> tuple[pa.Array, np.ndarray]:
-        encoded = [text.encode() for text in texts]
-        content = np.frombuffer(b"".join(encoded), np.uint8)
-        text_edges = offsets_of(np.array([len(text) for text in encoded], np.int64))
-        is_edge = np.zeros(len(content) + 1, bool)
-        is_edge[:-2] = (content[:-1] == ord(" ")) & self._starts_word.take(content[1:])
+        content, text_edges = _joined([text.encode() for text in texts])
+        is_edge = self._is_word_edge(content)
         is_edge[text_edges] = True
         edges = np.flatnonzero(is_edge)
         return binary_rows(content, edges), np.searchsorted(edges, text_edges)
 
+    def _is_word_edge(self, content: np.ndarray) -> np.ndarray:
+        is_edge = np.zeros(len(content) + 1, bool)
+        is_edge[:-2] = (content[:-1] == ord(" ")) & self._starts_word.take(content[1:])
+        return is_edge
+
     def _numbered(self, words: pa.Array) -> np.ndarray:
         """Each word's number among the remembered ones, after encoding those that are new."""
         known = len(self._words)
         numbered = pa.concat_arrays([self._words, words]).dictionary_encode()
         self._words = numbered.dictionary
-        new = self._words[known:].cast(pa.string())
-        parts = [self._encoded(new[at : at + _WORDS_PER_CALL].to_pylist()) for at in range(0, len(new), _WORDS_PER_CALL)]
-        self._ids, self._sizes = map(np.concatenate, zip((self._ids, self._sizes), *parts))
+        ids, sizes = self._encoded_words(self._words[known:].to_pylist())
+        self._ids, self._sizes = np.concatenate([self._ids, ids]), np.concatenate([self._sizes, sizes])
         return numbered.indices.to_numpy()[known:]
 
+    def _encoded_words(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        """Encode words in lines, which costs far less than one by one, and tell their ids apart by counting bytes."""
+        content, word_edges = _joined(words)
+        breaks = ~self._is_word_edge(content)[word_edges]
+        breaks[::_WORDS_PER_LINE] = True
+        ids, _ = self._encoded(binary_rows(content, word_edges[breaks]).cast(pa.string()).to_pylist())
+        return ids, np.diff(np.searchsorted(offsets_of(self._token_bytes[ids]), word_edges))
+
     def _forget_rare_words(self) -> None:
         """Once memory is full, keep the half that was met first, which holds the common words."""
         while self._words.nbytes > _MAX_REMEMBERED_BYTES:
@@ -95,5 +111,10 @@ class Encoder:
             self._ids = self._ids[: self._sizes.sum()]
 
     def _encoded(self, texts: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
-        ids = [encoding.ids for encoding in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        calls = (texts[start : start + _TEXTS_PER_CALL] for start in range(0, len(texts), _TEXTS_PER_CALL))
+        ids = [each.ids for call in calls for each in self._tokenizer.encode_batch_fast(call, add_special_tokens=False)]
         return np.fromiter(chain.from_iterable(ids), np.uint32), np.fromiter(map(len, ids), np.int64)
+
+
+def _joined(pieces: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    return np.frombuffer(b"".join(pieces), np.uint8), offsets_of(np.fromiter(map(len, pieces), np.int64))
