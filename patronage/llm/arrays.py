@@ -69,6 +69,20 @@ def whole_groups(batches: Iterable[pa.RecordBatch], *keys: str) -> Iterator[pa.R
     yield from unfinished
 
 
+def pools(batches: Iterable[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
+    """Recut batches to ``size`` rows each. The last takes in the remainder, so that no small one is left over."""
+    waiting, rows = [], 0
+    for batch in batches:
+        waiting.append(batch)
+        rows += batch.num_rows
+        if rows >= 2 * size:
+            joined, rows = pa.concat_batches(waiting), size + rows % size
+            yield from (joined.slice(start, size) for start in range(0, joined.num_rows - rows, size))
+            waiting = [joined[-rows:]]
+    if rows:
+        yield pa.concat_batches(waiting)
+
+
 def binary_rows(values: np.ndarray, offsets: np.ndarray | None = None) -> pa.Array:
     """The bytes of each row of a matrix, or of each group of a flat array, as one binary value."""
     if offsets is None:

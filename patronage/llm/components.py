@@ -1,10 +1,18 @@
 """Connected components, of a graph that fits in a task and of one that does not."""
 
+import math
+from collections.abc import Iterator
+
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from patronage.llm.arrays import pools
 from patronage.llm.staging import Stage
+from patronage.llm.tasks import map_batches
+
+EDGES_PER_TASK = 500_000
 
 
 class Forest:
@@ -26,33 +34,39 @@ class Forest:
         """For each row, the smallest node it is connected to."""
         return self._names[self._roots[self._numbers]]
 
-    def edges(self) -> tuple[np.ndarray, np.ndarray]:
-        """Each node that is connected to a smaller one, and the smallest of those."""
-        moved = self._roots != np.arange(len(self._roots))
-        return self._names[moved], self._names[self._roots[moved]]
+    def stars(self) -> np.ndarray:
+        """Two rows: each node once, and the smallest node it is connected to."""
+        return np.stack([self._names, self._names[self._roots]])
 
 
-def components(edges: DataFrame, stage: Stage) -> DataFrame:
-    """Each ``node`` that has an edge, with the smallest node of its component as ``root``.
+def components(edges: DataFrame, stage: Stage, edges_per_task: int = EDGES_PER_TASK) -> DataFrame:
+    """For a stored table of two columns: each ``node`` in it, with the smallest node of its component as ``root``.
 
-    The edges are two columns, each from a larger node to a smaller. They are rewired until every component is a
-    star, which takes a number of passes polylogarithmic in its size. See Kiveris et al., "Connected Components in
-    MapReduce and Beyond" (2014). A hub's neighbours are aggregated and joined, never gathered.
+    In each pass every task first turns its own share of the edges into stars. While stars of different tasks still
+    touch, they are rewired towards their smallest nodes, which takes a number of passes polylogarithmic in the size
+    of a component. See Kiveris et al., "Connected Components in MapReduce and Beyond" (2014).
     """
-    edges = stage(edges.toDF("node", "root").distinct())
-    while not _all_stars(edges):
-        # Large star: a node's larger neighbours move to its smallest neighbour.
-        smallest = stage(edges.groupBy("node").agg(F.min("root")).toDF("root", "smallest"))
-        raised = stage(edges.join(smallest, "root", "left").select("node", F.coalesce("smallest", "root").alias("root")))
-        # Small star: so do the node itself and its smaller neighbours.
-        smallest = stage(raised.groupBy("node").agg(F.min("root").alias("smallest")))
-        others = raised.join(smallest, "node").select("root", "smallest").filter(F.col("root") != F.col("smallest"))
-        edges = stage(smallest.union(others).toDF("node", "root").distinct())
-    return edges.union(edges.select("root", "root").distinct())
-
-
-def _all_stars(edges: DataFrame) -> bool:
-    """Whether no node has two roots and no root has a root."""
-    ends = edges.select("node", F.lit(1).alias("upward")).union(edges.select("root", F.lit(0)))
-    degrees = ends.groupBy("node").agg(F.sum("upward").alias("upward"), F.count("*").alias("degree"))
-    return degrees.filter((F.col("upward") > 0) & (F.col("degree") > 1)).count() == 0
+    while True:
+        stars = stage(_local_stars(edges, edges_per_task))
+        roots = stage(stars.groupBy("node").agg(F.min("root").alias("root"), F.max("root").alias("other_root")))
+        if not roots.filter(F.col("root") != F.col("other_root")).count():
+            return roots.drop("other_root")
+        edges = stage(_rewired(stars, roots.drop("other_root"), stage))
+
+
+def _local_stars(edges: DataFrame, edges_per_task: int) -> DataFrame:
+    def contract(batches: Iterator[pa.RecordBatch]):
+        for pool in pools(batches, edges_per_task):
+            forest = Forest(np.concatenate(pool.columns))
+            forest.link(*np.arange(2 * pool.num_rows).reshape(2, -1))
+            yield forest.stars()
+
+    tasks = max(math.ceil(edges.count() / edges_per_task), 1)
+    return map_batches(edges.coalesce(tasks), contract, "node bigint, root bigint")
+
+
+def _rewired(stars: DataFrame, roots: DataFrame, stage: Stage) -> DataFrame:
+    """A large-star and a small-star step. A hub's neighbours are aggregated and joined, never gathered."""
+    raised = stage(stars.join(roots.toDF("root", "grandparent"), "root").select("node", "grandparent"))
+    smallest = stage(raised.groupBy("node").agg(F.min("grandparent").alias("smallest")))
+    return smallest.union(raised.join(smallest, "node").select("grandparent", "smallest")).distinct()

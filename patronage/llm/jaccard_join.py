@@ -76,7 +76,7 @@ def _classified(docs: DataFrame, settings: JoinSettings) -> DataFrame:
         earliest = F.min(F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", "version")).alias("first")
         described = F.count("*").alias("copies"), *(F.first(name).alias(name) for name in ("shingles", "signature"))
         contents = stage(sketches.groupBy("content").agg(earliest, *described))
-        neighbourhoods = components(_likely_edges(contents, settings, stage), stage).toDF("content", "group")
+        neighbourhoods = components(stage(_likely_edges(contents, settings, stage)), stage).toDF("content", "group")
         links = stage(_verified_links(_with_texts(neighbourhoods, contents, rows, settings, stage), settings))
         classes = components(links.select("content", "root").filter(F.col("content") != F.col("root")), stage)
 
@@ -157,7 +157,8 @@ def _likely_edges(contents: DataFrame, settings: JoinSettings, stage: Stage) ->
                 for number, values in enumerate(bands):
                     pairs = pairs.compress((values[pairs[0]] != values[pairs[1]]) | (band[pairs[0]] <= number), axis=1)
                 forest.link(*pruner.survivors(signatures, pairs))
-            yield forest.edges()
+            stars = forest.stars()
+            yield stars[:, stars[0] != stars[1]]
 
     return map_batches(_tiled(members), connect, "content bigint, root bigint")
 

@@ -16,7 +16,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from patronage.llm.arrays import binary_rows, offsets_of, owners_of, ranges
+from patronage.llm.arrays import binary_rows, offsets_of, owners_of, pools, ranges
 from patronage.llm.staging import unused_name
 from patronage.llm.tasks import map_batches
 from patronage.llm.tokenizing import Encoder, default_tokenizer_file, encoder_for
@@ -97,7 +97,7 @@ def place_pieces(pieces: DataFrame, limits: Limits, pool_pieces: int = POOL_PIEC
 
     def place(batches: Iterator[pa.RecordBatch]):
         first_id = TaskContext.get().partitionId() << 36
-        for pool in _pools(batches, pool_pieces):
+        for pool in pools(batches, pool_pieces):
             demands = np.column_stack([pool["length"], np.ones(pool.num_rows, np.int64), pool["loss_tokens"]])
             sequences, offsets = dot_product_packing(demands, np.array(astuple(limits)))
             yield [*pool.columns, first_id + sequences, offsets]
@@ -165,15 +165,3 @@ def _cuts(prompt_sizes: np.ndarray, sizes: np.ndarray, limits: Limits) -> tuple[
         return np.minimum(start, sizes[owners])
 
     return owners, start_of(numbers), start_of(numbers + 1) - start_of(numbers)
-
-
-def _pools(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
-    """Batches of ``size`` rows. The last takes in the remainder, since a small pool packs badly."""
-    waiting = []
-    for batch in batches:
-        rest = pa.concat_batches([*waiting, batch])
-        while rest.num_rows >= 2 * size:
-            yield rest.slice(0, size)
-            rest = rest.slice(size)
-        waiting = [rest]
-    yield from waiting

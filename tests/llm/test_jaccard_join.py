@@ -102,8 +102,9 @@ def test_a_forest_joins_the_rows_of_one_node():
     assert forest.roots().tolist() == [-2, -2, -2, -2, 7]
 
 
-def test_components_of_a_path_and_of_a_hub(spark):
+@pytest.mark.parametrize("edges_per_task", [1, 7, 1000])
+def test_components_of_a_path_and_of_a_hub(spark, edges_per_task):
     edges = [(node + 1, node) for node in range(12)] + [(999, node) for node in range(100, 200)]
     with staging(spark, "test") as stage:
-        roots = dict(components(literal_table(spark, edges, "node bigint, root bigint"), stage).collect())
+        roots = dict(components(literal_table(spark, edges, "one bigint, other bigint"), stage, edges_per_task).collect())
     assert roots == dict.fromkeys(range(13), 0) | dict.fromkeys([*range(100, 200), 999], 100)
