@@ -10,6 +10,7 @@ against a few early members. Those that this settles are never joined with each
 """
 
 import math
+import string
 from dataclasses import dataclass
 from fractions import Fraction
 from functools import reduce
@@ -23,6 +24,8 @@ from patronage.llm.staging import KeyFilter, Stage, fetched, kept, staging, vers
 THRESHOLD = 0.8
 
 _WORD_CHARACTERS = r"\p{L}\p{M}\p{N}"
+# Listing the ASCII letters is redundant, but spares most characters the lookup of their Unicode category.
+_OTHER_SEPARATORS = f"[[^ {string.ascii_lowercase}]&&[^{_WORD_CHARACTERS}]][^{_WORD_CHARACTERS}]*+"
 _RARITY_BITS = 18
 _BAND_RATIO = 1.6
 _BRANCHES = 3
@@ -75,13 +78,15 @@ def drop_repeated_lines(docs: DataFrame, threshold: float = THRESHOLD) -> DataFr
 
 def later_matches(docs: DataFrame, threshold: float, waves: int, family_size: int) -> DataFrame:
     """A stored table of the ``line_numbers``, from 0, that each ``doc_id`` and ``version`` loses."""
-    bounds = _Bounds.of(threshold)
-    with staging(docs.sparkSession, "lines") as stage:
-        lines = stage(_lines(docs)).filter(F.col("size") > 0)
-        sets = stage(_distinct_sets(lines, _rarity(lines), bounds))
+    spark, lines, bounds = docs.sparkSession, _lines(docs), _Bounds.of(threshold)
+    with staging(spark, "lines") as stage:
+        with staging(spark, "words") as briefly:
+            worded = briefly(_summarised(_worded(lines))).filter(F.col("size") > 0)
+            sets = stage(_distinct_sets(worded, _rarity(worded), bounds))
+            repeats = stage(_repeats(worded, sets))
         settled = _verified(stage(_family_pairs(sets, bounds, family_size, stage)), lines, bounds, stage)
         joined = _verified(_prefix_pairs(sets, settled, bounds, waves, stage), lines, bounds, stage)
-        removed = _repeats(lines, sets).union(settled).union(joined)
+        removed = repeats.union(settled).union(joined)
         by_document = removed.groupBy("doc_id", F.shiftright("place", 32).cast("int").alias("version"))
         numbers = F.collect_list(F.col("place").bitwiseAND(0xFFFFFFFF).cast("int")).alias("line_numbers")
         return kept(by_document.agg(numbers), "removed-lines")
@@ -119,21 +124,23 @@ class _Bounds:
 
 
 def _lines(docs: DataFrame) -> DataFrame:
-    """Each line's word hashes in order, their number, and a hash of them all."""
+    """Each ``line`` with its ``doc_id`` and its ``place``, which holds the text's version above the line's number."""
     identified = docs.select(F.col("doc_id").cast("long"), version().cast("long").alias("version"), "text")
     numbered = identified.dropna(subset="doc_id").select(
         "doc_id", "version", F.posexplode(F.split("text", "\n")).alias("number", "line")
     )
-    # Splitting at spaces is much faster than matching every word. Naming a-z spares most characters a Unicode lookup.
-    words = F.split(F.regexp_replace(F.lower("line"), f"[^ a-z{_WORD_CHARACTERS}]++ ?", " "), " ")
-    hashes = F.array_distinct(F.transform(words, lambda word: F.xxhash64(word)))
-    tokens = F.sort_array(F.array_remove(hashes, F.xxhash64(F.lit("")))).alias("tokens")
-    lines = numbered.select("doc_id", (F.shiftleft("version", 32) + F.col("number")).alias("place"), tokens)
-    return lines.withColumns({"size": F.size("tokens"), "set_key": F.xxhash64("tokens")})
+    return numbered.select("doc_id", (F.shiftleft("version", 32) + F.col("number")).alias("place"), "line")
+
+
+def _worded(lines: DataFrame) -> DataFrame:
+    """The hashes of each line's distinct words, as ``tokens``."""
+    words = F.split(F.regexp_replace(F.lower("line"), _OTHER_SEPARATORS, " "), " ")
+    tokens = F.array_except(F.transform(words, lambda word: F.xxhash64(word)), F.array(F.xxhash64(F.lit(""))))
+    return lines.select(*_LINE, tokens.alias("tokens"))
 
 
 def _rarity(lines: DataFrame) -> Column:
-    """How many of all lines hold a word, on a log scale, as a constant with one byte per hash bucket.
+    """How many of all lines hold a word, on a log scale, as a constant with one entry per hash bucket.
 
     Any order of the words gives the same result as long as all lines use it, so buckets cost no exactness. Unlike
     the vocabulary, they have a fixed size.
@@ -144,30 +151,30 @@ def _rarity(lines: DataFrame) -> Column:
     levels = bytearray(1 << _RARITY_BITS)
     for _, entries in counts.groupBy(F.shiftright("bucket", 6)).agg(F.collect_list(entry)).collect():
         for bucket, level in (divmod(each, 128) for each in entries):
-            levels[bucket - 1] = level
-    return F.lit(levels)
+            levels[bucket] = level
+    return F.split(F.lit(" ".join(map(str, levels))), " ").cast("array<tinyint>")
 
 
 def _bucket(token: Column) -> Column:
-    """A word's place in the table of rarities, from 1."""
-    return F.shiftrightunsigned(token, 64 - _RARITY_BITS).cast("int") + 1
+    return F.shiftrightunsigned(token, 64 - _RARITY_BITS).cast("int")
 
 
 def _distinct_sets(lines: DataFrame, rarity: Column, bounds: _Bounds) -> DataFrame:
     """The earliest line with each set of words, with its prefix, bitmaps and sketches, and how many lines have it."""
 
     def rank(token: Column) -> Column:
-        level = F.ascii(F.substring(rarity, _bucket(token), 1).cast("string")).cast("long")
-        return F.shiftleft(level, 40).bitwiseOR(F.shiftrightunsigned(token, 24))
+        level = F.get(rarity, _bucket(token)).cast("long")
+        # No rank is null, and saying so lets Spark sort them as plain numbers.
+        return F.coalesce(F.shiftleft(level, 40).bitwiseOR(F.shiftrightunsigned(token, 24)), F.lit(0))
 
     prefix = F.slice(F.sort_array(F.transform("tokens", rank)), 1, bounds.prefix_length(F.col("size")))
-    described = _with_summaries(lines.withColumn("prefix", prefix))
+    described = lines.withColumn("prefix", prefix)
     first = F.min(F.struct(*_TRAITS, "prefix", "sketches")).alias("first")
     return described.groupBy("set_key").agg(first, F.count("*").alias("copies")).select("set_key", "copies", "first.*")
 
 
-def _with_summaries(lines: DataFrame) -> DataFrame:
-    """Add what stands in for a line's words in the joins.
+def _summarised(lines: DataFrame) -> DataFrame:
+    """Add each line's ``size``, a ``set_key`` for its words, and what stands in for them in the joins.
 
     Each word flips one of the 64 bits of ``parity``. Long lines also get such bits for three of the four quarters of
     the vocabulary. The ``sketches`` hash three neighbouring words each, so similar lines tend to share some.
@@ -186,9 +193,9 @@ def _with_summaries(lines: DataFrame) -> DataFrame:
     starts = [edges[0], *(edge + 1 for edge in edges[1:-1]), edges[-1] - 3]
     sketches = F.array(*(F.xxhash64(F.slice("fenced", start, 3)) for start in starts))
     parts, wide = [F.col("parities")[number] for number in range(4)], F.col("size") >= _WIDE_BITMAP_FROM
-    return cut.withColumns({"parities": parities, "sketches": sketches}).withColumns(
-        {"parity": _exclusive_or(parts), **{name: F.when(wide, part) for name, part in zip(_QUARTERS, parts)}}
-    )
+    summaries = {"size": F.size("tokens"), "set_key": F.xxhash64("fenced"), "parities": parities, "sketches": sketches}
+    bitmaps = {"parity": _exclusive_or(parts), **{name: F.when(wide, part) for name, part in zip(_QUARTERS, parts)}}
+    return cut.withColumns(summaries).withColumns(bitmaps).drop("fenced", "edges", "parities")
 
 
 def _exclusive_or(bitmaps: list[Column]) -> Column:
@@ -207,8 +214,7 @@ def _as_other(rows: DataFrame, *shared: str) -> DataFrame:
 
 
 def _after_other() -> Column:
-    same_document = F.col("doc_id") == F.col("other_doc_id")
-    return F.when(same_document, F.col("place") > F.col("other_place")).otherwise(F.col("doc_id") > F.col("other_doc_id"))
+    return F.expr("if(doc_id = other_doc_id, place > other_place, doc_id > other_doc_id)")
 
 
 def _repeats(lines: DataFrame, sets: DataFrame) -> DataFrame:
@@ -227,8 +233,9 @@ def _family_pairs(sets: DataFrame, bounds: _Bounds, family_size: int, stage: Sta
     families = stage(sets.groupBy(family).count().filter(F.col("count") >= family_size))
     members = KeyFilter(families, "family").possible(sets, family)
     elders = members.groupBy(family, branch).agg(F.min(F.struct(*_TRAITS, "sketches")).alias("elder"))
-    by_sketch = elders.select("branch", "elder", F.explode("elder.sketches").alias("sketch")).groupBy("sketch", "branch")
-    elders = stage(by_sketch.agg(F.min("elder").alias("elder")).select("sketch", "elder.*").drop("sketches"))
+    published = elders.select("branch", "elder", F.explode("elder.sketches").alias("sketch"))
+    by_sketch = published.groupBy("sketch", "branch").agg(F.min("elder").alias("elder"))
+    elders = stage(by_sketch.select("sketch", "elder.*").drop("sketches"))
     sketched = sets.select(*_TRAITS, F.explode("sketches").alias("sketch"))
     pairs = fetched(_as_other(elders, "sketch"), sketched, "sketch").filter(_after_other() & bounds.plausible())
     return pairs.select(*_LINE, "other_doc_id", "other_place").distinct()
@@ -294,7 +301,8 @@ def _filtered_join(longer: DataFrame, shorter: DataFrame, bounds: _Bounds) -> Da
 def _verified(pairs: DataFrame, lines: DataFrame, bounds: _Bounds, stage: Stage) -> DataFrame:
     """The later lines of the pairs that really are similar enough."""
     ends = pairs.select(*_LINE).union(pairs.select("other_doc_id", "other_place"))
-    words = stage(KeyFilter(ends, *_LINE).possible(lines.select(*_LINE, "tokens"), *_LINE).distinct())
+    words = stage(_worded(KeyFilter(ends, *_LINE).possible(lines, *_LINE).distinct()))
     both = pairs.join(words, list(_LINE)).join(_as_other(words), ["other_doc_id", "other_place"])
-    similar = bounds.reached(F.size(F.array_intersect("tokens", "other_tokens")), F.size("tokens"), F.size("other_tokens"))
+    overlap = F.size(F.array_intersect("tokens", "other_tokens"))
+    similar = bounds.reached(overlap, F.size("tokens"), F.size("other_tokens"))
     return stage(both.filter(similar).select(*_LINE).distinct())
