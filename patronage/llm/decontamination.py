@@ -23,7 +23,7 @@ from patronage.llm.arrays import bounded_slices, offsets_of, owners_of, ranges
 from patronage.llm.staging import Stage, kept, staging, version, with_findings
 from patronage.llm.tasks import map_batches
 from patronage.llm.wand import BlockMaxIndex
-from patronage.llm.words import BASE, Words, range_hashes, text_chunks
+from patronage.llm.words import BASE, Words, range_hashes, strings_of, text_chunks
 from patronage.sources.tables import literal_table
 
 # The customary BM25 constants: how fast repeats of a term saturate, and how far length is normalised.
@@ -66,8 +66,8 @@ def find_leaks(docs: DataFrame, items: DataFrame, rules: LeakRules = LeakRules()
 
 def mark_contaminated(docs: DataFrame, items: DataFrame, rules: LeakRules = LeakRules()) -> DataFrame:
     """Add ``contaminated`` and ``leaks``, the document's rows of :func:`find_leaks` by item, to every document."""
-    leak = F.struct("item_id", "score", "question_overlap", "answer_overlap")
-    lists = _leaks(docs, items, rules).groupBy("doc_id", "version").agg(F.sort_array(F.collect_list(leak)).alias("leaks"))
+    by_item = F.sort_array(F.collect_list(F.struct("item_id", "score", "question_overlap", "answer_overlap")))
+    lists = _leaks(docs, items, rules).groupBy("doc_id", "version").agg(by_item.alias("leaks"))
     marked, found = with_findings(docs, kept(lists, "contaminated"))
     leaks = F.coalesce(F.col(found)["leaks"], F.array())
     return marked.withColumns({"contaminated": F.isnotnull(found), "leaks": leaks}).drop(found)
@@ -108,7 +108,7 @@ def _worded(items: DataFrame) -> DataFrame:
     def split(batches: Iterator[pa.RecordBatch]):
         for batch in batches:
             for chunk, whole in text_chunks(batch["text"]):
-                words, questions = Words.of(whole), batch["question"][chunk].fill_null("").to_pylist()
+                words, questions = Words.of(whole), strings_of(batch["question"][chunk])
                 asked = Words.of(questions).counts if has_answers else words.counts - words.counts // 3
                 hashes = pa.ListArray.from_arrays(words.offsets.astype(np.int32), words.hashes.view(np.int64))
                 yield [batch["item"][chunk], batch["item_id"][chunk], hashes, asked]
@@ -122,7 +122,7 @@ def _postings(worded: DataFrame, rules: LeakRules, stage: Stage) -> DataFrame:
     A question and an answer that are each long enough to be evidence alone are cut into parts separately.
     """
     size, asked, position = F.col("size"), F.col("asked"), F.col("position")
-    tokens = worded.select("item", "asked", F.size("words").alias("size"), F.posexplode("words").alias("position", "term"))
+    tokens = worded.selectExpr("item", "asked", "size(words) AS size", "posexplode(words) AS (position, term)")
     cut = F.when(F.least(asked, size - asked) >= rules.min_words, asked).otherwise(size)
     start, length = F.when(position < cut, 0).otherwise(cut), F.when(position < cut, cut).otherwise(size - cut)
     part = start + F.floor((position - start) * F.ceil(length / rules.part_words) / length)
@@ -134,7 +134,8 @@ def _postings(worded: DataFrame, rules: LeakRules, stage: Stage) -> DataFrame:
     rarities = stage(counts.groupBy("term").agg(rarity.alias("rarity")))
     saturation = F.col("frequency") + K1 * (1 - B + B * F.col("length") / F.lit(mean_length))
     weight = F.col("rarity") * F.col("frequency") * (K1 + 1) / saturation
-    return counts.join(lengths, ["item", "part"]).join(rarities, "term").select("item", "part", "term", weight.alias("weight"))
+    described = counts.join(lengths, ["item", "part"]).join(rarities, "term")
+    return described.select("item", "part", "term", weight.alias("weight"))
 
 
 def _scanned(rows: DataFrame, shard: "_Shard", stage: Stage) -> DataFrame:
@@ -164,8 +165,9 @@ class _Shard:
         owners = pd.Index(items["item"].to_numpy()).get_indexer(postings["item"].to_numpy())
         parts, entries = np.unique(owners << 32 | postings["part"].to_numpy(), return_inverse=True)
         weights = postings["weight"].to_numpy()
+        shares = weights / np.bincount(entries, weights)[entries]
         self._item_of_part = parts >> 32
-        self._index = BlockMaxIndex(postings["term"].to_numpy(), entries, weights / np.bincount(entries, weights)[entries])
+        self._index = BlockMaxIndex(postings["term"].to_numpy(), entries, shares)
 
     def leaks_in(self, words: Words) -> Iterator[list]:
         """In portions: the text's number, the item's id, the score and both overlaps, for each verified passage."""

@@ -26,6 +26,7 @@ from patronage.llm.tasks import map_batches
 from patronage.llm.words import SHINGLE_WORDS, Words, range_hashes, text_chunks
 
 _PAIRS_AT_ONCE = 1 << 16
+_TILE_ORDER = ("group", "tile", "block")
 
 
 @dataclass(frozen=True)
@@ -123,15 +124,11 @@ def _tiled(members: DataFrame) -> DataFrame:
     return copied.withColumn("tile", tile).repartition(partitions, "group", "tile").sortWithinPartitions(*_TILE_ORDER)
 
 
-_TILE_ORDER = ("group", "tile", "block")
-
-
 def _tile_pairs(batch: pa.RecordBatch) -> Iterator[np.ndarray]:
     """In bounded portions, the pairs of rows that the batch's tiles stand for: across two blocks, or within one."""
     group, tile, block = (batch[name].to_numpy() for name in _TILE_ORDER)
-    tile_ends, block_ends = (
-        np.repeat(offsets[1:], np.diff(offsets)) for offsets in (run_offsets(group, tile), run_offsets(group, tile, block))
-    )
+    runs = run_offsets(group, tile), run_offsets(group, tile, block)
+    tile_ends, block_ends = (np.repeat(offsets[1:], np.diff(offsets)) for offsets in runs)
     rows = np.arange(batch.num_rows)
     starts = np.where(block == batch["other_block"].to_numpy(), rows + 1, block_ends)
     counts = tile_ends - starts
@@ -172,7 +169,8 @@ def _with_texts(
     sizes = stage(members.groupBy("group").agg(F.ceil(needed).alias("blocks")))
     texts = KeyFilter(members, "doc_id").possible(rows, "doc_id").distinct().toDF("text_id", "text_version", "text")
     own_text = F.equal_null("doc_id", "text_id") & (F.col("version") == F.col("text_version"))
-    return members.join(sizes, "group").join(texts, own_text).select("group", "blocks", "content", "copies", "signature", "text")
+    complete = members.join(sizes, "group").join(texts, own_text)
+    return complete.select("group", "blocks", "content", "copies", "signature", "text")
 
 
 def _verified_links(members: DataFrame, settings: JoinSettings) -> DataFrame:

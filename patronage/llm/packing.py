@@ -20,7 +20,7 @@ from patronage.llm.arrays import binary_rows, offsets_of, owners_of, pools, rang
 from patronage.llm.staging import unused_name
 from patronage.llm.tasks import map_batches
 from patronage.llm.tokenizing import Encoder, default_tokenizer_file, encoder_for
-from patronage.llm.words import text_chunks
+from patronage.llm.words import strings_of, text_chunks
 
 POOL_PIECES = 4096
 
@@ -73,7 +73,7 @@ def cut_pieces(
         encoder = encoder_for(shared.value)
         for batch in batches:
             for rows, texts in text_chunks(batch["text"], _CHUNK_BYTES):
-                prompts = batch["prompt"][rows].fill_null("").to_pylist()
+                prompts = strings_of(batch["prompt"][rows])
                 ids, prompt_sizes, sizes = _example_ids(encoder, prompts, texts, end_id)
                 owners, starts, lengths = _cuts(prompt_sizes, sizes, limits)
                 with_loss = np.clip(starts + lengths - prompt_sizes[owners], 0, lengths)
@@ -115,8 +115,8 @@ def assemble_sequences(placed: DataFrame, limits: Limits = Limits(), pad_id: int
     )
     content = F.aggregate("pieces", F.lit(b""), lambda ids, piece: F.concat(ids, piece["ids"]))
     padding = F.unhex(F.repeat(F.lit(pad_id.to_bytes(4, "little").hex()), limits.tokens - F.col("tokens")))
-    segments = F.transform("pieces", lambda piece: piece.dropFields("ids"))
-    return sequences.select("sequence_id", "tokens", F.concat(content, padding).alias("ids"), segments.alias("segments"))
+    segments = F.transform("pieces", lambda piece: piece.dropFields("ids")).alias("segments")
+    return sequences.select("sequence_id", "tokens", F.concat(content, padding).alias("ids"), segments)
 
 
 def dot_product_packing(demands: np.ndarray, capacity: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

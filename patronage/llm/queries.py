@@ -27,6 +27,26 @@ def ngram_jaccard_join(spark: SparkSession, data_dir: str) -> DataFrame:
     return jaccard_join(read_documents(spark, data_dir))
 
 
+NGRAM_JACCARD_JOIN_SQL = r"""WITH RECURSIVE
+worded AS (SELECT *, regexp_extract_all(lower(text), '[\pL\pM\pN]+') AS words FROM documents),
+shingles AS (
+    SELECT DISTINCT doc_id,
+        CASE WHEN len(words) > 0 THEN array_to_string(words[i:i + 4], ' ') ELSE coalesce(text, '') END AS shingle
+    FROM (SELECT doc_id, text, words, unnest(generate_series(1, greatest(len(words) - 4, 1))) AS i FROM worded)
+),
+sized AS (SELECT *, count(*) OVER (PARTITION BY doc_id) AS size FROM shingles),
+links AS MATERIALIZED (
+    SELECT a.doc_id, b.doc_id AS other FROM sized AS a JOIN sized AS b USING (shingle)
+    GROUP BY a.doc_id, b.doc_id, a.size, b.size HAVING 5 * count(*) >= 4 * (a.size + b.size - count(*))
+),
+reached AS (
+    FROM links UNION SELECT reached.doc_id, links.other FROM reached JOIN links ON links.doc_id = reached.other
+)
+SELECT doc_id, min(other) AS class_id, (SELECT count(*) - 1 FROM links WHERE links.doc_id = reached.doc_id) AS n_links,
+    count(*) AS class_size
+FROM reached GROUP BY doc_id"""
+
+
 def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document without the passages that an earlier one has too, and where those were and came from."""
     return dedup_passages(read_documents(spark, data_dir).select("doc_id", "text"))

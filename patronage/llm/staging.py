@@ -13,7 +13,7 @@ from patronage.sources.folders import new_run_folder, scratch_folder, write_tabl
 Stage = Callable[[DataFrame], DataFrame]
 
 _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
-# A key filter has at most this many 64-bit words, so broadcasting it takes 16 MB at most.
+# A key filter has at most this many 64-bit words, so it never takes more than about 40 MB as a broadcast.
 _FILTER_WORDS = 1 << 20
 
 

@@ -21,7 +21,7 @@ from patronage.llm.arrays import bounded_slices, owners_of, reduced, run_offsets
 from patronage.llm.staging import KeyFilter, Stage, fetched, kept, staging, version, with_findings
 from patronage.llm.tasks import map_batches
 from patronage.llm.windows import compact_windows, overlapping_runs, shared_passages
-from patronage.llm.words import CHUNK_BYTES, SHINGLE_WORDS, Words, byte_sizes, text_chunks
+from patronage.llm.words import CHUNK_BYTES, SHINGLE_WORDS, Words, byte_sizes, strings_of, text_chunks
 
 _DOCUMENT = ("doc_id", "version")
 # In characters: passages with this min-hash begin from ``start`` to ``last``, and none reaches beyond ``end``.
@@ -66,11 +66,12 @@ def dedup_passages(docs: DataFrame, rules: PassageRules = PassageRules()) -> Dat
     cuts = F.col(found)["cuts"]
     pieces = F.transform(cuts, lambda cut: _between(cut["kept_from"], cut["start"]))
     cleaned = F.concat(F.array_join(pieces, ""), _between(F.array_max(cuts["end"]), F.length("text")))
-    lengths = F.transform(cuts, lambda cut: F.greatest(cut["end"] - F.greatest(cut["start"], cut["kept_from"]), F.lit(0)))
+    lengths = F.transform(cuts, lambda cut: cut["end"] - F.greatest(cut["start"], cut["kept_from"]))
+    removed = F.aggregate(lengths, F.lit(0), lambda total, length: total + F.greatest(length, F.lit(0)))
     return marked.withColumns(
         {
             "text": F.coalesce(cleaned, "text"),
-            "chars_removed": F.zeroifnull(F.aggregate(lengths, F.lit(0), lambda total, length: total + length)),
+            "chars_removed": F.zeroifnull(removed),
             "passages": F.coalesce(F.transform(cuts, lambda cut: cut.dropFields("kept_from")), F.array()),
         }
     ).drop(found)
@@ -127,7 +128,8 @@ def _stretches(shared: DataFrame, min_hashes: int, stage: Stage) -> DataFrame:
     """The interval join: chains of a document's windows with one source, in which enough hashes agree somewhere."""
     is_source = F.col("doc_id") == F.col("source_id")
     first_place = F.min("start").alias("source_start"), F.min("end").alias("source_end")
-    matches = shared.filter(~is_source).join(stage(shared.filter(is_source).groupBy("signature").agg(*first_place)), "signature")
+    sources = stage(shared.filter(is_source).groupBy("signature").agg(*first_place))
+    matches = shared.filter(~is_source).join(sources, "signature")
     pair = (*_DOCUMENT, "source_id")
 
     def chain(batches: Iterator[pa.RecordBatch]):
@@ -150,16 +152,16 @@ def _stretches(shared: DataFrame, min_hashes: int, stage: Stage) -> DataFrame:
 def _verified(stretches: DataFrame, texts: DataFrame, rules: PassageRules) -> DataFrame:
     """The passages that the two sides of each stretch really share."""
     sources = texts.select(F.col("doc_id").alias("source_id"), "text")
-    other = _between(F.col("source_start"), F.col("source_end"))
+    own, other = _between(F.col("start"), F.col("end")), _between(F.col("source_start"), F.col("source_end"))
     with_other = fetched(stretches, sources, "source_id").withColumn("other", other).drop("text")
     with_both = with_other.join(KeyFilter(stretches, "doc_id").possible(texts, "doc_id"), list(_DOCUMENT))
-    sides = with_both.select(*_DOCUMENT, "source_id", "start", "other", _between(F.col("start"), F.col("end")).alias("own"))
+    sides = with_both.select(*_DOCUMENT, "source_id", "start", "other", own.alias("own"))
 
     def compare(batches: Iterator[pa.RecordBatch]):
         for batch in batches:
             for chunk in bounded_slices(byte_sizes(batch["own"]) + byte_sizes(batch["other"]), CHUNK_BYTES):
                 rows = batch[chunk]
-                words, other_words = Words.of(rows["own"].to_pylist()), Words.of(rows["other"].to_pylist())
+                words, other_words = Words.of(strings_of(rows["own"])), Words.of(strings_of(rows["other"]))
                 own, others = words.shingles(rules.shingle_words), other_words.shingles(rules.shingle_words)
                 owners, firsts, ends, similarity = shared_passages(own, others, rules.min_shingles, rules.threshold)
                 span = words.span(owners, firsts - own[1][owners], ends - firsts + rules.shingle_words - 1)

@@ -37,7 +37,8 @@ def _ship_package(context: SparkContext) -> None:
 
 
 def _batch(columns: Columns, schema: pa.Schema) -> pa.RecordBatch:
-    return pa.record_batch([pa.array(values, field.type) for values, field in zip(columns, schema, strict=True)], schema)
+    arrays = [pa.array(values, field.type) for values, field in zip(columns, schema, strict=True)]
+    return pa.record_batch(arrays, schema)
 
 
 def map_batches(

@@ -19,7 +19,7 @@ LOOKALIKES = {
     "-": "‐‑‒–−", ".": "。",
 }
 # Soft hyphen, zero-width space, non-joiner and joiner, direction marks, word joiner and byte order mark.
-INVISIBLE = "­​‌‍‎‏⁠﻿"
+INVISIBLE = "\u00ad\u200b\u200c\u200d\u200e\u200f\u2060\ufeff"
 # The digits 0 to 9 in English, German, Spanish and French.
 DIGIT_NAMES = (
     "zero one two three four five six seven eight nine",

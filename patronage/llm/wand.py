@@ -57,7 +57,8 @@ class BlockMaxIndex:
         names, sizes = pairs[offsets[:-1]] >> 32, np.diff(offsets)
         cells = reduced(np.add, self._list_blocks[numbers], offsets) + self._block_count
         for part in bounded_slices(cells, _CELLS_AT_ONCE):
-            owners, blocks = self._live_blocks(numbers[offsets[part.start] : offsets[part.stop]], sizes[part], threshold)
+            asked = numbers[offsets[part.start] : offsets[part.stop]]
+            owners, blocks = self._live_blocks(asked, sizes[part], threshold)
             owners += part.start
             for some in bounded_slices(sizes[owners], _CELLS_AT_ONCE):
                 counts = sizes[owners[some]]

@@ -33,7 +33,12 @@ def byte_sizes(texts: pa.Array) -> np.ndarray:
 def text_chunks(texts: pa.Array, chunk_bytes: int = CHUNK_BYTES) -> Iterator[tuple[slice, list[str]]]:
     """The rows and whole texts of each chunk of a column, with null as the empty text."""
     for rows in bounded_slices(byte_sizes(texts), chunk_bytes):
-        yield rows, [text or "" for text in texts[rows].to_pylist()]
+        yield rows, strings_of(texts[rows])
+
+
+def strings_of(texts: pa.Array) -> list[str]:
+    """Null becomes the empty text. Spark lets through bytes that are not UTF-8; they become replacement characters."""
+    return [(text or b"").decode(errors="replace") for text in texts.cast(pa.large_binary()).to_pylist()]
 
 
 @cache

@@ -52,7 +52,8 @@ def insults(spark):
     rows = [(n, f"{prose(n, 40)} {INSULTS[n % 3] if n % 5 == 0 else ''}") for n in range(400)]
     labels = [(n, int(n % 5 == 0)) for n in range(410)] + [(0, 1), (1, None), (None, 1)]
     docs = with_clashing_columns(corpus(spark, [*rows, rows[0], (400, None), (401, ""), (None, "nameless")]))
-    return train_toxicity(docs, literal_table(spark, labels, "doc_id bigint, toxic int"), subwords=Subwords((3, 4, 5), 18))
+    marks = literal_table(spark, labels, "doc_id bigint, toxic int")
+    return train_toxicity(docs, marks, subwords=Subwords((3, 4, 5), 18))
 
 
 def test_held_out_sample_documents_are_told_apart(spark, large_corpus_dir):
@@ -63,13 +64,15 @@ def test_held_out_sample_documents_are_told_apart(spark, large_corpus_dir):
 
 
 def test_unseen_misspellings_score_like_the_words_they_disguise(insults):
-    scores = insults.scores([f"{prose(999, 25)} {word}" for word in ("bl0ckheaded", "NINCOMPOOOP", "skoundrelly", "tulip")])
+    unseen = "bl0ckheaded", "NINCOMPOOOP", "skoundrelly", "tulip"
+    scores = insults.scores([f"{prose(999, 25)} {word}" for word in unseen])
     assert scores[:3].min() > 0.3 and scores[3] < 0.1
 
 
 def test_odd_rows_have_their_stated_scores(spark, insults):
     ends_badly = f"{prose(1, 250_000)} {prose(2, 20_000, INSULTS)}"
-    cases = [(1, None, 0), (2, "", 0), (3, "?!", 0), (None, INSULTS[0], 1), *[(4, INSULTS[1], 1)] * 2, (5, ends_badly, 1)]
+    cases = [(1, None, 0), (2, "", 0), (3, "?!", 0), (None, INSULTS[0], 1), (5, ends_badly, 1)]
+    cases += [(4, INSULTS[1], 1)] * 2
     docs = with_clashing_columns(corpus(spark, [case[:2] for case in cases])).withColumn("score", F.lit("old"))
     rows = score_toxicity(docs, insults).collect()
     assert Counter((row.doc_id, row.predicted) for row in rows) == Counter(case[::2] for case in cases)

@@ -3,10 +3,12 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from patronage.llm import queries
 from patronage.llm.decontamination import LeakRules, drop_contaminated, find_leaks, mark_contaminated
+from patronage.llm.tables import read_benchmark, read_documents
 from patronage.llm.wand import BlockMaxIndex
 from patronage.sources.tables import literal_table
-from tests.llm.corpora import corpus, keeps_clashing_columns, prose, with_clashing_columns
+from tests.llm.corpora import corpus, keeps_clashing_columns, prose, with_clashing_columns, words_of
 
 ITEMS = [prose(100 + number, words) for number, words in enumerate([8, 14, 30, 39, 60, 64, 65, 400])]
 
@@ -35,7 +37,7 @@ def test_the_index_retrieves_what_scoring_every_entry_does(seed, block_size, lon
 @pytest.mark.parametrize("rules", [LeakRules(), LeakRules(shard_words=250)])
 def test_finds_every_item_wherever_it_lies_and_nothing_else(spark, rules):
     planted = [(item, before) for item in range(len(ITEMS)) for before in (0, 1, 63, 64, 100, 127, 700)]
-    texts = [f"{prose(n, before)} {ITEMS[item]} {prose(-n - 500, n % 3 * 70)}" for n, (item, before) in enumerate(planted)]
+    texts = [f"{prose(n, at)} {ITEMS[item]} {prose(-n - 500, n % 3 * 70)}" for n, (item, at) in enumerate(planted)]
     same_words_in_another_order = [" ".join(sorted(item.split())) for item in ITEMS]
     docs = corpus(spark, texts + same_words_in_another_order + [prose(seed, 300) for seed in range(200, 230)])
     expected = [(number, item, 1.0, 1.0, 1.0) for number, (item, _) in enumerate(planted)]
@@ -53,7 +55,8 @@ def test_question_and_answer_are_measured_separately(spark):
 
 
 def test_odd_rows_have_their_stated_results(spark):
-    items = benchmark(spark, [(1, ITEMS[2]), (1, ITEMS[2]), (2, ITEMS[2]), (None, ITEMS[3]), (3, None), (4, ""), (5, "no")])
+    too_short = (3, None), (4, ""), (5, "no")
+    items = benchmark(spark, [(1, ITEMS[2]), (1, ITEMS[2]), (2, ITEMS[2]), (None, ITEMS[3]), *too_short])
     long_text = f"{prose(5, 300_000)} {ITEMS[3]}"
     rows = [(1, None), (2, ""), (3, "no"), (4, ITEMS[2]), (4, ITEMS[2]), (4, "clean"), (None, ITEMS[2]), (5, long_text)]
     docs = with_clashing_columns(corpus(spark, rows))
@@ -68,3 +71,12 @@ def test_odd_rows_have_their_stated_results(spark):
 
 def test_without_items_every_document_stays(spark):
     assert drop_contaminated(corpus(spark, ITEMS), benchmark(spark, [])).count() == len(ITEMS)
+
+
+def test_the_sample_corpus_is_marked_where_it_holds_an_item_word_for_word(spark, large_corpus_dir):
+    def plain(table):
+        return {row[0]: f" {' '.join(words_of(row.text))} " for row in table(spark, large_corpus_dir).collect()}
+
+    items, docs = plain(read_benchmark), plain(read_documents)
+    expected = {doc_id: [item for item in sorted(items) if items[item] in text] for doc_id, text in docs.items()}
+    assert dict(queries.decontamination(spark, large_corpus_dir).select("doc_id", "item_ids").collect()) == expected

@@ -34,7 +34,8 @@ def test_longer_terms_notice_word_order_and_a_seed_gives_other_samples():
 
 def test_a_fingerprint_depends_on_its_whole_text_and_on_nothing_else(spark):
     long_text = prose(5, 250_000)
-    rows = [(1, None), (2, ""), (3, "?"), (None, "a b"), (4, "a b"), (4, "a b"), (5, long_text), (6, long_text + " z" * 50_000)]
+    rows = [(1, None), (2, ""), (3, "?"), (None, "a b"), (4, "a b"), (4, "a b")]
+    rows += [(5, long_text), (6, long_text + " z" * 50_000)]
     found = fingerprint_documents(with_clashing_columns(corpus(spark, rows))).collect()
     assert len(found) == len(rows) and keeps_clashing_columns(found)
     assert all(row.fingerprint == fingerprints_of([row.text or ""])[0].tolist() for row in found)

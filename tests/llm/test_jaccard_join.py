@@ -4,11 +4,13 @@ from collections import Counter
 import numpy as np
 import pytest
 
+from patronage.llm import queries
 from patronage.llm.components import Forest, components
 from patronage.llm.jaccard_join import JoinSettings, drop_near_duplicates, jaccard_join
 from patronage.llm.minhash import BayesianPruner, ShingleSets, posterior_above, signatures_of
 from patronage.llm.staging import staging
 from patronage.sources.tables import literal_table
+from tests.comparison import assert_matches_sql
 from tests.llm.corpora import corpus, edited, jaccard, keeps_clashing_columns, prose, shingles_of, with_clashing_columns
 
 
@@ -39,12 +41,18 @@ def families():
     return texts
 
 
-@pytest.mark.parametrize("settings", [JoinSettings(), JoinSettings(block_signatures=9, block_texts=7, block_shingles=900)])
+@pytest.mark.parametrize(
+    "settings", [JoinSettings(), JoinSettings(block_signatures=9, block_texts=7, block_shingles=900)]
+)
 def test_links_and_classes_are_those_of_comparing_all_pairs(spark, settings):
     texts = families()
     assert sorted(map(tuple, jaccard_join(corpus(spark, texts), settings).collect())) == by_comparing_all_pairs(texts)
 
 
+def test_the_sample_corpus_gets_the_classes_that_sql_gives(spark, corpus_dir):
+    assert_matches_sql(queries.ngram_jaccard_join(spark, corpus_dir), queries.NGRAM_JACCARD_JOIN_SQL, corpus_dir)
+
+
 LONG = prose(4, 250_000)
 ODD_ROWS = [
     (1, None, 1, 1),
@@ -106,5 +114,6 @@ def test_a_forest_joins_the_rows_of_one_node():
 def test_components_of_a_path_and_of_a_hub(spark, edges_per_task):
     edges = [(node + 1, node) for node in range(12)] + [(999, node) for node in range(100, 200)]
     with staging(spark, "test") as stage:
-        roots = dict(components(literal_table(spark, edges, "one bigint, other bigint"), stage, edges_per_task).collect())
+        table = literal_table(spark, edges, "one bigint, other bigint")
+        roots = dict(components(table, stage, edges_per_task).collect())
     assert roots == dict.fromkeys(range(13), 0) | dict.fromkeys([*range(100, 200), 999], 100)

@@ -55,11 +55,17 @@ def test_removes_exactly_the_lines_that_comparing_all_pairs_does(spark, threshol
 
 def test_odd_rows_have_their_stated_results_and_no_step_runs_python(spark, monkeypatch):
     plans, write_table = [], staging.write_table
-    monkeypatch.setattr(staging, "write_table", lambda rows, folder: plans.append(plan_of(rows)) or write_table(rows, folder))
+
+    def recording(rows, folder):
+        plans.append(plan_of(rows))
+        return write_table(rows, folder)
+
+    monkeypatch.setattr(staging, "write_table", recording)
     long_line = prose(3, 30_000)
     cases = [
         (1, "a b c d\n\n---\nÉté  ÉTÉ!", "a b c d\n\n---\nÉté  ÉTÉ!", 0),
         (2, "D, C, B, A, e\n\n---\nété\na b c", "\n---\na b c", 2),
+        (10, "𐐀 😀\n𐐨\n😀\n😀", "𐐀 😀\n😀\n😀", 1),
         (3, None, None, 0),
         (4, "", "", 0),
         (None, "a b c d", "a b c d", 0),

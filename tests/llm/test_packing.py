@@ -14,7 +14,8 @@ from patronage.llm.tokenizing import DEFAULT_TOKENIZER, Encoder, default_tokeniz
 from patronage.sources.tables import literal_table
 from tests.llm.corpora import corpus, prose, with_clashing_columns
 
-AWKWARD_PIECES = [" ", " ", "  ", "\n", "\t", "\xa0", " ", "\x1f", "a", "the", "'s", "'", "é", "7", ".", "😀", "<|endoftext|>"]
+SPACES = [" ", " ", "  ", "\n", "\t", "\xa0", " ", "\x1f"]
+AWKWARD_PIECES = [*SPACES, "a", "the", "'s", "'", "é", "7", ".", "😀", "<|endoftext|>"]
 
 
 @pytest.fixture(scope="module")
@@ -33,7 +34,8 @@ def ids_of(tokenizer, text):
 
 def assert_encodes_like(encoder, tokenizer, texts):
     ids, offsets = encoder.encode(texts)
-    assert [ids[start:end].tolist() for start, end in zip(offsets, offsets[1:])] == [ids_of(tokenizer, t) for t in texts]
+    expected = [ids_of(tokenizer, text) for text in texts]
+    assert [ids[start:end].tolist() for start, end in zip(offsets, offsets[1:])] == expected
 
 
 def checked_sequences(pieces, limits):

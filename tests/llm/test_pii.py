@@ -13,7 +13,7 @@ from patronage.llm.transducers import TRANSDUCERS, Rewritten
 from tests.llm.corpora import corpus, keeps_clashing_columns, prose, with_clashing_columns
 
 PIECES = [*"a1.@ -+_(0é", "255", "256", "b.co", "1.2.3", "4111 1111 ", "11111111", "+44 20", "x@y"]
-DISGUISES = [" at ", " dot ", " [at] ", "(dot)", "one ", "Two ", "dot ", "plus ", "​", "а", "⑩", "ﬁ", "İ", "😀"]
+DISGUISES = [" at ", " dot ", " [at] ", "(dot)", "one ", "Two ", "dot ", "plus ", "\u200b", "а", "⑩", "ﬁ", "İ", "😀"]
 
 
 def by_the_plain_patterns(text):
@@ -57,7 +57,7 @@ def test_every_rewritten_character_maps_back_into_the_source_in_order(text):
         ("email", "jane AT example.com"),
         ("email", "jane @ example.com"),
         ("email", "jаnе＠ехаmple．com"),
-        ("email", "ja​ne@exam­ple.com"),
+        ("email", "ja\u200bne@exam\u00adple.com"),
         ("email", "jаne@example.com"),
         ("ip", "192[.]0[.]2[.]17"),
         ("ip", "192 dot 0 dot 2 dot 17"),
@@ -72,7 +72,7 @@ def test_every_rewritten_character_maps_back_into_the_source_in_order(text):
     ],
 )
 def test_a_disguised_identifier_is_found_at_its_source_characters(kind, disguise):
-    before = "😀 ﬁrst​, write: "
+    before = "😀 ﬁrst\u200b, write: "
     found = [span[:3] for span in spans_of(f"{before}{disguise}; thanks") if span.disguised]
     assert found == [(kind, len(before), len(before) + len(disguise))]
 
@@ -112,3 +112,9 @@ def test_odd_rows_are_redacted_as_stated(spark):
     assert Counter((row.doc_id, row.redacted) for row in rows) == Counter(case[::2] for case in cases)
     assert {row.doc_id: len(row.pii) for row in rows} == {1: 0, 2: 0, None: 2, 3: 2, 4: 1}
     assert keeps_clashing_columns(rows)
+
+
+def test_bytes_that_are_not_utf_8_stop_nothing(spark):
+    # Deliberately corrupted text, made up for the test.
+    docs = spark.range(1).selectExpr("id AS doc_id", "concat(string(X'FF'), ' a@b.co') AS text")
+    assert redact_pii(docs).select("redacted").first()[0] == "\ufffd <EMAIL>"

@@ -12,11 +12,12 @@ from patronage.llm.tokenizing import default_tokenizer_file
 from patronage.sources.tables import literal_table, table_path
 from tests.llm.corpora import corpus, prose, with_clashing_columns
 
-QUERIES = [query for _, query in inspect.getmembers(queries, inspect.isfunction) if query.__module__ == queries.__name__]
+QUERIES = [each for _, each in inspect.getmembers(queries, inspect.isfunction) if each.__module__ == queries.__name__]
 
 
 def write_corpus(spark, folder, rows=(), labels=(), items=()):
-    docs = corpus(spark, rows).selectExpr("*", "string(null) AS lang", "'web' AS source", "bigint(length(text)) AS n_chars")
+    others = "string(null) AS lang", "'web' AS source", "bigint(length(text)) AS n_chars"
+    docs = corpus(spark, rows).selectExpr("*", *others)
     tables = {
         "documents": with_clashing_columns(docs),
         "labels": literal_table(spark, labels, "doc_id bigint, toxic int"),

@@ -44,7 +44,8 @@ def test_the_order_is_unrelated_to_the_input_and_follows_the_seed(spark):
 @pytest.mark.parametrize("shards", [1, 7, 100])
 def test_odd_rows_are_spread_like_any_others(spark, shards):
     given = [(None, None), (1, ""), (2, prose(1, 200_000)), *[(3, "again")] * 50]
-    rows = shuffle_into_shards(with_clashing_columns(corpus(spark, given)).withColumn("shard", F.lit("old")), shards).collect()
+    docs = with_clashing_columns(corpus(spark, given)).withColumn("shard", F.lit("old"))
+    rows = shuffle_into_shards(docs, shards).collect()
     assert_even_and_gapless(rows, shards)
     assert Counter(row[:2] for row in rows) == Counter(given) and keeps_clashing_columns(rows)
 

@@ -8,8 +8,9 @@ from hypothesis import strategies as st
 
 from patronage.llm.arrays import offsets_of, scrambled
 from patronage.llm.substring_dedup import PassageRules, dedup_passages
+from patronage.llm.tables import read_documents
 from patronage.llm.windows import cartesian_nodes, compact_windows
-from tests.llm.corpora import corpus, keeps_clashing_columns, prose, with_clashing_columns, words_of
+from tests.llm.corpora import corpus, keeps_clashing_columns, prose, shingles_of, with_clashing_columns, words_of
 
 
 @settings(deadline=None)
@@ -55,6 +56,19 @@ def test_cuts_exactly_the_verbatim_repeats_even_if_their_earliest_holders_have_o
     assert sum(row.chars_removed > 0 for row in rows) == 28
 
 
+def test_the_sample_corpus_loses_every_verbatim_repeat_and_only_what_its_source_has(spark, corpus_dir):
+    docs = read_documents(spark, corpus_dir).selectExpr("doc_id", "text", "text AS original")
+    rows = sorted(dedup_passages(docs).collect())
+    repeats = repeated_characters([row.original for row in rows], 50)
+    for row, repeated in zip(rows, repeats):
+        assert repeated <= {at for cut in row.passages for at in range(cut.start, cut.end)}
+        assert len(row.original) - len(row.text) == row.chars_removed
+        for cut in row.passages:
+            passage, source = row.original[cut.start : cut.end], rows[cut.source_id].original
+            assert cut.source_id < row.doc_id and len(words_of(passage)) >= 50
+            assert len(shingles_of(passage) & shingles_of(source)) >= 0.8 * len(shingles_of(passage))
+
+
 def test_cuts_a_near_copy_that_has_no_long_verbatim_run(spark):
     passage = prose(6, 179)
 
