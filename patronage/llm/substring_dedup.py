@@ -103,6 +103,8 @@ def _passages_by_document(docs: DataFrame, rules: PassageRules) -> DataFrame:
 def _windows(rows: DataFrame, rules: PassageRules) -> DataFrame:
     def cut(batches: Iterator[pa.RecordBatch]):
         for batch in batches:
+            # A document's windows later meet in one task, so a flood of one row is thinned out here.
+            batch = batch.filter(~batch.select(_DOCUMENT).to_pandas().duplicated().to_numpy())
             for chunk, texts in text_chunks(batch["text"]):
                 words = Words.of(texts)
                 shingles, offsets = words.shingles(rules.shingle_words)
@@ -121,7 +123,7 @@ def _shared(windows: DataFrame, stage: Stage) -> DataFrame:
     """The windows whose signature several documents have, each with the earliest of them as ``source_id``."""
     holders = windows.groupBy("signature").agg(F.min("doc_id").alias("source_id"), F.max("doc_id").alias("latest"))
     several = stage(holders.filter(F.col("source_id") < F.col("latest")).drop("latest"))
-    return fetched(several, windows, "signature").distinct()
+    return fetched(several, windows, "signature")
 
 
 def _stretches(shared: DataFrame, min_hashes: int, stage: Stage) -> DataFrame:
