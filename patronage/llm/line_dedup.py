@@ -26,7 +26,8 @@ THRESHOLD = 0.8
 _WORD_CHARACTERS = r"\p{L}\p{M}\p{N}"
 # Listing the ASCII letters is redundant, but spares most characters the lookup of their Unicode category.
 _OTHER_SEPARATORS = f"[[^ {string.ascii_lowercase}]&&[^{_WORD_CHARACTERS}]][^{_WORD_CHARACTERS}]*+"
-_RARITY_BITS = 18
+# The table of rarities is copied into every description of the plan, so it is kept small.
+_RARITY_BITS = 16
 _BAND_RATIO = 1.6
 _BRANCHES = 3
 _WIDE_BITMAP_FROM = 64
@@ -149,7 +150,7 @@ def _rarity(lines: DataFrame) -> Column:
     counts = tokens.groupBy(_bucket(F.col("token")).alias("bucket")).count()
     entry = F.col("bucket") * 128 + F.floor(F.log2("count") * 2.5)
     levels = bytearray(1 << _RARITY_BITS)
-    for _, entries in counts.groupBy(F.shiftright("bucket", 6)).agg(F.collect_list(entry)).collect():
+    for _, entries in counts.groupBy(F.shiftright("bucket", 5)).agg(F.collect_list(entry)).collect():
         for bucket, level in (divmod(each, 128) for each in entries):
             levels[bucket] = level
     return F.split(F.lit(" ".join(map(str, levels))), " ").cast("array<tinyint>")
