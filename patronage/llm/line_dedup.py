@@ -81,7 +81,8 @@ def later_matches(docs: DataFrame, threshold: float, waves: int, family_size: in
     """A stored table of the ``line_numbers``, from 0, that each ``doc_id`` and ``version`` loses."""
     spark, lines, bounds = docs.sparkSession, _lines(docs), _Bounds.of(threshold)
     with staging(spark, "lines") as stage:
-        with staging(spark, "words") as briefly:
+        # This is by far the largest table, and the default codec hardly shrinks hashes.
+        with staging(spark, "words", codec="zstd") as briefly:
             worded = briefly(_summarised(_worded(lines))).filter(F.col("size") > 0)
             sets = stage(_distinct_sets(worded, _rarity(worded), bounds))
             repeats = stage(_repeats(worded, sets))

@@ -13,27 +13,31 @@ from patronage.sources.folders import new_run_folder, scratch_folder, write_tabl
 Stage = Callable[[DataFrame], DataFrame]
 
 _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_CODEC = "spark.sql.parquet.compression.codec"
 # A key filter has at most this many 64-bit words, so it never takes more than about 40 MB as a broadcast.
 _FILTER_WORDS = 1 << 20
 
 
-def _written(rows: DataFrame, folder: str) -> DataFrame:
+def _written(rows: DataFrame, folder: str, codec: str | None = None) -> DataFrame:
     """Write a table and let Spark free its shuffle files at once, instead of at some later garbage collection."""
     settings = rows.sparkSession.conf
-    before = settings.get(_RELEASE_SHUFFLES)
-    settings.set(_RELEASE_SHUFFLES, "true")
+    wanted = {_RELEASE_SHUFFLES: "true"} | ({_CODEC: codec} if codec else {})
+    before = {key: settings.get(key) for key in wanted}
     try:
+        for key, value in wanted.items():
+            settings.set(key, value)
         return write_table(rows, folder)
     finally:
-        settings.set(_RELEASE_SHUFFLES, before)
+        for key, value in before.items():
+            settings.set(key, value)
 
 
 @contextmanager
-def staging(spark: SparkSession, name: str) -> Iterator[Stage]:
+def staging(spark: SparkSession, name: str, codec: str | None = None) -> Iterator[Stage]:
     """A function that computes a table once and keeps it, safe from lost executors, until the block ends."""
     with scratch_folder(spark, name) as folder:
         numbers = count()
-        yield lambda rows: _written(rows, posixpath.join(folder, str(next(numbers))))
+        yield lambda rows: _written(rows, posixpath.join(folder, str(next(numbers))), codec)
 
 
 def kept(rows: DataFrame, name: str) -> DataFrame:
