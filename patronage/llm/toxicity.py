@@ -8,7 +8,7 @@ al., "Bag of Tricks for Efficient Text Classification" (2017).
 
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
-from functools import cached_property, partial
+from functools import partial
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
@@ -23,24 +23,30 @@ THRESHOLD = 0.3
 SUBWORDS = Subwords(lengths=(3, 4, 5), bucket_bits=20)
 SAMPLE = SampleLimits(rows=8_000, text_bytes=32 << 20)
 
+# The signs of the classes clean and toxic in the difference of their logits.
+_SIDES = np.array([-1, 1], np.float32)
+
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """One half-precision embedding per subword bucket, and the softmax layer over the classes clean and toxic."""
+    """Each subword bucket's embedding as the softmax layer sees it: its ``evidence`` for toxic over clean.
+
+    Averaging is linear, so the layer gives the same logits for a mean of embeddings as the mean of what it gives for
+    each. And with two classes only the difference of the logits counts. So one number per bucket is all it takes.
+    """
 
     subwords: Subwords
-    embeddings: np.ndarray
-    weights: np.ndarray
+    evidence: np.ndarray
     bias: np.ndarray
 
-    @cached_property
-    def _table(self) -> np.ndarray:
-        return self.embeddings.astype(np.float32)
-
     def scores(self, texts: Sequence[str]) -> np.ndarray:
         """Each text's probability of being toxic, which is 0 if it has no word."""
         bags = Bags.of([texts], self.subwords)
-        return softmax(bags.means(self._table) @ self.weights + self.bias)[:, 1] * bags.filled
+        return _probabilities(bags, self.evidence.astype(np.float32), self.bias) * bags.filled
+
+
+def _probabilities(bags: Bags, evidence: np.ndarray, bias: np.ndarray) -> np.ndarray:
+    return softmax(np.outer(bags.means(evidence) / 2, _SIDES) + bias)[:, 1]
 
 
 def train_toxicity(
@@ -78,7 +84,7 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel | None, threshold: float =
 def _score(docs: DataFrame, model: ToxicityModel | None) -> Column:
     if model is None:
         return F.lit(0.0)
-    # The model's size is fixed by its buckets and dimensions: 16 MB by default.
+    # The model's size is fixed by its buckets: 2 MB by default.
     shared = docs.sparkSession.sparkContext.broadcast(model)
     return text_function(docs.sparkSession, lambda texts: [shared.value.scores(texts)], "score double")("text")["score"]
 
@@ -93,18 +99,14 @@ def _fit(sample: Sample, subwords: Subwords, dimensions: int, epochs: int) -> To
     rates = 100 * _leanings(bags, toxic, subwords.buckets)[:, None]
     optimisers = Adam(embeddings, rates), Adam(weights, 0.02 / dimensions), Adam(bias, 0.15)
 
-    # With two classes only the difference of their logits counts. Averaging is linear, so projecting the embeddings
-    # on it first gives the same logits and gradients with one sparse product instead of one per dimension.
-    sides = np.array([-1, 1], np.float32)
     for _ in range(epochs):
-        direction = weights @ sides
-        logits = np.outer(bags.means(embeddings @ direction) / 2, sides) + bias
-        errors = (softmax(logits)[:, 1] - toxic) * shares
+        direction = weights @ _SIDES
+        errors = (_probabilities(bags, embeddings @ direction, bias) - toxic) * shares
         by_bucket = bags.spread(errors, subwords.buckets)
-        gradients = np.outer(by_bucket, direction), np.outer(by_bucket @ embeddings, sides), errors.sum() * sides
+        gradients = np.outer(by_bucket, direction), np.outer(by_bucket @ embeddings, _SIDES), errors.sum() * _SIDES
         for optimiser, gradient in zip(optimisers, gradients):
             optimiser.step(gradient)
-    return ToxicityModel(subwords, embeddings.astype(np.float16), weights, bias)
+    return ToxicityModel(subwords, (embeddings @ (weights @ _SIDES)).astype(np.float16), bias)
 
 
 def _leanings(bags: Bags, toxic: np.ndarray, buckets: int, prior_count: float = 20) -> np.ndarray:
