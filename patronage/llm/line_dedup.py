@@ -19,7 +19,7 @@ from itertools import pairwise
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from patronage.llm.staging import KeyFilter, Stage, fetched, kept, staging, version, with_findings
+from patronage.llm.staging import FOR_HASHES, FOR_TEXT, KeyFilter, Stage, fetched, kept, staging, version, with_findings
 
 THRESHOLD = 0.8
 
@@ -79,13 +79,11 @@ def drop_repeated_lines(docs: DataFrame, threshold: float = THRESHOLD) -> DataFr
 
 def later_matches(docs: DataFrame, threshold: float, waves: int, family_size: int) -> DataFrame:
     """A stored table of the ``line_numbers``, from 0, that each ``doc_id`` and ``version`` loses."""
-    spark, lines, bounds = docs.sparkSession, _lines(docs), _Bounds.of(threshold)
-    with staging(spark, "lines") as stage:
-        # This is by far the largest table, and the default codec hardly shrinks hashes.
-        with staging(spark, "words", codec="zstd") as briefly:
-            worded = briefly(_summarised(_worded(lines))).filter(F.col("size") > 0)
-            sets = stage(_distinct_sets(worded, _rarity(worded), bounds))
-            repeats = stage(_repeats(worded, sets))
+    spark, bounds = docs.sparkSession, _Bounds.of(threshold)
+    with staging(spark, "lines", FOR_TEXT) as stage_text, staging(spark, "sets", FOR_HASHES) as stage:
+        lines = stage_text(_lines(docs)).dropna(subset="line_key")
+        firsts, repeats = _firsts_and_repeats(lines, stage)
+        sets = stage(_with_prefix(_summarised(_worded(firsts)), _rarity(firsts), bounds))
         settled = _verified(stage(_family_pairs(sets, bounds, family_size, stage)), lines, bounds, stage)
         joined = _verified(_prefix_pairs(sets, settled, bounds, waves, stage), lines, bounds, stage)
         removed = repeats.union(settled).union(joined)
@@ -126,28 +124,43 @@ class _Bounds:
 
 
 def _lines(docs: DataFrame) -> DataFrame:
-    """Each ``line`` with its ``doc_id`` and its ``place``, which holds the text's version above the line's number."""
+    """Each ``line``, as its words in lower case between spaces, and a ``line_key`` for it unless it has no word.
+
+    A line is known by its ``doc_id`` and its ``place``, which holds the text's version above the line's number.
+    """
     identified = docs.select(F.col("doc_id").cast("long"), version().cast("long").alias("version"), "text")
     numbered = identified.dropna(subset="doc_id").select(
         "doc_id", "version", F.posexplode(F.split("text", "\n")).alias("number", "line")
     )
-    return numbered.select("doc_id", (F.shiftleft("version", 32) + F.col("number")).alias("place"), "line")
+    place = F.shiftleft("version", 32) + F.col("number")
+    words = F.trim(F.regexp_replace(F.lower("line"), _OTHER_SEPARATORS, " "))
+    lines = numbered.select("doc_id", place.alias("place"), words.alias("line"))
+    return lines.withColumn("line_key", F.when(F.col("line") != "", F.xxhash64("line")))
+
+
+def _firsts_and_repeats(lines: DataFrame, stage: Stage) -> tuple[DataFrame, DataFrame]:
+    """The earliest of all equal lines, and the places of the others. Lines that occur once mostly stay unshuffled."""
+    copied = KeyFilter(stage(lines.groupBy("line_key").count().filter(F.col("count") > 1)), "line_key")
+    suspects, first = copied.possible(lines, "line_key"), F.min(F.struct(*_LINE, "line")).alias("first")
+    firsts = stage(suspects.groupBy("line_key").agg(first).select("line_key", "first.*"))
+    with_first = suspects.join(_as_other(firsts, "line_key").hint("merge"), "line_key")
+    repeats = stage(with_first.filter(_after_other()).select(*_LINE).distinct())
+    return copied.impossible(lines, "line_key").unionByName(firsts), repeats
 
 
 def _worded(lines: DataFrame) -> DataFrame:
     """The hashes of each line's distinct words, as ``tokens``."""
-    words = F.split(F.regexp_replace(F.lower("line"), _OTHER_SEPARATORS, " "), " ")
-    tokens = F.array_except(F.transform(words, lambda word: F.xxhash64(word)), F.array(F.xxhash64(F.lit(""))))
-    return lines.select(*_LINE, tokens.alias("tokens"))
+    hashes = F.transform(F.split("line", " "), lambda word: F.xxhash64(word))
+    return lines.select(*_LINE, F.array_except(hashes, F.array(F.xxhash64(F.lit("")))).alias("tokens"))
 
 
 def _rarity(lines: DataFrame) -> Column:
-    """How many of all lines hold a word, on a log scale, as a constant with one entry per hash bucket.
+    """How often a word occurs in the lines, on a log scale, as a constant with one entry per hash bucket.
 
     Any order of the words gives the same result as long as all lines use it, so buckets cost no exactness. Unlike
     the vocabulary, they have a fixed size.
     """
-    tokens = lines.select(F.explode("tokens").alias("token"))
+    tokens = lines.select(F.explode(F.split("line", " ")).alias("word")).select(F.xxhash64("word").alias("token"))
     counts = tokens.groupBy(_bucket(F.col("token")).alias("bucket")).count()
     entry = F.col("bucket") * 128 + F.floor(F.log2("count") * 2.5)
     levels = bytearray(1 << _RARITY_BITS)
@@ -161,8 +174,8 @@ def _bucket(token: Column) -> Column:
     return F.shiftrightunsigned(token, 64 - _RARITY_BITS).cast("int")
 
 
-def _distinct_sets(lines: DataFrame, rarity: Column, bounds: _Bounds) -> DataFrame:
-    """The earliest line with each set of words, with its prefix, bitmaps and sketches, and how many lines have it."""
+def _with_prefix(lines: DataFrame, rarity: Column, bounds: _Bounds) -> DataFrame:
+    """Replace each line's ``tokens`` by its ``prefix``: the ranks of its rarest words, in order."""
 
     def rank(token: Column) -> Column:
         level = F.get(rarity, _bucket(token)).cast("long")
@@ -170,13 +183,11 @@ def _distinct_sets(lines: DataFrame, rarity: Column, bounds: _Bounds) -> DataFra
         return F.coalesce(F.shiftleft(level, 40).bitwiseOR(F.shiftrightunsigned(token, 24)), F.lit(0))
 
     prefix = F.slice(F.sort_array(F.transform("tokens", rank)), 1, bounds.prefix_length(F.col("size")))
-    described = lines.withColumn("prefix", prefix)
-    first = F.min(F.struct(*_TRAITS, "prefix", "sketches")).alias("first")
-    return described.groupBy("set_key").agg(first, F.count("*").alias("copies")).select("set_key", "copies", "first.*")
+    return lines.withColumn("prefix", prefix).drop("tokens")
 
 
 def _summarised(lines: DataFrame) -> DataFrame:
-    """Add each line's ``size``, a ``set_key`` for its words, and what stands in for them in the joins.
+    """Add each line's ``size`` and what stands in for its words in the joins.
 
     Each word flips one of the 64 bits of ``parity``. Long lines also get such bits for three of the four quarters of
     the vocabulary. The ``sketches`` hash three neighbouring words each, so similar lines tend to share some.
@@ -190,14 +201,17 @@ def _summarised(lines: DataFrame) -> DataFrame:
     def flipped(bits: Column, token: Column) -> Column:
         return bits.bitwiseXOR(F.call_function("shiftleft", F.lit(1).cast("long"), F.hash(token)))
 
-    quarters = (F.slice("fenced", start, end - start) for start, end in pairwise(edges))
-    parities = F.array(*(F.aggregate(quarter, F.lit(0).cast("long"), flipped) for quarter in quarters))
-    starts = [edges[0], *(edge + 1 for edge in edges[1:-1]), edges[-1] - 3]
-    sketches = F.array(*(F.xxhash64(F.slice("fenced", start, 3)) for start in starts))
-    parts, wide = [F.col("parities")[number] for number in range(4)], F.col("size") >= _WIDE_BITMAP_FROM
-    summaries = {"size": F.size("tokens"), "set_key": F.xxhash64("fenced"), "parities": parities, "sketches": sketches}
+    # As columns that are used twice, the quarters are cut by generated code, not by the interpreter that runs lambdas.
+    slices = (F.slice("fenced", start, end - start) for start, end in pairwise(edges))
+    quarters = {f"quarter_{number}": words for number, words in enumerate(slices)}
+    parities = {f"{name}_bits": F.aggregate(name, F.lit(0).cast("long"), flipped) for name in quarters}
+    first, *after_fences = quarters
+    triples = F.slice(first, 1, 3), *(F.slice(name, 2, 3) for name in after_fences), F.slice("fenced", -3, 3)
+    sketches = F.array(*map(F.xxhash64, triples))
+    parts, wide = [F.col(name) for name in parities], F.col("size") >= _WIDE_BITMAP_FROM
+    summarised = cut.withColumns(quarters).withColumns({"size": F.size("tokens"), "sketches": sketches, **parities})
     bitmaps = {"parity": _exclusive_or(parts), **{name: F.when(wide, part) for name, part in zip(_QUARTERS, parts)}}
-    return cut.withColumns(summaries).withColumns(bitmaps).drop("fenced", "edges", "parities")
+    return summarised.withColumns(bitmaps).select(*_TRAITS, "sketches", "tokens")
 
 
 def _exclusive_or(bitmaps: list[Column]) -> Column:
@@ -219,19 +233,13 @@ def _after_other() -> Column:
     return F.expr("if(doc_id = other_doc_id, place > other_place, doc_id > other_doc_id)")
 
 
-def _repeats(lines: DataFrame, sets: DataFrame) -> DataFrame:
-    """The lines that have exactly the words of an earlier one."""
-    firsts = _as_other(sets.filter(F.col("copies") > 1).select("set_key", *_LINE), "set_key")
-    return fetched(firsts, lines.select("set_key", *_LINE), "set_key").filter(_after_other()).select(*_LINE).distinct()
-
-
 def _family_pairs(sets: DataFrame, bounds: _Bounds, family_size: int, stage: Stage) -> DataFrame:
     """Each line paired with the elders that share a sketch with it.
 
     A family is many lines with the same first sketch. It is dealt into a few branches, and the earliest line of each
     is an elder, so that one untypical member does not leave the family unsettled.
     """
-    family, branch = F.col("sketches")[0].alias("family"), F.pmod("set_key", F.lit(_BRANCHES)).alias("branch")
+    family, branch = F.col("sketches")[0].alias("family"), F.pmod("parity", F.lit(_BRANCHES)).alias("branch")
     families = stage(sets.groupBy(family).count().filter(F.col("count") >= family_size))
     members = KeyFilter(families, "family").possible(sets, family)
     elders = members.groupBy(family, branch).agg(F.min(F.struct(*_TRAITS, "sketches")).alias("elder"))

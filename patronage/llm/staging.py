@@ -1,7 +1,7 @@
 """Intermediate tables in the shared folder, and joins that leave most of a corpus where it is."""
 
 import posixpath
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from itertools import count
 
@@ -12,32 +12,38 @@ from patronage.sources.folders import new_run_folder, scratch_folder, write_tabl
 
 Stage = Callable[[DataFrame], DataFrame]
 
+# Parquet settings for tables of hashes, which no dictionary shrinks, and of text, which even the fastest zstd does.
+FOR_HASHES = {"parquet.enable.dictionary": "false"}
+FOR_TEXT = FOR_HASHES | {"spark.sql.parquet.compression.codec": "zstd", "parquet.compression.codec.zstd.level": "1"}
+
 _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
-_CODEC = "spark.sql.parquet.compression.codec"
 # A key filter has at most this many 64-bit words, so it never takes more than about 40 MB as a broadcast.
 _FILTER_WORDS = 1 << 20
 
 
-def _written(rows: DataFrame, folder: str, codec: str | None = None) -> DataFrame:
+def _written(rows: DataFrame, folder: str, storage: Mapping[str, str] | None = None) -> DataFrame:
     """Write a table and let Spark free its shuffle files at once, instead of at some later garbage collection."""
     settings = rows.sparkSession.conf
-    wanted = {_RELEASE_SHUFFLES: "true"} | ({_CODEC: codec} if codec else {})
-    before = {key: settings.get(key) for key in wanted}
+    wanted = {_RELEASE_SHUFFLES: "true", **(storage or {})}
+    before = {key: settings.get(key, None) for key in wanted}
     try:
         for key, value in wanted.items():
             settings.set(key, value)
         return write_table(rows, folder)
     finally:
         for key, value in before.items():
-            settings.set(key, value)
+            if value is None:
+                settings.unset(key)
+            else:
+                settings.set(key, value)
 
 
 @contextmanager
-def staging(spark: SparkSession, name: str, codec: str | None = None) -> Iterator[Stage]:
+def staging(spark: SparkSession, name: str, storage: Mapping[str, str] | None = None) -> Iterator[Stage]:
     """A function that computes a table once and keeps it, safe from lost executors, until the block ends."""
     with scratch_folder(spark, name) as folder:
         numbers = count()
-        yield lambda rows: _written(rows, posixpath.join(folder, str(next(numbers))), codec)
+        yield lambda rows: _written(rows, posixpath.join(folder, str(next(numbers))), storage)
 
 
 def kept(rows: DataFrame, name: str) -> DataFrame:

@@ -84,6 +84,13 @@ def test_odd_rows_have_their_stated_results_and_no_step_runs_python(spark, monke
     assert not any(word in plan for plan in [*plans, plan_of(cleaned)] for word in ("Python", "Arrow", "Cartesian"))
 
 
+def test_the_same_words_in_any_order_and_number_are_one_line(spark):
+    draw, words = random.Random(5), VOCABULARY[:12]
+    texts = [" ".join(draw.sample(words, 12) + draw.sample(words, number % 3)) for number in range(300)]
+    result = dedup_lines(corpus(spark, [*texts, "x y", "y x x"]), waves=1).orderBy("doc_id").collect()
+    assert [row.text for row in result] == [texts[0], *[""] * 299, "x y", ""]
+
+
 def test_dropping_keeps_the_columns_and_loses_only_emptied_documents(spark):
     docs = with_clashing_columns(corpus(spark, ["one two", "one two\n", "one two\nthree", "", None]))
     result = drop_repeated_lines(docs)
