@@ -7,6 +7,9 @@
    and compared.
 4. The earliest holder of a min-hash may have only a part of a passage that later documents share. So wherever a
    window of the first hash function is left unexplained, all holders of its min-hash are compared word for word.
+5. It may also be a variant that is too far off, while a later holder is near enough. So each window that still has
+   uncut text is searched for in all earlier holders of its min-hash, one for each distinct stretch of text, in tiles
+   of bounded size (see ``passage_search``).
 """
 
 from collections.abc import Iterator
@@ -14,11 +17,13 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from patronage.llm.arrays import bounded_slices, owners_of, reduced, run_offsets, scrambled, whole_groups
-from patronage.llm.staging import KeyFilter, Stage, fetched, kept, staging, version, with_findings
+from patronage.llm.arrays import bounded_slices, owners_of, ranges, reduced, run_offsets, scrambled, whole_groups
+from patronage.llm.passage_search import PassageSearch
+from patronage.llm.staging import FOR_TEXT, KeyFilter, Stage, fetched, kept, staging, version, with_findings
 from patronage.llm.tasks import map_batches
 from patronage.llm.windows import compact_windows, overlapping_runs, shared_passages
 from patronage.llm.words import CHUNK_BYTES, SHINGLE_WORDS, Words, byte_sizes, strings_of, text_chunks
@@ -28,6 +33,8 @@ _DOCUMENT = ("doc_id", "version")
 _WINDOWS = "doc_id bigint, version int, hash_number int, signature bigint, start int, last int, end int"
 _STRETCHES = "doc_id bigint, version int, source_id bigint, start int, source_start int, end int, source_end int"
 _SPANS = "doc_id bigint, version int, source_id bigint, start int, end int, similarity double"
+# The stretches with one min-hash are dealt into blocks of about this size. A tile is two blocks.
+_BLOCK_BYTES = 4 << 20
 
 
 @dataclass(frozen=True)
@@ -57,7 +64,7 @@ def dedup_passages(docs: DataFrame, rules: PassageRules = PassageRules()) -> Dat
     """Cut out of ``text`` the passages that a document with a smaller ``doc_id`` has too.
 
     Adds ``chars_removed`` and ``passages``: for each its ``start`` and ``end`` in code points of the original text,
-    its ``source_id`` and the Jaccard ``similarity`` to the source. Passages from different sources may overlap.
+    its ``source_id`` and the Jaccard ``similarity`` to the source. Passages may overlap.
 
     Case and punctuation do not matter. Repeats within one document stay, and so rows with the same id never cut each
     other. Null and short texts, and rows without a ``doc_id``, pass unchanged.
@@ -92,10 +99,13 @@ def _passages_by_document(docs: DataFrame, rules: PassageRules) -> DataFrame:
         similar = stage(_verified(stage(_stretches(shared, rules.min_hashes, stage)), texts, rules))
         runs = stage(_word_runs(stage(_unexplained(shared, similar, stage)), texts, rules.min_words))
         equal = _stretches(stage(_shared(runs, stage)), 1, stage).withColumn("similarity", F.lit(1.0))
+        spans = stage(similar.union(equal.select(similar.columns)))
+        with staging(spark, "stretches", FOR_TEXT) as briefly:
+            pieces = _representatives(_open_holders(shared, spans, rules, briefly), texts, briefly)
+            spans = spans.union(stage(_outermost(_searched(_tiles(pieces, briefly), rules))))
 
         order = "start", "end", "source_id", "similarity"
         earlier = Window.partitionBy(*_DOCUMENT).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
-        spans = similar.union(equal.select(similar.columns))
         cuts = spans.withColumn("cut", F.struct(*order, F.zeroifnull(F.max("end").over(earlier)).alias("kept_from")))
         return kept(cuts.groupBy(*_DOCUMENT).agg(F.sort_array(F.collect_list("cut")).alias("cuts")), "passages")
 
@@ -198,3 +208,84 @@ def _word_runs(windows: DataFrame, texts: DataFrame, min_words: int) -> DataFram
 
     pieces = fetched(windows, texts, *_DOCUMENT).withColumn("piece", _between(F.col("start"), F.col("end")))
     return map_batches(pieces.select(*_DOCUMENT, "start", "piece"), spell_out, _WINDOWS)
+
+
+def _open_holders(shared: DataFrame, spans: DataFrame, rules: PassageRules, stage: Stage) -> DataFrame:
+    """A stored table of all holders of each min-hash that a later holder has in a window with uncut text.
+
+    Those open windows come with the ``cuts`` that reach into them. For the others, ``cuts`` is null.
+    """
+    start, end, is_later = F.col("start"), F.col("end"), F.col("doc_id") > F.col("source_id")
+    in_order = Window.partitionBy(*_DOCUMENT).orderBy("start", "hash_number")
+    reach = F.max("last").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    overlaps = (reach >= start) | (F.lead("start").over(in_order) <= F.col("last"))
+    # Where enough functions agree, their windows overlap, and not all of them are among the last min_hashes - 1.
+    needed = (overlaps | F.lit(rules.min_hashes == 1)) & (F.col("hash_number") <= rules.hashes - rules.min_hashes)
+    later = shared.filter(is_later).withColumn("needed", needed).filter("needed")
+
+    lists = spans.groupBy(*_DOCUMENT).agg(F.sort_array(F.collect_set(F.struct("start", "end"))).alias("cuts"))
+    cuts = F.coalesce(F.filter("cuts", lambda cut: (cut["start"] < end) & (cut["end"] > start)), F.array())
+    cut_to = F.aggregate("cuts", start, lambda at, cut: F.greatest(at, F.when(cut["start"] <= at, cut["end"])))
+    place = [*_DOCUMENT, "signature", "start", "end"]
+    marked = later.join(lists, list(_DOCUMENT), "left").withColumn("cuts", cuts)
+    still_open = stage(marked.filter(cut_to < end).select(*place, "cuts"))
+    holders = fetched(stage(still_open.select("signature").distinct()), shared.select(place), "signature")
+    return stage(holders.join(still_open.hint("merge"), place, "left"))
+
+
+def _representatives(holders: DataFrame, texts: DataFrame, stage: Stage) -> DataFrame:
+    """The stored ``piece`` of text of each open window, and each distinct piece of the others under its earliest id."""
+    piece = _between(F.col("start"), F.col("end")).alias("piece")
+    pieces = stage(fetched(holders, texts, *_DOCUMENT).select("signature", *_DOCUMENT, "start", "cuts", piece))
+    settled = pieces.filter(F.isnull("cuts")).groupBy("signature", "piece").agg(F.min("doc_id").alias("doc_id"))
+    return pieces.filter(F.isnotnull("cuts")).unionByName(stage(settled), allowMissingColumns=True)
+
+
+def _tiles(pieces: DataFrame, stage: Stage) -> DataFrame:
+    """The pieces sorted by ``tile`` and id, such that any two with the same signature meet in a tile."""
+    sizes = pieces.groupBy("signature").agg(F.ceil(F.sum(F.octet_length("piece")) / _BLOCK_BYTES).alias("blocks"))
+    sized = pieces.join(stage(sizes.filter(F.col("blocks") > 2)), "signature", "left")
+    block = F.pmod(F.xxhash64("doc_id", "piece"), F.col("blocks"))
+    partners = F.array_remove(F.sequence(F.lit(0), F.col("blocks") - 1), block)
+    tile = F.xxhash64("signature", F.least(block, "partner"), F.greatest(block, "partner")).alias("tile")
+    tiled = sized.withColumn("partner", F.explode_outer(partners)).select(tile, *_DOCUMENT, "start", "cuts", "piece")
+    return tiled.repartition("tile").sortWithinPartitions("tile", "doc_id", "piece")
+
+
+def _searched(tiles: DataFrame, rules: PassageRules) -> DataFrame:
+    """The passages with uncut words that open windows share with any earlier piece of their tile."""
+
+    def spell_out(rows: pa.RecordBatch):
+        for chunk, pieces in text_chunks(rows["piece"]):
+            words, cuts = Words.of(pieces), rows["cuts"][chunk]
+            shingles, offsets = words.shingles(rules.shingle_words)
+            owners = owners_of(words.counts)
+            shift = (rows["start"][chunk].fill_null(0).to_numpy() - words.origins[:-1])[owners]
+            starts, ends = words.starts + shift, words.ends + shift
+            cut_owners = owners_of(pc.list_value_length(cuts).fill_null(0).to_numpy())
+            edges = [cut_owners << 32 | edge.to_numpy() for edge in cuts.flatten().flatten()]
+            firsts, lasts = np.searchsorted(owners << 32 | starts, edges)
+            uncut = cuts.is_valid().to_numpy(zero_copy_only=False)[owners]
+            uncut[ranges(firsts, lasts - firsts)] = False
+            yield shingles, np.diff(offsets), uncut, words.counts, starts, ends
+
+    def search(batches: Iterator[pa.RecordBatch]):
+        for batch in whole_groups(batches, "tile"):
+            offsets = run_offsets(batch["tile"].to_numpy())
+            for some in bounded_slices(reduced(np.add, byte_sizes(batch["piece"]), offsets), CHUNK_BYTES):
+                rows = batch[offsets[some.start] : offsets[some.stop]]
+                shingles, sizes, uncut, counts, starts, ends = map(np.concatenate, zip(*spell_out(rows)))
+                groups, ids = rows["tile"].to_numpy(), rows["doc_id"].to_numpy()
+                index = PassageSearch(shingles, sizes, groups, ids, rules.min_shingles, rules.threshold)
+                for owners, sources, firsts, lasts, similarity in index.passages(uncut, counts):
+                    identity = (rows[name].take(owners) for name in _DOCUMENT)
+                    yield [*identity, ids[sources], starts[firsts], ends[lasts], similarity]
+
+    return map_batches(tiles, search, _SPANS)
+
+
+def _outermost(spans: DataFrame) -> DataFrame:
+    """The spans that lie in no other. Of equal ones, that with the earliest source stays."""
+    widest_first = Window.partitionBy(*_DOCUMENT).orderBy("start", F.desc("end"), "source_id", F.desc("similarity"))
+    reach = F.zeroifnull(F.max("end").over(widest_first.rowsBetween(Window.unboundedPreceding, -1)))
+    return spans.withColumn("reach", reach).filter(F.col("end") > F.col("reach")).drop("reach")

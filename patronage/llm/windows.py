@@ -75,10 +75,15 @@ def shared_passages(
     return tuple(values[similarity >= threshold] for values in (pairs, firsts, ends, similarity))
 
 
-def _dense_runs(shared: np.ndarray, offsets: np.ndarray, width: int, threshold: float) -> tuple[np.ndarray, np.ndarray]:
+def dense_starts(shared: np.ndarray, offsets: np.ndarray, width: int, threshold: float) -> np.ndarray:
+    """Where runs of ``width`` tokens start that have shared tokens at both ends, and enough for the threshold."""
     starts = ranges(offsets[:-1], np.maximum(np.diff(offsets) - width + 1, 0))
     starts, sums = starts[shared[starts] & shared[starts + width - 1]], offsets_of(shared)
     overlaps = sums[starts + width] - sums[starts]
-    starts = starts[overlaps / (2 * width - overlaps) >= threshold]
+    return starts[overlaps / (2 * width - overlaps) >= threshold]
+
+
+def _dense_runs(shared: np.ndarray, offsets: np.ndarray, width: int, threshold: float) -> tuple[np.ndarray, np.ndarray]:
+    starts = dense_starts(shared, offsets, width, threshold)
     runs = overlapping_runs(starts, starts + width)
     return starts[runs[:-1]], starts[runs[1:] - 1] + width

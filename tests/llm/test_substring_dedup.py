@@ -10,7 +10,16 @@ from patronage.llm.arrays import offsets_of, scrambled
 from patronage.llm.substring_dedup import PassageRules, dedup_passages
 from patronage.llm.tables import read_documents
 from patronage.llm.windows import cartesian_nodes, compact_windows
-from tests.llm.corpora import corpus, keeps_clashing_columns, prose, shingles_of, with_clashing_columns, words_of
+from tests.llm.corpora import (
+    corpus,
+    edited,
+    jaccard,
+    keeps_clashing_columns,
+    prose,
+    shingles_of,
+    with_clashing_columns,
+    words_of,
+)
 
 
 @settings(deadline=None)
@@ -81,6 +90,44 @@ def test_cuts_a_near_copy_that_has_no_long_verbatim_run(spark):
     assert [(cut.source_id, cut.similarity) for cut in near.passages] == [(0, 160 / 190)]
 
 
+def nearly_repeated_characters(texts):
+    """Per text, the characters of its runs of 50 words that are like an earlier text's run and share their ends."""
+    seen, covered = set(), []
+    for text in texts:
+        places, words = [word.span() for word in re.finditer(r"\w+", text)], words_of(text)
+        shingles = [" ".join(words[start : start + 5]) for start in range(len(words) - 4)]
+        runs = [frozenset(shingles[start : start + 46]) for start in range(len(words) - 49)]
+        starts = [
+            start
+            for start, run in enumerate(runs)
+            if any({shingles[start], shingles[start + 45]} <= other and jaccard(run, other) >= 0.8 for other in seen)
+        ]
+        covered.append({at for start in starts for at in range(places[start][0], places[start + 49][1])})
+        seen.update(runs)
+    return covered
+
+
+@pytest.mark.parametrize("block_bytes", [None, 4000])
+def test_cuts_near_copies_even_if_their_earliest_holder_is_another_variant(spark, monkeypatch, block_bytes):
+    if block_bytes:
+        monkeypatch.setattr("patronage.llm.substring_dedup._BLOCK_BYTES", block_bytes)
+
+    def changed(passage, *places):
+        return " ".join("changed" if at in places else word for at, word in enumerate(passage.split()))
+
+    # The passages and their corrupted variants are made up for the test.
+    passages = [prose(seed, 80) for seed in range(300, 320)]
+    texts = [text for passage in passages for text in (changed(passage, 33), passage, changed(passage, 40))]
+    texts += [prose(320, 75), changed(prose(320, 75), 20, 52)]
+    texts += [edited(prose(321, 120), seed, 1 + seed % 3) for seed in range(60)] * 2
+    rows = dedup_passages(corpus(spark, texts)).orderBy("doc_id").collect()
+    assert [row.text for row in rows[2:60:3]] == [""] * 20
+    for row, text, repeated in zip(rows, texts, nearly_repeated_characters(texts), strict=True):
+        assert row.text == "".join(character for at, character in enumerate(text) if at not in repeated)
+        assert row.chars_removed == len(repeated)
+        assert all(cut.source_id < row.doc_id and cut.similarity >= 0.8 for cut in row.passages)
+
+
 def test_odd_rows_have_their_stated_results(spark):
     passage, twice, long_text = prose(8, 60), f"{prose(9, 60)} {prose(9, 60)}", prose(11, 250_000)
     cases = [
