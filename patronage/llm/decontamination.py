@@ -4,6 +4,9 @@ The items go into an inverted index with BM25 weights. Every passage of every do
 retrieves all items for which it earns enough of the score that the item would earn itself. BM25 ignores word order,
 so each retrieved item is then verified: how much of its question and of its answer stands there in runs of words?
 
+A quotation from an item may earn little of that score. So a second index holds short overlapping excerpts, one of
+which lies whole in every run that is long enough to be a leak, and earns its full score there.
+
 The corpus is scanned where it lies. The index is cut into shards of bounded size, and each is broadcast in turn.
 """
 
@@ -19,7 +22,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from patronage.llm.arrays import bounded_slices, offsets_of, owners_of, ranges
+from patronage.llm.arrays import bounded_slices, offsets_of, owners_of, ranges, reduced, run_offsets
 from patronage.llm.staging import Stage, kept, staging, version, with_findings
 from patronage.llm.tasks import map_batches
 from patronage.llm.wand import BlockMaxIndex
@@ -30,6 +33,8 @@ from patronage.sources.tables import literal_table
 K1, B = 1.2, 0.75
 
 _LEAKS = "doc_id bigint, version int, item_id bigint, score double, question_overlap double, answer_overlap double"
+# All of an excerpt's own score, but for rounding.
+_FULL_SCORE = 1 - 1e-9
 
 
 @dataclass(frozen=True)
@@ -41,7 +46,8 @@ class LeakRules:
 
     A word of the item is *found* if it lies in a run of ``run_words`` that also stands in or around the passage. The
     item has leaked if ``min_overlap`` of its question or of its answer is found (of a longer one, that share of a
-    part), and ``min_words`` in all, or four fifths of a shorter item. Items shorter than a run never match.
+    part), and ``min_words`` in all, or four fifths of a shorter item. It has also leaked, whatever its score and
+    overlaps, if any ``min_words`` consecutive words of it stand in the document. Items shorter than a run never match.
 
     ``shard_words`` changes only the cost: the words of test items per broadcast, and so per scan of the corpus.
     """
@@ -135,7 +141,7 @@ def _postings(worded: DataFrame, rules: LeakRules, stage: Stage) -> DataFrame:
     saturation = F.col("frequency") + K1 * (1 - B + B * F.col("length") / F.lit(mean_length))
     weight = F.col("rarity") * F.col("frequency") * (K1 + 1) / saturation
     described = counts.join(lengths, ["item", "part"]).join(rarities, "term")
-    return described.select("item", "part", "term", weight.alias("weight"))
+    return described.select("item", "part", "term", "rarity", weight.alias("weight"))
 
 
 def _scanned(rows: DataFrame, shard: "_Shard", stage: Stage) -> DataFrame:
@@ -154,7 +160,7 @@ def _scanned(rows: DataFrame, shard: "_Shard", stage: Stage) -> DataFrame:
 
 
 class _Shard:
-    """Some items: their words, and an index of their parts in which each part's weights add up to 1."""
+    """Some items: their words, and indexes of their parts and excerpts in which each one's weights add up to 1."""
 
     def __init__(self, items: pa.Table, postings: pa.Table, rules: LeakRules):
         self._rules, self._ids, self._asked = rules, items["item_id"].combine_chunks(), items["asked"].to_numpy()
@@ -167,7 +173,31 @@ class _Shard:
         weights = postings["weight"].to_numpy()
         shares = weights / np.bincount(entries, weights)[entries]
         self._item_of_part = parts >> 32
-        self._index = BlockMaxIndex(postings["term"].to_numpy(), entries, shares)
+        terms, order = postings["term"].to_numpy(), np.argsort(entries)
+        self._index = BlockMaxIndex(terms, entries, shares)
+
+        numbers = self._index.term_numbers(terms)
+        self._parts, self._terms, self._shares = entries[order], numbers[order], shares[order]
+        self._posting_offsets = offsets_of(np.bincount(owners))
+        rarities = np.zeros(numbers.max() + 1)
+        rarities[numbers] = postings["rarity"].to_numpy()
+        self._item_of_excerpt, self._excerpts = self._indexed_excerpts(rarities)
+
+    def _indexed_excerpts(self, rarities: np.ndarray) -> tuple[np.ndarray, BlockMaxIndex | None]:
+        """Each excerpt's item, and their index if there are any. Every run of ``min_words`` holds a whole excerpt."""
+        min_words = self._rules.min_words
+        step = -(-min_words // 3)
+        length = min(min_words - step + 1, self._rules.part_words)
+        counts = np.where(self._sizes >= min_words, (self._sizes - length) // step + 1, 0)
+        items = owners_of(counts)
+        if not len(items):
+            return items, None
+        starts = self._offsets[items] + step * ranges(0, counts)
+        terms = np.sort(self._words[starts[:, None] + np.arange(length)], axis=1).ravel().view(np.int64)
+        repeats = run_offsets(np.arange(len(terms)) // length, terms)
+        entries, terms, frequencies = repeats[:-1] // length, terms[repeats[:-1]], np.diff(repeats)
+        weights = rarities[self._index.term_numbers(terms)] * frequencies / (frequencies + K1)
+        return items, BlockMaxIndex(terms, entries, weights / np.bincount(entries, weights)[entries])
 
     def leaks_in(self, words: Words) -> Iterator[list]:
         """In portions: the text's number, the item's id, the score and both overlaps, for each verified passage."""
@@ -176,27 +206,45 @@ class _Shard:
         texts = owners_of(passages)
         starts = words.offsets[texts] + stride * ranges(0, passages)
         sizes = np.minimum(2 * stride, words.offsets[texts + 1] - starts)
-        terms = self._index.term_numbers(words.hashes.view(np.int64))[ranges(starts, sizes)]
-        portions = list(self._index.search(owners_of(sizes), terms, self._rules.min_score))
+        portions = list(self._retrieved(words.hashes.view(np.int64), starts, sizes))
         if not portions:
             return
 
-        passage, part, score = map(np.concatenate, zip(*portions))
-        item, text = self._item_of_part[part], texts[passage]
+        passage, item = np.divmod(np.unique(np.concatenate(portions)), 1 << 32)
+        text = texts[passage]
         first = np.maximum(starts[passage] - self._sizes[item], words.offsets[text])
         last = np.minimum(starts[passage] + sizes[passage] + self._sizes[item], words.offsets[text + 1])
         for some in bounded_slices(last - first, 1 << 20):
             around = last[some] - first[some]
             leaked, overlaps = self._verify(item[some], words.hashes[ranges(first[some], around)], around)
             if leaked.any():
-                ids, scores = self._ids.take(item[some][leaked]), score[some][leaked].round(9)
-                yield [text[some][leaked], ids, scores, *overlaps[leaked].T]
+                items, holders = item[some][leaked], passage[some][leaked]
+                scores = self._scores(items, words.hashes[ranges(starts[holders], sizes[holders])], sizes[holders])
+                yield [texts[holders], self._ids.take(items), scores.round(9), *overlaps[leaked].T]
+
+    def _retrieved(self, terms: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> Iterator[np.ndarray]:
+        """In portions, ``passage << 32 | item`` wherever a passage earns enough for a part or all for an excerpt."""
+        queries, places = owners_of(sizes), ranges(starts, sizes)
+        by_part = self._index, self._item_of_part, self._rules.min_score
+        for index, items, threshold in (by_part, (self._excerpts, self._item_of_excerpt, _FULL_SCORE)):
+            if index is not None:
+                for passages, entries, _ in index.search(queries, index.term_numbers(terms)[places], threshold):
+                    yield passages << 32 | items[entries]
+
+    def _scores(self, items: np.ndarray, words: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+        """What each group of words earns for the best part of its item."""
+        counts = self._posting_offsets[items + 1] - self._posting_offsets[items]
+        owners, postings = owners_of(counts), ranges(self._posting_offsets[items], counts)
+        present = owners_of(sizes) << 32 | self._index.term_numbers(words.view(np.int64))
+        earned = self._shares[postings] * pd.Index(owners << 32 | self._terms[postings]).isin(present)
+        parts = run_offsets(owners, self._parts[postings])
+        return reduced(np.maximum, reduced(np.add, earned, parts), run_offsets(owners[parts[:-1]]))
 
     def _verify(self, items: np.ndarray, nearby: np.ndarray, around: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Whether each item stands in its group of nearby words, and the shares of its two sides that do."""
         rules, sizes, asked = self._rules, self._sizes[items], self._asked[items]
-        starts, runs = _runs(self._words[ranges(self._offsets[items], sizes)], sizes, rules.run_words)
-        starts = starts[pd.Index(runs).isin(_runs(nearby, around, rules.run_words)[1])]
+        words = self._words[ranges(self._offsets[items], sizes)]
+        starts = _found_runs(words, sizes, nearby, around, rules.run_words)
         is_found = np.zeros(sizes.sum(), bool)
         is_found[starts[:, None] + np.arange(rules.run_words)] = True
 
@@ -205,7 +253,15 @@ class _Shard:
         lengths = np.column_stack([asked, sizes - asked]).clip(1)
         present = found / np.minimum(lengths, rules.part_words) >= rules.min_overlap
         enough = (found.sum(axis=1) >= rules.min_words) | (5 * found.sum(axis=1) >= 4 * sizes)
-        return present.any(axis=1) & enough, found / lengths
+        leaked = present.any(axis=1) & enough
+        leaked[owners_of(sizes)[_found_runs(words, sizes, nearby, around, rules.min_words)]] = True
+        return leaked, found / lengths
+
+
+def _found_runs(words: np.ndarray, sizes: np.ndarray, nearby: np.ndarray, around: np.ndarray, width: int) -> np.ndarray:
+    """Where those runs of each group of words start that its group of nearby words has too."""
+    starts, runs = _runs(words, sizes, width)
+    return starts[pd.Index(runs).isin(_runs(nearby, around, width)[1])]
 
 
 def _runs(words: np.ndarray, sizes: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:

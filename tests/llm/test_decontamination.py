@@ -54,6 +54,26 @@ def test_question_and_answer_are_measured_separately(spark):
     assert sorted(map(tuple, leaks)) == [(0, 1, 1, 0), (1, 1, 0, 1), (2, 1, 29 / 30, 1), (5, 3, 1, 0)]
 
 
+@pytest.mark.parametrize("rules", [LeakRules(), LeakRules(shard_words=250)])
+def test_any_thirteen_consecutive_words_of_an_item_are_a_leak_and_twelve_are_not(spark, rules):
+    words = {item: ITEMS[item].split() for item in (4, 6, 7)}
+    quoted = [(item, at, size) for item in words for size in (12, 13) for at in range(len(words[item]) - size + 1)]
+    texts = [
+        f"{prose(1000 + n, n % 140)} quote {' '.join(words[item][at : at + size])} unquote {prose(5000 + n, n % 50)}"
+        for n, (item, at, size) in enumerate(quoted)
+    ]
+    leaks = find_leaks(corpus(spark, texts), benchmark(spark, ITEMS), rules).collect()
+    assert sorted(leak[:2] for leak in leaks) == [(n, item) for n, (item, _, size) in enumerate(quoted) if size == 13]
+
+
+def test_a_middle_excerpt_is_a_leak_with_its_own_score_and_overlaps(spark):
+    item = " ".join(f"word{number}" for number in range(59))
+    excerpt = " ".join(item.split()[13:53])
+    (leak,) = find_leaks(corpus(spark, [f"Before: {excerpt}; after"]), benchmark(spark, [item])).collect()
+    assert (leak.question_overlap, leak.answer_overlap) == (27 / 40, 13 / 19)
+    assert leak.score == pytest.approx(13 / 19)
+
+
 def test_odd_rows_have_their_stated_results(spark):
     too_short = (3, None), (4, ""), (5, "no")
     items = benchmark(spark, [(1, ITEMS[2]), (1, ITEMS[2]), (2, ITEMS[2]), (None, ITEMS[3]), *too_short])

@@ -75,3 +75,13 @@ def test_each_stage_s_decisions_reach_the_packed_sequences(spark, tmp_path, monk
         tokens.setdefault(piece.doc_id, []).extend(np.frombuffer(piece.ids, "<u4").tolist())
     expected = clean | {201: prose(901, 40), 204: "", 206: planted[206], None: planted[None]}
     assert {doc_id: tokenizer.decode(each[:-1]) for doc_id, each in tokens.items()} == expected
+
+
+def test_what_line_dedup_leaves_of_an_item_is_not_packed(spark, tmp_path):
+    # The insult is made up for the test.
+    clean, toxic = {n: prose(n, 60) for n in range(150)}, {n: f"{prose(n, 30)} nincompoop" for n in range(150, 200)}
+    item = f"{prose(900, 15)}\n{prose(901, 36)}\n{prose(902, 8)}"
+    planted = {n: f"{prose(n, 60)} {item} {prose(n + 10, 60)}" for n in (200, 201)}
+    labels = [(n, 0) for n in clean] + [(n, 1) for n in toxic]
+    folder = write_corpus(spark, tmp_path, list((clean | toxic | planted).items()), labels, [(1, item)])
+    assert {piece.doc_id for piece in corpus_pipeline.run(spark, folder).collect()} == set(clean)
