@@ -92,17 +92,15 @@ def _passages_by_document(docs: DataFrame, rules: PassageRules) -> DataFrame:
     """A stored table of each document's ``cuts`` in order, each with where the text that stays before it begins."""
     spark = docs.sparkSession
     rows = docs.select(F.col("doc_id").cast("long"), version().alias("version"), "text").dropna()
-    with staging(spark, "passages") as stage:
-        with staging(spark, "windows") as briefly:
-            shared = stage(_shared(briefly(_windows(rows, rules)), briefly))
-        texts = stage(KeyFilter(shared, "doc_id").possible(rows, "doc_id").distinct())
-        similar = stage(_verified(stage(_stretches(shared, rules.min_hashes, stage)), texts, rules))
-        runs = stage(_word_runs(stage(_unexplained(shared, similar, stage)), texts, rules.min_words))
-        equal = _stretches(stage(_shared(runs, stage)), 1, stage).withColumn("similarity", F.lit(1.0))
-        spans = stage(similar.union(equal.select(similar.columns)))
-        with staging(spark, "stretches", FOR_TEXT) as briefly:
-            pieces = _representatives(_open_holders(shared, spans, rules, briefly), texts, briefly)
-            spans = spans.union(stage(_outermost(_searched(_tiles(pieces, briefly), rules))))
+    with staging(spark, "passages") as stage, staging(spark, "stretches", FOR_TEXT) as stage_text:
+        # Windows and texts together outgrow the corpus, so they are freed before the pieces are shuffled.
+        with staging(spark, "candidates") as briefly:
+            shared = _shared(_windows(rows, rules), briefly)
+            texts = briefly(KeyFilter(shared, "doc_id").possible(rows, "doc_id").distinct())
+            spans = _first_spans(shared, texts, rules, stage)
+            pieces = _pieces(shared, spans, texts, rules, stage_text)
+        tiles = _tiles(_representatives(pieces, stage_text), stage_text)
+        spans = spans.union(stage(_outermost(_searched(tiles, rules))))
 
         order = "start", "end", "source_id", "similarity"
         earlier = Window.partitionBy(*_DOCUMENT).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
@@ -110,6 +108,15 @@ def _passages_by_document(docs: DataFrame, rules: PassageRules) -> DataFrame:
         return kept(cuts.groupBy(*_DOCUMENT).agg(F.sort_array(F.collect_list("cut")).alias("cuts")), "passages")
 
 
+def _first_spans(shared: DataFrame, texts: DataFrame, rules: PassageRules, stage: Stage) -> DataFrame:
+    """A stored table of the passages that the earliest holder of a min-hash has nearly, or any holder word for word."""
+    with staging(shared.sparkSession, "matches") as briefly:
+        similar = briefly(_verified(briefly(_stretches(shared, rules.min_hashes, briefly)), texts, rules))
+        runs = _word_runs(briefly(_unexplained(shared, similar, briefly)), texts, rules.min_words)
+        equal = _stretches(_shared(runs, briefly), 1, briefly).withColumn("similarity", F.lit(1.0))
+        return stage(similar.union(equal.select(similar.columns)))
+
+
 def _windows(rows: DataFrame, rules: PassageRules) -> DataFrame:
     def cut(batches: Iterator[pa.RecordBatch]):
         for batch in batches:
@@ -130,10 +137,12 @@ def _windows(rows: DataFrame, rules: PassageRules) -> DataFrame:
 
 
 def _shared(windows: DataFrame, stage: Stage) -> DataFrame:
-    """The windows whose signature several documents have, each with the earliest of them as ``source_id``."""
-    holders = windows.groupBy("signature").agg(F.min("doc_id").alias("source_id"), F.max("doc_id").alias("latest"))
-    several = stage(holders.filter(F.col("source_id") < F.col("latest")).drop("latest"))
-    return fetched(several, windows, "signature")
+    """The stored windows whose signature several documents have, each with the earliest of them as ``source_id``."""
+    with staging(windows.sparkSession, "windows") as briefly:
+        windows = briefly(windows)
+        holders = windows.groupBy("signature").agg(F.min("doc_id").alias("source_id"), F.max("doc_id").alias("latest"))
+        several = briefly(holders.filter(F.col("source_id") < F.col("latest")).drop("latest"))
+        return stage(fetched(several, windows, "signature"))
 
 
 def _stretches(shared: DataFrame, min_hashes: int, stage: Stage) -> DataFrame:
@@ -233,10 +242,16 @@ def _open_holders(shared: DataFrame, spans: DataFrame, rules: PassageRules, stag
     return stage(holders.join(still_open.hint("merge"), place, "left"))
 
 
-def _representatives(holders: DataFrame, texts: DataFrame, stage: Stage) -> DataFrame:
-    """The stored ``piece`` of text of each open window, and each distinct piece of the others under its earliest id."""
+def _pieces(shared: DataFrame, spans: DataFrame, texts: DataFrame, rules: PassageRules, stage: Stage) -> DataFrame:
+    """The stored ``piece`` of text of each open window, and of every other holder of its min-hash."""
     piece = _between(F.col("start"), F.col("end")).alias("piece")
-    pieces = stage(fetched(holders, texts, *_DOCUMENT).select("signature", *_DOCUMENT, "start", "cuts", piece))
+    with staging(shared.sparkSession, "holders", FOR_TEXT) as briefly:
+        holders = _open_holders(shared, spans, rules, briefly)
+        return stage(fetched(holders, texts, *_DOCUMENT).select("signature", *_DOCUMENT, "start", "cuts", piece))
+
+
+def _representatives(pieces: DataFrame, stage: Stage) -> DataFrame:
+    """The piece of each open window, and each distinct piece of the others under its earliest id."""
     settled = pieces.filter(F.isnull("cuts")).groupBy("signature", "piece").agg(F.min("doc_id").alias("doc_id"))
     return pieces.filter(F.isnotnull("cuts")).unionByName(stage(settled), allowMissingColumns=True)
 

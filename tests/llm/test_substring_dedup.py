@@ -10,6 +10,7 @@ from patronage.llm.arrays import offsets_of, scrambled
 from patronage.llm.substring_dedup import PassageRules, dedup_passages
 from patronage.llm.tables import read_documents
 from patronage.llm.windows import cartesian_nodes, compact_windows
+from patronage.sources.folders import exists, write_table
 from tests.llm.corpora import (
     corpus,
     edited,
@@ -128,6 +129,25 @@ def test_cuts_near_copies_even_if_their_earliest_holder_is_another_variant(spark
         assert all(cut.source_id < row.doc_id and cut.similarity >= 0.8 for cut in row.passages)
 
 
+def test_frees_word_runs_windows_and_texts_once_nothing_reads_them(spark, monkeypatch):
+    written, on_disk = {}, []
+
+    def recording(rows, folder):
+        table = write_table(rows, folder)
+        written[folder] = rows.columns
+        on_disk.append(Counter(name for path, names in written.items() if exists(spark, path) for name in names))
+        return table
+
+    monkeypatch.setattr("patronage.llm.staging.write_table", recording)
+    passage = prose(12, 80)
+    rows = dedup_passages(corpus(spark, [passage, f"Before: {passage}; after"])).orderBy("doc_id").collect()
+    assert [row.text for row in rows] == [passage, "Before: ; after"]
+    # From the first table of pieces on: how many tables hold whole texts, and how many windows or word runs.
+    cutting, *searching = [(tables["text"], tables["hash_number"]) for tables in on_disk if tables["piece"]]
+    assert cutting == (1, 1)
+    assert set(searching) == {(0, 0)}
+
+
 def test_odd_rows_have_their_stated_results(spark):
     passage, twice, long_text = prose(8, 60), f"{prose(9, 60)} {prose(9, 60)}", prose(11, 250_000)
     cases = [
