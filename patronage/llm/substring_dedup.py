@@ -21,9 +21,18 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from patronage.llm.arrays import bounded_slices, owners_of, ranges, reduced, run_offsets, scrambled, whole_groups
+from patronage.llm.arrays import (
+    binary_rows,
+    bounded_slices,
+    owners_of,
+    ranges,
+    reduced,
+    run_offsets,
+    scrambled,
+    whole_groups,
+)
 from patronage.llm.passage_search import PassageSearch
-from patronage.llm.staging import FOR_TEXT, KeyFilter, Stage, fetched, kept, staging, version, with_findings
+from patronage.llm.staging import FOR_HASHES, FOR_TEXT, KeyFilter, Stage, fetched, kept, staging, version, with_findings
 from patronage.llm.tasks import map_batches
 from patronage.llm.windows import compact_windows, overlapping_runs, shared_passages
 from patronage.llm.words import CHUNK_BYTES, SHINGLE_WORDS, Words, byte_sizes, strings_of, text_chunks
@@ -31,10 +40,19 @@ from patronage.llm.words import CHUNK_BYTES, SHINGLE_WORDS, Words, byte_sizes, s
 _DOCUMENT = ("doc_id", "version")
 # In characters: passages with this min-hash begin from ``start`` to ``last``, and none reaches beyond ``end``.
 _WINDOWS = "doc_id bigint, version int, hash_number int, signature bigint, start int, last int, end int"
+_WINDOW = np.dtype([(name, "<i8" if kind == "bigint" else "<i4") for name, kind in map(str.split, _WINDOWS.split(","))])
+# Parquet's cost is per value, and most windows are stored only to be found unique. So they are stored in packs.
+_PACKS = "pack binary"
+_PACK_WINDOWS = 64
+# Signatures are grouped in ranges that each hold as many as about so many packs.
+_RANGE_PACKS = 512
+_PIECES = "signature bigint, doc_id bigint, version int, start int, cuts array<struct<start:int,end:int>>, piece string"
 _STRETCHES = "doc_id bigint, version int, source_id bigint, start int, source_start int, end int, source_end int"
 _SPANS = "doc_id bigint, version int, source_id bigint, start int, end int, similarity double"
 # The stretches with one min-hash are dealt into blocks of about this size. A tile is two blocks.
 _BLOCK_BYTES = 4 << 20
+# So much text is hashed at once, which keeps its arrays in the processor's cache.
+_HASHED_BYTES = 1 << 18
 
 
 @dataclass(frozen=True)
@@ -117,12 +135,35 @@ def _first_spans(shared: DataFrame, texts: DataFrame, rules: PassageRules, stage
         return stage(similar.union(equal.select(similar.columns)))
 
 
+def _packed(*columns: np.ndarray | pa.Array) -> list[pa.Array]:
+    windows = np.rec.fromarrays(columns, _WINDOW)
+    return [binary_rows(windows, np.append(np.arange(0, len(windows), _PACK_WINDOWS), len(windows)))]
+
+
+def _contents(packs: pa.Array, dtype: np.dtype | type) -> np.ndarray:
+    return np.frombuffer(b"".join(packs.to_pylist()), dtype)
+
+
+def _unpacked(packs: DataFrame) -> DataFrame:
+    """A row for each window."""
+
+    def unpack(batches: Iterator[pa.RecordBatch]):
+        for batch in batches:
+            for some in bounded_slices(byte_sizes(batch["pack"]), CHUNK_BYTES):
+                windows = _contents(batch["pack"][some], _WINDOW)
+                yield [windows[name].copy() for name in _WINDOW.names]
+
+    return map_batches(packs, unpack, _WINDOWS)
+
+
 def _windows(rows: DataFrame, rules: PassageRules) -> DataFrame:
+    """Packs of each text's compact windows under each hash function."""
+
     def cut(batches: Iterator[pa.RecordBatch]):
         for batch in batches:
             # A document's windows later meet in one task, so a flood of one row is thinned out here.
             batch = batch.filter(~batch.select(_DOCUMENT).to_pandas().duplicated().to_numpy())
-            for chunk, texts in text_chunks(batch["text"]):
+            for chunk, texts in text_chunks(batch["text"], 2 * _HASHED_BYTES):
                 words = Words.of(texts)
                 shingles, offsets = words.shingles(rules.shingle_words)
                 for number in range(rules.hashes):
@@ -131,18 +172,51 @@ def _windows(rows: DataFrame, rules: PassageRules) -> DataFrame:
                     start, _ = words.span(owners, firsts - offsets[owners], rules.min_words)
                     last, end = words.span(owners, lasts - offsets[owners], rules.min_words)
                     identity = (batch[name][chunk].take(owners) for name in _DOCUMENT)
-                    yield [*identity, np.full(len(owners), number), minima.view(np.int64), start, last, end]
+                    yield _packed(*identity, np.full(len(owners), number), minima.view(np.int64), start, last, end)
 
-    return map_batches(rows, cut, _WINDOWS)
+    return map_batches(rows, cut, _PACKS)
 
 
-def _shared(windows: DataFrame, stage: Stage) -> DataFrame:
+def _shared(packs: DataFrame, stage: Stage) -> DataFrame:
     """The stored windows whose signature several documents have, each with the earliest of them as ``source_id``."""
-    with staging(windows.sparkSession, "windows") as briefly:
-        windows = briefly(windows)
-        holders = windows.groupBy("signature").agg(F.min("doc_id").alias("source_id"), F.max("doc_id").alias("latest"))
-        several = briefly(holders.filter(F.col("source_id") < F.col("latest")).drop("latest"))
-        return stage(fetched(several, windows, "signature"))
+    with staging(packs.sparkSession, "windows", FOR_HASHES) as briefly:
+        packs = briefly(packs)
+        return stage(fetched(briefly(_earliest_of_several(packs)), _unpacked(packs), "signature"))
+
+
+def _earliest_of_several(packs: DataFrame) -> DataFrame:
+    """Each ``signature`` that several documents have in the stored packs, with the earliest of them as ``source_id``.
+
+    Most signatures occur once, so they are shuffled by range and not one by one. They are hashes, and a batch sends
+    each only once, so the ranges stay even however common a passage is.
+    """
+    range_bits = min(63, 64 - (packs.count() // _RANGE_PACKS).bit_length())
+
+    def extremes(signatures: np.ndarray, earliest: np.ndarray, latest: np.ndarray) -> tuple[np.ndarray, ...]:
+        order = np.argsort(signatures)
+        signatures = signatures[order]
+        runs = run_offsets(signatures)[:-1]
+        return signatures[runs], np.minimum.reduceat(earliest[order], runs), np.maximum.reduceat(latest[order], runs)
+
+    def deal(batches: Iterator[pa.RecordBatch]):
+        for batch in batches:
+            windows = _contents(batch["pack"], _WINDOW)
+            ids = windows["doc_id"].copy()
+            holders = extremes(windows["signature"].copy(), ids, ids)
+            numbers = holders[0] >> range_bits
+            offsets = run_offsets(numbers)
+            yield [numbers[offsets[:-1]], binary_rows(np.column_stack(holders).ravel(), 3 * offsets)]
+
+    def merge(batches: Iterator[pa.RecordBatch]):
+        for batch in whole_groups(batches, "range"):
+            offsets = run_offsets(batch["range"].to_numpy())
+            for some in bounded_slices(reduced(np.add, byte_sizes(batch["holders"]), offsets), CHUNK_BYTES):
+                holders = _contents(batch["holders"][offsets[some.start] : offsets[some.stop]], np.int64)
+                signatures, earliest, latest = extremes(*holders.reshape(-1, 3).T)
+                yield [signatures[earliest < latest], earliest[earliest < latest]]
+
+    dealt = map_batches(packs, deal, "range bigint, holders binary").repartition("range")
+    return map_batches(dealt.sortWithinPartitions("range"), merge, "signature bigint, source_id bigint")
 
 
 def _stretches(shared: DataFrame, min_hashes: int, stage: Stage) -> DataFrame:
@@ -201,22 +275,41 @@ def _unexplained(shared: DataFrame, spans: DataFrame, stage: Stage) -> DataFrame
     return fetched(stage(later.join(spans, inside, "left_anti").select("signature").distinct()), windows, "signature")
 
 
+def _after_their_texts(windows: DataFrame, texts: DataFrame) -> DataFrame:
+    """The stored windows by document, each document's after a row with its ``text``.
+
+    Spark's ``substring`` would walk the text from its beginning for every window, which is quadratic in its length.
+    """
+    both = KeyFilter(windows, "doc_id").possible(texts, "doc_id").unionByName(windows, allowMissingColumns=True)
+    return both.repartition(*_DOCUMENT).sortWithinPartitions(*_DOCUMENT, F.asc_nulls_first("start"))
+
+
+def _with_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, list[str]]]:
+    """In chunks, the windows of :func:`_after_their_texts` and the piece of text that each spans."""
+    texts = [""]
+    for batch in batches:
+        is_text = batch["text"].is_valid().to_numpy(zero_copy_only=False)
+        texts = [texts[-1], *strings_of(batch["text"].drop_null())]
+        windows = batch.drop_columns("text").filter(~is_text)
+        places = np.stack([np.cumsum(is_text)[~is_text], windows["start"], windows["end"]])
+        for some in bounded_slices(places[2] - places[1], _HASHED_BYTES):
+            yield windows[some], [texts[owner][start:end] for owner, start, end in zip(*places[:, some].tolist())]
+
+
 def _word_runs(windows: DataFrame, texts: DataFrame, min_words: int) -> DataFrame:
-    """Each run of ``min_words`` within the windows as a window of its own, whose signature is a hash of the run."""
+    """Packs of each run of ``min_words`` within the windows as a window of its own, signed with a hash of the run."""
 
     def spell_out(batches: Iterator[pa.RecordBatch]):
-        for batch in batches:
-            for chunk, pieces in text_chunks(batch["piece"]):
-                words = Words.of(pieces)
-                runs, offsets = words.shingles(min_words)
-                owners = owners_of(np.diff(offsets))
-                span = words.span(owners, np.arange(len(runs)) - offsets[owners], min_words)
-                start, end = (batch["start"][chunk].to_numpy()[owners] + edge for edge in span)
-                identity = (batch[name][chunk].take(owners) for name in _DOCUMENT)
-                yield [*identity, np.zeros(len(runs), np.int32), runs.view(np.int64), start, start, end]
+        for rows, pieces in _with_pieces(batches):
+            words = Words.of(pieces)
+            runs, offsets = words.shingles(min_words)
+            owners = owners_of(np.diff(offsets))
+            span = words.span(owners, np.arange(len(runs)) - offsets[owners], min_words)
+            start, end = (rows["start"].to_numpy()[owners] + edge for edge in span)
+            identity = (rows[name].take(owners) for name in _DOCUMENT)
+            yield _packed(*identity, np.zeros(len(runs), np.int32), runs.view(np.int64), start, start, end)
 
-    pieces = fetched(windows, texts, *_DOCUMENT).withColumn("piece", _between(F.col("start"), F.col("end")))
-    return map_batches(pieces.select(*_DOCUMENT, "start", "piece"), spell_out, _WINDOWS)
+    return map_batches(_after_their_texts(windows.select(*_DOCUMENT, "start", "end"), texts), spell_out, _PACKS)
 
 
 def _open_holders(shared: DataFrame, spans: DataFrame, rules: PassageRules, stage: Stage) -> DataFrame:
@@ -232,22 +325,30 @@ def _open_holders(shared: DataFrame, spans: DataFrame, rules: PassageRules, stag
     needed = (overlaps | F.lit(rules.min_hashes == 1)) & (F.col("hash_number") <= rules.hashes - rules.min_hashes)
     later = shared.filter(is_later).withColumn("needed", needed).filter("needed")
 
-    lists = spans.groupBy(*_DOCUMENT).agg(F.sort_array(F.collect_set(F.struct("start", "end"))).alias("cuts"))
+    span = F.struct("start", "end")
+    widest = F.max_by(span, end - start).alias("widest")
+    lists = spans.groupBy(*_DOCUMENT).agg(F.sort_array(F.collect_set(span)).alias("cuts"), widest)
     cuts = F.coalesce(F.filter("cuts", lambda cut: (cut["start"] < end) & (cut["end"] > start)), F.array())
     cut_to = F.aggregate("cuts", start, lambda at, cut: F.greatest(at, F.when(cut["start"] <= at, cut["end"])))
     place = [*_DOCUMENT, "signature", "start", "end"]
     marked = later.join(lists, list(_DOCUMENT), "left").withColumn("cuts", cuts)
-    still_open = stage(marked.filter(cut_to < end).select(*place, "cuts"))
+    # The windows within a document's widest cut are spared the lambdas, which Spark interprets.
+    is_open = F.when((F.col("widest.start") <= start) & (F.col("widest.end") >= end), end).otherwise(cut_to) < end
+    still_open = stage(marked.filter(is_open).select(*place, "cuts"))
     holders = fetched(stage(still_open.select("signature").distinct()), shared.select(place), "signature")
     return stage(holders.join(still_open.hint("merge"), place, "left"))
 
 
 def _pieces(shared: DataFrame, spans: DataFrame, texts: DataFrame, rules: PassageRules, stage: Stage) -> DataFrame:
     """The stored ``piece`` of text of each open window, and of every other holder of its min-hash."""
-    piece = _between(F.col("start"), F.col("end")).alias("piece")
+
+    def cut(batches: Iterator[pa.RecordBatch]):
+        for rows, pieces in _with_pieces(batches):
+            yield [*(rows[name] for name in ("signature", *_DOCUMENT, "start", "cuts")), pieces]
+
     with staging(shared.sparkSession, "holders", FOR_TEXT) as briefly:
         holders = _open_holders(shared, spans, rules, briefly)
-        return stage(fetched(holders, texts, *_DOCUMENT).select("signature", *_DOCUMENT, "start", "cuts", piece))
+        return stage(map_batches(_after_their_texts(holders, texts), cut, _PIECES))
 
 
 def _representatives(pieces: DataFrame, stage: Stage) -> DataFrame:
@@ -271,7 +372,7 @@ def _searched(tiles: DataFrame, rules: PassageRules) -> DataFrame:
     """The passages with uncut words that open windows share with any earlier piece of their tile."""
 
     def spell_out(rows: pa.RecordBatch):
-        for chunk, pieces in text_chunks(rows["piece"]):
+        for chunk, pieces in text_chunks(rows["piece"], _HASHED_BYTES):
             words, cuts = Words.of(pieces), rows["cuts"][chunk]
             shingles, offsets = words.shingles(rules.shingle_words)
             owners = owners_of(words.counts)

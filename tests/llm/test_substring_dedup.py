@@ -16,6 +16,7 @@ from tests.llm.corpora import (
     edited,
     jaccard,
     keeps_clashing_columns,
+    plan_of,
     prose,
     shingles_of,
     with_clashing_columns,
@@ -148,6 +149,39 @@ def test_frees_word_runs_windows_and_texts_once_nothing_reads_them(spark, monkey
     assert set(searching) == {(0, 0)}
 
 
+def test_unique_windows_are_not_stored_one_by_one_and_no_text_is_walked_once_per_piece(spark, monkeypatch):
+    row_counts, cutting_plans = [], []
+
+    def recording(rows, folder):
+        table = write_table(rows, folder)
+        row_counts.append(table.count())
+        if "piece" in rows.columns:
+            cutting_plans.append(plan_of(rows))
+        return table
+
+    monkeypatch.setattr("patronage.llm.staging.write_table", recording)
+    passage, long_text = prose(13, 60), prose(14, 40_000)
+    rows = dedup_passages(corpus(spark, [passage, f"{long_text} {passage}"])).orderBy("doc_id").collect()
+    assert [row.text for row in rows] == [passage, f"{long_text} "]
+    # The long text has about 10,000 windows.
+    assert max(row_counts) < 500
+    assert cutting_plans and not any("substring(" in plan for plan in cutting_plans)
+
+
+def test_texts_and_ranges_of_signatures_may_span_several_batches(spark, monkeypatch):
+    monkeypatch.setattr("patronage.llm.substring_dedup._RANGE_PACKS", 8)
+    # The corrupted variants are made up for the test.
+    texts = [f"{'😀' * seed} {edited(prose(15, 120), seed, 1 + seed % 3)}" for seed in range(12)] * 2
+    setting = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    spark.conf.set(setting, 7)
+    try:
+        rows = dedup_passages(corpus(spark, texts)).orderBy("doc_id").collect()
+    finally:
+        spark.conf.unset(setting)
+    for row, text, repeated in zip(rows, texts, nearly_repeated_characters(texts), strict=True):
+        assert row.text == "".join(character for at, character in enumerate(text) if at not in repeated)
+
+
 def test_odd_rows_have_their_stated_results(spark):
     passage, twice, long_text = prose(8, 60), f"{prose(9, 60)} {prose(9, 60)}", prose(11, 250_000)
     cases = [
