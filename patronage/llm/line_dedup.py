@@ -2,7 +2,7 @@
 
 A line is the set of its words. With every line's words ordered from rare to common, two similar lines must share a
 word within short prefixes, so only prefixes are joined. Length, positional and bitmap filters in the join's
-condition discard nearly all chance meetings, and the Jaccard similarity of the rest is computed. See Xiao et al.,
+tasks discard nearly all chance meetings, and the Jaccard similarity of the rest is computed. See Xiao et al.,
 "Efficient Similarity Joins for Near Duplicate Detection" (2008), and Sandes et al., "Bitmap Filter" (2020).
 
 A line needs only one earlier match. So equal lines are collapsed first, and the lines of a large family are tried
@@ -36,6 +36,8 @@ _FENCES = (-(1 << 62), 0, 1 << 62)
 _QUARTERS = ("parity_1", "parity_2", "parity_3")
 _LINE = ("doc_id", "place")
 _TRAITS = (*_LINE, "size", "parity", *_QUARTERS)
+# The sets are read a dozen times, and compression would hardly shrink them.
+_FOR_SETS = FOR_HASHES | {"spark.sql.parquet.compression.codec": "uncompressed"}
 
 
 def dedup_lines(docs: DataFrame, threshold: float = THRESHOLD, waves: int = 4, family_size: int = 16) -> DataFrame:
@@ -80,15 +82,15 @@ def drop_repeated_lines(docs: DataFrame, threshold: float = THRESHOLD) -> DataFr
 def later_matches(docs: DataFrame, threshold: float, waves: int, family_size: int) -> DataFrame:
     """A stored table of the ``line_numbers``, from 0, that each ``doc_id`` and ``version`` loses."""
     spark, bounds = docs.sparkSession, _Bounds.of(threshold)
-    with staging(spark, "lines", FOR_TEXT) as stage_text, staging(spark, "sets", FOR_HASHES) as stage:
+    with staging(spark, "lines", FOR_TEXT) as stage_text, staging(spark, "sets", _FOR_SETS) as stage:
         lines = stage_text(_lines(docs)).dropna(subset="line_key")
         firsts, repeats = _firsts_and_repeats(lines, stage)
         sets = stage(_with_prefix(_summarised(_worded(firsts)), _rarity(firsts), bounds))
-        settled = _verified(stage(_family_pairs(sets, bounds, family_size, stage)), lines, bounds, stage)
-        joined = _verified(_prefix_pairs(sets, settled, bounds, waves, stage), lines, bounds, stage)
+        settled = _verified(stage(_family_pairs(sets, bounds, family_size, stage)), firsts, bounds, stage)
+        joined = _verified(_prefix_pairs(sets.drop("sketches"), settled, bounds, waves, stage), firsts, bounds, stage)
         removed = repeats.union(settled).union(joined)
         by_document = removed.groupBy("doc_id", F.shiftright("place", 32).cast("int").alias("version"))
-        numbers = F.collect_list(F.col("place").bitwiseAND(0xFFFFFFFF).cast("int")).alias("line_numbers")
+        numbers = F.collect_set(F.col("place").bitwiseAND(0xFFFFFFFF).cast("int")).alias("line_numbers")
         return kept(by_document.agg(numbers), "removed-lines")
 
 
@@ -113,14 +115,20 @@ class _Bounds:
         """So many of a line's rarest words include one that any similar line has too."""
         return (F.floor(size * (self.whole - self.part) / self.whole) + 1).cast("int")
 
-    def largest_partner(self, size: Column, overlap: Column) -> Column:
-        return F.floor(overlap * (self.part + self.whole) / self.part) - size
+    def least_overlap(self, size: Column, other_size: Column) -> Column:
+        return F.ceil((size + other_size) * self.part / (self.part + self.whole))
+
+    def largest_partner(self, size: Column) -> Column:
+        return F.floor(size * self.whole / self.part)
+
+    def allows(self, differing: Column) -> Column:
+        """Whether a line and an ``other_`` line can be similar although only one of them has so many words."""
+        return differing * (self.part + self.whole) <= (self.whole - self.part) * (F.col("size") + F.col("other_size"))
 
     def plausible(self) -> Column:
-        """The length and bitmap filters, for a row with the traits of a line and of an ``other_`` line."""
+        """The bitmap and length filters, for a row with the traits of a line and of an ``other_`` line."""
         size, other_size = F.col("size"), F.col("other_size")
-        most_shared = F.shiftright(size + other_size - _differing_bits(), 1)
-        return self.reached(F.least(size, other_size), size, other_size) & self.reached(most_shared, size, other_size)
+        return self.allows(_differing_bits()) & self.reached(F.least(size, other_size), size, other_size)
 
 
 def _lines(docs: DataFrame) -> DataFrame:
@@ -144,7 +152,7 @@ def _firsts_and_repeats(lines: DataFrame, stage: Stage) -> tuple[DataFrame, Data
     suspects, first = copied.possible(lines, "line_key"), F.min(F.struct(*_LINE, "line")).alias("first")
     firsts = stage(suspects.groupBy("line_key").agg(first).select("line_key", "first.*"))
     with_first = suspects.join(_as_other(firsts, "line_key").hint("merge"), "line_key")
-    repeats = stage(with_first.filter(_after_other()).select(*_LINE).distinct())
+    repeats = with_first.filter(_after_other()).select(*_LINE)
     return copied.impossible(lines, "line_key").unionByName(firsts), repeats
 
 
@@ -205,9 +213,8 @@ def _summarised(lines: DataFrame) -> DataFrame:
     slices = (F.slice("fenced", start, end - start) for start, end in pairwise(edges))
     quarters = {f"quarter_{number}": words for number, words in enumerate(slices)}
     parities = {f"{name}_bits": F.aggregate(name, F.lit(0).cast("long"), flipped) for name in quarters}
-    first, *after_fences = quarters
-    triples = F.slice(first, 1, 3), *(F.slice(name, 2, 3) for name in after_fences), F.slice("fenced", -3, 3)
-    sketches = F.array(*map(F.xxhash64, triples))
+    starts = F.lit(0), *edges[1:-1], F.size("fenced") - 3
+    sketches = F.array(*(F.xxhash64(*(F.get("fenced", start + step) for step in range(3))) for start in starts))
     parts, wide = [F.col(name) for name in parities], F.col("size") >= _WIDE_BITMAP_FROM
     summarised = cut.withColumns(quarters).withColumns({"size": F.size("tokens"), "sketches": sketches, **parities})
     bitmaps = {"parity": _exclusive_or(parts), **{name: F.when(wide, part) for name, part in zip(_QUARTERS, parts)}}
@@ -236,10 +243,12 @@ def _after_other() -> Column:
 def _family_pairs(sets: DataFrame, bounds: _Bounds, family_size: int, stage: Stage) -> DataFrame:
     """Each line paired with the elders that share a sketch with it.
 
-    A family is many lines with the same first sketch. It is dealt into a few branches, and the earliest line of each
-    is an elder, so that one untypical member does not leave the family unsettled.
+    A family is many lines with the same first and last sketch; common words make unrelated lines share a single one.
+    It is dealt into a few branches, and the earliest line of each is an elder, so that one untypical member does not
+    leave the family unsettled.
     """
-    family, branch = F.col("sketches")[0].alias("family"), F.pmod("parity", F.lit(_BRANCHES)).alias("branch")
+    family = F.xxhash64(F.element_at("sketches", 1), F.element_at("sketches", -1)).alias("family")
+    branch = F.pmod("parity", F.lit(_BRANCHES)).alias("branch")
     families = stage(sets.groupBy(family).count().filter(F.col("count") >= family_size))
     members = KeyFilter(families, "family").possible(sets, family)
     elders = members.groupBy(family, branch).agg(F.min(F.struct(*_TRAITS, "sketches")).alias("elder"))
@@ -261,7 +270,8 @@ def _prefix_pairs(sets: DataFrame, settled: DataFrame, bounds: _Bounds, waves: i
 
     parts = []
     for wave in range(waves):
-        in_wave = F.col("token") % waves == wave
+        # In an array, the wave's number stays out of the generated code, so all waves share what the first compiled.
+        in_wave = F.array_contains(F.lit([wave]), F.col("token") % waves)
         parts.append(stage(_filtered_join(_as_longer(unsettled, in_wave), _as_shorter(sets, in_wave, bounds), bounds)))
     longer = _as_longer(done, F.lit(True))
     shorter = KeyFilter(longer, "key").possible(_as_shorter(unsettled, F.lit(True), bounds), "key")
@@ -273,26 +283,31 @@ def _band(size: Column) -> Column:
     return F.floor(F.log(size) / math.log(_BAND_RATIO)).cast("int")
 
 
-def _prefix_tokens(sets: DataFrame, wanted: Column) -> DataFrame:
-    """A row per wanted prefix word, with the ``rest``: how many of the line's words are not rarer than it."""
-    tokens = sets.select(*_TRAITS, F.posexplode("prefix").alias("position", "token")).filter(wanted)
-    return tokens.withColumn("rest", F.col("size") - F.col("position"))
+def _band_start(band: Column) -> Column:
+    """The smallest size in a band. Where rounding could tip it, it errs downwards, which only lengthens a prefix."""
+    return F.ceil(F.exp(band * math.log(_BAND_RATIO)) - 0.001)
 
 
-def _keyed(tokens: DataFrame) -> DataFrame:
-    """Word and band as one number, because Spark sorts a single integer key several times faster than two."""
-    return tokens.select(*_TRAITS, "rest", (F.shiftleft("token", 7) + F.col("band")).alias("key"))
+def _prefix_tokens(banded: DataFrame, prefix: Column, wanted: Column) -> DataFrame:
+    """A row per wanted prefix word, with the ``rest``: how many of the line's words are not rarer than it.
+
+    The ``key`` is word and band as one number, because Spark sorts a single integer key several times faster than two.
+    """
+    tokens = banded.select(*_TRAITS, "band", F.posexplode(prefix).alias("position", "token")).filter(wanted)
+    rest, key = F.col("size") - F.col("position"), F.shiftleft("token", 7) + F.col("band")
+    return tokens.select(*_TRAITS, rest.alias("rest"), key.alias("key"))
 
 
 def _as_longer(sets: DataFrame, wanted: Column) -> DataFrame:
-    return _keyed(_prefix_tokens(sets, wanted).withColumn("band", _band(F.col("size"))))
+    return _prefix_tokens(sets.withColumn("band", _band(F.col("size"))), F.col("prefix"), wanted)
 
 
 def _as_shorter(sets: DataFrame, wanted: Column, bounds: _Bounds) -> DataFrame:
     """The shorter prefix that suffices against lines at least as long, once per band of lengths they can have."""
-    largest = bounds.largest_partner(F.col("size"), F.col("rest"))
-    tokens = _prefix_tokens(sets, wanted).filter(largest >= F.col("size"))
-    return _keyed(tokens.withColumn("band", F.explode(F.sequence(_band(F.col("size")), _band(largest)))))
+    size = F.col("size")
+    banded = sets.withColumn("band", F.explode(F.sequence(_band(size), _band(bounds.largest_partner(size)))))
+    overlap = bounds.least_overlap(size, F.greatest(size, _band_start(F.col("band"))))
+    return _prefix_tokens(banded, F.slice("prefix", 1, (size - overlap + 1).cast("int")), wanted)
 
 
 def _filtered_join(longer: DataFrame, shorter: DataFrame, bounds: _Bounds) -> DataFrame:
@@ -301,18 +316,22 @@ def _filtered_join(longer: DataFrame, shorter: DataFrame, bounds: _Bounds) -> Da
     # At the rarest word that two lines share, they can share no more than either has left.
     positional = bounds.reached(F.least("rest", "other_rest"), size, other_size)
     meetings = longer.join(_as_other(shorter, "key").hint("merge"), "key")
-    pairs = meetings.filter(in_roles & positional & bounds.plausible())
+    near = meetings.filter(bounds.allows(F.bit_count(F.col("parity").bitwiseXOR(F.col("other_parity")))))
     names = [*_LINE, "other_doc_id", "other_place"]
     swapped = zip(names, names[2:] + names[:2])
     later_first = (F.when(_after_other(), F.col(name)).otherwise(F.col(twin)).alias(name) for name, twin in swapped)
-    return pairs.select(*later_first).distinct()
+    # A filter would become part of the join's condition, all of whose columns Spark reads for every meeting.
+    pair = F.when(in_roles & bounds.plausible() & positional, F.array(F.struct(*later_first)))
+    return near.select(F.inline(pair)).distinct()
 
 
 def _verified(pairs: DataFrame, lines: DataFrame, bounds: _Bounds, stage: Stage) -> DataFrame:
-    """The later lines of the pairs that really are similar enough."""
+    """The later lines of the pairs that really are similar enough. ``lines`` must hold each line once."""
     ends = pairs.select(*_LINE).union(pairs.select("other_doc_id", "other_place"))
-    words = stage(_worded(KeyFilter(ends, *_LINE).possible(lines, *_LINE).distinct()))
-    both = pairs.join(words, list(_LINE)).join(_as_other(words), ["other_doc_id", "other_place"])
-    overlap = F.size(F.array_intersect("tokens", "other_tokens"))
-    similar = bounds.reached(overlap, F.size("tokens"), F.size("other_tokens"))
-    return stage(both.filter(similar).select(*_LINE).distinct())
+    # Both ends join the words under the same column names, so Spark computes and shuffles them once.
+    words = _worded(KeyFilter(ends, *_LINE).possible(lines, *_LINE))
+    with_own = pairs.join(words, list(_LINE)).withColumnRenamed("tokens", "own_tokens").alias("pair")
+    both = with_own.join(words.alias("other"), [F.col(f"other_{name}") == F.col(f"other.{name}") for name in _LINE])
+    overlap = F.size(F.array_intersect("own_tokens", "other.tokens"))
+    similar = bounds.reached(overlap, F.size("own_tokens"), F.size("other.tokens"))
+    return stage(both.filter(similar).select(*(f"pair.{name}" for name in _LINE)).distinct())

@@ -1,7 +1,9 @@
+import math
 import random
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from patronage.llm import staging
 from patronage.llm.line_dedup import dedup_lines, drop_repeated_lines
@@ -91,6 +93,36 @@ def test_the_same_words_in_any_order_and_number_are_one_line(spark):
     assert [row.text for row in result] == [texts[0], *[""] * 299, "x y", ""]
 
 
+def test_the_least_overlap_is_found_for_every_two_lengths(spark):
+    lengths = [(size, longer) for size in range(1, 72) for longer in range(size, size * 5 // 4 + 1)]
+    texts = []
+    for number, sizes in enumerate(lengths):
+        overlap = math.ceil(sum(sizes) * 4 / 9)
+        # Repeating the shared words makes them common, so that the lines meet at the very end of their prefixes.
+        shared = [f"s{number}x{n}" for n in range(overlap)] * 8
+        own = ([f"{side}{number}x{n}" for n in range(size - overlap)] for side, size in zip("ab", sizes))
+        lines = [" ".join(shared + words) for words in own]
+        texts.append("\n".join(lines if number % 2 else reversed(lines)))
+    result = dedup_lines(corpus(spark, texts), waves=2).orderBy("doc_id").collect()
+    assert [row.text for row in result] == [text.split("\n")[0] for text in texts]
+
+
+def test_a_few_common_words_make_no_family_and_word_hashes_are_not_stored(spark, monkeypatch):
+    stored, write_table = {}, staging.write_table
+
+    def recording(rows, folder):
+        table = write_table(rows, folder)
+        stored.update({name: table.count() for name in ("family", "tokens") if name in table.columns})
+        return table
+
+    monkeypatch.setattr(staging, "write_table", recording)
+    words = [row.text for row in corpus(spark, [f"w{n}" for n in range(403)]).orderBy(F.xxhash64("text")).collect()]
+    texts = [" ".join(words[:3] + words[start::40]) for start in range(3, 43)]
+    result = dedup_lines(corpus(spark, [*texts, f"{texts[0]} more"]), waves=1).orderBy("doc_id").collect()
+    assert [row.text for row in result] == [*texts, ""]
+    assert stored == {"family": 0}
+
+
 def test_dropping_keeps_the_columns_and_loses_only_emptied_documents(spark):
     docs = with_clashing_columns(corpus(spark, ["one two", "one two\n", "one two\nthree", "", None]))
     result = drop_repeated_lines(docs)
