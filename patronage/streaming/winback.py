stream_winback_purchases: plan each join from a summary of its batch

Symptom: Every micro-batch read its stored events three times, fetched all history between its first and last day, and shuffled each new purchase twice.
Evidence: On 4.0M input rows it read 18,826,537 rows in 34 Parquet scans and 37 stages and shuffled 364 MB, with 65 CPU seconds and 60 MB in the largest task.
Fix: Each feed's days and row count are observed while the batch is stored; each side then looks up only the days that the other can reach, and the smaller side is the one copied for the salted join.
Effect: at 1 GB of input CPU 2044 -> 2271 s, shuffle 4.40 -> 3.43 GB, spill 0.00 -> 0.00 GB, read 3.09 -> 3.07 GB, longest task 10 -> 13 s, peak JVM execution memory of a task 277 -> 252 MB; at 6 GB of input CPU 8558 -> 6507 s, shuffle 28.46 -> 20.91 GB, spill 0.00 -> 0.00 GB, read 19.32 -> 17.60 GB, longest task 26 -> 24 s, peak JVM execution memory of a task 671 -> 336 MB; with hot keys, at 1 GB of input CPU 2063 -> 1944 s, shuffle 4.09 -> 3.21 GB, spill 0.00 -> 0.00 GB, read 3.10 -> 3.09 GB, longest task 10 -> 10 s, peak JVM execution memory of a task 306 -> 277 MB.

@@ -1,12 +1,13 @@
 """Purchases that follow an at-risk score."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from patronage.functions.labels import is_at_risk
 from patronage.operators.copies import without_copies
 from patronage.operators.joins import salted_join
 from patronage.operators.purchases import each_once, is_purchase
+from patronage.streaming.days import days_where, near_days
 from patronage.streaming.job import StreamJob
 
 
@@ -38,17 +39,28 @@ class WinbackMatches(StreamJob):
         return without_copies(warnings, "update_id").unionByName(bought, allowMissingColumns=True)
 
     def apply(self, batch: DataFrame, label: str) -> None:
-        arrived = self.land(self.events, batch.withColumn("day", F.col("moment").cast("date")), label)
-        reach = arrived.agg(F.date_sub(F.min("day"), self.days), F.date_add(F.max("day"), self.days)).first()
-        earlier = self.events.read(where=F.col("day").between(*map(F.lit, reach)), before=label)
-
-        # A pair is found in the batch that brings the later of its two rows, and only then: new warnings
-        # meet all purchases, and earlier warnings meet only the new ones.
-        new, old = F.lit("new"), F.lit("earlier")
-        warnings = arrived.withColumn("warning_is", new).union(earlier.withColumn("warning_is", old))
-        purchases = arrived.withColumn("warning_is", F.explode(F.array(new, old))).union(
-            earlier.withColumn("warning_is", new)
+        warned, bought, summary = F.isnotnull("update_id"), F.isnotnull("purchase_id"), Observation()
+        dated = batch.withColumn("day", F.col("moment").cast("date")).observe(
+            summary,
+            F.count_if(warned).alias("warnings"),
+            F.count_if(bought).alias("purchases"),
+            days_where(warned, "day").alias("warning_days"),
+            days_where(bought, "day").alias("purchase_days"),
         )
+        arrived = self.land(self.events, dated, label).withColumn("is_new", F.lit(True))
+        new = summary.get
+
+        def with_earlier(kind: Column, near: Column) -> DataFrame:
+            earlier = self.events.read(where=near, before=label).withColumn("is_new", F.lit(False))
+            return arrived.union(earlier).filter(kind)
+
+        warnings = with_earlier(warned, near_days("day", new["purchase_days"], before=self.days))
+        purchases = with_earlier(bought, near_days("day", new["warning_days"], after=self.days))
+        # Either side may be the one that is copied. A warning costs two rows, one for each stretch that it meets.
+        if 2 * new["warnings"] < new["purchases"]:
+            warnings = _keyed_by_partners(warnings)
+        else:
+            purchases = _keyed_by_partners(purchases)
         self.matches.add(self._pairs(warnings, purchases), label)
 
     def result(self) -> DataFrame:
@@ -57,13 +69,23 @@ class WinbackMatches(StreamJob):
     def _pairs(self, warnings: DataFrame, purchases: DataFrame) -> DataFrame:
         """Time is cut into stretches as long as the span, so a warning need only meet its own and the next."""
         stretch = F.expr(f"(moment - TIMESTAMP_NTZ '0001-01-01 00:00:00') div {self.span}")
-        keys = ["customer_id", "warning_is", "stretch"]
+        keys = ["customer_id", "is_new", "stretch"]
         own_and_next = F.explode(F.array(stretch, stretch + 1))
-        warnings = warnings.filter(F.isnotnull("update_id")).withColumn("stretch", own_and_next)
-        purchases = purchases.filter(F.isnotnull("purchase_id")).withColumn("stretch", stretch)
+        warnings = warnings.withColumn("stretch", own_and_next)
+        purchases = purchases.withColumn("stretch", stretch)
         near = salted_join(
             warnings.select(*keys, "update_id", F.col("moment").alias("sent_at")),
             purchases.select(*keys, "purchase_id", F.col("moment").alias("purchased_at"), "amount"),
             keys,
         )
         return near.filter(f"purchased_at >= sent_at AND purchased_at < sent_at + {self.span}")
+
+
+def _keyed_by_partners(side: DataFrame) -> DataFrame:
+    """Replace each row's ``is_new`` by that of the rows which it has to meet on the other side.
+
+    A pair is found in the batch that brings the later of its two rows, and only then: new rows meet new and
+    earlier ones, and earlier rows meet only the new ones.
+    """
+    partners = F.when(F.col("is_new"), F.lit([True, False])).otherwise(F.lit([True]))
+    return side.withColumn("is_new", F.explode(partners))

@@ -53,6 +53,24 @@ def test_a_late_batch_of_one_customer_reads_little_of_what_is_stored(spark, tmp_
     assert 0 < scanned.total() < STORED / 5
 
 
+def as_warnings(rows):
+    return rows.withColumns({"update_id": rows["purchase_id"], "purchase_id": rows["update_id"]})
+
+
+def test_winback_reads_a_batch_only_to_join_it_and_skips_the_days_between_two_warnings(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.maxMetadataStringLength", "10000")
+    job = WinbackMatches(session, str(tmp_path))
+    job.apply(as_warnings(events(session, 7, 8)), "0")
+    with rows_scanned(session, "/events/") as scanned:
+        job.apply(events(session, 0, STORED), "1")
+    assert scanned.total() == 2 * (STORED + 1)
+    with rows_scanned(session, "/events/") as scanned:
+        job.apply(as_warnings(events(session, 0, 1).union(events(session, STORED - 1, STORED))), "2")
+    assert 0 < scanned.total() < STORED / 4
+    assert sorted(column(job.result(), "purchase_id")) == [0, 7, STORED - 1]
+
+
 def test_scattered_keys_skip_the_pages_between_them_in_a_full_copy(spark, tmp_path):
     table = IncrementalTable(spark, str(tmp_path), "id bigint", newest_batch_wins("id"), sorted_by="id")
     table.add(spark.range(-100, STORED), "first")

@@ -11,6 +11,7 @@ from patronage.rules import CHURNED, GOING_INACTIVE, SUSPICIOUS
 from patronage.sources.deliveries import watch_deliveries
 from patronage.sources.feeds import replay_table, watch_table
 from patronage.streaming.bursts import PurchaseBursts
+from patronage.streaming.days import near_days
 from patronage.streaming.deliveries import DeliveryIngest
 from patronage.streaming.inactivity import InactivityAlerts
 from patronage.streaming.purchases import DailyActivity, LiveCustomers
@@ -216,3 +217,27 @@ def test_a_match_is_found_whichever_side_comes_late(spark, updates, purchases, f
     purchases.deliver(purchase(2, "2024-03-01 23:59:59"), purchase(3, "2024-03-02"), purchase(1, "2025-01-10"))
     matches = job.catch_up(updates.stream, purchases.stream)
     assert sorted(matches.select("update_id", "purchase_id").collect()) == [(1, 2), (2, 1)]
+
+
+@pytest.mark.parametrize("other_purchases", [0, 5], ids=["mostly warnings", "mostly purchases"])
+def test_winback_finds_each_pair_once_among_guests_copies_and_empty_batches(
+    spark, updates, purchases, folder, other_purchases
+):
+    job = WinbackMatches(spark, folder)
+    first, second = (update(i, "2024-01-31", customer_segment="At Risk") for i in (1, 2))
+    bought, guest = purchase(1, "2024-02-01"), purchase(3, "2024-02-02", customer_id=None)
+    others = [purchase(10 + i, "2024-06-01", customer_id=2) for i in range(other_purchases)]
+    updates.deliver(first, first, update(3, "2024-01-31", customer_id=None, customer_segment="At Risk"))
+    job.catch_up(updates.stream, purchases.deliver(bought, bought, guest))
+    job.catch_up(updates.deliver(first), purchases.deliver(bought))
+    matches = job.catch_up(updates.deliver(second), purchases.deliver(purchase(2, "2024-03-01 23:59:59"), *others))
+    assert sorted(matches.select("update_id", "purchase_id").collect()) == [(1, 1), (1, 2), (2, 1), (2, 2)]
+
+
+@pytest.mark.parametrize("days", [[], [5], [90, -40, 0, 6, 13], range(-3000, 3000, 7)])
+def test_a_lookup_by_days_keeps_every_day_in_reach_however_many_gaps_there_are(spark, days):
+    calendar = spark.range(-4000, 4000).selectExpr("id", "date_from_unix_date(int(id)) AS day")
+    kept = set(column(calendar.filter(near_days("day", days, before=2, after=3)), "id"))
+    in_reach = {day + step for day in days for step in range(-2, 4)}
+    assert kept >= in_reach
+    assert kept == in_reach or len(days) > 100
