@@ -13,6 +13,7 @@ from patronage.operators.joins import attach_group_facts
 from patronage.rules import HEADER_NAMES, INDEX_COLUMN, RANKS
 from patronage.sources.folders import write_table
 from patronage.sources.lines import QUOTED_TEXT, fields_of, numbered, without_return
+from patronage.sources.tables import literal_table
 
 LINES_PER_TASK = 200_000
 
@@ -33,69 +34,86 @@ def bind_headers(scanned: DataFrame, folder: str, lines_per_task: int = LINES_PE
     Names match exactly and unknown ones are ignored. Absent ranks and score groups are null. A file that lacks any
     other of the ten columns, or names one twice, is refused whole.
     """
-    rows = write_table(_whole_rows(numbered(scanned, folder), folder, lines_per_task), f"{folder}/rows")
+    headers, records = _whole_rows(numbered(scanned, folder), folder, lines_per_task)
     fields, known = F.col("fields"), F.lit(list(HEADER_NAMES.values()))
     required = [header for name, header in HEADER_NAMES.items() if name not in _OPTIONAL_COLUMNS]
     unnamed_index = F.when(F.isnull(F.get(fields, 0)), 0)
-    layouts = rows.filter("line_no = 1").select(
+    layouts = headers.select(
+        "file",
         "file_path",
         F.array_except(F.lit(required), fields).alias("lacks"),
         F.filter(known, lambda name: F.size(F.filter(fields, lambda field: field == name)) > 1).alias("repeats"),
         F.array(unnamed_index, *(F.array_position(fields, name) - 1 for name in HEADER_NAMES.values())).alias("places"),
     )
     layouts, usable = write_table(layouts, f"{folder}/layouts"), F.size("lacks") + F.size("repeats") == 0
-    bound = attach_group_facts(rows.filter("line_no > 1"), layouts.filter(usable), ["file_path"])
+    bound = attach_group_facts(records, layouts.filter(usable).select("file", "places"), ["file"])
     values = (
         F.get(fields, F.col("places")[number].cast("int")).alias(name)
         for number, name in enumerate([INDEX_COLUMN, *HEADER_NAMES])
     )
-    return BoundFiles(bound.select("file_id", "line_no", *values), layouts.filter(~usable).drop("places"))
+    return BoundFiles(bound.select("file_id", "line_no", *values), layouts.filter(~usable).drop("file", "places"))
 
 
-def _whole_rows(lines: DataFrame, folder: str, lines_per_task: int) -> DataFrame:
-    """The ``fields`` of each header and record, at the ``line_no`` where it starts."""
-    raw, place = F.col("raw_line"), ["file_path", "file_id"]
+def _whole_rows(lines: DataFrame, folder: str, lines_per_task: int) -> tuple[DataFrame, DataFrame]:
+    """The headers and the records, each with its ``fields`` and the ``line_no`` where it starts.
+
+    Only headers and records of several lines are stored anew. A record of one line is read where it lies.
+    """
+    raw, line_no, place = F.col("raw_line"), F.col("line_no"), ["file", "file_id"]
+    # A path is often longer than a line, so only the header keeps it. The lines are sorted and joined by its hash.
+    lines = lines.withColumns({"file": F.xxhash64("file_path"), "file_path": F.when(line_no == 1, F.col("file_path"))})
     marked = _with_row_starts(lines, folder, lines_per_task)
     in_order = F.array_join(F.sort_array(F.collect_list(F.struct("line_no", raw)))["raw_line"], "\n")
-    single = (F.col("row_start") == F.col("line_no")) & ~F.col("opens")
-    joined = marked.filter(~single).groupBy(*place, "row_start").agg(in_order)
-    rows = marked.filter(single).select(*place, "line_no", raw).union(joined)
+    single = (line_no > 1) & (F.col("row_start") == line_no) & ~F.col("opens")
+    pieces = marked.filter(~single).groupBy(*place, "row_start")
+    joined = pieces.agg(in_order.alias("raw_line"), F.max("file_path").alias("file_path"))
+    joined = write_table(joined.withColumnRenamed("row_start", "line_no"), f"{folder}/joined")
+    records = marked.filter(single).select(joined.columns).union(joined.filter(line_no > 1))
     text = without_return(raw)
-    return rows.filter((F.col("line_no") == 1) | (F.trim(text) != "")).withColumn("fields", fields_of(text)).drop(raw)
+    split = *place, line_no, fields_of(text).alias("fields")
+    return joined.filter(line_no == 1).select("file_path", *split), records.filter(F.trim(text) != "").select(*split)
 
 
 def _with_row_starts(lines: DataFrame, folder: str, lines_per_task: int) -> DataFrame:
     """Add ``row_start``: the last line up to this one that does not begin within quotes.
 
     That depends on all earlier lines. So each stretch of lines is worked out for both states it could begin in,
-    ``outside`` quotes and ``inside`` them, and one row per stretch then settles which it was.
+    ``outside`` quotes and ``inside`` them, and the last lines of the stretches before it then settle which it was.
     """
-    raw, stretch, states = F.col("raw_line"), ["file_path", "stretch"], ("outside", "inside")
-    line_by_line = Window.partitionBy(stretch).orderBy("line_no")
+    raw, line_no, states = F.col("raw_line"), F.col("line_no"), ("outside", "inside")
+    line_by_line = Window.partitionBy("file", "stretch").orderBy("line_no")
+
+    def last_start(state: str) -> Column:
+        begins_open = F.lag(f"open_{state}", 1, state == "inside").over(line_by_line)
+        return F.max(F.when(~begins_open, line_no)).over(line_by_line)
+
     steps = lines.withColumns(
         {
-            "stretch": F.floor(F.col("line_no") / lines_per_task),
+            "stretch": F.floor((line_no - 1) / lines_per_task),
             "opens": raw.rlike(_ENDS_IN_QUOTES),
             "stays_open": F.concat(F.lit('"'), raw).rlike(_ENDS_IN_QUOTES),
         }
     )
-    for state in states:
-        begins_open = F.lag(f"open_{state}", 1, state == "inside").over(line_by_line)
-        steps = steps.withColumn(f"open_{state}", _open_after(line_by_line, state == "inside"))
-        steps = steps.withColumn(state, F.max(F.when(~begins_open, F.col("line_no"))).over(line_by_line))
-    steps = write_table(steps, f"{folder}/steps")
-
-    ends = steps.groupBy(stretch).agg(
-        F.max_by("open_outside", "line_no").alias("opens"),
-        F.max_by("open_inside", "line_no").alias("stays_open"),
-        *(F.max(state).alias(state) for state in states),
-    )
-    in_turn = Window.partitionBy("file_path").orderBy("stretch")
+    steps = steps.withColumns({f"open_{state}": _open_after(line_by_line, state == "inside") for state in states})
+    steps = steps.withColumns({state: last_start(state) for state in states})
+    # Stored as a column, this lets Parquet skip every page on which no stretch ends.
+    steps = write_table(steps.withColumn("ends_stretch", line_no % lines_per_task == 0), f"{folder}/steps")
+
+    in_turn = Window.partitionBy("file").orderBy("stretch")
     own_start = F.when(F.col("begins_open"), F.col("inside")).otherwise(F.col("outside"))
-    ends = ends.withColumn("begins_open", F.lag(_open_after(in_turn, False), 1, False).over(in_turn))
-    earlier_start = F.max(own_start).over(in_turn.rowsBetween(Window.unboundedPreceding, -1)).alias("earlier_start")
-    beginnings = write_table(ends.select(*stretch, "begins_open", earlier_start), f"{folder}/beginnings")
-    settled = attach_group_facts(steps, beginnings, stretch)
+    later = (
+        steps.filter("ends_stretch")
+        .withColumns({"opens": F.col("open_outside"), "stays_open": F.col("open_inside")})
+        .withColumn("ends_open", _open_after(in_turn, False))
+        .withColumn("begins_open", F.lag("ends_open", 1, False).over(in_turn))
+        .select("file", F.col("stretch") + 1, "ends_open", F.max(own_start).over(in_turn))
+    )
+    # A first stretch continues no file and begins outside quotes, so one row stands for all of them.
+    schema = "continued_file bigint, stretch bigint, begins_open boolean, earlier_start bigint"
+    first = literal_table(lines.sparkSession, [(None, 0, False, None)], schema)
+    beginnings = write_table(first.union(later), f"{folder}/beginnings")
+    steps = steps.withColumn("continued_file", F.when(F.col("stretch") > 0, F.col("file")))
+    settled = attach_group_facts(steps, beginnings, ["continued_file", "stretch"])
     return settled.withColumn("row_start", F.coalesce(own_start, "earlier_start"))
 
 

@@ -87,6 +87,43 @@ def test_quoted_line_breaks_survive_however_the_lines_are_shared_out(spark, tmp_
     assert_same_rows(read.collect(), [['5" disk', *"bcdef"], *([field or None for field in row] for row in records)])
 
 
+@pytest.mark.parametrize("lines_per_task", [1, 2, 1000])
+def test_odd_headers_and_records_are_bound_alike_in_stretches_of_any_length(spark, tmp_path, lines_per_task):
+    # Damaged and unusual files, made up for the test.
+    contents = {
+        1: f'"A\n\nnote",{SHORT_HEADER}\n,a,b,,,,1\n\n  \n,a,b,,,,1\n,,"x\n\n\ny",,,,\n',
+        2: f'{SHORT_HEADER}\nc,d,,,,2\ne,"never closed\nf\ng\nh',
+        3: SHORT_HEADER,
+        4: "",
+        5: f"\n{SHORT_HEADER}\na,b,,,,5\n",
+    }
+    arriving = tmp_path / "files"
+    arriving.mkdir()
+    for file_id, content in contents.items():
+        (arriving / f"{file_id}.csv").write_text(content)
+    files = bind_headers(scan_lines(spark.read, str(arriving)), str(tmp_path / "work"), lines_per_task)
+    assert_same_rows(
+        files.records.select("file_id", "line_no", "customer_segment", "country", "customer_id").collect(),
+        [
+            (1, 4, "a", "b", "1"),
+            (1, 7, "a", "b", "1"),
+            (1, 8, None, "x\n\n\ny", None),
+            (2, 2, "c", "d", "2"),
+            (2, 3, "e", '"never closed\nf\ng\nh', None),
+        ],
+    )
+    assert [path.rpartition("/")[2] for path in column(files.refused, "file_path")] == ["5.csv"]
+
+
+def test_binding_headers_passes_over_the_stored_lines_four_times(spark, tmp_path):
+    count, path = 1000, tmp_path / "1.csv"
+    path.write_text("\n".join([HEADER, *map(record, range(count))]))
+    with rows_scanned(spark, "Format: Parquet") as scanned:
+        files = bind_headers(scan_lines(spark.read, str(path)), str(tmp_path / "work"))
+        assert len(files.records.collect()) == count
+    assert count <= scanned.total() < 4.1 * count
+
+
 def test_an_import_lists_unusable_files_and_takes_later_ones_once(spark, tmp_path):
     arriving, job = tmp_path / "files", HeaderImport(spark, str(tmp_path / "job"))
     arriving.mkdir()
