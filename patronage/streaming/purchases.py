stream_daily_activity: drop the repeated passes over each batch

Symptom: Every micro-batch was scanned once more just for its first day, shuffled its buyers twice, fetched all stored buyers from that day on and aggregated its daily figures twice.
Evidence: On 3.0M purchases it ran 33 stages with 20 exchanges and 12 scans of the cached batch, read 6,755,222 rows and shuffled 178 MB, with 66 CPU seconds and 68 MB in the largest task.
Fix: The batch's days are observed while its late rows are written and only those days are looked up; the join with stored buyers shares the shuffle that makes them distinct, and one aggregation yields all figures.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1845 -> 1143 s, shuffle 2.36 -> 2.04 GB, spill 0.00 -> 0.00 GB, read 4.44 -> 3.25 GB, longest task 11 -> 7 s, peak JVM execution memory of a task 135 -> 106 MB; at 6 GB of input CPU 6060 -> 4154 s, shuffle 12.86 -> 11.14 GB, spill 0.00 -> 0.00 GB, read 26.27 -> 19.23 GB, longest task 19 -> 13 s, peak JVM execution memory of a task 135 -> 126 MB; with hot keys, at 1 GB of input CPU 1818 -> 1232 s, shuffle 2.21 -> 1.94 GB, spill 0.00 -> 0.00 GB, read 4.41 -> 3.22 GB, longest task 10 -> 7 s, peak JVM execution memory of a task 135 -> 104 MB.

@@ -1,6 +1,6 @@
 """Running totals of the purchase stream: per customer, and per day and country."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from patronage.functions.aggregates import REVENUE_TYPE, revenue
@@ -14,6 +14,7 @@ from patronage.operators.purchases import (
 )
 from patronage.sources.incremental import newest_batch_wins
 from patronage.sources.tables import SCHEMAS
+from patronage.streaming.days import days_where, near_days
 from patronage.streaming.job import StreamJob, cached
 
 
@@ -74,29 +75,40 @@ class DailyActivity(StreamJob):
         return rows.withColumns({"purchase_day": purchase_day(), "late": late})
 
     def apply(self, batch: DataFrame, label: str) -> None:
-        on_time = ~F.col("late")
+        late, summary = F.col("late"), Observation()
+        sighted = ~late & F.isnotnull("customer_id")
         with cached(batch) as rows:
-            self.land(self.late_purchases, rows.filter("late"), label)
-            first_sightings = self.sightings.add(self._unseen(rows.filter(on_time)), label)
-            buyers = first_sightings.groupBy("purchase_day", "country").agg(F.count("*").alias("buyers"))
-            sales = rows.groupBy("purchase_day", "country").agg(
-                F.count_if(on_time).alias("transactions"),
+            observed = rows.observe(summary, days_where(sighted, "purchase_day").alias("days"))
+            self.land(self.late_purchases, observed.filter(late), label)
+            first_sightings = self.sightings.add(self._unseen(rows.filter(sighted), summary.get["days"]), label)
+            buyers = first_sightings.select("purchase_day", "country", F.lit(1).alias("buyers"))
+            sales = rows.select(
+                "purchase_day",
+                "country",
+                F.when(~late, 1).otherwise(0).alias("transactions"),
                 F.lit(0).alias("buyers"),
-                revenue(F.when(on_time, F.col("amount"))).alias("revenue"),
-                F.count_if("late").alias("late_rows"),
+                F.when(~late, F.col("amount")).alias("revenue"),
+                F.when(late, 1).otherwise(0).alias("late_rows"),
             )
             self.days.add(_add_up_days(buyers.unionByName(sales, allowMissingColumns=True)), label)
 
-    def _unseen(self, rows: DataFrame) -> DataFrame:
-        """The buyers per day and country that no earlier batch had. Only stored days among theirs are read."""
-        sighted = rows.filter(F.isnotnull("customer_id")).select("purchase_day", "country", "customer_id")
-        earliest = sighted.agg(F.min("purchase_day")).first()[0]
-        return sighted.distinct().subtract(self.sightings.read(where=F.col("purchase_day") >= F.lit(earliest)))
+    def _unseen(self, rows: DataFrame, days: list[int]) -> DataFrame:
+        """The buyers per day and country that no earlier batch had. Only stored days among their ``days`` are read."""
+        sighted = _without_nulls(rows).distinct()
+        stored = _without_nulls(self.sightings.read(where=near_days("purchase_day", days)))
+        unseen = sighted.join(stored, sighted.columns, "left_anti")
+        return unseen.withColumn("country", F.when(F.col("has_country"), F.col("country")))
 
     def result(self) -> DataFrame:
         return self.days.read()
 
 
+def _without_nulls(sightings: DataFrame) -> DataFrame:
+    """Sightings as keys for a plain join, which shares the shuffle of ``distinct``. A null-safe join needs its own."""
+    country = F.coalesce("country", F.lit("")).alias("country")
+    return sightings.select("purchase_day", "customer_id", country, F.isnotnull("country").alias("has_country"))
+
+
 def _add_up_days(increments: DataFrame) -> DataFrame:
     counts = (F.sum(name).alias(name) for name in ("transactions", "buyers", "late_rows"))
     return increments.groupBy("purchase_day", "country").agg(*counts, revenue("revenue").alias("revenue"))

@@ -8,7 +8,7 @@ from patronage.sources.folders import write_table
 from patronage.sources.incremental import IncrementalTable, newest_batch_wins
 from patronage.streaming.bursts import PurchaseBursts
 from patronage.streaming.inactivity import InactivityAlerts
-from patronage.streaming.purchases import LiveCustomers
+from patronage.streaming.purchases import DailyActivity, LiveCustomers
 from patronage.streaming.scores import LiveSegments
 from patronage.streaming.winback import WinbackMatches
 from tests.rows import column, export_of, update, updates_of
@@ -71,6 +71,22 @@ def test_winback_reads_a_batch_only_to_join_it_and_skips_the_days_between_two_wa
     assert sorted(column(job.result(), "purchase_id")) == [0, 7, STORED - 1]
 
 
+def test_daily_activity_skips_the_stored_buyers_between_the_days_of_a_batch(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.maxMetadataStringLength", "10000")
+    session.conf.set("spark.sql.shuffle.partitions", "1")
+    job = DailyActivity(session, str(tmp_path))
+
+    def prepared(rows):
+        return job.prepare(rows.selectExpr("*", "purchased_at AS received_at", "'Valdrenia' AS country"))
+
+    job.apply(prepared(events(session, 0, STORED)), "0")
+    with rows_scanned(session, "/sightings/") as scanned:
+        job.apply(prepared(events(session, 0, 1).union(events(session, STORED - 1, STORED + 1))), "1")
+    assert 0 < scanned.total() < STORED / 5
+    assert job.result().groupBy().sum("transactions", "buyers").first() == (STORED + 3, STORED + 1)
+
+
 def test_scattered_keys_skip_the_pages_between_them_in_a_full_copy(spark, tmp_path):
     table = IncrementalTable(spark, str(tmp_path), "id bigint", newest_batch_wins("id"), sorted_by="id")
     table.add(spark.range(-100, STORED), "first")

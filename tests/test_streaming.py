@@ -185,6 +185,20 @@ def test_late_rows_go_to_the_side_table_and_a_buyer_counts_once_a_day(spark, pur
     assert column(job.late_purchases.read(), "purchase_id") == [2]
 
 
+def test_daily_activity_tells_no_country_from_an_empty_one_among_guests_copies_and_gaps(spark, purchases, folder):
+    def bought(purchase_id, country, **values):
+        return *purchase(purchase_id, "2024-01-01", **values)[:-1], country
+
+    job, first = DailyActivity(spark, folder), bought(1, None)
+    never_received = 3, *first[1:3], None, first[4], "Kestria"
+    job.catch_up(purchases.deliver(first, first, bought(2, "", customer_id=None), never_received))
+    job.catch_up(purchases.deliver(first))
+    days = job.catch_up(purchases.deliver(bought(4, None), bought(5, ""), bought(6, "")))
+    figures = {country: tuple(rest) for _, country, *rest in days.collect()}
+    assert figures == {None: (2, 1, 20, 0), "": (3, 1, 30, 0), "Kestria": (0, 0, 0, 0)}
+    assert sorted(column(job.sightings.read(), "country"), key=str) == ["", None]
+
+
 def test_a_late_purchase_bridges_two_bursts(spark, purchases, folder):
     job = PurchaseBursts(spark, folder)
     times = ["09:00", "09:00", "09:30", "10:30", "10:31", "10:32", "11:03"]
